@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.components import component_roots
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ordered import over_ordered, row_position
 from pagetide.workspace import materialize
 
@@ -52,7 +53,7 @@ def account_groups(page_events: DataFrame) -> DataFrame:
     """
     holders = materialize(page_events.where("user_id IS NOT NULL").groupBy("user_id", "user_name").count(), "names")
     first_holders = holders.where("user_name <> ''").groupBy("user_name").agg(F.min("user_id").alias("first_holder"))
-    roots = component_roots(holders.join(first_holders, "user_name"), "user_id", "first_holder")
+    roots = component_roots(join_lookup(holders, first_holders, ["user_name"]), "user_id", "first_holder")
     members = (
         holders.groupBy("user_id")
         .agg(F.sum("count").alias("pages"))
@@ -60,4 +61,4 @@ def account_groups(page_events: DataFrame) -> DataFrame:
         .select("user_id", "pages", F.coalesce("root", "user_id").alias("group_id"))
     )
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("pages").alias("group_pages"))
-    return members.join(groups, "group_id").select("user_id", "group_id", "group_size", "group_pages")
+    return join_lookup(members, groups, ["group_id"]).select("user_id", "group_id", "group_size", "group_pages")

@@ -23,7 +23,7 @@ def store_creator_sketches(page_events: DataFrame, path: str) -> DataFrame:
     )
     sketch = F.hll_sketch_agg("creator", _REGISTER_BITS)
     folder = TableFolder(page_events.sparkSession, path)
-    folder.replace(creators.distinct().groupBy("hour_start", "domain").agg(sketch.alias("sketch")))
+    folder.replace(creators.groupBy("hour_start", "domain").agg(sketch.alias("sketch")))
     return folder.read("hour_start timestamp, domain string, sketch binary")
 
 

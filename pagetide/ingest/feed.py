@@ -27,7 +27,7 @@ class FeedLog:
     """
 
     path: str
-    files_per_batch: int | None = None
+    batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of the raw input log."""
@@ -35,7 +35,7 @@ class FeedLog:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of the raw input log, as a stream."""
-        return self._forwarded(stream_parquet(spark, self.path, _ROUTED_FRAME, self.files_per_batch))
+        return self._forwarded(stream_parquet(spark, self.path, _ROUTED_FRAME, self.batch_bytes))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """The message frames whose data is not JSON, with that data."""

@@ -38,7 +38,8 @@ def merge_load(stored: DataFrame, page_events: DataFrame, view: views.View, root
     """Adopt ``stored`` as the table of ``view``, older than any event, and merge the events into it."""
     table = KeyedTable(stored.sparkSession, root, view.table)
     table.load(stored.withColumn("arrival", before_all_events()), _ADOPTION)
-    table.upsert(view.entries(landed_events(page_events)), WriteId(f"load-{load_id}"))
+    apply = table.insert_absent if view.table.keep == "first" and not view.table.summed else table.load
+    apply(view.entries(landed_events(page_events)), WriteId(f"load-{load_id}"))
     return table
 
 

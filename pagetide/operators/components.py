@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators.joins import join_lookup
 from pagetide.workspace import materialize
 
 
@@ -24,19 +25,15 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its smaller end, to the smallest node that this end is linked to."""
-    onward = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("onward"))
-    return (
-        links.join(onward, F.col("root") == F.col("via"), "left")
-        .select("node", F.coalesce("onward", "root").alias("root"))
-        .distinct()
-    )
+    onward = links.groupBy("node").agg(F.min("root")).toDF("root", "onward")
+    return join_lookup(links, onward, ["root"], "left").selectExpr("node", "coalesce(onward, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     return (
-        links.join(smallest, "node")
+        join_lookup(links, smallest, ["node"])
         .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )

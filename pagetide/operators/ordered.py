@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 # The average number of rows between two cuts.
 BLOCK_ROWS_SETTING = "spark.pagetide.blockRows"
-DEFAULT_BLOCK_ROWS = 200_000
+DEFAULT_BLOCK_ROWS = 50_000
 # The bound on everything that is collected or broadcast. Beyond it, blocks grow instead.
 MAX_CUTS = 65_535
 # An input that yields fewer cuts is small enough for a plain window.
-MIN_CUTS = 4
+MIN_CUTS = 32
 
 
 class Running(NamedTuple):

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROSECOND, micros_between, slot_of
+from pagetide.operators.joins import join_lookup
 
 # A key's rows are compared in shards of about this size.
 ROWS_PER_SHARD = 1_000
@@ -51,7 +52,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedel
     shards = F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(most_shards))
     varies = (F.min(time) < F.max(time)) & (F.min(unlike) < F.max(unlike))
     eligible = rows.groupBy(*keys).agg(shards.alias("_shards"), varies.alias("_varies")).where("_varies")
-    candidates = rows.join(eligible, list(keys))
+    candidates = join_lookup(rows, eligible, keys)
 
     row = F.struct(*(name for name in rows.columns if name not in keys))
     slot = slot_of(time, reach)

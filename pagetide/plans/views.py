@@ -7,14 +7,14 @@ time of creation.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, Period, hour_of, shifted
 from pagetide.sinks.spec import TableSpec
-from pagetide.sources.messages import ARRIVAL_TYPE, EVENT_COLUMNS, landed_events
+from pagetide.sources.messages import ARRIVAL_TYPE, EVENT_COLUMNS
 from pagetide.sources.tables import page_events
 
 # What a table can ask of an event, and the event column that decides it.
@@ -32,7 +32,7 @@ class View:
     """A serving table and the ``needs`` that an event must meet to enter it.
 
     ``key_need`` is a need that exists only because a key cannot be null. Events that fail nothing
-    else would belong in the table, so the streaming job keeps count of them.
+    else would belong in the table, so the stored table counts them in rows that are set aside.
     """
 
     table: TableSpec
@@ -58,7 +58,7 @@ class View:
         return [name for name in EVENT_COLUMNS if name in used]
 
     def entries(self, events: DataFrame) -> DataFrame:
-        """One table row for each event that enters, ready to be merged by key."""
+        """One table row for each event that enters or is set aside, ready to be merged by key."""
         hour = hour_of("created_ts")
         derived = {
             "hour_window_start": hour,
@@ -68,11 +68,15 @@ class View:
             **dict.fromkeys(self.table.summed, F.lit(1).cast("bigint")),
         }
         columns = [derived[name].alias(name) if name in derived else name for name in self.table.columns]
-        return events.where(meets(self.needs)).select(*columns)
+        return events.where(meets(need for need in self.needs if need != self.key_need)).select(*columns)
+
+    def keyed_entries(self, events: DataFrame) -> DataFrame:
+        """The :meth:`entries` that are not set aside."""
+        return self.entries(events.where(meets(self.needs)))
 
     def compute(self, events: DataFrame) -> DataFrame:
         """The table's content for ``events``, without storing it."""
-        return self.table.merge(self.entries(events)).select(*self.columns)
+        return self.table.merge(self.keyed_entries(events)).select(*self.columns)
 
 
 _WINDOW = {"time_window_start": "timestamp", "time_window_end": "timestamp"}
@@ -107,6 +111,7 @@ TOP_USERS_HOURLY = View(
         summed=("page_count",),
         keep="first",
         time="time_window_start",
+        required="user_id",
     ),
     needs=("domain", "time", "user"),
     key_need="user",
@@ -168,6 +173,7 @@ USER_ACTIVITY = View(
         key=("time_window_start", "user_id", "user_name"),
         summed=("page_count",),
         time="time_window_start",
+        required="time_window_start",
     ),
     needs=("user", "page", "time"),
     key_need="time",
@@ -184,12 +190,18 @@ ALL_VIEWS = (
     USER_ACTIVITY,
 )
 
+# A directory that hides no page. It is kept only where it is asked for by name.
+PAGE_BY_DOMAIN_AND_ID = View(
+    replace(PAGE_BY_ID.table, name="page_by_domain_and_id", key=("page_id", "domain")),
+    needs=("domain", "page"),
+)
+
+VIEWS_BY_NAME = {view.name: view for view in (*ALL_VIEWS, PAGE_BY_DOMAIN_AND_ID)}
+
 
-def computed_view(
-    spark: SparkSession, data_dir: str, view: View, period: Period | None = None
-) -> DataFrame:
+def computed_view(spark: SparkSession, data_dir: str, view: View, period: Period | None = None) -> DataFrame:
     """The content of ``view``. An hourly view can be cut to a ``period`` at the file scan."""
     events = page_events(spark, data_dir)
     if period:
         events = events.where(period.holds("created_ts"))
-    return view.compute(landed_events(events))
+    return view.compute(events.withColumnRenamed("arrival_seq", "arrival"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import date_of
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ranking import first_per_key
 from pagetide.plans.views import ALL_VIEWS, NEED_COLUMNS, PAGE_BY_ID, PAGES_BY_USER, View, meets
 from pagetide.workspace import materialize
@@ -63,13 +64,11 @@ def repeated_deliveries(page_events: DataFrame) -> DataFrame:
         *_PAGE, "arrival_seq", date_of("arrived_at").alias("arrival_day"), content.alias("content")
     )
     pages = deliveries.groupBy(*_PAGE).agg(F.min("arrival_seq").alias("first_seq"), F.count("*").alias("times"))
-    of_repeated_pages = deliveries.join(materialize(pages.where("times > 1"), "repeated-pages"), _PAGE)
+    of_repeated_pages = join_lookup(deliveries, materialize(pages.where("times > 1"), "repeated-pages"), _PAGE)
     firsts = of_repeated_pages.where("arrival_seq = first_seq").select(*_PAGE, F.col("content").alias("original"))
+    variants = of_repeated_pages.where("arrival_seq > first_seq").groupBy(*_PAGE, "arrival_day", "content").count()
     repeats = (
-        of_repeated_pages.where("arrival_seq > first_seq")
-        .groupBy(*_PAGE, "arrival_day", "content")
-        .count()
-        .join(firsts, _PAGE)
+        join_lookup(variants, firsts, _PAGE)
         .groupBy("domain", "arrival_day")
         .agg(
             F.expr("sum(IF(content = original, count, 0)) AS same_repeats"),

@@ -16,7 +16,9 @@ from pagetide.workspace import materialize
 
 def top_users_by_range(top_users_hourly: DataFrame, hours: int = REPORT_HOURS, places: int = 20) -> DataFrame:
     """The top-users report for the ``hours`` before every ``range_end`` that has any activity."""
-    ranges = top_users_hourly.withColumn("range_end", each_hour_from("time_window_start", 1, hours))
+    # A user has a row per hour at most. With those in one task, their copies are summed without a shuffle.
+    by_user = top_users_hourly.repartition("user_id")
+    ranges = by_user.withColumn("range_end", each_hour_from("time_window_start", 1, hours))
     leaders = top_per_group(user_standings(ranges, ["range_end"]), ["range_end"], standings_order(), places)
     return leaders.select("range_end", "place", "user_id", "user_name", "pages_created")
 

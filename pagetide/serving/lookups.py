@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, parse_instant, slot_of
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ranges import join_points_to_ranges
 from pagetide.operators.ranking import top_rows
 from pagetide.serving.lookback import settled_until
@@ -43,9 +44,15 @@ def domain_list(page_count_by_domain: DataFrame) -> DataFrame:
 
 
 def pages_of_users(pages_by_user: DataFrame, asked: DataFrame) -> DataFrame:
-    """A row per page of each ``user_id`` in ``asked``, or one row of nulls for a user without pages."""
-    pages = asked.select("user_id").distinct().join(pages_by_user, "user_id", "left")
-    return pages.select("user_id", "page_id", "page_title", "domain", "is_bot")
+    """A row per page of each ``user_id`` in ``asked``, or one row of nulls for a user without pages.
+
+    An outer join from the users would send all pages of a busy one to a single task, so those with
+    pages and those without are found separately.
+    """
+    wanted = asked.select("user_id").distinct()
+    without_pages = wanted.join(pages_by_user.select("user_id").distinct(), "user_id", "left_anti")
+    pages = join_lookup(pages_by_user, wanted, ["user_id"], "left_semi")
+    return pages.unionByName(without_pages, allowMissingColumns=True)
 
 
 def article_counts(page_count_by_domain: DataFrame, asked: DataFrame) -> DataFrame:
@@ -56,7 +63,9 @@ def article_counts(page_count_by_domain: DataFrame, asked: DataFrame) -> DataFra
 
 def pages_by_id(page_by_id: DataFrame, asked: DataFrame) -> DataFrame:
     """``asked`` with whether its ``page_id`` was ``found``, and that page's domain and title."""
-    pages = asked.join(page_by_id.withColumn("found", F.lit(True)), "page_id", "left")
+    # An outer join cannot broadcast the questions. This join can, and then the directory is not shuffled.
+    wanted = page_by_id.join(asked.select("page_id").distinct(), "page_id", "left_semi")
+    pages = asked.join(wanted.withColumn("found", F.lit(True)), "page_id", "left")
     return pages.fillna({"found": False}).select(*asked.columns, "found", "domain", "page_title")
 
 

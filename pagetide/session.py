@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps min/max statistics for this encoding, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application is one user, so its sessions can share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

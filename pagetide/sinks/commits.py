@@ -33,11 +33,13 @@ class Part:
 
     ``level`` says how often its rows were folded with others; it is ``None`` for bulk writes, which
     are not folded in passing. ``hidden`` lists periods, in microseconds, that were replaced since.
+    ``only_new_keys`` says that no earlier part has any of its keys.
     """
 
     folder: str
     level: int | None = None
     hidden: Sequence[Sequence[int]] = ()
+    only_new_keys: bool = False
 
 
 @dataclass(frozen=True)

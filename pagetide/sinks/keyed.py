@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROSECOND, Period, date_of, from_micros, to_micros
+from pagetide.operators.joins import join_lookup
 from pagetide.sinks.commits import Commit, Part, TableFolder, WriteId
 from pagetide.sinks.spec import REMOVED, REVISION, TableSpec
 
@@ -36,13 +37,9 @@ class KeyedTable:
         """Whether anything was ever committed."""
         return self.folder.latest().version > 0
 
-    def includes(self, write: WriteId) -> bool:
-        """Whether ``write`` has already taken effect."""
-        return self.folder.latest().includes(write)
-
     def read(self, period: Period | None = None) -> DataFrame:
         """One row per key, as of this call. A ``period`` skips the files of other days."""
-        return self._live(self._merged(self.folder.latest().parts, period)).drop(REVISION, REMOVED)
+        return self._for_readers(self._merged(self.folder.latest().parts, period))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``wanted``, whose columns must all be key columns.
@@ -51,8 +48,14 @@ class KeyedTable:
         """
         if strangers := set(wanted.columns) - set(self.spec.key):
             raise ValueError(f"{sorted(strangers)} are not in the key of {self.spec.name}")
-        rows = self._written(self.folder.latest().parts).join(wanted.distinct(), wanted.columns, "left_semi")
-        return self._live(self.spec.merge(rows)).drop(REVISION, REMOVED)
+        parts = self.folder.latest().parts
+        rows = join_lookup(self._written(parts), wanted.distinct(), wanted.columns, "left_semi")
+        return self._for_readers(self.spec.merge(rows) if _may_share_keys(parts) else rows)
+
+    def read_set_aside(self) -> DataFrame:
+        """The rows that :meth:`read` leaves out because their ``required`` key column is null."""
+        rows = self._merged(self.folder.latest().parts)
+        return rows.where(f"{self.spec.required} IS NULL" if self.spec.required else "false")
 
     def upsert(self, rows: DataFrame, write: WriteId) -> None:
         """Merge ``rows`` into the table by key. A ``write`` that took effect before is skipped.
@@ -60,10 +63,9 @@ class KeyedTable:
         In an overwriting table, a row whose ``removed`` column is true takes its key out.
         """
         commit = self.folder.latest()
-        if commit.includes(write):
-            return
-        part = self._write(self._one_per_key(rows, commit), level=0)
-        self._fold_recent(self.folder.commit(commit, [*commit.parts, part], write))
+        if not commit.includes(write):
+            part = self._write(self._one_per_key(rows, commit), level=0)
+            self._fold_recent(self.folder.commit(commit, [*commit.parts, part], write))
 
     def load(self, rows: DataFrame, write: WriteId) -> None:
         """Upsert in bulk: the rows get their final layout at once and later upserts leave them be."""
@@ -71,6 +73,15 @@ class KeyedTable:
         if not commit.includes(write):
             self.folder.commit(commit, [*commit.parts, self._write(self._one_per_key(rows, commit))], write)
 
+    def insert_absent(self, rows: DataFrame, write: WriteId) -> None:
+        """Write only the keys that the table lacks. This reads its keys, and spares readers a merge."""
+        commit = self.folder.latest()
+        if not commit.includes(write):
+            present = self._live(self._merged(commit.parts)).alias("present")
+            same_key = F.expr(" AND ".join(f"offered.{name} <=> present.{name}" for name in self.spec.key))
+            absent = self._one_per_key(rows, commit).alias("offered").join(present, same_key, "left_anti")
+            self.folder.commit(commit, [*commit.parts, replace(self._write(absent), only_new_keys=True)], write)
+
     def replace(self, rows: DataFrame, write: WriteId | None = None) -> None:
         """Replace the whole content. Readers see either the old rows or the new ones."""
         commit = self.folder.latest()
@@ -83,7 +94,7 @@ class KeyedTable:
         part = self._write(self._one_per_key(rows.where(period.holds(self._time_column())), commit))
         bounds = (to_micros(period.start), to_micros(period.end))
         earlier = [replace(old, hidden=[*old.hidden, bounds]) for old in commit.parts]
-        self.folder.commit(commit, [*earlier, part])
+        self.folder.commit(commit, [*earlier, replace(part, only_new_keys=True)])
 
     def compact(self) -> None:
         """Fold all writes into one, after which reads need no shuffle. The content stays the same."""
@@ -115,12 +126,16 @@ class KeyedTable:
         by_day = rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY, *self.spec.key)
         return Part(self.folder.write_part(by_day, [_DAY]), level)
 
+    def _for_readers(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.where(f"{self.spec.required} IS NOT NULL") if self.spec.required else rows
+        return self._live(keyed).drop(REVISION, REMOVED)
+
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(REMOVED)) if REMOVED in self.spec.columns else rows
 
     def _merged(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
         rows = self._written(parts, period)
-        return self.spec.merge(rows) if len(parts) > 1 else rows
+        return self.spec.merge(rows) if _may_share_keys(parts) else rows
 
     def _written(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
         if not parts:
@@ -135,10 +150,15 @@ class KeyedTable:
             days = F.col(_DAY).between(period.start.date(), (period.end - MICROSECOND).date())
             rows = rows.where(period.holds(self._time_column()) & days)
         for start, end in part.hidden:
-            rows = rows.where(~Period(from_micros(start), from_micros(end)).holds(self._time_column()))
+            replaced = Period(from_micros(start), from_micros(end)).holds(self._time_column())
+            rows = rows.where(~replaced | F.col(self._time_column()).isNull())
         return rows.select(*self.spec.columns)
 
     def _time_column(self) -> str:
         if not self.spec.time:
             raise ValueError(f"{self.spec.name} is not keyed by time")
         return self.spec.time
+
+
+def _may_share_keys(parts: Sequence[Part]) -> bool:
+    return not all(part.only_new_keys for part in parts[1:])

@@ -23,7 +23,8 @@ class TableSpec:
     ``keep``, the key must determine them. The rule is associative, so the result is the same
     however the rows are cut into batches.
 
-    ``time`` names the key column by which the table is laid out and looked up.
+    ``time`` names the key column by which the table is laid out and looked up. ``required`` names a
+    key column that must not be null: rows without it are merged like others, but kept from readers.
     """
 
     name: str
@@ -33,6 +34,7 @@ class TableSpec:
     keep: Literal["first", "last"] | None = None
     order: str = "arrival"
     time: str | None = None
+    required: str | None = None
 
     @classmethod
     def overwriting(

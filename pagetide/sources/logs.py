@@ -39,7 +39,7 @@ class ParquetLog:
     """A log in a Parquet file or folder. Streams append to it exactly once, keeping positions."""
 
     path: str
-    files_per_batch: int | None = None
+    batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records, as a batch."""
@@ -47,7 +47,7 @@ class ParquetLog:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream that starts at the oldest file."""
-        return stream_parquet(spark, self.path, LOG_RECORD, self.files_per_batch)
+        return stream_parquet(spark, self.path, LOG_RECORD, self.batch_bytes)
 
     def write(self, records: DataFrame) -> None:
         """Create the log from a batch. An existing log is an error, so a rerun doubles nothing."""
@@ -60,11 +60,15 @@ class ParquetLog:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A log in a Kafka topic. Needs Spark's Kafka connector; writes are at least once."""
+    """A log in a Kafka topic. Needs Spark's Kafka connector; writes are at least once.
+
+    A partition is read in slices of ``records_per_task``, so a few partitions can occupy many executors.
+    """
 
     servers: str
     topic: str
-    records_per_batch: int | None = None
+    records_per_batch: int = 500_000_000
+    records_per_task: int = 500_000
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -73,6 +77,7 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(self.records_per_task),
         }
 
     @property
@@ -97,9 +102,7 @@ class KafkaLog:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream that starts at the earliest offsets."""
         reader = spark.readStream.format("kafka").options(**self.read_options)
-        if self.records_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
-        return self.as_records(reader.load())
+        return self.as_records(reader.option("maxOffsetsPerTrigger", self.records_per_batch).load())
 
     def write(self, records: DataFrame) -> None:
         """Send a batch of values. The topic gives them positions of its own."""

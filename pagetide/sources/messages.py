@@ -88,10 +88,14 @@ def with_event(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> Da
     return with_message(records, schema).select(*records.columns, F.inline(F.array(event)))
 
 
+def with_arrival(records: DataFrame) -> DataFrame:
+    """Replace each record's position by its ``arrival``, one value that sorts in arrival order."""
+    return records.withColumn("arrival", F.struct("appended_at", "log_partition", "log_offset")).drop(*POSITION)
+
+
 def logged_events(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """The events of the processed log, each with its ``arrival``, which sorts in arrival order."""
-    arrival = F.struct("appended_at", "log_partition", "log_offset")
-    return with_event(records.select(*POSITION, "value"), columns).select(*columns, arrival.alias("arrival"))
+    """The events of the processed log, each with its ``arrival``."""
+    return with_arrival(with_event(records, columns)).select(*columns, "arrival")
 
 
 def landed_events(page_events: DataFrame) -> DataFrame:

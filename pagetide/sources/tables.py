@@ -26,6 +26,10 @@ SCHEMAS = {
     "hourly_count_writes": "batch_id bigint, hour_window_start timestamp, domain string, page_count int",
 }
 
+# A backlog is taken up in batches of this many bytes of files per shuffle partition. That bounds what
+# a batch caches and shuffles, and what has to be done again after a failure.
+BATCH_BYTES_PER_PARTITION = 256 * 2**20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps ``table``."""
@@ -42,13 +46,11 @@ def page_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_events")
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file or folder from its oldest file on."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream a Parquet file or folder from its oldest file on. A batch holds at least one file."""
+    if batch_bytes is None:
+        batch_bytes = BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if Files(spark, path).is_file(path):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")

@@ -20,6 +20,8 @@ from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, start_batches
 from pagetide.streaming.windows import as_delay, dated_ahead
 
+OutputMode = Literal["update", "complete"]
+
 
 def published_spec(view: View) -> TableSpec:
     """The table of ``view`` as a Parquet table that behaves like such a store."""
@@ -32,7 +34,7 @@ def start_publishing(
     view: View,
     store: KeyedStore,
     run: Run,
-    output_mode: Literal["update", "complete"] = "update",
+    output_mode: OutputMode = "update",
     lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """After each batch, write the rows that changed (``update``) or all rows (``complete``).
@@ -43,9 +45,9 @@ def start_publishing(
     """
     events = logged_events(records, view.event_columns)
     if lateness is None:
-        entries = view.entries(events)
+        entries = view.keyed_entries(events)
     elif view.table.time and output_mode == "update":
-        entries = view.entries(events.where(~dated_ahead("arrival.appended_at")))
+        entries = view.keyed_entries(events.where(~dated_ahead("arrival.appended_at")))
         entries = entries.withWatermark(view.table.time, as_delay(lateness + HOUR))
     else:
         raise ValueError("lateness applies only to hourly views in update mode")

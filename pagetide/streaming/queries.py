@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pagetide.sources.logs import input_log, processed_log
 from pagetide.sources.tables import read_table, stream_table
 from pagetide.streaming import chains, first_seen, leaders, publish, recreations, sessions, silences, windows
 from pagetide.streaming.runner import Run, await_all
-from pagetide.streaming.views import start_views
+from pagetide.streaming.views import set_aside_counts, start_views, table_sizes
 from pagetide.workspace import new_folder
 
 DEFAULT_STOP = datetime(2024, 1, 15, tzinfo=timezone.utc)
@@ -35,6 +34,14 @@ def _streamed_view(spark: SparkSession, data_dir: str, view: views.View) -> Data
     return KeyedTable(spark, root, view.table).read().select(*view.columns)
 
 
+def _published_view(spark: SparkSession, data_dir: str, view: views.View, mode: publish.OutputMode) -> DataFrame:
+    root = new_folder(spark, "published")
+    store = KeyedTable(spark, root, publish.published_spec(view))
+    records = processed_log(data_dir).stream(spark)
+    await_all(publish.start_publishing(records, view, store, Run(f"{root}/checkpoint"), mode))
+    return store.read()
+
+
 def stream_pages_per_domain_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of pages per hour and domain current; a late event updates its hour."""
     return _streamed_view(spark, data_dir, views.PAGES_PER_DOMAIN_BY_HOUR)
@@ -77,23 +84,23 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintain_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all eight serving tables from one stream, and report each one's keys and counted events."""
-    root = _run_to_end(spark, data_dir, start_views)
+    return table_sizes(spark, _run_to_end(spark, data_dir, start_views))
 
-    def size_of(view: views.View) -> DataFrame:
-        counted = f"coalesce(sum({view.table.summed[0]}), 0)" if view.table.summed else "CAST(NULL AS bigint)"
-        rows = KeyedTable(spark, root, view.table).read()
-        return rows.selectExpr(f"'{view.name}' AS table_name", "count(*) AS row_count", f"{counted} AS counted_events")
 
-    return reduce(DataFrame.union, map(size_of, views.ALL_VIEWS))
+def stream_set_aside_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the two hourly user tables, and report the events that each set aside for a null key."""
+    counting = [view for view in views.ALL_VIEWS if view.key_need]
+    return set_aside_counts(spark, _run_to_end(spark, data_dir, start_views, views=counting))
 
 
 def publish_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish whole hourly totals from Spark's state store to a table that only overwrites by key."""
-    root = new_folder(spark, "published")
-    view = views.PAGES_PER_DOMAIN_BY_HOUR
-    store = KeyedTable(spark, root, publish.published_spec(view))
-    await_all(publish.start_publishing(processed_log(data_dir).stream(spark), view, store, Run(f"{root}/checkpoint")))
-    return store.read()
+    """Publish the hourly totals that each batch changed to a table that only overwrites by key."""
+    return _published_view(spark, data_dir, views.PAGES_PER_DOMAIN_BY_HOUR, "update")
+
+
+def publish_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every domain's total after each batch, which also refills a table that lost its rows."""
+    return _published_view(spark, data_dir, views.PAGE_COUNT_BY_DOMAIN, "complete")
 
 
 def feed_to_hourly_report(

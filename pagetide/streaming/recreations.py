@@ -2,7 +2,7 @@
 
 Either creation may arrive first and however late, so a stream-stream join could never release its
 state. Creations go to a table instead, and each batch is compared with the stored creations of its
-own titles and days.
+own titles.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import DAY
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ranges import pairs_within
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, start_batches
-from pagetide.workspace import cached
+from pagetide.workspace import cached, measured
 
 _TITLE = {"domain": "string", "page_title": "string"}
-_CREATION = {**_TITLE, "page_id": "string", "created_ts": "timestamp"}
+_CREATION = {"page_title": "string", "domain": "string", "page_id": "string", "created_ts": "timestamp"}
 _PAIR = {
     **_TITLE,
     "earlier_page_id": "string",
@@ -32,7 +33,7 @@ _PAIR = {
     "later_created": "timestamp",
 }
 
-CREATIONS = TableSpec("title_creations", _CREATION, key=tuple(_CREATION), time="created_ts")
+CREATIONS = TableSpec("title_creations", _CREATION, key=tuple(_CREATION))
 RECREATIONS = TableSpec("recreated_titles", _PAIR, key=tuple(_PAIR))
 
 
@@ -40,24 +41,31 @@ def start_recreated_titles(records: DataFrame, root: str, run: Run, within: time
     """Write each pair of creations at most ``within`` apart once, in the batch that completes it."""
 
     def detect(events: DataFrame, write: WriteId) -> None:
-        spark = events.sparkSession
-        creations = KeyedTable(spark, root, CREATIONS)
+        creations, pairs = (KeyedTable(events.sparkSession, root, spec) for spec in (CREATIONS, RECREATIONS))
         with cached(events) as delivered:
-            stored = creations.read_matching(delivered.select(*_TITLE))
-            # Pairs go first: once the creations are stored, a retry would not see them as new.
-            KeyedTable(spark, root, RECREATIONS).upsert(_new_pairs(stored, delivered, within), write)
+            stored = creations.read_matching(measured(delivered).select(*_TITLE))
+            known = stored.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
+            known = known.withColumn("title_hash", F.xxhash64(*_TITLE))
+            with cached(_recurring_titles(known)) as titles, cached(_creations_of(known, measured(titles))) as suspects:
+                # Pairs go first: once the creations are stored, a retry would not see them as new.
+                pairs.upsert(_new_pairs(measured(suspects), within), write)
             creations.upsert(delivered, write)
 
     return start_batches(logged_events(records, list(_CREATION)).drop("arrival").dropna(), detect, run)
 
 
-def _new_pairs(stored: DataFrame, delivered: DataFrame, within: timedelta) -> DataFrame:
-    creations = (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(delivered.withColumn("is_new", F.lit(True)))
-        .groupBy(*_CREATION)
-        .agg(F.bool_and("is_new").alias("is_new"))
-    )
+def _recurring_titles(known: DataFrame) -> DataFrame:
+    """Most titles are created once, and are ruled out by hash. A collision only lets more through."""
+    recurs = F.min("created_ts") < F.max("created_ts")
+    return known.groupBy("title_hash").agg(recurs.alias("recurs")).where("recurs").select("title_hash")
+
+
+def _creations_of(known: DataFrame, titles: DataFrame) -> DataFrame:
+    deliveries = join_lookup(known, titles, ["title_hash"], "left_semi")
+    return deliveries.groupBy(*_CREATION).agg(F.bool_and("is_new").alias("is_new"))
+
+
+def _new_pairs(creations: DataFrame, within: timedelta) -> DataFrame:
     return (
         pairs_within(creations, list(_TITLE), "created_ts", within, unlike="page_id")
         .where("earlier.is_new OR later.is_new")

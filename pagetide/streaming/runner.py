@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,14 +15,20 @@ from pagetide.sinks.commits import WriteId
 
 _POLL_SECONDS = 0.1
 
-# State lives on disk instead of on the heap, and each batch saves only what it changed.
-_STATE_DEFAULTS = {
+# What every stream runs with, unless the session has a value of its own.
+_STREAM_DEFAULTS = {
+    # State lives on disk instead of on the heap, and each batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream runs in a copy of the session. Isolated, each copy would compile the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Streams start one at a time, since each borrows the session's settings while it does.
+_starting = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -39,10 +46,12 @@ class Run:
         return Run(f"{self.checkpoint}/{name}", self.every)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
-    """Start a stream, or resume it if its checkpoint exists."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, run: Run, defaults: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Start a stream, or resume it if its checkpoint exists. ``defaults`` are settings for this stream only."""
     paced = writer.trigger(processingTime=run.every) if run.every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _starting, _filled_in(spark, {**_STREAM_DEFAULTS, **(defaults or {})}):
         return paced.option("checkpointLocation", run.checkpoint).start()
 
 
@@ -59,7 +68,8 @@ def start_batches(
     def on_batch(batch: DataFrame, number: int) -> None:
         process(batch, WriteId(stream_id.result(), number))
 
-    query = start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), run)
+    with _starting:
+        query = start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), run)
     stream_id.set_result(str(query.id))
     return query
 
@@ -77,9 +87,9 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings for the moment in which a stream copies the session's."""
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+def _filled_in(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the moment in which a stream copies the session's."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:

@@ -19,7 +19,7 @@ from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, start_batches
-from pagetide.workspace import cached
+from pagetide.workspace import cached, measured
 
 SESSIONS = TableSpec.overwriting(
     "creation_sessions",
@@ -34,6 +34,8 @@ SESSIONS = TableSpec.overwriting(
 )
 
 _KEYS = ["user_id", "domain"]
+_AS_SPAN = {"session_start": "span_start", "session_end": "span_end"}
+_AS_SESSION = {span: session for session, span in _AS_SPAN.items()}
 
 
 def start_sessions(records: DataFrame, root: str, run: Run, gap: timedelta = 30 * MINUTE) -> StreamingQuery:
@@ -41,10 +43,10 @@ def start_sessions(records: DataFrame, root: str, run: Run, gap: timedelta = 30
 
     def revise(events: DataFrame, write: WriteId) -> None:
         table = KeyedTable(events.sparkSession, root, SESSIONS)
-        stored = table.read().withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
         with cached(spans_of(events, _KEYS, "created_ts", gap, F.count("*").alias("page_count"))) as spans:
+            stored = table.read_matching(measured(spans).select(*_KEYS)).withColumnsRenamed(_AS_SPAN)
             changes = revised_sessions(_within_reach(stored, spans, gap), spans, _KEYS, gap, ["page_count"])
-            table.upsert(changes.withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"}), write)
+            table.upsert(changes.withColumnsRenamed(_AS_SESSION), write)
 
     return start_batches(logged_events(records, [*_KEYS, "created_ts"]).drop("arrival").dropna(), revise, run)
 

@@ -8,59 +8,59 @@ are thus the job's only state. Events may be late without limit and nothing grow
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from contextlib import nullcontext
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.plans.views import ALL_VIEWS, View, meets
+from pagetide.plans.views import ALL_VIEWS, View
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
-from pagetide.sinks.spec import TableSpec
-from pagetide.sources.messages import logged_events
+from pagetide.sources.messages import with_arrival, with_event
 from pagetide.streaming.runner import Run, start_batches
 from pagetide.workspace import cached, run_together
 
-# Per table, the number of events that were left out only because a key column was null.
-SET_ASIDE = TableSpec(
-    "set_aside_events",
-    {"table_name": "string", "reason": "string", "event_count": "bigint"},
-    key=("table_name", "reason"),
-    summed=("event_count",),
-)
-
 
 def start_views(records: DataFrame, root: str, run: Run, views: Sequence[View] = ALL_VIEWS) -> StreamingQuery:
-    """Keep the tables of ``views`` under ``root`` current from a stream of processed-log records."""
+    """Keep the tables of ``views`` under ``root`` current from a stream of processed-log records.
+
+    A failure in any table fails the batch and with it the stream. When the batch is tried again, the
+    tables that already have it skip it.
+    """
+
+    def upsert_all(batch: DataFrame, write: WriteId) -> None:
+        spark, events = batch.sparkSession, with_arrival(batch)
+        upserts = [partial(KeyedTable(spark, root, view.table).upsert, view.entries(events), write) for view in views]
+        with cached(batch) if len(views) > 1 else nullcontext():
+            run_together(spark, upserts)
+
     columns = sorted({name for view in views for name in view.event_columns})
-    return start_batches(logged_events(records, columns), partial(upsert_views, root=root, views=views), run)
+    return start_batches(with_event(records, columns).drop("value"), upsert_all, run)
 
 
-def upsert_views(events: DataFrame, write: WriteId, root: str, views: Sequence[View] = ALL_VIEWS) -> None:
-    """Upsert a batch of events into every table.
+def table_sizes(spark: SparkSession, root: str, views: Sequence[View] = ALL_VIEWS) -> DataFrame:
+    """Each stored table's number of keys and, if it holds counts, the events that they add up to."""
 
-    A failure in any table fails the batch. When the batch is tried again, the tables that already
-    have it skip it.
-    """
-    spark = events.sparkSession
-    changes = [(view.table, view.entries(events)) for view in views]
-    if counted := [view for view in views if view.key_need]:
-        changes.append((SET_ASIDE, _set_aside_entries(events, counted)))
-    upserts = [partial(KeyedTable(spark, root, spec).upsert, rows, write) for spec, rows in changes]
-    if len(upserts) == 1:
-        upserts[0]()
-    else:
-        with cached(events):
-            run_together(spark, upserts)
+    def size_of(view: View) -> DataFrame:
+        counted = f"coalesce(sum({view.table.summed[0]}), 0)" if view.table.summed else "CAST(NULL AS bigint)"
+        rows = KeyedTable(spark, root, view.table).read()
+        return rows.selectExpr(f"'{view.name}' AS table_name", "count(*) AS row_count", f"{counted} AS counted_events")
+
+    return reduce(DataFrame.union, map(size_of, views))
 
 
-def _set_aside_entries(events: DataFrame, views: Sequence[View]) -> DataFrame:
-    labels = [
-        F.when(
-            meets(need for need in view.needs if need != view.key_need) & ~meets([view.key_need]),
-            F.struct(F.lit(view.name).alias("table_name"), F.lit(f"no_{view.key_need}").alias("reason")),
+def set_aside_counts(spark: SparkSession, root: str, views: Sequence[View] = ALL_VIEWS) -> DataFrame:
+    """Per stored table, the number of events that were left out only because a key column was null."""
+    counts = [
+        KeyedTable(spark, root, view.table)
+        .read_set_aside()
+        .selectExpr(
+            f"'{view.name}' AS table_name",
+            f"'no_{view.key_need}' AS reason",
+            f"coalesce(sum({view.table.summed[0]}), 0) AS event_count",
         )
         for view in views
+        if view.key_need
     ]
-    return events.select(F.inline(F.array(*labels)), F.lit(1).alias("event_count")).dropna(subset=["reason"])
+    return reduce(DataFrame.union, counts)
