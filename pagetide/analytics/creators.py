@@ -105,7 +105,8 @@ def weekly_retention(page_events: DataFrame) -> DataFrame:
         .groupBy("cohort_week", F.expr("int(date_diff(week, cohort_week) div 7) AS weeks_since"))
         .agg(F.count("*").alias("active_creators"))
         .withColumn("cohort_size", F.max("active_creators").over(Window.partitionBy("cohort_week")))
-        .selectExpr("cohort_week", "weeks_since", "cohort_size", "active_creators", "active_creators / cohort_size AS retention")
+        .select("cohort_week", "weeks_since", "cohort_size", "active_creators")
+        .withColumn("retention", F.col("active_creators") / F.col("cohort_size"))
     )
 
 

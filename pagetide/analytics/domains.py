@@ -39,21 +39,35 @@ def activity_cube(page_events: DataFrame) -> DataFrame:
     """Pages and distinct creators for every subset of day, domain and kind of creator.
 
     ``summed_over`` adds 4, 2 and 1 for each of these, in that order, that a row is a total over.
+    The kinds stay side by side in columns until the end, which halves the rows kept per creator.
     """
-    kind = F.when(F.col("is_bot"), "bot").when(F.col("user_id").isNull(), "anonymous").otherwise("registered")
-    dimensions = ["event_day", "domain", "creator_kind"]
+    pages_of_kind = {
+        "bot": "bot_pages",
+        "anonymous": "IF(user_id IS NULL, pages - bot_pages, 0)",
+        "registered": "IF(user_id IS NULL, 0, pages - bot_pages)",
+        None: "pages",
+    }
+    kinds = [
+        F.struct(
+            F.lit(kind).cast("string").alias("creator_kind"),
+            F.expr(f"sum({pages}) AS page_count"),
+            F.expr(f"count_if({pages} > 0 AND user_id IS NOT NULL) AS creators"),
+        )
+        for kind, pages in pages_of_kind.items()
+    ]
+    subsets = [["event_day", "domain"], ["event_day"], ["domain"], []]
+    summed_over = "4 * int(event_day IS NULL) + 2 * int(domain IS NULL) + int(creator_kind IS NULL)"
     return (
         page_events.dropna(subset=["domain", "created_ts"])
-        .withColumns({"event_day": date_of("created_ts"), "creator_kind": kind})
-        .groupBy(*dimensions, "user_id")
-        .count()
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("summed_over"),
-            F.sum("count").alias("page_count"),
-            F.count_distinct("user_id").alias("creators"),
-        )
-        .select("summed_over", *dimensions, "page_count", "creators")
+        .groupBy(date_of("created_ts").alias("event_day"), "domain", "user_id")
+        .agg(F.count("*").alias("pages"), F.count_if("is_bot").alias("bot_pages"))
+        .groupingSets([[*subset, "user_id"] for subset in subsets], "event_day", "domain", "user_id")
+        .agg(F.sum("pages").alias("pages"), F.sum("bot_pages").alias("bot_pages"))
+        .groupBy("event_day", "domain")
+        .agg(F.array(*kinds).alias("kinds"))
+        .select("event_day", "domain", F.inline("kinds"))
+        .where("page_count > 0")
+        .selectExpr(f"{summed_over} AS summed_over", "*")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.components import component_roots
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ordered import over_ordered
 from pagetide.operators.pagerank import pagerank
 from pagetide.operators.ranking import most_frequent
@@ -77,50 +78,62 @@ def communities(page_events: DataFrame) -> DataFrame:
     they work in: ``domain_count`` says on how many of its domains, and ``community_count`` above 1
     marks those who bridge communities. ``page_count`` is the member's pages in the community.
     """
-    work = materialize(page_events.dropna(subset=["user_id", "domain"]).groupBy("user_id", "domain").count(), "work")
+    work = materialize(_work_by_creator(page_events), "work")
     roots = component_roots(_closest_domains(work), "domain", "closest")
     busiest_first = Window.partitionBy(F.coalesce("root", "domain")).orderBy(F.desc("page_count"), "domain")
     domains = materialize(
         work.groupBy("domain")
-        .agg(F.sum("count").alias("page_count"))
+        .agg(F.sum("pages").alias("page_count"))
         .join(roots, F.col("domain") == F.col("node"), "left")
         .select(F.first("domain").over(busiest_first).alias("community"), "domain", "page_count"),
         "communities",
     )
-    user = Window.partitionBy("member")
     creators = (
-        work.join(domains.select("domain", "community"), "domain")
+        join_lookup(work.where("share < 1"), domains.select("domain", "community"), ["domain"])
+        .repartition("user_id")
         .groupBy("community", F.lit("creator").alias("member_kind"), F.col("user_id").alias("member"))
-        .agg(F.sum("count").alias("page_count"), F.count("*").alias("domain_count"))
-        .withColumns({"community_count": F.count("*").over(user), "reach": F.sum("domain_count").over(user)})
-        .where("reach > 1")
-        .drop("reach")
+        .agg(F.sum("pages").alias("page_count"), F.count("*").alias("domain_count"))
+        .withColumn("community_count", F.count("*").over(Window.partitionBy("member")))
     )
     return creators.union(domains.selectExpr("community", "'domain'", "domain", "page_count", "1L", "1L"))
 
 
+def _work_by_creator(page_events: DataFrame) -> DataFrame:
+    """Each creator's ``pages`` on a domain, their ``share`` of all the creator's, and the creator's ``home`` domain."""
+    # A creator's window holds a row per domain.
+    busiest_first = Window.partitionBy("user_id").orderBy(F.desc("pages"), "domain")
+    creator = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        page_events.dropna(subset=["user_id", "domain"])
+        .groupBy("user_id", "domain")
+        .agg(F.count("*").alias("pages"))
+        .withColumns({"share": F.col("pages") / F.sum("pages").over(creator), "home": F.first("domain").over(creator)})
+    )
+
+
 def _closest_domains(work: DataFrame) -> DataFrame:
     """For each domain, the one with which it would gain the most modularity, if any gains.
 
-    A creator ties two domains by the product of the shares of their work on each, so a busy bot
-    weighs no more than a person and a stray edit hardly counts. Modularity sets a tie against what
-    the two domains' sizes alone would give, which keeps the largest sites from attracting everyone.
+    A creator ties their home to each of their other domains by the share of their work there. That
+    makes one tie per domain, not per pair, and a busy bot weighs no more than a person. Modularity
+    sets a tie against what the two domains' sizes alone would give, which keeps the largest sites
+    from attracting everyone.
     """
-    shares = work.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("user_id")))
-    shares = shares.where("share < 1").select("user_id", "domain", "share")
+    # Decimals add up to the same in any order, so equal ties stay equal.
     ties = materialize(
-        shares.join(shares.toDF("user_id", "other", "other_share"), "user_id")
-        .where("domain <> other")
+        work.where("domain <> home")
+        .selectExpr("stack(2, domain, home, home, domain) AS (domain, other)", "CAST(share AS decimal(8, 7)) AS share")
         .groupBy("domain", "other")
-        .agg(F.expr("double(sum(CAST(share * other_share AS decimal(12, 10)))) AS tie")),
+        .agg(F.sum("share").alias("tie")),
         "domain-ties",
     )
-    strengths = ties.groupBy("domain").agg(F.sum("tie").alias("strength"))
-    expected = F.try_divide(F.col("strength") * F.col("other_strength"), ties.agg(F.sum("tie")).scalar())
+    strength = F.sum("tie").cast("double")
+    strengths = ties.groupBy("domain").agg(strength.alias("strength"))
+    expected = F.try_divide(F.col("strength") * F.col("other_strength"), ties.agg(strength).scalar())
     return (
         ties.join(strengths, "domain")
         .join(strengths.toDF("other", "other_strength"), "other")
-        .withColumn("gain", F.round(F.col("tie") - expected, 9))
+        .withColumn("gain", F.col("tie") - expected)
         .where("gain > 0")
         .groupBy("domain")
         .agg(most_frequent("other", "gain").alias("closest"))

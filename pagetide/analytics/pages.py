@@ -1,15 +1,12 @@
-"""What is being created: kinds of pages, travelling titles, templated campaigns and spot checks."""
+"""What is being created: kinds of pages, travelling titles and spot checks."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import MINUTE, seconds_between, slot_of
-from pagetide.operators.ranking import first_per_key, most_frequent, top_per_group
-from pagetide.operators.sessions import with_session_start
+from pagetide.functions.times import seconds_between
+from pagetide.operators.ranking import first_per_key, top_per_group
 from pagetide.workspace import materialize
 
 _PAGE = ["domain", "page_id"]
@@ -64,59 +61,3 @@ def stratified_sample(page_events: DataFrame, size: int = 10) -> DataFrame:
         .join(page_events.select("arrival_seq", "page_title", "user_id"), "arrival_seq")
         .select(*stratum, "slot", "page_id", "page_title", "user_id", "stratum_pages")
     )
-
-
-def campaigns(page_events: DataFrame, gap: timedelta = 5 * MINUTE, min_pages: int = 10) -> DataFrame:
-    """Runs of at least ``min_pages`` pages from one title template, with no pause longer than ``gap``.
-
-    A template is a title with its numbers replaced by ``#``. A run may span accounts and domains.
-    A template of fewer than three letters, such as a site's own numbering, is used by everyone and
-    shows no common purpose, so its runs are those of single accounts. Anonymous creators count as
-    accounts by their address.
-    """
-    series = ["template", "sole_account"]
-    numbered = page_events.dropna(subset=[*_PAGE, "created_ts"]).where(F.col("page_title").rlike(r"\d"))
-    numbered = numbered.withColumn("account", F.coalesce("user_id", "user_name"))
-    is_distinctive = F.substring_index("template", ":", -1).rlike(r"(?:\p{L}\P{L}*+){3}")
-    work = materialize(
-        first_per_key(numbered, _PAGE, "arrival_seq", ["created_ts", "page_title", "account", "is_bot"])
-        .withColumn("template", F.regexp_replace("page_title", r"\d+", "#"))
-        .withColumn("sole_account", F.coalesce(F.when(~is_distinctive, F.col("account")), F.lit("")))
-        .groupBy(*series, slot_of("created_ts", gap).alias("slot"), "account", "domain")
-        .agg(
-            F.min("created_ts").alias("first"),
-            F.max("created_ts").alias("last"),
-            F.count("*").alias("pages"),
-            F.count_if("is_bot").alias("bot_pages"),
-        ),
-        "templated-work",
-    )
-    spans = work.groupBy(*series, "slot").agg(F.min("first").alias("span_start"), F.max("last").alias("span_end"))
-    runs = work.join(with_session_start(spans, series, gap), [*series, "slot"])
-    return _describe_runs(runs, [*series, "session_start"]).where(F.col("page_count") >= min_pages)
-
-
-def _describe_runs(runs: DataFrame, run: list[str]) -> DataFrame:
-    by_account = runs.groupBy(*run, "account").agg(
-        F.max("last").alias("last"), F.sum("pages").alias("pages"), F.sum("bot_pages").alias("bot_pages")
-    )
-    accounts = by_account.groupBy(*run).agg(
-        F.max("last").alias("ended_at"),
-        F.sum("pages").alias("page_count"),
-        F.sum("bot_pages").alias("bot_pages"),
-        F.count("account").alias("account_count"),
-        most_frequent("account", "pages").alias("main_account"),
-    )
-    domains = (
-        runs.groupBy(*run, "domain")
-        .agg(F.sum("pages").alias("pages"))
-        .groupBy(*run)
-        .agg(F.count("*").alias("domain_count"), most_frequent("domain", "pages").alias("main_domain"))
-    )
-    identity = F.to_json(F.struct("template", "sole_account", F.unix_micros("session_start")))
-    return accounts.join(domains, run).select(
-        F.md5(identity).alias("campaign_id"),
-        "template",
-        F.col("session_start").alias("started_at"),
-        *(name for name in [*accounts.columns, *domains.columns] if name not in run),
-    )

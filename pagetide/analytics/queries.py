@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.analytics import creators, domains, identities, networks, pages, sketches
+from pagetide.analytics import campaigns, creators, domains, identities, networks, pages, sketches
 from pagetide.functions.times import Period
 from pagetide.sources.tables import page_events
 from pagetide.workspace import new_folder
@@ -95,7 +95,7 @@ def sample_pages_for_review(spark: SparkSession, data_dir: str, size: int = 10)
 
 def mass_creation_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group templated pages made in quick succession, by any accounts on any domains, into campaigns."""
-    return pages.campaigns(page_events(spark, data_dir))
+    return campaigns.find_campaigns(page_events(spark, data_dir))
 
 
 def domain_creator_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ class Files:
         """Whether there is a file, as opposed to a folder or nothing, at ``path``."""
         return self._system.isFile(self._path(path))
 
+    def size_of(self, path: str) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

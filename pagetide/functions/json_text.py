@@ -8,7 +8,7 @@ before it was one complete value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -31,26 +31,23 @@ def is_json_value(text: Column) -> Column:
     return F.slice(items, 2, 2).eqNullSafe(F.array(seal))
 
 
-def with_json_object(rows: DataFrame, text_column: str, schema: StructType, name: str) -> DataFrame:
-    """Add the struct column ``name``: the declared fields, or null unless the text is one object.
+def json_object(text: Column, schema: StructType) -> Column:
+    """A struct with the fields of ``schema``, or null unless ``text`` is exactly one JSON object.
 
     A field of the wrong type is null and leaves the others intact. Spark reports that in the same
     way as a syntax error that it read past, so only such suspect texts are parsed a second time.
     """
-    text = F.col(text_column)
     seal = F.xxhash64(text)
     item = StructType([*schema.fields, StructField("_seal", LongType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("_suspect", StringType())])
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
 
-    items = F.col("_envelope.items")
-    is_whole = (F.get(items, 1)["_seal"] == seal) & (
-        F.col("_envelope._suspect").isNull() | is_json_value(text)
-    )
-    # A generator keeps later filters above the parse; pushed below it, each would parse again.
-    parsed_once = F.explode(F.array(F.when(is_whole, F.get(items, 0))))
-    return (
-        rows.withColumn("_envelope", F.from_json(sealed, envelope, _STRICT))
-        .select(*rows.columns, parsed_once.alias(name))
-        .withColumn(name, F.col(name).dropFields("_seal"))
-    )
+    # Used several times in one expression, which Spark evaluates once per row.
+    parsed = F.from_json(sealed, envelope, _STRICT)
+    is_whole = (F.get(parsed["items"], 1)["_seal"] == seal) & (parsed["_suspect"].isNull() | is_json_value(text))
+    return F.when(is_whole, F.get(parsed["items"], 0))
+
+
+def parsed_once(*columns: Column) -> Column:
+    """``columns`` as a generator of one row. Filters stay above it; pushed below, each would parse again."""
+    return F.inline(F.array(F.struct(*columns)))

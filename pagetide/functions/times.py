@@ -75,6 +75,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def millis_between(earlier: Column | str, later: Column | str) -> Column:
+    """``later`` minus ``earlier`` in milliseconds, rounded down."""
+    return floor_div(micros_between(earlier, later), MILLISECOND // MICROSECOND)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in seconds, with fractions."""
     return micros_between(earlier, later) / (SECOND // MICROSECOND)

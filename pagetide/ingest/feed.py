@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
-from pagetide.functions.json_text import is_json_value, with_json_object
-from pagetide.sources.logs import POSITION
-from pagetide.sources.tables import LOG_RECORD, stream_parquet
+from pagetide.functions.json_text import is_json_value, json_object
+from pagetide.sources.logs import POSITION, Log
+from pagetide.sources.tables import LOG_RECORD, stream_messages
 from pagetide.streaming.runner import Run, start
 
+OUTCOMES = ("forwarded", "other_event", "blank", "bad_json")
+
 _MESSAGE_ID = StructType().add("meta", StructType().add("id", StringType()))
 _ROUTED_FRAME = f"{LOG_RECORD}, message_id string, outcome string"
 
@@ -27,7 +29,6 @@ class FeedLog:
     """
 
     path: str
-    batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of the raw input log."""
@@ -35,7 +36,7 @@ class FeedLog:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of the raw input log, as a stream."""
-        return self._forwarded(stream_parquet(spark, self.path, _ROUTED_FRAME, self.batch_bytes))
+        return self._forwarded(stream_messages(spark, self.path, _ROUTED_FRAME))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """The message frames whose data is not JSON, with that data."""
@@ -72,7 +73,7 @@ def route_frames(frames: DataFrame) -> DataFrame:
         .when(F.is_valid_utf8(data) & (F.col("message").isNotNull() | is_json_value(data)), "forwarded")
         .otherwise("bad_json")
     )
-    judged = with_json_object(frames, "data", _MESSAGE_ID, "message").withColumn("outcome", outcome)
+    judged = frames.withColumn("message", json_object(data, _MESSAGE_ID)).withColumn("outcome", outcome)
     return judged.selectExpr(
         "0L AS log_partition",
         "frame_seq AS log_offset",
@@ -87,3 +88,8 @@ def start_forwarding(frames: DataFrame, target: FeedLog, run: Run) -> StreamingQ
     """Route a stream of frames into ``target``. No frame can stop the job."""
     writer = route_frames(frames).writeStream.format("parquet").partitionBy("outcome").option("path", target.path)
     return start(frames.sparkSession, writer, run)
+
+
+def start_relay(spark: SparkSession, source: FeedLog, target: Log, run: Run) -> StreamingQuery:
+    """Send the forwarded messages on to another log, such as a topic that other consumers read."""
+    return start(spark, target.stream_writer(source.stream(spark)), run)

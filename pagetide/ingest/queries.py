@@ -10,7 +10,7 @@ from pagetide.ingest.landing import Landing
 from pagetide.ingest.validation import quarantine_faulty
 from pagetide.sources.logs import ParquetLog, input_log, processed_log
 from pagetide.sources.messages import decode_messages
-from pagetide.sources.tables import page_events, stream_table
+from pagetide.sources.tables import page_events, stream_frames, table_path
 from pagetide.streaming.runner import Run, await_all
 from pagetide.workspace import new_folder
 
@@ -19,7 +19,8 @@ def forward_feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the feed's valid frames to a raw input log, and list what became of every frame."""
     root = new_folder(spark, "forward")
     target = FeedLog(f"{root}/input_log")
-    await_all(start_forwarding(stream_table(spark, data_dir, "feed_frames"), target, Run(f"{root}/checkpoint")))
+    frames = stream_frames(spark, table_path(data_dir, "feed_frames"))
+    await_all(start_forwarding(frames, target, Run(f"{root}/checkpoint")))
     return target.outcomes(spark)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_text import is_json_value
+from pagetide.functions.json_text import is_json_value, parsed_once
 from pagetide.functions.times import parse_instant
 from pagetide.sinks.commits import TableFolder
 from pagetide.sources.logs import POSITION
@@ -26,8 +26,8 @@ class Validation(NamedTuple):
     quarantined: int
 
 
-def faulty_records(records: DataFrame) -> DataFrame:
-    """The records that are malformed or lack a domain, time or page id, with the first ``reason``."""
+def with_reason(records: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why a record is malformed or lacks a domain, time or page id, or null."""
     text, message = F.col("text"), F.col("message")
     unreadable = (
         F.when(F.col("value").isNull() | ~text.rlike(r"[^ \t\r\n]"), "empty")
@@ -41,16 +41,18 @@ def faulty_records(records: DataFrame) -> DataFrame:
         .when(parse_instant(message["meta"]["dt"]).isNull(), "bad_time")
         .when(message["page_id"].isNull(), "no_page_id")
     )
-    judged = with_message(records, RAW_MESSAGE).select(*POSITION, "value", reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    judged = with_message(records, RAW_MESSAGE).withColumn("reason", reason)
+    return judged.select(*POSITION, "value", parsed_once(F.col("reason")))
 
 
 def quarantine_faulty(records: DataFrame, path: str) -> Validation:
     """Replace the quarantine table at ``path`` by the faulty ``records``, with their bytes unchanged."""
+    tally = Observation()
+    judged = with_reason(records).observe(tally, F.count("*").alias("records"), F.count("reason").alias("faulty"))
     folder = TableFolder(records.sparkSession, path)
-    folder.replace(faulty_records(records))
-    quarantine = folder.read(f"{LOG_RECORD}, reason string")
-    quarantined = quarantine.count()
-    result = Validation(quarantine, records.count() - quarantined, quarantined)
-    _log.info("accepted %d raw records and quarantined %d", result.accepted, result.quarantined)
-    return result
+    folder.replace(judged.where("reason IS NOT NULL"))
+
+    counts = tally.get
+    accepted, quarantined = counts["records"] - counts["faulty"], counts["faulty"]
+    _log.info("accepted %d raw records and quarantined %d", accepted, quarantined)
+    return Validation(folder.read(f"{LOG_RECORD}, reason string"), accepted, quarantined)

@@ -1,4 +1,8 @@
-"""Build serving tables from the landed history: whole, for a range of hours, or to stream on from."""
+"""Build serving tables from history: whole, for a range of hours, or to stream on from.
+
+The history is a DataFrame of events with their ``arrival``: the result of
+:func:`~pagetide.sources.messages.landed_events` or :func:`~pagetide.sources.messages.logged_events`.
+"""
 
 from __future__ import annotations
 
@@ -11,31 +15,30 @@ from pagetide.functions.times import Period
 from pagetide.plans.views import ALL_VIEWS, View
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
-from pagetide.sources.messages import landed_events
 from pagetide.workspace import run_together
 
 _HISTORY = WriteId("landed-history")
 
 
-def rebuild_views(page_events: DataFrame, root: str, views: Sequence[View] = ALL_VIEWS) -> None:
+def rebuild_views(events: DataFrame, root: str, views: Sequence[View] = ALL_VIEWS) -> None:
     """Replace each table whole. The tables are built side by side, each from just its own columns."""
-    spark, events = page_events.sparkSession, landed_events(page_events)
+    spark = events.sparkSession
     run_together(spark, [partial(KeyedTable(spark, root, view.table).replace, view.entries(events)) for view in views])
 
 
-def reprocess_hours(page_events: DataFrame, root: str, view: View, period: Period) -> None:
+def reprocess_hours(events: DataFrame, root: str, view: View, period: Period) -> None:
     """Recount the hours of ``period`` in an hourly table. All other hours stay as they are."""
     if not period.is_whole_hours:
         raise ValueError(f"only whole hours can be recounted, not {period.start} to {period.end}")
-    events = landed_events(page_events.where(period.holds("created_ts")))
-    KeyedTable(page_events.sparkSession, root, view.table).replace_period(view.entries(events), period)
+    entries = view.entries(events.where(period.holds("created_ts")))
+    KeyedTable(events.sparkSession, root, view.table).replace_period(entries, period)
 
 
-def load_history(page_events: DataFrame, root: str, views: Sequence[View] = ALL_VIEWS) -> None:
+def load_history(events: DataFrame, root: str, views: Sequence[View] = ALL_VIEWS) -> None:
     """Add the history to tables that a stream of later deliveries keeps, or is about to keep.
 
     The tables remember that they have it, so this can run before every start of the stream.
     """
-    spark, events = page_events.sparkSession, landed_events(page_events)
+    spark = events.sparkSession
     loads = [partial(KeyedTable(spark, root, view.table).load, view.entries(events), _HISTORY) for view in views]
     run_together(spark, loads)

@@ -6,9 +6,12 @@ it. A load is known by its ``load_id``, so applying it again changes nothing.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators.joins import narrowed_to
 from pagetide.plans import views
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
@@ -33,57 +36,76 @@ COMPACTED_COUNTS = TableSpec(
     time="hour_window_start",
 )
 
+# The page directory with, for each id, the number of events in the load that inserted it.
+COUNTED_DIRECTORY = views.View(
+    replace(
+        views.PAGE_BY_ID.table,
+        columns={**views.PAGE_BY_ID.table.columns, "deliveries": "bigint"},
+        summed=("deliveries",),
+    ),
+    needs=views.PAGE_BY_ID.needs,
+)
+
 
-def merge_load(stored: DataFrame, page_events: DataFrame, view: views.View, root: str, load_id: str) -> KeyedTable:
-    """Adopt ``stored`` as the table of ``view``, older than any event, and merge the events into it."""
+def adopt(stored: DataFrame, view: views.View, root: str) -> KeyedTable:
+    """Make ``stored`` the first content of the table of ``view``, older than any event, unless done before."""
     table = KeyedTable(stored.sparkSession, root, view.table)
     table.load(stored.withColumn("arrival", before_all_events()), _ADOPTION)
-    apply = table.insert_absent if view.table.keep == "first" and not view.table.summed else table.load
-    apply(view.entries(landed_events(page_events)), WriteId(f"load-{load_id}"))
     return table
 
 
 def merge_user_pages(stored: DataFrame, page_events: DataFrame, root: str, load_id: str) -> DataFrame:
     """The last write of a user's page wins. ``outcome`` is inserted, updated or unchanged."""
     view = views.PAGES_BY_USER
+    table = adopt(stored, view, root)
+    table.load(view.entries(landed_events(page_events)), _load(load_id))
+
     values = F.struct("page_title", "domain", "is_bot")
     before = stored.select(*view.table.key, values.alias("before"))
     outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == values, "unchanged")
-    merged = merge_load(stored, page_events, view, root, load_id).read().join(before, list(view.table.key), "left")
+    merged = table.read().join(before, list(view.table.key), "left")
     return merged.select(*view.columns, outcome.otherwise("updated").alias("outcome"))
 
 
 def merge_pages(stored: DataFrame, page_events: DataFrame, root: str, load_id: str) -> DataFrame:
     """The first write of a page id wins. Shows which were ``inserted`` and how many events wrote nothing."""
-    view = views.PAGE_BY_ID
-    deliveries = page_events.where(views.meets(view.needs)).groupBy("page_id").count()
-    return (
-        merge_load(stored, page_events, view, root, load_id)
-        .read()
-        .join(deliveries, "page_id", "left")
-        .withColumn("inserted", F.col("arrival") != before_all_events())
-        .selectExpr(*view.columns, "inserted", "coalesce(count, 0) - int(inserted) AS ignored_events")
+    table = adopt(stored.withColumn("deliveries", F.lit(0)), COUNTED_DIRECTORY, root)
+    table.insert_absent(COUNTED_DIRECTORY.entries(landed_events(page_events)), _load(load_id))
+
+    # An inserted row carries its count, so only the rows that were there before need a join.
+    directory, columns = table.read(), views.PAGE_BY_ID.columns
+    refused = narrowed_to(page_events, stored.select("page_id")).groupBy("page_id").count()
+    kept = directory.where("deliveries = 0").join(refused, "page_id", "left")
+    inserted = directory.where("deliveries > 0")
+    return kept.selectExpr(*columns, "false AS inserted", "coalesce(count, 0) AS ignored_events").unionByName(
+        inserted.selectExpr(*columns, "true AS inserted", "deliveries - 1 AS ignored_events")
     )
 
 
 def merge_domains(stored: DataFrame, page_events: DataFrame, root: str, load_id: str) -> DataFrame:
     """Register unseen domains. ``status`` is new, active, or silent for one without events in the load."""
     view = views.DOMAINS
-    heard = page_events.where(views.meets(view.needs)).groupBy("domain").agg(F.max("arrived_at").alias("last_arrived_at"))
+    table = adopt(stored, view, root)
+    table.insert_absent(view.entries(landed_events(page_events)), _load(load_id))
+
+    considered = page_events.where(views.meets(view.needs))
+    heard = considered.groupBy("domain").agg(F.max("arrived_at").alias("last_arrived_at"))
     status = (
         F.when(F.col("last_arrived_at").isNull(), "silent")
         .when(F.col("arrival") == before_all_events(), "active")
         .otherwise("new")
     )
-    register = merge_load(stored, page_events, view, root, load_id).read().join(heard, "domain", "left")
-    return register.select(*view.columns, status.alias("status"), "last_arrived_at")
+    return table.read().join(heard, "domain", "left").select(*view.columns, status.alias("status"), "last_arrived_at")
 
 
 def merge_counts(count_writes: DataFrame, page_events: DataFrame, root: str, load_id: str) -> DataFrame:
     """Add the events, however late, to the hourly counts that ``count_writes`` end with."""
     view = views.PAGES_PER_DOMAIN_BY_HOUR
-    stored = count_writes.groupBy(*view.table.key).agg(F.max_by("page_count", "batch_id").alias("page_count"))
-    counts = with_earlier_count(merge_load(stored, page_events, view, root, load_id).read(), stored, "stored_count")
+    latest = count_writes.groupBy(*view.table.key).agg(F.max_by("page_count", "batch_id").alias("page_count"))
+    table = adopt(latest, view, root)
+    table.load(view.entries(landed_events(page_events)), _load(load_id))
+
+    counts = with_earlier_count(table.read(), latest, "stored_count")
     return counts.selectExpr(*view.table.key, "stored_count", "page_count - stored_count AS added_count", "page_count")
 
 
@@ -99,3 +121,7 @@ def with_earlier_count(counts: DataFrame, earlier: DataFrame, name: str) -> Data
     key = list(views.PAGES_PER_DOMAIN_BY_HOUR.table.key)
     both = counts.join(earlier.select(*key, F.col("page_count").cast("bigint").alias(name)), key, "left")
     return both.fillna({name: 0}).select(*key, name, "page_count")
+
+
+def _load(load_id: str) -> WriteId:
+    return WriteId(f"load-{load_id}")

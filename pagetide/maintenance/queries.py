@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import Period, instant
 from pagetide.maintenance import backfill, merges
+from pagetide.plans.stored import stored_view
 from pagetide.plans.views import ALL_VIEWS, PAGES_PER_DOMAIN_BY_HOUR
-from pagetide.sinks.keyed import KeyedTable
 from pagetide.sources.logs import processed_log
+from pagetide.sources.messages import landed_events
 from pagetide.sources.tables import page_events, read_table
 from pagetide.streaming.runner import Run, await_all
 from pagetide.streaming.views import start_views
@@ -35,9 +36,9 @@ _LISTED_AS = {
 def backfill_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eight serving tables from the landed events, and list the rows of them all."""
     root = new_folder(spark, "backfill")
-    backfill.rebuild_views(page_events(spark, data_dir), root)
+    backfill.rebuild_views(landed_events(page_events(spark, data_dir)), root)
     tables = [
-        KeyedTable(spark, root, view.table).read().withColumnsRenamed(_LISTED_AS).withColumn("table_name", F.lit(view.name))
+        stored_view(spark, root, view).withColumnsRenamed(_LISTED_AS).withColumn("table_name", F.lit(view.name))
         for view in ALL_VIEWS
     ]
     keys = ("table_name", "hour_start", "domain", "user_id", "user_name", "page_id")
@@ -48,11 +49,10 @@ def backfill_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the hourly table from the landed history and continue it from the live log."""
     root, view = new_folder(spark, "backfill-then-stream"), PAGES_PER_DOMAIN_BY_HOUR
-    table = KeyedTable(spark, root, view.table)
-    backfill.load_history(page_events(spark, data_dir), root, [view])
-    history = table.read()
+    backfill.load_history(landed_events(page_events(spark, data_dir)), root, [view])
+    history = stored_view(spark, root, view)
     await_all(start_views(processed_log(data_dir).stream(spark), root, Run(f"{root}/checkpoint"), [view]))
-    return merges.with_earlier_count(table.read(), history, "history_count")
+    return merges.with_earlier_count(stored_view(spark, root, view), history, "history_count")
 
 
 def reprocess_hour_range(
@@ -64,11 +64,11 @@ def reprocess_hour_range(
 ) -> DataFrame:
     """Store the hourly table as it stood at a cutoff, then recount a range of hours from all events."""
     root, view = new_folder(spark, "reprocess"), PAGES_PER_DOMAIN_BY_HOUR
-    table, events = KeyedTable(spark, root, view.table), page_events(spark, data_dir)
+    events = landed_events(page_events(spark, data_dir))
     backfill.rebuild_views(events.where(F.col("arrived_at") < instant(cutoff)), root, [view])
-    previous = table.read()
+    previous = stored_view(spark, root, view)
     backfill.reprocess_hours(events, root, view, Period(start, end))
-    return merges.with_earlier_count(table.read(), previous, "previous_count")
+    return merges.with_earlier_count(stored_view(spark, root, view), previous, "previous_count")
 
 
 def upsert_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def behaviour(page_events: DataFrame) -> DataFrame:
         F.expr("sum(IF(pages >= 3, numbered, 0)) AS rapid_numbered_pages"),
         F.expr("sum(bot_pages) > 0 AS flagged"),
     )
-    features = array_to_vector(F.array(*map(F.expr, _FEATURES)))
-    return accounts.where(F.col("page_count") >= MIN_EVENTS).select("user_id", "page_count", "flagged", features.alias("features"))
+    features = array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features")
+    return accounts.where(F.col("page_count") >= MIN_EVENTS).select("user_id", "page_count", "flagged", features)
 
 
 def train(page_events: DataFrame, model_path: str) -> None:

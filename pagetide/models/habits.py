@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, date_of, slot_of, slot_start
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ranking import most_frequent
 from pagetide.workspace import materialize
 
@@ -36,8 +37,11 @@ def creator_days(page_events: DataFrame) -> DataFrame:
         page_events.dropna(subset=["user_id", "domain", "created_ts"])
         .groupBy("user_id", "domain", slot_of("created_ts", HOUR).alias("hour"))
         .agg(F.count("*").alias("pages"), F.count_if(F.col("page_title").rlike(r"\d")).alias("numbered"))
+        .withColumn("event_day", date_of(slot_start(F.col("hour"), HOUR)))
     )
-    per_domain = hours.groupBy("user_id", date_of(slot_start(F.col("hour"), HOUR)).alias("event_day"), "domain").agg(
+    # A creator's day has a row per hour and domain by now. One shuffle serves both further steps.
+    by_day = hours.repartition("user_id", "event_day")
+    per_domain = by_day.groupBy("user_id", "event_day", "domain").agg(
         F.expr("sum(pages) AS pages"),
         F.expr("max(pages) AS busiest_hour"),
         F.expr("sum(numbered) AS numbered"),
@@ -76,14 +80,13 @@ def unusual_days(page_events: DataFrame) -> DataFrame:
         **{f"{trait}_sum": F.sum(trait).over(user) - F.col(trait) for trait in _TRAITS},
         **{f"{trait}_squares": F.sum(F.col(trait) ** 2).over(user) - F.col(trait) ** 2 for trait in _TRAITS},
     }
-    deviations = (
-        days.withColumns(other_days)
-        .join(domain_habits, "main_domain")
-        .withColumns({f"{trait}_own": _squared_own_deviation(trait) for trait in _TRAITS})
-    )
+    with_habits = join_lookup(days.withColumns(other_days), materialize(domain_habits, "habits"), ["main_domain"])
+    deviations = with_habits.withColumns({f"{trait}_own": _squared_own_deviation(trait) for trait in _TRAITS})
     own_score = _root_mean([F.col(f"{trait}_own") for trait in _TRAITS])
     domain_score = _root_mean([_squared_deviation(trait, f"{trait}_mean", f"{trait}_variance") for trait in _TRAITS])
-    departures = [F.struct(F.col(f"{trait}_own").alias("size"), F.lit(word).alias("word")) for trait, word in _TRAITS.items()]
+    departures = [
+        F.struct(F.col(f"{trait}_own").alias("size"), F.lit(word).alias("word")) for trait, word in _TRAITS.items()
+    ]
     return deviations.select(
         "user_id",
         "event_day",

@@ -45,11 +45,14 @@ def segment_creators(page_events: DataFrame, segments: int = 5, seed: int = 0) -
     volumes = [centre[0] for centre in model.clusterCenters()]
     by_volume = sorted(range(len(volumes)), key=volumes.__getitem__)
     segment = (F.array_position(F.lit(by_volume), F.col("prediction")) - 1).cast("int")
-    return model.transform(creators.withColumn("features", features)).select(*creators.columns, segment.alias("segment"))
+    assigned = model.transform(creators.withColumn("features", features))
+    return assigned.select(*creators.columns, segment.alias("segment"))
 
 
 def _standardised_logarithms(creators: DataFrame) -> Column:
     logarithms = [F.log1p(name) for name in MEASURES]
     spreads = creators.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)).first()
-    scores = [(value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(logarithms, spreads)]
+    scores = [
+        (value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(logarithms, spreads)
+    ]
     return array_to_vector(F.array(*scores))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 # The average number of rows between two cuts.
 BLOCK_ROWS_SETTING = "spark.pagetide.blockRows"
-DEFAULT_BLOCK_ROWS = 50_000
+DEFAULT_BLOCK_ROWS = 25_000
 # The bound on everything that is collected or broadcast. Beyond it, blocks grow instead.
 MAX_CUTS = 65_535
-# An input that yields fewer cuts is small enough for a plain window.
-MIN_CUTS = 32
+# A key that draws fewer cuts is small enough to stay whole.
+MIN_CUTS = 6
 
 
 class Running(NamedTuple):
@@ -54,16 +54,16 @@ def over_ordered(
     result_columns = [*rows.columns, *previous, *running]
     rows = rows.select("*", *(spec.value.alias(name) for name, spec in running.items()))
 
-    cuts, cut_count = _choose_cuts(rows, keys, order, list(previous.values()))
-    if cut_count < MIN_CUTS:
+    cuts, most_cuts = _choose_cuts(rows, keys, order, list(previous.values()))
+    if most_cuts == 0:
         return _windowed(rows, keys, order, previous, running).select(*result_columns)
 
-    blocked = _with_block(rows, cuts, cut_count, keys, order)
-    seeds = cuts.withColumn("_block", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    blocked = _with_block(rows, cuts, most_cuts, keys, order)
+    seeds = cuts.withColumn("_seed", F.lit(True))
     if running:
-        seeds = seeds.join(_totals_before_blocks(blocked, keys, running), _same_keys("_block", *keys), "left")
-        seeds = seeds.select(*cuts.columns, "_block", *running)
-    seeded = blocked.drop("_is_split").unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
+        totals = _totals_before_blocks(blocked, keys, running)
+        seeds = seeds.join(totals, _same_keys("_block", *keys), "left").select(*seeds.columns, *running)
+    seeded = blocked.drop("_is_split").unionByName(seeds, allowMissingColumns=True)
     windowed = _windowed(seeded, [*keys, "_block"], order, previous, running)
     return windowed.where(F.col("_seed").isNull()).select(*result_columns)
 
@@ -86,22 +86,29 @@ def _windowed(
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    """The rows with the lowest hashes, fixed once so that every stage and retry sees the same."""
+    """The cuts of the busy keys, each with the ``_block`` that it opens, and the most that one key has.
+
+    Cuts are the rows with the lowest hashes. They are fixed once, so every stage and retry sees the same.
+    """
     spark = rows.sparkSession
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1)
+    same_key = Window.partitionBy(*keys)
     cuts = (
         rows.select(*dict.fromkeys([*keys, *order, *carried]))
         .where(draw <= (2**63 - 1) // block_rows)
         .orderBy(draw)
         .limit(MAX_CUTS)
+        .withColumns({"_drawn": F.count("*").over(same_key), "_block": F.row_number().over(same_key.orderBy(*order))})
+        .where(F.col("_drawn") >= MIN_CUTS)
+        .drop("_drawn")
     )
     table = cuts.toArrow()
-    return spark.createDataFrame(table, cuts.schema), table.num_rows
+    return spark.createDataFrame(table, cuts.schema), max(table["_block"].to_pylist(), default=0)
 
 
 def _with_block(
-    rows: DataFrame, cuts: DataFrame, cut_count: int, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add ``_block``, the number of the key's cuts before the row, and whether the key has any."""
     place = F.struct(*order)
@@ -113,7 +120,7 @@ def _with_block(
 
     # A binary search, one projection per step so that it stays in generated code.
     located = located.withColumns({"_place": place, "_block": F.lit(0)})
-    for bit in reversed(range(cut_count.bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         further = f"_block + {2**bit}"
         located = located.withColumn("_block", F.expr(f"IF(get(_cuts, {further} - 1) < _place, {further}, _block)"))
     return located.select(*rows.columns, "_block", F.col("_cuts").isNotNull().alias("_is_split"))

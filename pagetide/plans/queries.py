@@ -6,43 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.plans import views
 from pagetide.plans.views import computed_view
+from pagetide.sources.tables import page_events
 
 
 def view_pages_per_domain_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages created per hour and domain."""
-    return computed_view(spark, data_dir, views.PAGES_PER_DOMAIN_BY_HOUR)
+    return computed_view(page_events(spark, data_dir), views.PAGES_PER_DOMAIN_BY_HOUR)
 
 
 def view_bot_pages_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages created by bots per hour and domain."""
-    return computed_view(spark, data_dir, views.BOT_PAGES_PER_DOMAIN)
+    return computed_view(page_events(spark, data_dir), views.BOT_PAGES_PER_DOMAIN)
 
 
 def view_top_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's pages per hour, under the first name delivered for that hour."""
-    return computed_view(spark, data_dir, views.TOP_USERS_HOURLY)
+    return computed_view(page_events(spark, data_dir), views.TOP_USERS_HOURLY)
 
 
 def view_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every domain with the first page that was delivered for it."""
-    return computed_view(spark, data_dir, views.DOMAINS)
+    return computed_view(page_events(spark, data_dir), views.DOMAINS)
 
 
 def view_pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's pages, as last delivered."""
-    return computed_view(spark, data_dir, views.PAGES_BY_USER)
+    return computed_view(page_events(spark, data_dir), views.PAGES_BY_USER)
 
 
 def view_page_count_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages created per domain over all time."""
-    return computed_view(spark, data_dir, views.PAGE_COUNT_BY_DOMAIN)
+    return computed_view(page_events(spark, data_dir), views.PAGE_COUNT_BY_DOMAIN)
 
 
 def view_page_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page directory: each page id as first delivered."""
-    return computed_view(spark, data_dir, views.PAGE_BY_ID)
+    return computed_view(page_events(spark, data_dir), views.PAGE_BY_ID)
+
+
+def view_page_by_domain_and_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page directory that keeps equal ids of different domains apart, so that no page is hidden."""
+    return computed_view(page_events(spark, data_dir), views.PAGE_BY_DOMAIN_AND_ID)
 
 
 def view_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages per hour, user and name."""
-    return computed_view(spark, data_dir, views.USER_ACTIVITY)
+    return computed_view(page_events(spark, data_dir), views.USER_ACTIVITY)

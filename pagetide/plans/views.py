@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, Period, hour_of, shifted
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import ARRIVAL_TYPE, EVENT_COLUMNS
-from pagetide.sources.tables import page_events
 
 # What a table can ask of an event, and the event column that decides it.
 NEED_COLUMNS = {"domain": "domain", "time": "created_ts", "user": "user_id", "page": "page_id", "bot": "is_bot"}
@@ -44,6 +43,11 @@ class View:
         """The name of the table."""
         return self.table.name
 
+    @property
+    def is_hourly(self) -> bool:
+        """Whether the table is keyed by the hour of creation."""
+        return self.table.time is not None
+
     @property
     def columns(self) -> list[str]:
         """The columns that readers see, without the arrival that decides between deliveries."""
@@ -199,9 +203,7 @@ PAGE_BY_DOMAIN_AND_ID = View(
 VIEWS_BY_NAME = {view.name: view for view in (*ALL_VIEWS, PAGE_BY_DOMAIN_AND_ID)}
 
 
-def computed_view(spark: SparkSession, data_dir: str, view: View, period: Period | None = None) -> DataFrame:
-    """The content of ``view``. An hourly view can be cut to a ``period`` at the file scan."""
-    events = page_events(spark, data_dir)
-    if period:
-        events = events.where(period.holds("created_ts"))
+def computed_view(page_events: DataFrame, view: View, period: Period | None = None) -> DataFrame:
+    """The content of ``view`` for landed events, cut to ``period`` at the file scan if it is an hourly one."""
+    events = page_events.where(period.holds("created_ts")) if period and view.is_hourly else page_events
     return view.compute(events.withColumnRenamed("arrival_seq", "arrival"))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, MICROSECOND, MILLISECOND, MINUTE, date_of, floor_div, hour_of, micros_between, shifted
+from pagetide.functions.times import HOUR, MINUTE, date_of, hour_of, millis_between, seconds_between, shifted
+from pagetide.operators.joins import join_lookup, narrowed_to
 from pagetide.operators.ordered import Running, over_ordered
 from pagetide.serving.lookback import REPORT_HOURS, SETTLING_TIME
-from pagetide.streaming.windows import dated_ahead
+from pagetide.sources.messages import dated_ahead
 
 ALLOWANCE_MINUTES = (1, 10, 60, 120, 360, 1440, 10080)
 
@@ -56,7 +57,8 @@ def losses_by_allowance(page_events: DataFrame, allowance_minutes: Sequence[int]
         followed.groupBy("arrival_day")
         .agg(F.count("*").alias("event_count"), F.array(*losses).alias("losses"))
         .select("*", F.inline("losses"))
-        .selectExpr("arrival_day", "allowance_minutes", "event_count", "late_events", "late_events / event_count AS late_share")
+        .select("arrival_day", "allowance_minutes", "event_count", "late_events")
+        .withColumn("late_share", F.col("late_events") / F.col("event_count"))
     )
 
 
@@ -65,12 +67,34 @@ def lag_quantiles(page_events: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
     Each figure is a delay that occurred and whose rank is off by about 1 / ``accuracy`` at most.
     """
-    lag_ms = floor_div(micros_between("created_ts", "arrived_at"), MILLISECOND // MICROSECOND)
-    lags = page_events.dropna(subset=["domain", "created_ts"]).select("domain", lag_ms.alias("lag_ms"))
-    summary = (F.count("*").alias("event_count"), F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy).alias("ms"))
+    events = page_events.dropna(subset=["domain", "created_ts"])
+    lags = events.select("domain", millis_between("created_ts", "arrived_at").alias("lag"))
+    summary = (F.count("*").alias("event_count"), F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy).alias("ms"))
     return (
         lags.groupBy("domain")
         .agg(*summary)
         .unionByName(lags.agg(*summary), allowMissingColumns=True)
         .selectExpr("domain", "event_count", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
     )
+
+
+def premature_lookups(page_events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per hour, how the requests (``page_id``, ``requested_at``) fared against the pages that had arrived.
+
+    This tells a "not found" that a faster feed would have avoided (``too_early``) from one for a page
+    that does not exist (``unknown``), and says how long the unluckiest caller would have had to wait.
+    """
+    asked_for = narrowed_to(page_events, requests.select("page_id"))
+    arrivals = asked_for.groupBy("page_id").agg(F.min("arrived_at").alias("arrived_at"))
+    return (
+        join_lookup(requests, arrivals, ["page_id"], "left")
+        .withColumn("wait", seconds_between("requested_at", "arrived_at"))
+        .groupBy(hour_of("requested_at").alias("hour_start"))
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("count_if(wait <= 0) AS found"),
+            F.expr("count_if(wait > 0) AS too_early"),
+            F.expr("count_if(wait IS NULL) AS unknown"),
+            F.expr("max(wait) FILTER (WHERE wait > 0) AS longest_wait_seconds"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""The state of the logs themselves: missing records, and fields that the fixed schema does not expect."""
+"""The state of the feed and the logs: rejected frames, missing records and unexpected fields."""
 
 from __future__ import annotations
 
@@ -10,17 +10,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.json_text import is_json_value, utf8_text
+from pagetide.functions.times import hour_of
+from pagetide.ingest.feed import OUTCOMES, route_frames
 from pagetide.operators.ordered import over_ordered
 from pagetide.sources.messages import RAW_MESSAGE
 
-# The rest of a JSON string after its opening quote.
-_STRING_TAIL = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The rest of a valid JSON string after its opening quote, and a valid JSON number.
+_STRING_TAIL = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
 # Names, punctuation and keywords up to the next string or number value, and then that value.
-_UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_TAIL}\s*+:)*+)(?:("){_STRING_TAIL}|[-\d][-+.eE\d]*+)'
+_UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_TAIL}\s*+:)*+)(?:("){_STRING_TAIL}|{_NUMBER})'
 # Keeps what precedes the value. A string becomes " 0" and a number 0, so they differ when read as text.
 _PLACEHOLDER = "$1$2 0$2"
 
 
+def frame_outcomes(frames: DataFrame) -> DataFrame:
+    """Per hour of receipt, the feed's frames by what forwarding does with them, and the bytes that it passes on."""
+    outcome = F.col("outcome")
+    return (
+        route_frames(frames)
+        .groupBy(hour_of("appended_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("frames"),
+            *(F.count_if(outcome == name).alias(name) for name in OUTCOMES),
+            F.sum(F.when(outcome == "forwarded", F.length("value")).otherwise(0)).alias("forwarded_bytes"),
+        )
+    )
+
+
 def offset_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
     """The stretches of offsets that are missing between two records of a partition of each named log."""
     positions = [
@@ -47,23 +64,26 @@ def offset_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
 def field_profile(raw_records: DataFrame) -> DataFrame:
     """The fields of the raw messages, two levels deep, by JSON type: how often and when each was seen.
 
-    Messages are first counted by *shape*, their text with every value blanked out. A log has few
-    shapes, so only those need to be taken apart field by field.
+    Messages are first counted by *shape*, their text with every valid value blanked out. A log has
+    few shapes, and a shape is valid JSON only if its messages are, so only the shapes are parsed.
     """
-    text = utf8_text(F.col("value"))
-    shapes = (
-        raw_records.where(is_json_value(text))
-        .groupBy(F.regexp_replace(text, _UP_TO_NEXT_VALUE, _PLACEHOLDER).alias("shape"))
-        .agg(F.count("*").alias("records"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
+    shape = F.regexp_replace(utf8_text(F.col("value")), _UP_TO_NEXT_VALUE, _PLACEHOLDER)
+    shapes = raw_records.groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("records"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last")
     )
-    members = shapes.withColumn("member", F.explode(_members(F.col("shape"))))
+    members = shapes.withColumn("member", F.explode(F.when(is_json_value(F.col("shape")), _members(F.col("shape")))))
     inner_members = F.transform(
-        _members(F.col("member.value")), lambda inner: inner.withField("key", F.concat_ws(".", "member.key", inner["key"]))
+        _members(F.col("member.value")),
+        lambda inner: inner.withField("key", F.concat_ws(".", "member.key", inner["key"])),
     )
-    fields = members.withColumn("field", F.explode(F.concat(F.array("member"), inner_members)))
     return (
-        fields.groupBy(F.col("field.key").alias("field_path"), _json_type(F.col("field.value")).alias("json_type"))
-        .agg(F.sum("records").alias("record_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        members.withColumn("field", F.explode(F.concat(F.array("member"), inner_members)))
+        .groupBy(F.col("field.key").alias("field_path"), _json_type(F.col("field.value")).alias("json_type"))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
         .withColumn("declared", F.col("field_path").isin(_paths(RAW_MESSAGE)))
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.quality import coverage, lateness, log_health
+from pagetide.serving.lookups import keyed_requests
+from pagetide.sources.logs import input_log
 from pagetide.sources.tables import page_events, read_table
 
 
@@ -43,6 +45,17 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lag_quantiles(page_events(spark, data_dir))
 
 
+def page_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each hour's page lookups into those found, those that came before the page, and the rest."""
+    requests = keyed_requests(read_table(spark, data_dir, "api_requests"), "page", "page_id", "requested_at")
+    return lateness.premature_lookups(page_events(spark, data_dir), requests)
+
+
+def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each hour's feed frames by outcome, to notice when the feed starts to send junk."""
+    return log_health.frame_outcomes(read_table(spark, data_dir, "feed_frames"))
+
+
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of records that are missing from the two logs."""
     return log_health.offset_gaps({name: read_table(spark, data_dir, name) for name in ("input_log", "processed_log")})
@@ -50,4 +63,4 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the fields and types in the raw log, to see what the ingest schema ignores or misreads."""
-    return log_health.field_profile(read_table(spark, data_dir, "input_log"))
+    return log_health.field_profile(input_log(data_dir).read(spark))

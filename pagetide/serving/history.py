@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import each_hour_from, hour_of
@@ -25,17 +25,24 @@ def top_users_by_range(top_users_hourly: DataFrame, hours: int = REPORT_HOURS, p
 
 def bot_pages_by_range(page_events: DataFrame, hours: int = REPORT_HOURS) -> DataFrame:
     """The bot report for the ``hours`` before every ``range_end``, with the bots' share of all pages."""
-    known_domains = page_events.where(views.meets(views.DOMAINS.needs)).select("domain").distinct()
+    hourly = (
+        page_events.where(views.meets(["domain"]))
+        .groupBy("domain", hour_of("created_ts").alias("hour"))
+        .agg(
+            F.count_if("is_bot").alias("bot_pages"),
+            F.count("*").alias("pages"),
+            F.bool_or(views.meets(views.DOMAINS.needs)).alias("registers"),
+        )
+    )
+    # A domain has a row per hour by now. The window's partitioning also serves the sums after it.
     return (
-        page_events.dropna(subset=["domain", "created_ts"])
-        .groupBy(hour_of("created_ts").alias("hour"), "domain")
-        .agg(F.count_if("is_bot").alias("bot_pages"), F.count("*").alias("pages"))
+        hourly.withColumn("is_known", F.bool_or("registers").over(Window.partitionBy("domain")))
+        .where("is_known AND hour IS NOT NULL")
         .withColumn("range_end", each_hour_from("hour", 1, hours))
         .groupBy("range_end", "domain")
         .agg(F.sum("bot_pages").alias("created_by_bots"), F.sum("pages").alias("page_count"))
         .where("created_by_bots > 0")
-        .join(known_domains, "domain")
-        .selectExpr("range_end", "domain", "created_by_bots", "page_count", "created_by_bots / page_count AS bot_share")
+        .withColumn("bot_share", F.col("created_by_bots") / F.col("page_count"))
     )
 
 
@@ -55,7 +62,9 @@ def article_counts_at_request(page_events: DataFrame, requests: DataFrame) -> Da
         .agg(F.count("*").alias("pages"), F.max("arrived_at").alias("arrived_at"))
         .withColumns({"is_request": F.lit(False), "request_id": F.lit(0).cast("bigint")})
     )
-    questions = requests.selectExpr("domain", "requested_at AS moment", "0L AS pages", "true AS is_request", "request_id")
+    questions = requests.selectExpr(
+        "domain", "requested_at AS moment", "0L AS pages", "true AS is_request", "request_id"
+    )
     totals = over_ordered(
         materialize(arrivals.unionByName(questions, allowMissingColumns=True), "timeline"),
         keys=["domain"],

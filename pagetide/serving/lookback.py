@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, Period, as_utc, hour_of, shifted
+from pagetide.functions.times import EPOCH, HOUR, Period, as_utc, from_micros, hour_of, shifted
 
 SETTLING_TIME = HOUR
 REPORT_HOURS = 6
@@ -26,6 +26,12 @@ def settled_until(now: Column) -> Column:
     return shifted(hour_of(now), -SETTLING_TIME)
 
 
+def hours_covered(ranges: DataFrame, hours: int = REPORT_HOURS) -> Period:
+    """The shortest period that holds the ``hours`` before every ``range_end`` of ``ranges``."""
+    first, last = ranges.agg(F.unix_micros(F.min("range_end")), F.unix_micros(F.max("range_end"))).first()
+    return Period(EPOCH, EPOCH) if first is None else Period(from_micros(first) - hours * HOUR, from_micros(last))
+
+
 def period_labels(period: Period) -> dict[str, Column]:
     """The bounds of a period as the ``HH:mm`` columns that reports carry."""
     return {"time_start": F.lit(f"{period.start:%H:%M}"), "time_end": F.lit(f"{period.end:%H:%M}")}

@@ -76,9 +76,9 @@ def activity_in_ranges(user_activity: DataFrame, ranges: DataFrame) -> DataFrame
     costs no more than the rows that it returns.
     """
     activity = activity_entries(user_activity)
-    end = slot_of("range_end", HOUR)
+    hours, end = activity.select("hour_start").distinct(), slot_of("range_end", HOUR)
     hours_of_ranges = join_points_to_ranges(
-        activity.select("hour_start").distinct(), slot_of("hour_start", HOUR), ranges, end - F.col("lookback_hours"), end
+        hours, slot_of("hour_start", HOUR), ranges, low=end - F.col("lookback_hours"), high=end
     )
     order = ["range_end", "lookback_hours", "hour_start", "id", "name"]
     return hours_of_ranges.join(activity, "hour_start").select(*order, "page_count").orderBy(*order)

@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.operators.joins import narrowed_to
 from pagetide.plans import views
 from pagetide.plans.views import computed_view
-from pagetide.serving import history, lookups, reports
-from pagetide.serving.lookback import DEFAULT_AS_OF, REPORT_HOURS, settled_hours
+from pagetide.serving import history, lookups, reports, responses
+from pagetide.serving.lookback import DEFAULT_AS_OF, REPORT_HOURS, hours_covered, settled_hours
 from pagetide.sources.tables import page_events, read_table
+from pagetide.workspace import materialize
 
 
 def _requests(spark: SparkSession, data_dir: str, endpoint: str, key: str, *columns: str) -> DataFrame:
@@ -22,16 +24,17 @@ def serve_pages_by_hour(
 ) -> DataFrame:
     """For each of the last settled hours, the number of pages created on every domain."""
     period = settled_hours(as_of, hours)
-    return reports.pages_by_hour(computed_view(spark, data_dir, views.PAGES_PER_DOMAIN_BY_HOUR, period), period)
+    hourly = computed_view(page_events(spark, data_dir), views.PAGES_PER_DOMAIN_BY_HOUR, period)
+    return reports.pages_by_hour(hourly, period)
 
 
 def serve_bot_pages_by_domain(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = REPORT_HOURS
 ) -> DataFrame:
     """How many pages bots created on each known domain in the last settled hours."""
-    period = settled_hours(as_of, hours)
-    bot_pages = computed_view(spark, data_dir, views.BOT_PAGES_PER_DOMAIN, period)
-    return reports.bot_pages_by_domain(bot_pages, computed_view(spark, data_dir, views.DOMAINS), period)
+    events, period = page_events(spark, data_dir), settled_hours(as_of, hours)
+    bot_pages = computed_view(events, views.BOT_PAGES_PER_DOMAIN, period)
+    return reports.bot_pages_by_domain(bot_pages, computed_view(events, views.DOMAINS), period)
 
 
 def serve_top_users(
@@ -39,7 +42,8 @@ def serve_top_users(
 ) -> DataFrame:
     """The users who created the most pages in the last settled hours."""
     period = settled_hours(as_of, hours)
-    return reports.top_users(computed_view(spark, data_dir, views.TOP_USERS_HOURLY, period), period, places)
+    hourly = computed_view(page_events(spark, data_dir), views.TOP_USERS_HOURLY, period)
+    return reports.top_users(hourly, period, places)
 
 
 def serve_active_users_total(
@@ -47,36 +51,51 @@ def serve_active_users_total(
 ) -> DataFrame:
     """Every user who created a page in the last settled hours, with one name and one total."""
     period = settled_hours(as_of, hours)
-    return reports.active_users_total(computed_view(spark, data_dir, views.USER_ACTIVITY, period), period)
+    return reports.active_users_total(computed_view(page_events(spark, data_dir), views.USER_ACTIVITY, period), period)
 
 
 def serve_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, who created pages in each look-back range that the logged requests ask for."""
     ranges = lookups.requested_ranges(read_table(spark, data_dir, "api_requests"))
-    return lookups.activity_in_ranges(computed_view(spark, data_dir, views.USER_ACTIVITY), ranges)
+    return lookups.activity_in_ranges(computed_view(page_events(spark, data_dir), views.USER_ACTIVITY), ranges)
 
 
 def serve_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """All domains on which pages were created, in order."""
-    return lookups.domain_list(computed_view(spark, data_dir, views.PAGE_COUNT_BY_DOMAIN))
+    return lookups.domain_list(computed_view(page_events(spark, data_dir), views.PAGE_COUNT_BY_DOMAIN))
 
 
 def serve_pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of every user that the logged requests ask for."""
     asked = _requests(spark, data_dir, "pages-by-user", "user_id")
-    return lookups.pages_of_users(computed_view(spark, data_dir, views.PAGES_BY_USER), asked)
+    events = narrowed_to(page_events(spark, data_dir), asked.select("user_id"))
+    return lookups.pages_of_users(computed_view(events, views.PAGES_BY_USER), asked)
 
 
 def serve_articles_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request for a domain's number of pages, with 0 for an unknown domain."""
     asked = _requests(spark, data_dir, "articles-count", "domain")
-    return lookups.article_counts(computed_view(spark, data_dir, views.PAGE_COUNT_BY_DOMAIN), asked)
+    return lookups.article_counts(computed_view(page_events(spark, data_dir), views.PAGE_COUNT_BY_DOMAIN), asked)
 
 
 def serve_page_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request for a page by its id, or say that it was not found."""
     asked = _requests(spark, data_dir, "page", "page_id")
-    return lookups.pages_by_id(computed_view(spark, data_dir, views.PAGE_BY_ID), asked)
+    events = narrowed_to(page_events(spark, data_dir), asked.select("page_id"))
+    return lookups.pages_by_id(computed_view(events, views.PAGE_BY_ID), asked)
+
+
+def render_report_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render, once each, the JSON answers to all the logged requests for a report or the domain list."""
+    wanted = materialize(responses.requested_reports(read_table(spark, data_dir, "api_requests")), "wanted-reports")
+    events, period = page_events(spark, data_dir), hours_covered(wanted)
+    return responses.report_documents(wanted, lambda view: computed_view(events, view, period))
+
+
+def render_user_page_lists(spark: SparkSession, data_dir: str, part_size: int = 100) -> DataFrame:
+    """Render every user's list of pages as JSON, in parts, so that even a bot's list can be served."""
+    pages = materialize(computed_view(page_events(spark, data_dir), views.PAGES_BY_USER), "pages-by-user")
+    return responses.page_list_documents(pages, part_size)
 
 
 def peek_user_pages(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -92,7 +111,8 @@ def articles_count_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_every_hour(spark: SparkSession, data_dir: str, hours: int = REPORT_HOURS, places: int = 20) -> DataFrame:
     """The top-users report, precomputed for every hour of the history."""
-    return history.top_users_by_range(computed_view(spark, data_dir, views.TOP_USERS_HOURLY), hours, places)
+    hourly = computed_view(page_events(spark, data_dir), views.TOP_USERS_HOURLY)
+    return history.top_users_by_range(hourly, hours, places)
 
 
 def bot_report_every_hour(spark: SparkSession, data_dir: str, hours: int = REPORT_HOURS) -> DataFrame:

@@ -14,18 +14,29 @@ from pagetide.serving.lookback import period_labels
 
 def pages_by_hour(pages_per_domain_by_hour: DataFrame, period: Period) -> DataFrame:
     """A row for each hour, oldest first, with a ``{domain: count}`` entry per domain in domain order."""
-    counts = F.sort_array(F.collect_list(F.struct("domain", "page_count")))
-    hours = _hourly_counts(pages_per_domain_by_hour, period).groupBy("hour_start").agg(counts.alias("counts"))
-    statistics = F.expr("transform(coalesce(counts, array()), entry -> map(entry.domain, entry.page_count))")
+    hours = counts_by_hour(pages_per_domain_by_hour.where(period.holds("hour_window_start")))
+    statistics = domain_statistics(F.col("counts"))
     return _on_every_hour(hours, period).withColumn("statistics", statistics).drop("counts").orderBy("hour_start")
 
 
 def pages_by_hour_rows(pages_per_domain_by_hour: DataFrame, period: Period) -> DataFrame:
     """:func:`pages_by_hour` with a row per hour and domain. An empty hour has no domain and count 0."""
-    rows = _on_every_hour(_hourly_counts(pages_per_domain_by_hour, period), period)
+    counts = pages_per_domain_by_hour.where(period.holds("hour_window_start"))
+    rows = _on_every_hour(counts.withColumnRenamed("hour_window_start", "hour_start"), period)
     return rows.fillna({"page_count": 0}).orderBy("hour_start", "domain")
 
 
+def counts_by_hour(pages_per_domain_by_hour: DataFrame) -> DataFrame:
+    """Each ``hour_start`` with its ``counts``, a list that holds every active domain once, in order."""
+    counts = F.sort_array(F.collect_list(F.struct("domain", "page_count")))
+    return pages_per_domain_by_hour.groupBy(F.col("hour_window_start").alias("hour_start")).agg(counts.alias("counts"))
+
+
+def domain_statistics(counts: Column) -> Column:
+    """Such a list as ``{domain: count}`` entries. A missing list is an empty one."""
+    return F.transform(F.coalesce(counts, F.array()), lambda entry: F.create_map(entry["domain"], entry["page_count"]))
+
+
 def bot_pages_by_domain(bot_pages_per_domain: DataFrame, domains: DataFrame, period: Period) -> DataFrame:
     """The pages that bots created, for each domain that has any and is in the domain register."""
     return (
@@ -83,11 +94,6 @@ def active_users_total(user_activity: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _hourly_counts(pages_per_domain_by_hour: DataFrame, period: Period) -> DataFrame:
-    counts = pages_per_domain_by_hour.where(period.holds("hour_window_start"))
-    return counts.selectExpr("hour_window_start AS hour_start", "domain", "page_count")
-
-
 def _on_every_hour(rows: DataFrame, period: Period) -> DataFrame:
     """``rows`` on the labelled hours of the period, so that an hour without any still appears."""
     slots = period.hour_slots

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import Period
+from pagetide.functions.times import Period, instant
 from pagetide.plans import views
-from pagetide.serving import lookups, reports
+from pagetide.plans.stored import stored_view
+from pagetide.serving import lookups, reports, responses
 from pagetide.serving.lookback import REPORT_HOURS, settled_hours
-from pagetide.sinks.keyed import KeyedTable
 
 
 class ServingTables:
@@ -22,8 +22,8 @@ class ServingTables:
         self._root = root
 
     def table(self, view: views.View, period: Period | None = None) -> DataFrame:
-        """The current content of one table."""
-        return KeyedTable(self._spark, self._root, view.table).read(period).select(*view.columns)
+        """The current content of one table, cut to ``period`` if it is an hourly one."""
+        return stored_view(self._spark, self._root, view, period)
 
     def pages_by_hour(self, as_of: datetime, hours: int = REPORT_HOURS) -> DataFrame:
         """For each of the last settled hours, the number of pages created on every domain."""
@@ -51,6 +51,13 @@ class ServingTables:
         period = settled_hours(as_of, hours)
         return reports.active_users_total(self.table(views.USER_ACTIVITY, period), period)
 
+    def report_documents(self, as_of: datetime, hours: int = REPORT_HOURS, places: int = 20) -> DataFrame:
+        """The three hourly reports and the list of domains, each as one JSON document."""
+        period = settled_hours(as_of, hours)
+        endpoints = F.explode(F.lit(list(responses.REPORT_ENDPOINTS)))
+        wanted = self._question(endpoint=endpoints, range_end=instant(period.end))
+        return responses.report_documents(wanted, lambda view: self.table(view, period), hours, places)
+
     def domains(self) -> DataFrame:
         """All domains on which pages were created, in order."""
         return lookups.domain_list(self.table(views.PAGE_COUNT_BY_DOMAIN))
@@ -62,12 +69,12 @@ class ServingTables:
     def articles_count(self, domain: str) -> DataFrame:
         """One row with the number of pages created on a domain, 0 for an unknown domain."""
         counts = self.table(views.PAGE_COUNT_BY_DOMAIN).where(F.col("domain") == domain)
-        return lookups.article_counts(counts, self._question("domain", domain))
+        return lookups.article_counts(counts, self._question(domain=F.lit(domain)))
 
     def page(self, page_id: str) -> DataFrame:
         """One row with a page's domain and title, and whether it was found."""
         pages = self.table(views.PAGE_BY_ID).where(F.col("page_id") == page_id)
-        return lookups.pages_by_id(pages, self._question("page_id", page_id))
+        return lookups.pages_by_id(pages, self._question(page_id=F.lit(page_id)))
 
-    def _question(self, column: str, key: str) -> DataFrame:
-        return self._spark.range(1, numPartitions=1).select(F.lit(key).alias(column))
+    def _question(self, **columns: Column) -> DataFrame:
+        return self._spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One application is one user, so its sessions can share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of the aggregation job alone generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROSECOND, Period, date_of, from_micros, to_micros
-from pagetide.operators.joins import join_lookup
+from pagetide.operators.joins import narrowed_to
 from pagetide.sinks.commits import Commit, Part, TableFolder, WriteId
 from pagetide.sinks.spec import REMOVED, REVISION, TableSpec
 
@@ -41,16 +41,15 @@ class KeyedTable:
         """One row per key, as of this call. A ``period`` skips the files of other days."""
         return self._for_readers(self._merged(self.folder.latest().parts, period))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``wanted``, whose columns must all be key columns.
+    def read_narrowed(self, wanted: DataFrame) -> DataFrame:
+        """All rows that agree with a row of ``wanted``, whose columns must be key columns, and few others.
 
-        The others are dropped before the merge, so only the wanted keys are aggregated.
+        The rest is dropped at the scan, so a small batch that revises a large table shuffles little.
         """
         if strangers := set(wanted.columns) - set(self.spec.key):
             raise ValueError(f"{sorted(strangers)} are not in the key of {self.spec.name}")
         parts = self.folder.latest().parts
-        rows = join_lookup(self._written(parts), wanted.distinct(), wanted.columns, "left_semi")
-        return self._for_readers(self.spec.merge(rows) if _may_share_keys(parts) else rows)
+        return self._for_readers(self._across_writes(narrowed_to(self._written(parts), wanted), parts))
 
     def read_set_aside(self) -> DataFrame:
         """The rows that :meth:`read` leaves out because their ``required`` key column is null."""
@@ -97,9 +96,13 @@ class KeyedTable:
         self.folder.commit(commit, [*earlier, replace(part, only_new_keys=True)])
 
     def compact(self) -> None:
-        """Fold all writes into one, after which reads need no shuffle. The content stays the same."""
+        """Fold all writes into one. The content stays the same.
+
+        Reads then need no shuffle, and each file holds one day or one range of keys.
+        """
         commit = self.folder.latest()
-        self.folder.commit(commit, [self._write(self._live(self._merged(commit.parts)))])
+        rows = self._live(self._merged(commit.parts))
+        self.folder.commit(commit, [self._write(rows if self.spec.time else rows.repartitionByRange(*self.spec.key))])
 
     def _one_per_key(self, rows: DataFrame, previous: Commit) -> DataFrame:
         if REVISION in self.spec.columns:
@@ -134,8 +137,13 @@ class KeyedTable:
         return rows.where(~F.col(REMOVED)) if REMOVED in self.spec.columns else rows
 
     def _merged(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
-        rows = self._written(parts, period)
-        return self.spec.merge(rows) if _may_share_keys(parts) else rows
+        return self._across_writes(self._written(parts, period), parts)
+
+    def _across_writes(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        """Merge rows of ``parts``. Each part has a key once, so there is nothing to reduce before the shuffle."""
+        if all(part.only_new_keys for part in parts[1:]):
+            return rows
+        return self.spec.merge(rows.repartition(*self.spec.key))
 
     def _written(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
         if not parts:
@@ -158,7 +166,3 @@ class KeyedTable:
         if not self.spec.time:
             raise ValueError(f"{self.spec.name} is not keyed by time")
         return self.spec.time
-
-
-def _may_share_keys(parts: Sequence[Part]) -> bool:
-    return not all(part.only_new_keys for part in parts[1:])

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pagetide.sources.tables import LOG_RECORD, stream_parquet, table_path
+from pagetide.sources.tables import LOG_RECORD, read_messages, stream_messages, table_path
 
 POSITION = ("log_partition", "log_offset", "appended_at")
 
+_KAFKA_SCHEME = "kafka://"
+
 
 class Log(Protocol):
     """What the jobs need from a log."""
@@ -39,15 +41,14 @@ class ParquetLog:
     """A log in a Parquet file or folder. Streams append to it exactly once, keeping positions."""
 
     path: str
-    batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records, as a batch."""
-        return spark.read.schema(LOG_RECORD).parquet(self.path)
+        return read_messages(spark, self.path, LOG_RECORD)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream that starts at the oldest file."""
-        return stream_parquet(spark, self.path, LOG_RECORD, self.batch_bytes)
+        return stream_messages(spark, self.path, LOG_RECORD)
 
     def write(self, records: DataFrame) -> None:
         """Create the log from a batch. An existing log is an error, so a rerun doubles nothing."""
@@ -113,6 +114,16 @@ class KafkaLog:
         return records.select("value").writeStream.format("kafka").options(**self.write_options)
 
 
+def open_log(location: str) -> Log:
+    """The log at a Parquet path, or in the topic named by ``kafka://host:port[,host:port]/topic``."""
+    if not location.startswith(_KAFKA_SCHEME):
+        return ParquetLog(location)
+    servers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not topic:
+        raise ValueError(f"{location} must name both servers and a topic")
+    return KafkaLog(servers, topic)
+
+
 def input_log(data_dir: str) -> ParquetLog:
     """The log of raw, nested events in a data folder."""
     return ParquetLog(table_path(data_dir, "input_log"))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
-from pagetide.functions.json_text import utf8_text, with_json_object
-from pagetide.functions.times import hour_of, parse_instant
+from pagetide.functions.json_text import json_object, parsed_once, utf8_text
+from pagetide.functions.times import MINUTE, hour_of, parse_instant, shifted
 from pagetide.sources.logs import POSITION
 
 _TEXT = StringType()
@@ -48,12 +48,16 @@ PROCESSED_MESSAGE = _object(
 EVENT_COLUMNS = ("created_ts", "domain", "user_id", "user_name", "is_bot", "page_id", "page_title")
 ARRIVAL_TYPE = "struct<appended_at: timestamp, log_partition: bigint, log_offset: bigint>"
 
+# How far a source's clock may run ahead before the time of its events is not believed.
+CLOCK_SKEW = 5 * MINUTE
+
 _ENCODING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC", "ignoreNullFields": "true"}
 
 
 def with_message(records: DataFrame, schema: StructType) -> DataFrame:
     """Add each record's ``text`` (null unless UTF-8) and ``message`` (null unless one object)."""
-    return with_json_object(records.withColumn("text", utf8_text(F.col("value"))), "text", schema, "message")
+    texts = records.withColumn("text", utf8_text(F.col("value")))
+    return texts.withColumn("message", json_object(F.col("text"), schema))
 
 
 def processed_value(created_at: Column, created_time: Column) -> Column:
@@ -71,7 +75,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     """Every member of each processed message, with the creation time still as text."""
     return (
         with_message(records, PROCESSED_MESSAGE)
-        .select("log_partition", "log_offset", "message.*")
+        .select("log_partition", "log_offset", *(f"message.{name}" for name in PROCESSED_MESSAGE.names))
         .withColumn("created_hour", parse_instant(F.col("created_hour")))
     )
 
@@ -83,9 +87,8 @@ def with_event(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> Da
     values = {name: F.col(f"message.{member}") for name, member in members.items()}
     if "created_ts" in values:
         values["created_ts"] = parse_instant(values["created_ts"])
-    event = F.struct(*(value.alias(name) for name, value in values.items()))
-    # As a generator, so that a later filter on the time does not parse the time again.
-    return with_message(records, schema).select(*records.columns, F.inline(F.array(event)))
+    event = parsed_once(*(value.alias(name) for name, value in values.items()))
+    return with_message(records, schema).select(*records.columns, event)
 
 
 def with_arrival(records: DataFrame) -> DataFrame:
@@ -111,3 +114,8 @@ def landed_events(page_events: DataFrame) -> DataFrame:
 def before_all_events() -> Column:
     """The ``arrival`` of rows that were stored before any landed or logged event."""
     return F.struct(F.lit(None), F.lit(None), F.lit(None)).cast(ARRIVAL_TYPE)
+
+
+def dated_ahead(received: str) -> Column:
+    """Whether an event claims to have been created well after the time in column ``received``."""
+    return F.col("created_ts") > shifted(received, CLOCK_SKEW)

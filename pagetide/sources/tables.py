@@ -26,9 +26,15 @@ SCHEMAS = {
     "hourly_count_writes": "batch_id bigint, hour_window_start timestamp, domain string, page_count int",
 }
 
-# A backlog is taken up in batches of this many bytes of files per shuffle partition. That bounds what
-# a batch caches and shuffles, and what has to be done again after a failure.
-BATCH_BYTES_PER_PARTITION = 256 * 2**20
+# A stream takes up a backlog of files in batches of this many bytes. That bounds what a batch caches
+# and shuffles, and what has to be done again after a failure. Unset, it follows the shuffle partitions.
+BATCH_BYTES_SETTING = "spark.pagetide.batchBytes"
+_BATCH_BYTES_PER_PARTITION = 256 * 2**20
+
+# By default Spark gives a task no less of a file than this, however costly its rows are to process.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# This much compressed JSON holds a few thousand messages, which are worth a task to parse.
+_PARSING_TASK_BYTES = 128 * 2**10
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -38,7 +44,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return read_as(spark, table_path(data_dir, table), table)
+
+
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read any Parquet path with the declared schema of ``table``."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def page_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +57,31 @@ def page_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_events")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Stream a Parquet file or folder from its oldest file on. A batch holds at least one file."""
-    if batch_bytes is None:
-        batch_bytes = BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def read_messages(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder whose rows hold JSON messages."""
+    return _spread_for_parsing(spark.read.schema(schema).parquet(path), path)
+
+
+def stream_messages(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stream such a file or folder from its oldest file on. A batch holds at least one file."""
+    fitting_bytes = _BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(fitting_bytes))
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    if Files(spark, path).is_file(path):
-        # The file source takes folders and patterns only, so a single file is named by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    if not Files(spark, path).is_file(path):
+        return reader.parquet(path)
+    # The file source takes folders and patterns only, so a single file is named by a pattern.
+    folder, slash, name = path.rpartition("/")
+    return _spread_for_parsing(reader.parquet(f"{folder}{slash}{{{name}}}"), path)
+
+
+def stream_frames(spark: SparkSession, path: str) -> DataFrame:
+    """Stream captured frames of the event feed."""
+    return stream_messages(spark, path, SCHEMAS["feed_frames"])
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Stream an input table with its declared schema."""
-    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
+def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a lone file that would leave half the cores idle. Anything larger is parsed where it is read."""
+    files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    size = files.size_of(path) if files.is_file(path) else 0
+    splits, tasks = max(size // _SMALLEST_SPLIT_BYTES, 1), min(size // _PARSING_TASK_BYTES, cores)
+    return rows.repartition(tasks, *rows.columns) if tasks >= 2 * splits else rows

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetide.operators.joins import narrowed_to
+from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import ARRIVAL_TYPE, logged_events
 from pagetide.streaming.runner import Run, start_batches
+from pagetide.workspace import cached
 
 DISTINCT_PAGES = TableSpec(
     "distinct_pages",
@@ -62,15 +65,30 @@ def start_dropping_replays(records: DataFrame, root: str, run: Run) -> Streaming
     return start_batches(first_arrivals(pages, DISTINCT_PAGES.key), table.upsert, run, "update")
 
 
+def read_distinct_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each page as first delivered, with the position of that delivery in the log."""
+    position = ("arrival.log_partition", "arrival.log_offset")
+    values = ("created_ts", "user_id", "user_name", "is_bot", "page_title")
+    return KeyedTable(spark, root, DISTINCT_PAGES).read().select(*DISTINCT_PAGES.key, *position, *values)
+
+
 def start_announcing_creators(records: DataFrame, user_pages: DataFrame, root: str, run: Run) -> StreamingQuery:
-    """Write each creator who has no row in the stored ``user_pages`` once, at their first page."""
+    """Write each creator who has no row in the stored ``user_pages`` once, at their first page.
+
+    Known users are ruled out after the reduction, when a busy user is down to one row.
+    """
+
+    def announce(firsts: DataFrame, write: WriteId) -> None:
+        with cached(firsts):
+            known = narrowed_to(user_pages.select("user_id"), firsts.select("user_id")).distinct()
+            newcomers = firsts.join(known, "user_id", "left_anti")
+            KeyedTable(firsts.sparkSession, root, NEW_CREATORS).upsert(newcomers, write)
+
     pages = logged_events(records, ["user_id", "user_name", "domain", "page_id"]).dropna(subset=["user_id", "page_id"])
-    known = user_pages.select("user_id").distinct()
-    table = KeyedTable(records.sparkSession, root, NEW_CREATORS)
-    # Known users are ruled out after the reduction, when a busy user is down to one row.
-    return start_batches(
-        first_arrivals(pages, NEW_CREATORS.key),
-        lambda firsts, write: table.upsert(firsts.join(known, "user_id", "left_anti"), write),
-        run,
-        "update",
-    )
+    return start_batches(first_arrivals(pages, NEW_CREATORS.key), announce, run, "update")
+
+
+def read_new_creators(spark: SparkSession, root: str) -> DataFrame:
+    """The creators announced so far, with the time at which their first page was logged."""
+    creators = KeyedTable(spark, root, NEW_CREATORS).read()
+    return creators.withColumn("first_seen", F.col("arrival.appended_at")).drop("arrival")

@@ -40,7 +40,10 @@ def start_leaderboard(records: DataFrame, root: str, run: Run, places: int = 20)
         contenders = (
             changed.unionByName(board.read().drop("place"))
             .groupBy("user_id")
-            .agg(F.max_by("user_name", "pages_created").alias("user_name"), F.max("pages_created").alias("pages_created"))
+            .agg(
+                F.max_by("user_name", "pages_created").alias("user_name"),
+                F.max("pages_created").alias("pages_created"),
+            )
         )
         board.replace(top_rows(contenders, [F.desc("pages_created"), "user_id"], places), write)
 
@@ -53,6 +56,11 @@ def start_leaderboard(records: DataFrame, root: str, run: Run, places: int = 20)
     return start_batches(totals, replace_board, run, "update")
 
 
+def read_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The board as the latest batch left it."""
+    return KeyedTable(spark, root, LEADERBOARD).read()
+
+
 def start_creator_summary(records: DataFrame, root: str, run: Run, counters: int = 4_000) -> StreamingQuery:
     """Keep at most ``counters`` users, whose counts are off by less than 1 / ``counters`` of all events."""
 

@@ -16,9 +16,9 @@ from pagetide.functions.times import HOUR
 from pagetide.plans.views import View
 from pagetide.sinks.connectors import KeyedStore
 from pagetide.sinks.spec import TableSpec
-from pagetide.sources.messages import logged_events
+from pagetide.sources.messages import dated_ahead, logged_events
 from pagetide.streaming.runner import Run, start_batches
-from pagetide.streaming.windows import as_delay, dated_ahead
+from pagetide.streaming.windows import as_delay
 
 OutputMode = Literal["update", "complete"]
 
@@ -46,7 +46,7 @@ def start_publishing(
     events = logged_events(records, view.event_columns)
     if lateness is None:
         entries = view.keyed_entries(events)
-    elif view.table.time and output_mode == "update":
+    elif view.is_hourly and output_mode == "update":
         entries = view.keyed_entries(events.where(~dated_ahead("arrival.appended_at")))
         entries = entries.withWatermark(view.table.time, as_delay(lateness + HOUR))
     else:

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.plans import views
+from pagetide.plans.stored import set_aside_counts, stored_view, table_differences, table_sizes
 from pagetide.serving.lookback import DEFAULT_AS_OF, REPORT_HOURS
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sources.logs import input_log, processed_log
-from pagetide.sources.tables import read_table, stream_table
+from pagetide.sources.messages import logged_events
+from pagetide.sources.tables import read_table, stream_frames, table_path
 from pagetide.streaming import chains, first_seen, leaders, publish, recreations, sessions, silences, windows
 from pagetide.streaming.runner import Run, await_all
-from pagetide.streaming.views import set_aside_counts, start_views, table_sizes
-from pagetide.workspace import new_folder
+from pagetide.streaming.views import start_views
+from pagetide.workspace import materialize, new_folder
 
 DEFAULT_STOP = datetime(2024, 1, 15, tzinfo=timezone.utc)
 
+_log = logging.getLogger(__name__)
+
 
 def _run_to_end(spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], **options) -> str:
     """Run a job over the whole processed log, and return the new folder that holds its tables."""
@@ -31,7 +35,9 @@ def _run_to_end(spark: SparkSession, data_dir: str, start_job: Callable[..., Str
 
 def _streamed_view(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
     root = _run_to_end(spark, data_dir, start_views, views=[view])
-    return KeyedTable(spark, root, view.table).read().select(*view.columns)
+    if view.key_need:
+        _log.info("%s set aside for %s: %d events", *set_aside_counts(spark, root, [view]).first())
+    return stored_view(spark, root, view)
 
 
 def _published_view(spark: SparkSession, data_dir: str, view: views.View, mode: publish.OutputMode) -> DataFrame:
@@ -53,7 +59,7 @@ def stream_bot_pages_per_domain(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_top_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's hourly count and first delivered name, for the top-users report."""
+    """Keep each user's hourly count and first delivered name; anonymous events are counted apart."""
     return _streamed_view(spark, data_dir, views.TOP_USERS_HOURLY)
 
 
@@ -78,7 +84,7 @@ def stream_page_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counts per user and name, for the active-users query."""
+    """Keep hourly counts per user and name; events without a readable time are counted apart."""
     return _streamed_view(spark, data_dir, views.USER_ACTIVITY)
 
 
@@ -93,6 +99,12 @@ def stream_set_aside_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_aside_counts(spark, _run_to_end(spark, data_dir, start_views, views=counting))
 
 
+def verify_streamed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all eight serving tables, and check them key by key against a batch recount of the log."""
+    root = _run_to_end(spark, data_dir, start_views)
+    return table_differences(materialize(logged_events(processed_log(data_dir).read(spark)), "events"), root)
+
+
 def publish_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hourly totals that each batch changed to a table that only overwrites by key."""
     return _published_view(spark, data_dir, views.PAGES_PER_DOMAIN_BY_HOUR, "update")
@@ -107,7 +119,7 @@ def feed_to_hourly_report(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = REPORT_HOURS
 ) -> DataFrame:
     """Run every stage from the feed's frames to the pages-by-hour report."""
-    frames = stream_table(spark, data_dir, "feed_frames")
+    frames = stream_frames(spark, table_path(data_dir, "feed_frames"))
     return chains.report_from_feed(frames, new_folder(spark, "feed-to-report"), as_of, hours)
 
 
@@ -126,29 +138,25 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_domain_counts(spark: SparkSession, data_dir: str, hours: int = REPORT_HOURS) -> DataFrame:
     """Keep page and bot totals per domain for six-hour windows that advance every hour."""
     root = _run_to_end(spark, data_dir, windows.start_sliding_counts, hours=hours)
-    return KeyedTable(spark, root, windows.SLIDING_COUNTS).read()
+    return windows.read_sliding_counts(spark, root)
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the at-least-once log to the first delivery of each page."""
-    root = _run_to_end(spark, data_dir, first_seen.start_dropping_replays)
-    pages = KeyedTable(spark, root, first_seen.DISTINCT_PAGES).read()
-    position = ("arrival.log_partition", "arrival.log_offset")
-    return pages.select("domain", "page_id", *position, "created_ts", "user_id", "user_name", "is_bot", "page_title")
+    return first_seen.read_distinct_pages(spark, _run_to_end(spark, data_dir, first_seen.start_dropping_replays))
 
 
 def stream_new_creators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each creator who has no stored page, once, at their first page in the stream."""
     user_pages = read_table(spark, data_dir, "stored_user_pages")
     root = _run_to_end(spark, data_dir, first_seen.start_announcing_creators, user_pages=user_pages)
-    creators = KeyedTable(spark, root, first_seen.NEW_CREATORS).read()
-    return creators.withColumn("first_seen", F.col("arrival.appended_at")).drop("arrival")
+    return first_seen.read_new_creators(spark, root)
 
 
 def stream_live_leaderboard(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """Keep the all-time top creators, replacing the board whole after every batch."""
     root = _run_to_end(spark, data_dir, leaders.start_leaderboard, places=places)
-    return KeyedTable(spark, root, leaders.LEADERBOARD).read()
+    return leaders.read_leaderboard(spark, root)
 
 
 def approx_heavy_creators(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
@@ -158,7 +166,7 @@ def approx_heavy_creators(spark: SparkSession, data_dir: str, places: int = 20)
 
 def stream_creation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep working sessions per creator and domain, joining two when a late event bridges them."""
-    return KeyedTable(spark, _run_to_end(spark, data_dir, sessions.start_sessions), sessions.SESSIONS).read()
+    return sessions.read_sessions(spark, _run_to_end(spark, data_dir, sessions.start_sessions))
 
 
 def stream_domain_silences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,5 +176,4 @@ def stream_domain_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recreated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect titles that are created again on a domain, under a new page id, within a day."""
-    root = _run_to_end(spark, data_dir, recreations.start_recreated_titles)
-    return KeyedTable(spark, root, recreations.RECREATIONS).read()
+    return recreations.read_recreations(spark, _run_to_end(spark, data_dir, recreations.start_recreated_titles))

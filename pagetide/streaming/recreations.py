@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import DAY
-from pagetide.operators.joins import join_lookup
+from pagetide.operators.joins import narrowed_to
 from pagetide.operators.ranges import pairs_within
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, start_batches
-from pagetide.workspace import cached, measured
+from pagetide.workspace import cached
 
 _TITLE = {"domain": "string", "page_title": "string"}
 _CREATION = {"page_title": "string", "domain": "string", "page_id": "string", "created_ts": "timestamp"}
@@ -43,26 +43,30 @@ def start_recreated_titles(records: DataFrame, root: str, run: Run, within: time
     def detect(events: DataFrame, write: WriteId) -> None:
         creations, pairs = (KeyedTable(events.sparkSession, root, spec) for spec in (CREATIONS, RECREATIONS))
         with cached(events) as delivered:
-            stored = creations.read_matching(measured(delivered).select(*_TITLE))
-            known = stored.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
-            known = known.withColumn("title_hash", F.xxhash64(*_TITLE))
-            with cached(_recurring_titles(known)) as titles, cached(_creations_of(known, measured(titles))) as suspects:
+            stored = creations.read_narrowed(delivered.select(*_TITLE))
+            with cached(_of_recurring_titles(stored, delivered)) as suspects:
                 # Pairs go first: once the creations are stored, a retry would not see them as new.
-                pairs.upsert(_new_pairs(measured(suspects), within), write)
+                pairs.upsert(_new_pairs(suspects, within), write)
             creations.upsert(delivered, write)
 
     return start_batches(logged_events(records, list(_CREATION)).drop("arrival").dropna(), detect, run)
 
 
-def _recurring_titles(known: DataFrame) -> DataFrame:
-    """Most titles are created once, and are ruled out by hash. A collision only lets more through."""
-    recurs = F.min("created_ts") < F.max("created_ts")
-    return known.groupBy("title_hash").agg(recurs.alias("recurs")).where("recurs").select("title_hash")
+def read_recreations(spark: SparkSession, root: str) -> DataFrame:
+    """All pairs of creations found so far."""
+    return KeyedTable(spark, root, RECREATIONS).read()
 
 
-def _creations_of(known: DataFrame, titles: DataFrame) -> DataFrame:
-    deliveries = join_lookup(known, titles, ["title_hash"], "left_semi")
-    return deliveries.groupBy(*_CREATION).agg(F.bool_and("is_new").alias("is_new"))
+def _of_recurring_titles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The distinct creations that may have a partner, and whether each ``is_new`` with this batch.
+
+    Most titles are created once, and are ruled out by their hash. A collision only lets more through.
+    """
+    known = stored.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
+    hashed = known.withColumn("title_hash", F.xxhash64(*_TITLE))
+    titles = hashed.groupBy("title_hash").agg((F.min("created_ts") < F.max("created_ts")).alias("recurs"))
+    suspects = narrowed_to(hashed, titles.where("recurs").select("title_hash"))
+    return suspects.groupBy(*_CREATION).agg(F.bool_and("is_new").alias("is_new"))
 
 
 def _new_pairs(creations: DataFrame, within: timedelta) -> DataFrame:

@@ -15,13 +15,18 @@ from pagetide.sinks.commits import WriteId
 
 _POLL_SECONDS = 0.1
 
-# What every stream runs with, unless the session has a value of its own.
+# What every stream runs with, unless the session has a value of its own. Other threads can see these
+# while a stream starts, so none of them may affect how a batch query is planned.
 _STREAM_DEFAULTS = {
     # State lives on disk instead of on the heap, and each batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys in the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached batch is read a few times and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A stream runs in a copy of the session. Isolated, each copy would compile the same code anew.
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -46,12 +51,10 @@ class Run:
         return Run(f"{self.checkpoint}/{name}", self.every)
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, run: Run, defaults: Mapping[str, str] | None = None
-) -> StreamingQuery:
-    """Start a stream, or resume it if its checkpoint exists. ``defaults`` are settings for this stream only."""
+def start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
+    """Start a stream, or resume it if its checkpoint exists."""
     paced = writer.trigger(processingTime=run.every) if run.every else writer.trigger(availableNow=True)
-    with _starting, _filled_in(spark, {**_STREAM_DEFAULTS, **(defaults or {})}):
+    with _starting, _filled_in(spark, _STREAM_DEFAULTS):
         return paced.option("checkpointLocation", run.checkpoint).start()
 
 

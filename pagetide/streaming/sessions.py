@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, start_batches
-from pagetide.workspace import cached, measured
+from pagetide.workspace import cached
 
 SESSIONS = TableSpec.overwriting(
     "creation_sessions",
@@ -44,13 +44,18 @@ def start_sessions(records: DataFrame, root: str, run: Run, gap: timedelta = 30
     def revise(events: DataFrame, write: WriteId) -> None:
         table = KeyedTable(events.sparkSession, root, SESSIONS)
         with cached(spans_of(events, _KEYS, "created_ts", gap, F.count("*").alias("page_count"))) as spans:
-            stored = table.read_matching(measured(spans).select(*_KEYS)).withColumnsRenamed(_AS_SPAN)
+            stored = table.read_narrowed(spans.select(*_KEYS)).withColumnsRenamed(_AS_SPAN)
             changes = revised_sessions(_within_reach(stored, spans, gap), spans, _KEYS, gap, ["page_count"])
             table.upsert(changes.withColumnsRenamed(_AS_SESSION), write)
 
     return start_batches(logged_events(records, [*_KEYS, "created_ts"]).drop("arrival").dropna(), revise, run)
 
 
+def read_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions as they stand after the latest batch."""
+    return KeyedTable(spark, root, SESSIONS).read()
+
+
 def _within_reach(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
     reach = spans.groupBy(*_KEYS).agg(
         shifted(F.min("span_start"), -gap).alias("reach_start"), shifted(F.max("span_end"), gap).alias("reach_end")

@@ -8,10 +8,9 @@ are thus the job's only state. Events may be late without limit and nothing grow
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.plans.views import ALL_VIEWS, View
@@ -32,35 +31,13 @@ def start_views(records: DataFrame, root: str, run: Run, views: Sequence[View] =
     def upsert_all(batch: DataFrame, write: WriteId) -> None:
         spark, events = batch.sparkSession, with_arrival(batch)
         upserts = [partial(KeyedTable(spark, root, view.table).upsert, view.entries(events), write) for view in views]
-        with cached(batch) if len(views) > 1 else nullcontext():
+        if len(upserts) == 1:
+            upserts[0]()
+            return
+        with cached(batch):
+            # Jobs that start on an empty cache would each decode the batch, on different executors.
+            batch.count()
             run_together(spark, upserts)
 
     columns = sorted({name for view in views for name in view.event_columns})
     return start_batches(with_event(records, columns).drop("value"), upsert_all, run)
-
-
-def table_sizes(spark: SparkSession, root: str, views: Sequence[View] = ALL_VIEWS) -> DataFrame:
-    """Each stored table's number of keys and, if it holds counts, the events that they add up to."""
-
-    def size_of(view: View) -> DataFrame:
-        counted = f"coalesce(sum({view.table.summed[0]}), 0)" if view.table.summed else "CAST(NULL AS bigint)"
-        rows = KeyedTable(spark, root, view.table).read()
-        return rows.selectExpr(f"'{view.name}' AS table_name", "count(*) AS row_count", f"{counted} AS counted_events")
-
-    return reduce(DataFrame.union, map(size_of, views))
-
-
-def set_aside_counts(spark: SparkSession, root: str, views: Sequence[View] = ALL_VIEWS) -> DataFrame:
-    """Per stored table, the number of events that were left out only because a key column was null."""
-    counts = [
-        KeyedTable(spark, root, view.table)
-        .read_set_aside()
-        .selectExpr(
-            f"'{view.name}' AS table_name",
-            f"'no_{view.key_need}' AS reason",
-            f"coalesce(sum({view.table.summed[0]}), 0) AS event_count",
-        )
-        for view in views
-        if view.key_need
-    ]
-    return reduce(DataFrame.union, counts)

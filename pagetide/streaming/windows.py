@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.times import HOUR, MILLISECOND, MINUTE, each_hour_from, hour_of, shifted
+from pagetide.functions.times import HOUR, MILLISECOND, each_hour_from, hour_of, shifted
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.logs import POSITION
-from pagetide.sources.messages import logged_events, with_event
+from pagetide.sources.messages import dated_ahead, logged_events, with_event
 from pagetide.sources.replay import Replay, equal_time_slices
 from pagetide.streaming.runner import Run, await_all, start, start_batches
 
-# How far a source's clock may run ahead before the time of its events is not believed.
-CLOCK_SKEW = 5 * MINUTE
-
 SLIDING_COUNTS = TableSpec(
     "sliding_domain_counts",
     {
@@ -35,11 +32,6 @@ SLIDING_COUNTS = TableSpec(
 )
 
 
-def dated_ahead(received: str) -> Column:
-    """Whether an event claims to have been created well after the time in column ``received``."""
-    return F.col("created_ts") > shifted(received, CLOCK_SKEW)
-
-
 def as_delay(duration: timedelta) -> str:
     """A duration in the form that a watermark takes."""
     return f"{duration // MILLISECOND} milliseconds"
@@ -64,6 +56,11 @@ def start_sliding_counts(records: DataFrame, root: str, run: Run, hours: int = 6
     return start_batches(events.dropna(subset=["domain", "created_ts"]), upsert, run)
 
 
+def read_sliding_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The totals of every window that has events."""
+    return KeyedTable(spark, root, SLIDING_COUNTS).read()
+
+
 def timed_events(records: DataFrame) -> DataFrame:
     """The position, domain and creation time of the log records that have all three."""
     return with_event(records, ["domain", "created_ts"]).select(*POSITION, "domain", "created_ts").dropna()

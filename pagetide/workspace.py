@@ -58,15 +58,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """Fill the cache of :func:`cached` rows now, so that the planner knows their size.
-
-    If they prove small, a large table that is joined to them is then filtered where it lies.
-    """
-    rows.count()
-    return rows
-
-
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     in_job_group = inheritable_thread_target(spark)

@@ -30,7 +30,7 @@ _ANCHORS = [
     datetime(2023, 12, 18, 1, tzinfo=UTC),
     datetime(2024, 1, 16, tzinfo=UTC),
 ]
-_STRAYS = [datetime(1970, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC), datetime(2034, 1, 1, tzinfo=UTC)]
+_STRAYS = [datetime(*moment, tzinfo=UTC) for moment in [(1970, 1, 1), (1969, 12, 31, 23, 30), (2034, 1, 1)]]
 _STEPS = [0, 0, 0, 0, 1, 30, 60, 300, 1800, 3600, 7200, 28800]
 _BROKEN = [None, "", " \t\n", "null", "[1]", "42", '"text"', '{"domain":"cut', '{"page_id":1}{"page_id":2}', "{}", "no"]
 
@@ -49,7 +49,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     """The rows of all tables."""
     draw = _Draw(seed)
     requests = [draw.request(number) for number in range(150)]
-    writes = {(draw.randrange(5), draw.choice(_ANCHORS), draw.choice(DOMAINS[:-1])): draw.randrange(9) for _ in range(90)}
+    written_keys = [(draw.randrange(5), draw.choice(_ANCHORS), draw.choice(DOMAINS[:-1])) for _ in range(90)]
+    writes = {key: draw.randrange(9) for key in written_keys}
     return {
         "feed_frames": [(n, draw.moment(), draw.frame_type(), draw.text(draw.raw())) for n in range(400)],
         "input_log": draw.log([draw.text(draw.raw()) for _ in range(300)]),
@@ -138,4 +139,5 @@ class _Draw(random.Random):
         endpoint = self.choice(["page", "pages-by-user", "articles-count", "active-users", "other", None])
         keys = {"page": [self.page_id(), "7 "], "pages-by-user": USERS}.get(endpoint, DOMAINS)
         hours = self.choice([None, -3, 0, 1, 6, 24, 100_000, 2**31 - 1])
-        return (number, self.moment(), endpoint, self.choice([*keys, "unknown"]), hours, self.choice([None, self.time_text()]))
+        now_text = self.choice([None, self.time_text()])
+        return (number, self.moment(), endpoint, self.choice([*keys, "unknown"]), hours, now_text)

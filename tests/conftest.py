@@ -1,4 +1,4 @@
-"""A shared local session and the sample data folders."""
+"""A shared local session and the data folders that many tests read."""
 
 from __future__ import annotations
 
@@ -10,14 +10,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pagetide.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """The session runs far from UTC, in a zone with an odd offset, because no result may depend on it."""
+    """The session runs far from UTC, in a zone with an odd offset, because no result may depend on it.
+
+    A failed task is tried a second time, as it would be on a cluster.
+    """
     settings = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -25,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",
     }
-    session = build_session("pagetide-tests", "local[*]", settings)
+    session = build_session("pagetide-tests", "local[*, 2]", settings)
     yield session
     session.stop()
 
@@ -34,3 +37,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def samples() -> Path:
     """The folder that holds the sample data folders."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data folder full of ties, nulls and broken messages, with each table in two files."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=2)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.sources.logs import ParquetLog
@@ -78,9 +80,9 @@ def run_sql(data_dir: Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     flat = [field.name for field in actual.schema if not pa.types.is_nested(field.type)]
     assert [actual[name].type for name in flat] == [expected[name].type for name in flat]
@@ -89,6 +91,17 @@ def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
     assert (surplus, missing) == ([], [])
 
 
+def side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> dict[str, Future]:
+    """Compute a result for the ``name`` of every selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait, so several at a time finish much sooner than one after the other.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compute, name) for name in names}
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""

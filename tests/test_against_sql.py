@@ -6,47 +6,56 @@ import pytest
 
 from pagetide.catalog import all_queries, defining_sql
 from pagetide.operators.ordered import BLOCK_ROWS_SETTING
-from tests.awkward_data import awkward_tables, write_tables
-from tests.support import assert_same_result, run_sql, setting
+from pagetide.sources.tables import BATCH_BYTES_SETTING
+from tests.support import assert_same_result, run_sql, setting, side_by_side
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if defining_sql(query)]
 
 
+def results(request, spark, data_dir):
+    return side_by_side(request, lambda name: QUERIES[name](spark, str(data_dir)).toArrow())
+
+
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=2)
+def on_samples(request, spark, samples):
+    return results(request, spark, samples / "sf0.01")
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def on_awkward(request, spark, awkward):
+    """Planned as at scale: busy keys are split, no table counts as small, and streams take several batches."""
+    with (
+        setting(spark, BLOCK_ROWS_SETTING, 10),
+        setting(spark, BATCH_BYTES_SETTING, 1),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        return results(request, spark, awkward)
 
 
-def check(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_same_result(query(spark, str(data_dir)), run_sql(data_dir, defining_sql(query)))
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    return results(request, spark, empty)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, samples, name):
-    check(spark, samples / "sf0.01", name)
+def test_on_sample_data(on_samples, samples, name):
+    assert_same_result(on_samples[name].result(), run_sql(samples / "sf0.01", defining_sql(QUERIES[name])))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_busy_keys_split(spark, awkward, name):
-    with setting(spark, BLOCK_ROWS_SETTING, 10):
-        check(spark, awkward, name)
+def test_on_awkward_data(on_awkward, awkward, name):
+    assert_same_result(on_awkward[name].result(), run_sql(awkward, defining_sql(QUERIES[name])))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, empty, name)
+def test_on_empty_tables(on_empty, empty, name):
+    assert_same_result(on_empty[name].result(), run_sql(empty, defining_sql(QUERIES[name])))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_other_queries_cope_with_awkward_and_empty_tables(spark, awkward, empty, name):
-    on_awkward, on_empty = QUERIES[name](spark, str(awkward)), QUERIES[name](spark, str(empty))
-    assert on_empty.dtypes == on_awkward.dtypes
-    assert on_awkward.toArrow().num_rows >= on_empty.toArrow().num_rows
-    assert on_empty.count() == (1 if name == "approx_lag_quantiles" else 0)
+def test_other_queries_cope_with_awkward_and_empty_tables(on_awkward, on_empty, name):
+    filled, bare = on_awkward[name].result(), on_empty[name].result()
+    assert (bare.column_names, bare.schema.types) == (filled.column_names, filled.schema.types)
+    assert filled.num_rows >= bare.num_rows
+    assert bare.num_rows == {"approx_lag_quantiles": 1, "verify_streamed_tables": 8}.get(name, 0)
