@@ -36,11 +36,13 @@ def segment_creators(page_events: DataFrame, segments: int = 5, seed: int = 0) -
     """
     creators = materialize(creator_measures(page_events), "creator-measures")
     points = materialize(creators.groupBy(*MEASURES).count(), "creator-points")
-    if points.count() < 2:
+    segments = min(segments, points.count())
+    if segments < 2:
         return creators.withColumn("segment", F.lit(0))
 
     features = _standardised_logarithms(creators)
-    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
+    # The fit fails if it starts with too few centres, which fewer seeding steps can cause among few points.
+    kmeans = KMeans(k=segments, initSteps=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
     model = kmeans.fit(points.withColumn("features", features))
     volumes = [centre[0] for centre in model.clusterCenters()]
     by_volume = sorted(range(len(volumes)), key=volumes.__getitem__)

@@ -54,16 +54,17 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedel
     eligible = rows.groupBy(*keys).agg(shards.alias("_shards"), varies.alias("_varies")).where("_varies")
     candidates = join_lookup(rows, eligible, keys)
 
-    row = F.struct(*(name for name in rows.columns if name not in keys))
+    # Inside a struct, null is a key like any other.
+    key, row = F.struct(*keys).alias("_key"), F.struct(*(name for name in rows.columns if name not in keys))
     slot = slot_of(time, reach)
     earlier = candidates.select(
-        *keys, row.alias("earlier"), slot.alias("_slot"), F.pmod(F.xxhash64(row), "_shards").alias("_shard")
+        key, row.alias("earlier"), slot.alias("_slot"), F.pmod(F.xxhash64(row), "_shards").alias("_shard")
     )
-    later = candidates.select(*keys, row.alias("later"), F.explode(F.array(slot - 1, slot)).alias("_slot"), "_shards")
+    later = candidates.select(key, row.alias("later"), F.explode(F.array(slot - 1, slot)).alias("_slot"), "_shards")
     later = later.withColumn("_shard", F.explode(F.expr("sequence(0, _shards - 1)")))
     return (
-        earlier.join(later, [*keys, "_slot", "_shard"])
+        earlier.join(later, ["_key", "_slot", "_shard"])
         .where(micros_between(f"earlier.{time}", f"later.{time}").between(1, reach // MICROSECOND))
         .where(F.col(f"earlier.{unlike}") != F.col(f"later.{unlike}"))
-        .select(*keys, "earlier", "later")
+        .select("_key.*", "earlier", "later")
     )

@@ -14,11 +14,14 @@ REPORT_HOURS = 6
 # The moment of a report when the caller names none. It is fixed so that reruns agree.
 DEFAULT_AS_OF = datetime(2024, 1, 15, 12, 34, 56, tzinfo=timezone.utc)
 
+# A look-back may ask for more hours than the calendar has.
+_FIRST_DAY = datetime.min.replace(tzinfo=timezone.utc)
+
 
 def settled_hours(as_of: datetime, hours: int = REPORT_HOURS) -> Period:
     """The last ``hours`` settled hours: at 12:34, six are 05:00 to 11:00. Fewer than one are none."""
     end = as_utc(as_of).replace(minute=0, second=0, microsecond=0) - SETTLING_TIME
-    return Period(end - max(hours, 0) * HOUR, end)
+    return Period(end - min(max(hours, 0), (end - _FIRST_DAY) // HOUR) * HOUR, end)
 
 
 def settled_until(now: Column) -> Column:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import MICROSECOND, Period, date_of, from_micros, to_micros
+from pagetide.functions.times import MICROSECOND, Period, date_of, from_micros, instant, to_micros
 from pagetide.operators.joins import narrowed_to
 from pagetide.sinks.commits import Commit, Part, TableFolder, WriteId
 from pagetide.sinks.spec import REMOVED, REVISION, TableSpec
@@ -155,7 +155,7 @@ class KeyedTable:
         schema = f"{self.spec.schema}, {_DAY} date" if self.spec.time else self.spec.schema
         rows = self.folder.read_part(part, schema)
         if period:
-            days = F.col(_DAY).between(period.start.date(), (period.end - MICROSECOND).date())
+            days = F.col(_DAY).between(date_of(instant(period.start)), date_of(instant(period.end - MICROSECOND)))
             rows = rows.where(period.holds(self._time_column()) & days)
         for start, end in part.hidden:
             replaced = Period(from_micros(start), from_micros(end)).holds(self._time_column())

@@ -13,8 +13,7 @@ from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import ARRIVAL_TYPE, logged_events
-from pagetide.streaming.runner import Run, start_batches
-from pagetide.workspace import cached
+from pagetide.streaming.runner import Run, start_aggregates
 
 DISTINCT_PAGES = TableSpec(
     "distinct_pages",
@@ -62,7 +61,7 @@ def start_dropping_replays(records: DataFrame, root: str, run: Run) -> Streaming
     """Write each page once, however much later it is delivered again and whatever has changed."""
     pages = logged_events(records).dropna(subset=list(DISTINCT_PAGES.key))
     table = KeyedTable(records.sparkSession, root, DISTINCT_PAGES)
-    return start_batches(first_arrivals(pages, DISTINCT_PAGES.key), table.upsert, run, "update")
+    return start_aggregates(first_arrivals(pages, DISTINCT_PAGES.key), table.upsert, run)
 
 
 def read_distinct_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -79,13 +78,11 @@ def start_announcing_creators(records: DataFrame, user_pages: DataFrame, root: s
     """
 
     def announce(firsts: DataFrame, write: WriteId) -> None:
-        with cached(firsts):
-            known = narrowed_to(user_pages.select("user_id"), firsts.select("user_id")).distinct()
-            newcomers = firsts.join(known, "user_id", "left_anti")
-            KeyedTable(firsts.sparkSession, root, NEW_CREATORS).upsert(newcomers, write)
+        known = narrowed_to(user_pages.select("user_id"), firsts.select("user_id")).distinct()
+        KeyedTable(firsts.sparkSession, root, NEW_CREATORS).upsert(firsts.join(known, "user_id", "left_anti"), write)
 
     pages = logged_events(records, ["user_id", "user_name", "domain", "page_id"]).dropna(subset=["user_id", "page_id"])
-    return start_batches(first_arrivals(pages, NEW_CREATORS.key), announce, run, "update")
+    return start_aggregates(first_arrivals(pages, NEW_CREATORS.key), announce, run)
 
 
 def read_new_creators(spark: SparkSession, root: str) -> DataFrame:

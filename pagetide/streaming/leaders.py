@@ -12,7 +12,7 @@ from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import logged_events
-from pagetide.streaming.runner import Run, start_batches
+from pagetide.streaming.runner import Run, start_aggregates, start_batches
 from pagetide.workspace import cached
 
 LEADERBOARD = TableSpec(
@@ -53,7 +53,7 @@ def start_leaderboard(records: DataFrame, root: str, run: Run, places: int = 20)
         .groupBy("user_id")
         .agg(F.max_by("user_name", "arrival").alias("user_name"), F.count("*").alias("pages_created"))
     )
-    return start_batches(totals, replace_board, run, "update")
+    return start_aggregates(totals, replace_board, run)
 
 
 def read_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ store and every write is a whole row.
 from __future__ import annotations
 
 from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +16,9 @@ from pagetide.plans.views import View
 from pagetide.sinks.connectors import KeyedStore
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import dated_ahead, logged_events
-from pagetide.streaming.runner import Run, start_batches
+from pagetide.streaming.runner import OutputMode, Run, start_aggregates
 from pagetide.streaming.windows import as_delay
 
-OutputMode = Literal["update", "complete"]
-
 
 def published_spec(view: View) -> TableSpec:
     """The table of ``view`` as a Parquet table that behaves like such a store."""
@@ -52,4 +49,4 @@ def start_publishing(
     else:
         raise ValueError("lateness applies only to hourly views in update mode")
     totals = view.table.merge(entries).select(*view.columns)
-    return start_batches(totals, store.upsert, run, output_mode)
+    return start_aggregates(totals, store.upsert, run, output_mode)

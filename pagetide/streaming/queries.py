@@ -17,7 +17,7 @@ from pagetide.sources.logs import input_log, processed_log
 from pagetide.sources.messages import logged_events
 from pagetide.sources.tables import read_table, stream_frames, table_path
 from pagetide.streaming import chains, first_seen, leaders, publish, recreations, sessions, silences, windows
-from pagetide.streaming.runner import Run, await_all
+from pagetide.streaming.runner import OutputMode, Run, await_all
 from pagetide.streaming.views import start_views
 from pagetide.workspace import materialize, new_folder
 
@@ -40,7 +40,7 @@ def _streamed_view(spark: SparkSession, data_dir: str, view: views.View) -> Data
     return stored_view(spark, root, view)
 
 
-def _published_view(spark: SparkSession, data_dir: str, view: views.View, mode: publish.OutputMode) -> DataFrame:
+def _published_view(spark: SparkSession, data_dir: str, view: views.View, mode: OutputMode) -> DataFrame:
     root = new_folder(spark, "published")
     store = KeyedTable(spark, root, publish.published_spec(view))
     records = processed_log(data_dir).stream(spark)

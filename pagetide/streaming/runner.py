@@ -7,11 +7,16 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetide.sinks.commits import WriteId
+from pagetide.workspace import computed
+
+BatchHandler = Callable[[DataFrame, WriteId], None]
+OutputMode = Literal["update", "complete"]
 
 _POLL_SECONDS = 0.1
 
@@ -58,23 +63,27 @@ def start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQ
         return paced.option("checkpointLocation", run.checkpoint).start()
 
 
-def start_batches(
-    rows: DataFrame, process: Callable[[DataFrame, WriteId], None], run: Run, output_mode: str = "append"
-) -> StreamingQuery:
-    """Start a stream that hands each batch to ``process``.
+def start_batches(rows: DataFrame, process: BatchHandler, run: Run) -> StreamingQuery:
+    """Start a stream without state that hands each batch to ``process``.
 
     The write id is made of the stream's id, which is kept in its checkpoint, and the batch number.
     It is the same when a batch is repeated after a failure, so tables can recognise the repeat.
     """
-    stream_id: Future[str] = Future()
+    return _start_handled(rows, process, run, "append")
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        process(batch, WriteId(stream_id.result(), number))
 
-    with _starting:
-        query = start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), run)
-    stream_id.set_result(str(query.id))
-    return query
+def start_aggregates(totals: DataFrame, process: BatchHandler, run: Run, mode: OutputMode = "update") -> StreamingQuery:
+    """:func:`start_batches` for an aggregation, whose batches hold the changed rows or all of them.
+
+    The state only advances when a batch is computed, so that is done before ``process`` gets it.
+    Otherwise a table that skips a repeated batch would leave the state behind the checkpoint.
+    """
+
+    def compute_and_process(batch: DataFrame, write: WriteId) -> None:
+        with computed(batch):
+            process(batch, write)
+
+    return _start_handled(totals, compute_and_process, run, mode)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -89,6 +98,18 @@ def await_all(*queries: StreamingQuery) -> None:
                 query.stop()
 
 
+def _start_handled(rows: DataFrame, process: BatchHandler, run: Run, mode: str) -> StreamingQuery:
+    stream_id: Future[str] = Future()
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        process(batch, WriteId(stream_id.result(), number))
+
+    with _starting:
+        query = start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(on_batch), run)
+    stream_id.set_result(str(query.id))
+    return query
+
+
 @contextmanager
 def _filled_in(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for the moment in which a stream copies the session's."""

@@ -18,7 +18,7 @@ from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sources.messages import with_arrival, with_event
 from pagetide.streaming.runner import Run, start_batches
-from pagetide.workspace import cached, run_together
+from pagetide.workspace import computed, run_together
 
 
 def start_views(records: DataFrame, root: str, run: Run, views: Sequence[View] = ALL_VIEWS) -> StreamingQuery:
@@ -34,9 +34,8 @@ def start_views(records: DataFrame, root: str, run: Run, views: Sequence[View] =
         if len(upserts) == 1:
             upserts[0]()
             return
-        with cached(batch):
-            # Jobs that start on an empty cache would each decode the batch, on different executors.
-            batch.count()
+        # Jobs that started on an empty cache would each decode the batch, on different executors.
+        with computed(batch):
             run_together(spark, upserts)
 
     columns = sorted({name for view in views for name in view.event_columns})

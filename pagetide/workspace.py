@@ -58,6 +58,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`cached`, with all of ``rows`` computed before the block begins."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     in_job_group = inheritable_thread_target(spark)
