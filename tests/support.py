@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -58,12 +59,34 @@ def events(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, SCHEMAS["page_events"], filled)
 
 
+def message(**fields: object) -> dict:
+    """A processed message. What ``fields`` leave out is that of an ordinary page; ``None`` omits a field."""
+    ordinary = {"domain": "a", "created_at": NOON, "user_id": "1", "user_name": "Ann", "is_bot": False}
+    filled = {**ordinary, "page_id": "p", "page_title": "Title", **fields}
+    return {name: value for name, value in filled.items() if value is not None}
+
+
+def raw_message(domain: str = "a", created: datetime = NOON, page_id: int = 1) -> dict:
+    """An ordinary message in the nested form of the feed."""
+    return {
+        "meta": {"domain": domain, "dt": created.isoformat()},
+        "performer": {"user_id": 1, "user_text": "Ann", "user_is_bot": False},
+        "page_id": page_id,
+        "page_title": "Title",
+    }
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as plain tuples, with times in UTC and floats rounded."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 
 
+def records_of(result: DataFrame) -> list[dict]:
+    """A result as a dict per row, with its values exactly as they are."""
+    return result.toArrow().to_pylist()
+
+
 def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows without regard to order."""
     return Counter(rows_of(result) if isinstance(result, (DataFrame, pa.Table)) else result)
@@ -102,6 +125,25 @@ def side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], object
         return {name: pool.submit(compute, name) for name in names}
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan with all details."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` as seen by a job that dies while it produces them."""
+    return rows.where(f"assert_true(xxhash64({', '.join(rows.columns)}) = 0, 'interrupted') IS NULL")
+
+
+def forget_last_batch(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would that came after a batch was written but before it was noted."""
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""
@@ -129,7 +171,10 @@ class GrowingLog:
         """Add one file with a record per message."""
         values = [json.dumps(m, default=datetime.isoformat).encode() if isinstance(m, Mapping) else m for m in messages]
         records = [(0, offset, appended_at, value) for offset, value in enumerate(values, self._next_offset)]
-        pq.write_table(arrow_table(SCHEMAS["processed_log"], records), f"{self.path}/{self._next_offset}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        draft = Path(self.path, "_draft")
+        pq.write_table(arrow_table(SCHEMAS["processed_log"], records), draft)
+        draft.rename(draft.with_name(f"{self._next_offset}.parquet"))
         self._next_offset += len(records)
 
     def stream(self) -> DataFrame:

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pagetide.catalog import all_queries, defining_sql
 from pagetide.operators.ordered import BLOCK_ROWS_SETTING
 from pagetide.sources.tables import BATCH_BYTES_SETTING
-from tests.support import assert_same_result, run_sql, setting, side_by_side
+from tests.support import assert_same_result, plan_of, run_sql, setting, side_by_side
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if defining_sql(query)]
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 
 
 def results(request, spark, data_dir):
-    return side_by_side(request, lambda name: QUERIES[name](spark, str(data_dir)).toArrow())
+    def result_of(name):
+        result = QUERIES[name](spark, str(data_dir))
+        assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
+        return result.toArrow()
+
+    return side_by_side(request, result_of)
 
 
 @pytest.fixture(scope="module")
