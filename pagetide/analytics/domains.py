@@ -16,7 +16,7 @@ from pagetide.operators.ranking import most_frequent, top_per_group
 def leading_creators(page_events: DataFrame, places: int = 20) -> DataFrame:
     """Each domain's top creators under their latest name, with their share of the domain's pages."""
     events = page_events.dropna(subset=["domain", "user_id", "page_id"])
-    creators = events.groupBy("domain", "user_id").agg(
+    creators = events.groupBy("user_id", "domain").agg(
         F.max_by("user_name", "arrival_seq").alias("user_name"), F.count("*").alias("pages_created")
     )
     leaders = top_per_group(creators, ["domain"], [F.desc("pages_created"), "user_id"], places)

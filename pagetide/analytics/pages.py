@@ -9,7 +9,7 @@ from pagetide.functions.times import seconds_between
 from pagetide.operators.ranking import first_per_key, top_per_group
 from pagetide.workspace import materialize
 
-_PAGE = ["domain", "page_id"]
+_PAGE = ["page_id", "domain"]
 
 
 def prefix_shares(page_events: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def stratified_sample(page_events: DataFrame, size: int = 10) -> DataFrame:
     by_bot = first_seq.eqNullSafe(F.min(F.when(F.col("is_bot"), F.col("arrival_seq"))))
     pages = page_events.dropna(subset=_PAGE).groupBy(*_PAGE).agg(first_seq.alias("arrival_seq"), by_bot.alias("by_bot"))
     stratum = ["domain", "by_bot"]
-    drawn = top_per_group(pages, stratum, [F.sha2(F.concat_ws("|", *_PAGE), 256)], size, place="slot")
+    drawn = top_per_group(pages, stratum, [F.sha2(F.concat_ws("|", "domain", "page_id"), 256)], size, place="slot")
     sizes = pages.groupBy(*stratum).agg(F.count("*").alias("stratum_pages"))
     return (
         materialize(drawn.join(sizes, stratum), "sample")

@@ -11,6 +11,7 @@ from pagetide.functions.times import MINUTE
 from pagetide.ingest.feed import FeedLog, start_forwarding, start_relay
 from pagetide.ingest.flatten import start_ingest
 from pagetide.maintenance.backfill import load_history
+from pagetide.plans.views import USER_ACTIVITY, USER_ACTIVITY_BY_ID
 from pagetide.sinks.connectors import cassandra_table
 from pagetide.sources.logs import open_log
 from pagetide.sources.messages import landed_events
@@ -85,7 +86,7 @@ def publish(spark: SparkSession, arguments: Namespace) -> None:
     streams = [
         start_publishing(
             records,
-            view,
+            USER_ACTIVITY_BY_ID if view is USER_ACTIVITY else view,
             cassandra_table(arguments.keyspace, view.name),
             run.stage(view.name),
             output_mode="complete" if arguments.complete else "update",

@@ -44,27 +44,42 @@ def join_points_to_ranges(points: DataFrame, point: Column, ranges: DataFrame, l
 def pairs_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, unlike: str) -> DataFrame:
     """Pairs of a key's rows that differ in ``unlike`` and lie more than zero and at most ``reach`` apart.
 
-    Returns the keys and the structs ``earlier`` and ``later``. Keys that cannot have a pair are
-    ruled out by an aggregation first. A row then meets only those of its own time slot and the one
-    before, and a crowded key is compared in shards on as many tasks as a shuffle has.
+    Returns the keys and the structs ``earlier`` and ``later``. The work follows the number of pairs
+    found. A row meets only those of its own time slot and the one before, and not those with which it
+    shares the key's prevailing time or value. A crowded key is compared in shards, on many tasks.
     """
-    most_shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(most_shards))
-    varies = (F.min(time) < F.max(time)) & (F.min(unlike) < F.max(unlike))
-    eligible = rows.groupBy(*keys).agg(shards.alias("_shards"), varies.alias("_varies")).where("_varies")
-    candidates = join_lookup(rows, eligible, keys)
-
+    candidates = _with_traits(rows, keys, time, unlike)
     # Inside a struct, null is a key like any other.
     key, row = F.struct(*keys).alias("_key"), F.struct(*(name for name in rows.columns if name not in keys))
     slot = slot_of(time, reach)
     earlier = candidates.select(
-        key, row.alias("earlier"), slot.alias("_slot"), F.pmod(F.xxhash64(row), "_shards").alias("_shard")
+        key, row.alias("earlier"), slot.alias("_slot"), "_traits", F.pmod(F.xxhash64(row), "_shards").alias("_shard")
+    )
+    later = (
+        candidates.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
+        .select(key, row.alias("later"), "_slot", "_traits", "_shards")
+        .withColumn("_traits", F.explode(F.expr("filter(sequence(0, 3), other -> (other & _traits) = 0)")))
+        .withColumn("_shard", F.explode(F.expr("sequence(0, _shards - 1)")))
     )
-    later = candidates.select(key, row.alias("later"), F.explode(F.array(slot - 1, slot)).alias("_slot"), "_shards")
-    later = later.withColumn("_shard", F.explode(F.expr("sequence(0, _shards - 1)")))
     return (
-        earlier.join(later, ["_key", "_slot", "_shard"])
+        earlier.join(later, ["_key", "_slot", "_traits", "_shard"])
         .where(micros_between(f"earlier.{time}", f"later.{time}").between(1, reach // MICROSECOND))
         .where(F.col(f"earlier.{unlike}") != F.col(f"later.{unlike}"))
         .select("_key.*", "earlier", "later")
     )
+
+
+def _with_traits(rows: DataFrame, keys: Sequence[str], time: str, unlike: str) -> DataFrame:
+    """The rows of the keys that vary in both columns, with their key's number of ``_shards``.
+
+    The two bits of ``_traits`` say in which of the columns a row equals a randomly drawn row of its
+    key. A value that nearly all of them share is thereby nearly sure to be marked.
+    """
+    most_shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    varied = rows.groupBy(*keys).agg(
+        ((F.min(time) < F.max(time)) & (F.min(unlike) < F.max(unlike))).alias("_varies"),
+        F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(most_shards)).alias("_shards"),
+        F.min_by(F.struct(time, unlike), F.xxhash64(time, unlike)).alias("_drawn"),
+    )
+    traits = F.expr(f"int({time} = _drawn.{time}) + 2 * int({unlike} = _drawn.{unlike})")
+    return join_lookup(rows, varied.where("_varies"), keys).withColumn("_traits", traits)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """For each key, ``order`` and ``columns`` of the row with the lowest ``order``, nulls included."""
-    return rows.groupBy(*keys).agg(F.min(F.struct(order, *columns)).alias("first")).select(*keys, "first.*")
+    return top_per_group(rows.select(*keys, order, *columns), keys, [order], 1, "_place").drop("_place")
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, place: str = "place") -> DataFrame:

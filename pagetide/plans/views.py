@@ -115,6 +115,7 @@ TOP_USERS_HOURLY = View(
         summed=("page_count",),
         keep="first",
         time="time_window_start",
+        folder_per="day",
         required="user_id",
     ),
     needs=("domain", "time", "user"),
@@ -177,6 +178,7 @@ USER_ACTIVITY = View(
         key=("time_window_start", "user_id", "user_name"),
         summed=("page_count",),
         time="time_window_start",
+        folder_per="day",
         required="time_window_start",
     ),
     needs=("user", "page", "time"),
@@ -200,6 +202,14 @@ PAGE_BY_DOMAIN_AND_ID = View(
     needs=("domain", "page"),
 )
 
+# User activity for a store whose keys cannot be null: one row per hour and user, under the last name.
+USER_ACTIVITY_BY_ID = replace(
+    USER_ACTIVITY,
+    table=replace(
+        USER_ACTIVITY.table, columns=TOP_USERS_HOURLY.table.columns, key=TOP_USERS_HOURLY.table.key, keep="last"
+    ),
+)
+
 VIEWS_BY_NAME = {view.name: view for view in (*ALL_VIEWS, PAGE_BY_DOMAIN_AND_ID)}
 
 

@@ -11,7 +11,7 @@ from pagetide.operators.ranking import first_per_key
 from pagetide.plans.views import ALL_VIEWS, NEED_COLUMNS, PAGE_BY_ID, PAGES_BY_USER, View, meets
 from pagetide.workspace import materialize
 
-_PAGE = ["domain", "page_id"]
+_PAGE = ["page_id", "domain"]
 
 
 def exclusions(page_events: DataFrame) -> DataFrame:

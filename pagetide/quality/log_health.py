@@ -15,8 +15,9 @@ from pagetide.ingest.feed import OUTCOMES, route_frames
 from pagetide.operators.ordered import over_ordered
 from pagetide.sources.messages import RAW_MESSAGE
 
-# The rest of a valid JSON string after its opening quote, and a valid JSON number.
-_STRING_TAIL = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
+# From the grammar of JSON: unescaped characters, the rest of a string after its opening quote, and a number.
+_UNESCAPED = r"[\]-\x{10FFFF}#-\[ !]*+"
+_STRING_TAIL = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
 # Names, punctuation and keywords up to the next string or number value, and then that value.
 _UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_TAIL}\s*+:)*+)(?:("){_STRING_TAIL}|{_NUMBER})'

@@ -65,7 +65,7 @@ def pages_by_id(page_by_id: DataFrame, asked: DataFrame) -> DataFrame:
     """``asked`` with whether its ``page_id`` was ``found``, and that page's domain and title."""
     # An outer join cannot broadcast the questions. This join can, and then the directory is not shuffled.
     wanted = page_by_id.join(asked.select("page_id").distinct(), "page_id", "left_semi")
-    pages = asked.join(wanted.withColumn("found", F.lit(True)), "page_id", "left")
+    pages = join_lookup(asked, wanted.withColumn("found", F.lit(True)), ["page_id"], "left")
     return pages.fillna({"found": False}).select(*asked.columns, "found", "domain", "page_title")
 
 

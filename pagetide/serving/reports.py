@@ -51,7 +51,7 @@ def bot_pages_by_domain(bot_pages_per_domain: DataFrame, domains: DataFrame, per
 
 def user_standings(top_users_hourly: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each user's total over the given hours, first active hour, and name in the latest active one."""
-    return top_users_hourly.groupBy(*per, "user_id").agg(
+    return top_users_hourly.groupBy("user_id", *per).agg(
         F.max_by("user_name", "time_window_start").alias("user_name"),
         F.sum("page_count").alias("pages_created"),
         F.min("time_window_start").alias("first_hour"),

@@ -3,7 +3,7 @@
 A write goes to a new sub-folder of ``parts/``. It takes effect when a small numbered file in
 ``commits/`` lists that sub-folder. Nothing is overwritten or removed, so an interrupted write
 leaves the earlier content as it was and a reader never loses files in mid-query. A table has one
-writer at a time.
+writer at a time, and one stream in its life.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.files import Files
 
+_STREAM = "stream-"
+
 
 class WriteId(NamedTuple):
     """Names a write so that a retry is recognised: a stream or load, and its rising batch number."""
@@ -26,6 +28,15 @@ class WriteId(NamedTuple):
     writer: str
     batch: int = 0
 
+    @classmethod
+    def of_stream(cls, stream_id: str, batch: int) -> WriteId:
+        """A batch of the stream that has ``stream_id`` in its checkpoint."""
+        return cls(f"{_STREAM}{stream_id}", batch)
+
+
+class SecondStreamError(RuntimeError):
+    """A stream with a new checkpoint would read the log from its start, and add it to the table again."""
+
 
 @dataclass(frozen=True)
 class Part:
@@ -99,6 +110,8 @@ class TableFolder:
     def commit(self, previous: Commit, parts: Sequence[Part], write: WriteId | None = None) -> Commit:
         """Make ``parts`` the content. Fails if another change came after ``previous``."""
         batches = {**previous.batches, write.writer: write.batch} if write else previous.batches
+        if sum(writer.startswith(_STREAM) for writer in batches) > 1:
+            raise SecondStreamError(f"{self.path} belongs to another stream: use its checkpoint, or a new folder")
         commit = Commit(previous.version + 1, list(parts), batches)
         self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
         return commit

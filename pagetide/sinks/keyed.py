@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROSECOND, Period, date_of, from_micros, instant, to_micros
@@ -22,8 +22,6 @@ from pagetide.sinks.spec import REMOVED, REVISION, TableSpec
 # This many writes of one level are folded into one of the next.
 FOLD_WIDTH = 8
 
-_DAY = "day"
-
 
 class KeyedTable:
     """The table that ``spec`` declares, in the sub-folder of ``root`` that has its name."""
@@ -38,7 +36,7 @@ class KeyedTable:
         return self.folder.latest().version > 0
 
     def read(self, period: Period | None = None) -> DataFrame:
-        """One row per key, as of this call. A ``period`` skips the files of other days."""
+        """One row per key, as of this call. A ``period`` skips the folders of other times."""
         return self._for_readers(self._merged(self.folder.latest().parts, period))
 
     def read_narrowed(self, wanted: DataFrame) -> DataFrame:
@@ -98,7 +96,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold all writes into one. The content stays the same.
 
-        Reads then need no shuffle, and each file holds one day or one range of keys.
+        Reads then need no shuffle, and each file holds one span of time or one range of keys.
         """
         commit = self.folder.latest()
         rows = self._live(self._merged(commit.parts))
@@ -120,14 +118,15 @@ class KeyedTable:
             commit = self.folder.commit(commit, [*others, self._write(self._merged(peers), level)])
 
     def _write(self, rows: DataFrame, level: int | None = None) -> Part:
-        """Write rows in key order, and in a folder per day unless they are a single small upsert."""
+        """Write rows in key order, and in a folder per day or month unless they are a single small upsert."""
+        span = self.spec.folder_per
         if self.spec.time:
-            rows = rows.withColumn(_DAY, date_of(self.spec.time))
+            rows = rows.withColumn(span, self._span_of(self.spec.time))
         if not self.spec.time or level == 0:
             return Part(self.folder.write_part(rows.sortWithinPartitions(*self.spec.key)), level)
-        # Rebalancing gathers a quiet day in one file and spreads a busy day over many tasks.
-        by_day = rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY, *self.spec.key)
-        return Part(self.folder.write_part(by_day, [_DAY]), level)
+        # Rebalancing gathers a quiet span in one file and spreads a busy one over many tasks.
+        by_span = rows.hint("rebalance", span).sortWithinPartitions(span, *self.spec.key)
+        return Part(self.folder.write_part(by_span, [span]), level)
 
     def _for_readers(self, rows: DataFrame) -> DataFrame:
         keyed = rows.where(f"{self.spec.required} IS NOT NULL") if self.spec.required else rows
@@ -143,7 +142,7 @@ class KeyedTable:
         """Merge rows of ``parts``. Each part has a key once, so there is nothing to reduce before the shuffle."""
         if all(part.only_new_keys for part in parts[1:]):
             return rows
-        return self.spec.merge(rows.repartition(*self.spec.key))
+        return self.spec.merge(rows.repartition(*self.spec.grouping))
 
     def _written(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
         if not parts:
@@ -152,16 +151,20 @@ class KeyedTable:
         return reduce(DataFrame.union, [self._visible_rows(part, period) for part in parts])
 
     def _visible_rows(self, part: Part, period: Period | None) -> DataFrame:
-        schema = f"{self.spec.schema}, {_DAY} date" if self.spec.time else self.spec.schema
-        rows = self.folder.read_part(part, schema)
+        span = self.spec.folder_per
+        rows = self.folder.read_part(part, f"{self.spec.schema}, {span} date" if self.spec.time else self.spec.schema)
         if period:
-            days = F.col(_DAY).between(date_of(instant(period.start)), date_of(instant(period.end - MICROSECOND)))
-            rows = rows.where(period.holds(self._time_column()) & days)
+            first, last = (self._span_of(instant(moment)) for moment in (period.start, period.end - MICROSECOND))
+            rows = rows.where(period.holds(self._time_column()) & F.col(span).between(first, last))
         for start, end in part.hidden:
             replaced = Period(from_micros(start), from_micros(end)).holds(self._time_column())
             rows = rows.where(~replaced | F.col(self._time_column()).isNull())
         return rows.select(*self.spec.columns)
 
+    def _span_of(self, time: Column | str) -> Column:
+        """The first date of the day or month that holds ``time``."""
+        return date_of(time) if self.spec.folder_per == "day" else F.trunc(date_of(time), "month")
+
     def _time_column(self) -> str:
         if not self.spec.time:
             raise ValueError(f"{self.spec.name} is not keyed by time")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -23,8 +23,9 @@ class TableSpec:
     ``keep``, the key must determine them. The rule is associative, so the result is the same
     however the rows are cut into batches.
 
-    ``time`` names the key column by which the table is laid out and looked up. ``required`` names a
-    key column that must not be null: rows without it are merged like others, but kept from readers.
+    ``time`` names the key column by which the table is looked up, and ``folder_per`` the span of it
+    that shares a folder. ``required`` names a key column that must not be null: rows without it are
+    merged like others, but kept from readers.
     """
 
     name: str
@@ -34,21 +35,24 @@ class TableSpec:
     keep: Literal["first", "last"] | None = None
     order: str = "arrival"
     time: str | None = None
+    folder_per: Literal["day", "month"] = "month"
     required: str | None = None
 
-    @classmethod
-    def overwriting(
-        cls, name: str, columns: Mapping[str, str], key: tuple[str, ...], time: str | None = None
-    ) -> TableSpec:
-        """A table in which the latest write of a key wins, and from which keys can be removed."""
-        stamped = {**columns, REVISION: "bigint", REMOVED: "boolean"}
-        return cls(name, stamped, key, keep="last", order=REVISION, time=time)
+    def overwriting(self) -> TableSpec:
+        """This table with another rule: the latest write of a key wins, and keys can be removed."""
+        stamped = {**self.columns, REVISION: "bigint", REMOVED: "boolean"}
+        return replace(self, columns=stamped, summed=(), keep="last", order=REVISION)
 
     @property
     def schema(self) -> str:
         """The columns in DDL form."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def grouping(self) -> tuple[str, ...]:
+        """The key with its finest column first. Spark sorts fastest when the first column tells rows apart."""
+        return self.key[::-1]
+
     def merge(self, rows: DataFrame) -> DataFrame:
         """Reduce ``rows``, a batch or a stream, to one row per key.
 
@@ -59,9 +63,9 @@ class TableSpec:
         if self.keep:
             ranked = F.struct(self.order, *(name for name in others if name != self.order))
             kept = F.min(ranked) if self.keep == "first" else F.max(ranked)
-            merged = rows.groupBy(*self.key).agg(kept.alias("kept"), *totals).select("*", "kept.*")
+            merged = rows.groupBy(*self.grouping).agg(kept.alias("kept"), *totals).select("*", "kept.*")
         elif totals or others:
-            merged = rows.groupBy(*self.key).agg(*totals, *(F.max(name).alias(name) for name in others))
+            merged = rows.groupBy(*self.grouping).agg(*totals, *(F.max(name).alias(name) for name in others))
         else:
             merged = rows.select(*self.key).distinct()
         return merged.select(*self.columns)

@@ -33,8 +33,6 @@ _BATCH_BYTES_PER_PARTITION = 256 * 2**20
 
 # By default Spark gives a task no less of a file than this, however costly its rows are to process.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-# This much compressed JSON holds a few thousand messages, which are worth a task to parse.
-_PARSING_TASK_BYTES = 128 * 2**10
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -80,8 +78,10 @@ def stream_frames(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a lone file that would leave half the cores idle. Anything larger is parsed where it is read."""
+    """Deal out a lone file that takes seconds to parse but would leave half the cores idle.
+
+    Anything smaller or larger is parsed where it is read.
+    """
     files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    size = files.size_of(path) if files.is_file(path) else 0
-    splits, tasks = max(size // _SMALLEST_SPLIT_BYTES, 1), min(size // _PARSING_TASK_BYTES, cores)
-    return rows.repartition(tasks, *rows.columns) if tasks >= 2 * splits else rows
+    splits = files.size_of(path) // _SMALLEST_SPLIT_BYTES if files.is_file(path) else 0
+    return rows.repartition(min(cores, 8 * splits), *rows.columns) if 0 < splits <= cores / 2 else rows

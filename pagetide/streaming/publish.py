@@ -6,6 +6,7 @@ store and every write is a whole row.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pagetide.streaming.windows import as_delay
 def published_spec(view: View) -> TableSpec:
     """The table of ``view`` as a Parquet table that behaves like such a store."""
     columns = {name: view.table.columns[name] for name in view.columns}
-    return TableSpec.overwriting(view.name, columns, view.table.key, view.table.time)
+    return replace(view.table, columns=columns).overwriting()
 
 
 def start_publishing(

@@ -35,7 +35,7 @@ def _run_to_end(spark: SparkSession, data_dir: str, start_job: Callable[..., Str
 
 def _streamed_view(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
     root = _run_to_end(spark, data_dir, start_views, views=[view])
-    if view.key_need:
+    if view.key_need and _log.isEnabledFor(logging.INFO):
         _log.info("%s set aside for %s: %d events", *set_aside_counts(spark, root, [view]).first())
     return stored_view(spark, root, view)
 

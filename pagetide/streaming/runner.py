@@ -102,7 +102,7 @@ def _start_handled(rows: DataFrame, process: BatchHandler, run: Run, mode: str)
     stream_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        process(batch, WriteId(stream_id.result(), number))
+        process(batch, WriteId.of_stream(stream_id.result(), number))
 
     with _starting:
         query = start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(on_batch), run)

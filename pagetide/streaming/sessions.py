@@ -21,7 +21,7 @@ from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, start_batches
 from pagetide.workspace import cached
 
-SESSIONS = TableSpec.overwriting(
+SESSIONS = TableSpec(
     "creation_sessions",
     {
         "user_id": "string",
@@ -31,7 +31,7 @@ SESSIONS = TableSpec.overwriting(
         "page_count": "bigint",
     },
     key=("user_id", "domain", "session_start"),
-)
+).overwriting()
 
 _KEYS = ["user_id", "domain"]
 _AS_SPAN = {"session_start": "span_start", "session_end": "span_end"}

@@ -23,7 +23,7 @@ from pagetide.sources.messages import with_event
 from pagetide.streaming.runner import Run, start_batches
 from pagetide.workspace import cached
 
-SILENCES = TableSpec.overwriting(
+SILENCES = TableSpec(
     "domain_silences",
     {
         "domain": "string",
@@ -33,7 +33,7 @@ SILENCES = TableSpec.overwriting(
         "is_alert": "boolean",
     },
     key=("domain", "first_heard"),
-)
+).overwriting()
 
 
 def start_silence_alerts(records: DataFrame, root: str, run: Run, patience: timedelta = HOUR) -> StreamingQuery:

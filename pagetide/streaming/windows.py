@@ -95,8 +95,10 @@ def close_hours_of_archive(records: DataFrame, root: str, batches: int = 3, late
     run = Run(f"{root}/checkpoints")
     for delivery in range(batches):
         replay.release(delivery)
-        await_all(start_closed_hours(replay.stream(), root, run.stage("closed_hours"), lateness))
-    await_all(start_dated_ahead(replay.stream(), root, run.stage("dated_ahead")))
+        await_all(
+            start_closed_hours(replay.stream(), root, run.stage("closed_hours"), lateness),
+            start_dated_ahead(replay.stream(), root, run.stage("dated_ahead")),
+        )
 
 
 def read_closed_hours(spark: SparkSession, root: str) -> DataFrame:

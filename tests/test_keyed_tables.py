@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,7 +56,7 @@ def test_arrival_decides_between_rows_whatever_the_order_of_the_writes(spark, tm
 
 def test_a_removed_key_stays_away_through_folding_and_can_come_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "FOLD_WIDTH", 2)
-    table = KeyedTable(spark, str(tmp_path), TableSpec.overwriting("t", {"key": "string", "n": "int"}, ("key",)))
+    table = KeyedTable(spark, str(tmp_path), TableSpec("t", {"key": "string", "n": "int"}, ("key",)).overwriting())
     schema = "key string, n int, removed boolean"
     table.replace(frame(spark, schema, [("gone", 1, False), ("back", 1, False), ("kept", 9, False)]))
     table.upsert(frame(spark, schema, [("gone", None, True), ("back", None, True)]), WriteId("stream", 0))
@@ -132,13 +131,16 @@ def test_replacing_a_period_touches_no_other_hour_and_later_writes_add_to_it(tab
     assert bag(table.read()) == bag([(at(hours=-1), "a", 1), (NOON, "a", 6), (at(hours=2), "a", 1), (None, "a", 1)])
 
 
-def test_hourly_rows_lie_in_a_folder_per_day_in_key_order(table, counts):
-    table.replace(counts(*((at(hours=hours), key, 1) for hours in (1, 0, 24) for key in "cab")))
-    today = next(Path(table.folder.path).glob("parts/*/day=2024-01-15/*.parquet"))
-    assert pq.read_table(today)["key"].to_pylist() == list("abcabc")
+@pytest.mark.parametrize(
+    ("span", "wanted", "other"), [("day", "2024-01-15", "2024-02-04"), ("month", "2024-01-01", "2024-02-01")]
+)
+def test_hourly_rows_lie_in_key_order_in_a_folder_per_span(spark, tmp_path, counts, span, wanted, other):
+    table = KeyedTable(spark, str(tmp_path), replace(COUNTS, folder_per=span))
+    table.replace(counts(*((at(hours=hours), key, 1) for hours in (1, 0, 480) for key in "cab")))
+    assert pq.read_table(next(tmp_path.rglob(f"{span}={wanted}/*.parquet")))["key"].to_pylist() == list("abcabc")
 
-    # A read of one day must not open the other day's file, which is overwritten with junk here.
-    next(Path(table.folder.path).glob("parts/*/day=2024-01-16/*.parquet")).write_bytes(b"junk")
+    # The read must not open the other folder's file, which is made junk for the test.
+    next(tmp_path.rglob(f"{span}={other}/*.parquet")).write_bytes(b"junk")
     assert bag(table.read(Period(NOON, at(hours=1)))) == bag((NOON, key, 1) for key in "abc")
 
 

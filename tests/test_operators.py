@@ -107,6 +107,14 @@ def test_close_pairs_are_found_once_when_a_key_is_sharded(spark, monkeypatch):
     assert bag(found) == bag((a[0], a[1:], b[1:]) for a, b in close)
 
 
+@pytest.mark.parametrize(("time", "value"), [("id", "sign(id)"), ("bigint(sign(id))", "id")])
+def test_rows_that_all_share_a_value_or_a_time_are_not_compared_with_each_other(spark, monkeypatch, time, value):
+    monkeypatch.setattr(ranges, "ROWS_PER_SHARD", 10**6)
+    # Comparing all of these would take ten billion steps.
+    rows = spark.range(100_001).selectExpr("'busy' AS key", f"timestamp_micros({time}) AS time", f"{value} AS value")
+    assert ranges.pairs_within(rows, ["key"], "time", MINUTE, "value").count() == 100_000
+
+
 def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
     times = [at(), at(), at(minutes=1), at(minutes=2, microseconds=1), at(minutes=3)]
     spans = spans_of(frame(spark, "key string, time timestamp", [(None, t) for t in times]), ["key"], "time", MINUTE)

@@ -93,6 +93,14 @@ def test_a_failing_table_fails_the_run_and_the_others_do_not_count_twice(spark,
     assert bag(differences) == bag((view.name, 1, 0, 0, 0) for view in views.ALL_VIEWS)
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_count_the_log_again(spark, log, root, run):
+    log.append(message())
+    await_all(start_views(log.stream(), root, run.stage("lost"), [views.PAGE_COUNT_BY_DOMAIN]))
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        await_all(start_views(log.stream(), root, run.stage("new"), [views.PAGE_COUNT_BY_DOMAIN]))
+    assert rows_of(stored_view(spark, root, views.PAGE_COUNT_BY_DOMAIN)) == [("a", 1)]
+
+
 def test_the_failure_of_a_later_stream_is_raised_and_stops_an_earlier_one(log, run):
     def fail(batch, write):
         raise RuntimeError("the store is down")
@@ -137,6 +145,13 @@ def test_publishing_ignores_only_events_beyond_the_allowed_lateness(log, run, la
     assert {hour: count for batch in store.batches for hour, _, count in batch}[NOON] == total
 
 
+def test_activity_for_a_store_without_null_keys_loses_no_count_to_a_rename(log, run):
+    store = RecordingStore()
+    log.append(message(user_name=None), message(user_name="Old"), message(user_name="New"))
+    await_all(start_publishing(log.stream(), views.USER_ACTIVITY_BY_ID, store, run))
+    assert store.batches == [[(NOON, at(hours=1), "1", "New", 3)]]
+
+
 def test_lateness_is_refused_for_a_table_without_hours(log, run):
     with pytest.raises(ValueError, match="hourly"):
         start_publishing(log.stream(), views.DOMAINS, RecordingStore(), run, lateness=HOUR)
