@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import MINUTE, date_of, seconds_between, shifted, slot_of
+from pagetide.functions.times import MICROSECOND, MINUTE, date_of, seconds_between, shifted, slot_of
 from pagetide.operators.ordered import over_ordered
 from pagetide.operators.ranking import most_frequent
 from pagetide.operators.sessions import spans_of, with_session_start
@@ -59,9 +59,9 @@ def sessions(page_events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
 def bursts_without_flag(page_events: DataFrame, within: timedelta = MINUTE, min_pages: int = 10) -> DataFrame:
     """Accounts that made at least ``min_pages`` distinct pages ``within`` a span, not flagged as a bot.
 
-    Time is cut into slots of that length. The span that starts at a page covers the rest of the
-    page's slot and as much of the next slot as has passed of its own. With the next slot laid over
-    this one, that is the slot's total plus a running sum, so a window never exceeds two slots.
+    Time is cut into slots a few spans long, and the pages in a slot's first span are also lent to
+    the slot before. Every span then lies within one slot, so no window holds more than that. The
+    pages in a span are the difference of two running sums, which costs the same however dense it is.
     """
     moments = (
         page_events.where("is_bot IS NOT TRUE")
@@ -71,20 +71,21 @@ def bursts_without_flag(page_events: DataFrame, within: timedelta = MINUTE, min_
         .groupBy("user_id", "created_ts")
         .count()
     )
-    overlaid = moments.withColumn("slot_earlier", shifted("created_ts", -within)).selectExpr(
-        "user_id", "stack(2, created_ts, count, 0L, slot_earlier, 0L, count) AS (moment, own, next)"
+    own_slot, lent_to = (slot_of(time, 5 * within) for time in ("created_ts", shifted("created_ts", -within)))
+    in_order = Window.partitionBy("user_id", "slot").orderBy(F.unix_micros("created_ts"))
+    up_to_start, up_to_end = (
+        F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, ahead))
+        for ahead in (0, within // MICROSECOND - 1)
     )
-    slot = Window.partitionBy("user_id", slot_of("moment", within)).orderBy(F.unix_micros("moment"))
-    slot_total = F.sum("own").over(slot.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    change_so_far = F.sum(F.col("next") - F.col("own")).over(slot.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        overlaid.withColumn("load", slot_total + F.coalesce(change_so_far, F.lit(0)))
-        .where("own > 0")
+        moments.withColumn("slot", F.explode(F.sequence(lent_to, own_slot)))
+        .withColumn("load", up_to_end - up_to_start + F.col("count"))
+        .where(F.col("slot") == own_slot)
         .groupBy("user_id")
         .agg(
             F.max("load").alias("peak_pages"),
-            most_frequent("moment", "load").alias("peak_start"),
-            F.sum("own").alias("unflagged_pages"),
+            most_frequent("created_ts", "load").alias("peak_start"),
+            F.sum("count").alias("unflagged_pages"),
         )
         .where(F.col("peak_pages") >= min_pages)
     )

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import narrowed_to
+from pagetide.operators.joins import join_lookup, narrowed_to
 from pagetide.plans import views
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
@@ -86,7 +86,9 @@ def merge_domains(stored: DataFrame, page_events: DataFrame, root: str, load_id:
     """Register unseen domains. ``status`` is new, active, or silent for one without events in the load."""
     view = views.DOMAINS
     table = adopt(stored, view, root)
-    table.insert_absent(view.entries(landed_events(page_events)), _load(load_id))
+    # Stored domains have nearly all the events, which need not be sorted to find a first one.
+    of_other_domains = join_lookup(page_events, stored.select("domain"), ["domain"], "left_anti")
+    table.insert_absent(view.entries(landed_events(of_other_domains)), _load(load_id))
 
     considered = page_events.where(views.meets(view.needs))
     heard = considered.groupBy("domain").agg(F.max("arrived_at").alias("last_arrived_at"))

@@ -24,11 +24,13 @@ def join_lookup(
 
     Adaptive execution broadcasts a lookup that proves small, and otherwise splits the partition of a
     busy key. It does not split when the join shares its partitioning with an aggregation before or
-    after it, which is the usual case. Joining on values derived from the keys prevents that sharing.
+    after it, which is the usual case. Joining on a digest of the keys prevents that sharing.
     """
     digest, key = F.xxhash64(*keys), F.struct(*keys)
     packed = lookup.withColumns({"_digest": digest, "_key": key}).drop(*keys)
-    return rows.join(packed, (digest == F.col("_digest")) & (key == F.col("_key")), how).drop("_digest", "_key")
+    # Written as a range, the exact comparison is no join key, so rows are hashed and sorted by one number.
+    same_key = (digest == F.col("_digest")) & key.between(F.col("_key"), F.col("_key"))
+    return rows.join(packed, same_key, how).drop("_digest", "_key")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:

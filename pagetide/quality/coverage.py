@@ -60,15 +60,17 @@ def repeated_deliveries(page_events: DataFrame) -> DataFrame:
     deliveries are compared in full.
     """
     content = F.struct("created_ts", "user_id", "user_name", "is_bot", "page_title")
-    deliveries = page_events.dropna(subset=_PAGE).select(
-        *_PAGE, "arrival_seq", date_of("arrived_at").alias("arrival_day"), content.alias("content")
-    )
+    deliveries = page_events.dropna(subset=_PAGE).withColumn("arrival_day", date_of("arrived_at"))
     pages = deliveries.groupBy(*_PAGE).agg(F.min("arrival_seq").alias("first_seq"), F.count("*").alias("times"))
-    of_repeated_pages = join_lookup(deliveries, materialize(pages.where("times > 1"), "repeated-pages"), _PAGE)
-    firsts = of_repeated_pages.where("arrival_seq = first_seq").select(*_PAGE, F.col("content").alias("original"))
-    variants = of_repeated_pages.where("arrival_seq > first_seq").groupBy(*_PAGE, "arrival_day", "content").count()
+    versions = materialize(
+        join_lookup(deliveries, materialize(pages.where("times > 1"), "repeated-pages"), _PAGE)
+        .groupBy(*_PAGE, "arrival_day", content.alias("content"), F.expr("arrival_seq = first_seq AS is_first"))
+        .count(),
+        "page-versions",
+    )
+    firsts = versions.where("is_first").select(*_PAGE, F.col("content").alias("original"))
     repeats = (
-        join_lookup(variants, firsts, _PAGE)
+        join_lookup(versions.where("NOT is_first"), firsts, _PAGE)
         .groupBy("domain", "arrival_day")
         .agg(
             F.expr("sum(IF(content = original, count, 0)) AS same_repeats"),

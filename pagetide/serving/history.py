@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import each_hour_from, hour_of
+from pagetide.functions.times import HOUR, each_hour_from, hour_of, slot_of
+from pagetide.operators.joins import join_lookup
 from pagetide.operators.ordered import Running, over_ordered
 from pagetide.operators.ranking import top_per_group
 from pagetide.plans import views
@@ -16,9 +17,8 @@ from pagetide.workspace import materialize
 
 def top_users_by_range(top_users_hourly: DataFrame, hours: int = REPORT_HOURS, places: int = 20) -> DataFrame:
     """The top-users report for the ``hours`` before every ``range_end`` that has any activity."""
-    # A user has a row per hour at most. With those in one task, their copies are summed without a shuffle.
-    by_user = top_users_hourly.repartition("user_id")
-    ranges = by_user.withColumn("range_end", each_hour_from("time_window_start", 1, hours))
+    contenders = _contenders(materialize(top_users_hourly.drop("time_window_end"), "user-hours"), hours, places)
+    ranges = contenders.withColumn("range_end", each_hour_from("time_window_start", 1, hours))
     leaders = top_per_group(user_standings(ranges, ["range_end"]), ["range_end"], standings_order(), places)
     return leaders.select("range_end", "place", "user_id", "user_name", "pages_created")
 
@@ -77,3 +77,18 @@ def article_counts_at_request(page_events: DataFrame, requests: DataFrame) -> Da
     return totals.where("is_request").selectExpr(
         "request_id", "domain", "moment AS requested_at", "article_count", "last_arrived_at"
     )
+
+
+def _contenders(user_hours: DataFrame, hours: int, places: int) -> DataFrame:
+    """The user hours that can matter to a report. Only these few are then copied to all their ranges.
+
+    Whoever holds the last place within a single hour sets a bar for every range with that hour in
+    it. A user who stays below it even with all their pages in those ranges is listed in none of them.
+    """
+    hourly_leaders = top_per_group(user_hours, ["time_window_start"], [F.desc("page_count")], places)
+    bars = hourly_leaders.where(F.col("place") == places).selectExpr("time_window_start", "page_count AS bar")
+    # A user's window holds a row per hour at most.
+    nearby = Window.partitionBy("user_id").orderBy(slot_of("time_window_start", HOUR))
+    hopeful = user_hours.withColumn("at_best", F.sum("page_count").over(nearby.rangeBetween(1 - hours, hours - 1)))
+    with_bars = join_lookup(hopeful, materialize(bars, "hourly-bars"), ["time_window_start"], "left")
+    return with_bars.where("bar IS NULL OR at_best >= bar")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -11,6 +12,8 @@ import pytest
 
 from pagetide.analytics import networks
 from pagetide.analytics.campaigns import find_campaigns
+from pagetide.analytics.creators import bursts_without_flag
+from pagetide.functions.times import MINUTE
 from pagetide.quality.log_health import field_profile
 from pagetide.sources.tables import page_events
 from tests.damaged_json import damaged_texts, python_type
@@ -77,6 +80,24 @@ def test_a_campaign_spans_accounts_and_domains_but_not_pauses_or_repeats(spark):
     )
 
 
+def test_bursts_are_measured_exactly_across_slot_boundaries(spark):
+    draw = random.Random(6)
+    times = {
+        str(user): [at(seconds=10 * draw.randrange(-70, 70), microseconds=draw.choice([-1, 0, 0])) for _ in range(size)]
+        for user, size in enumerate([5, 60, 100, 100, 400])
+    }
+    expected = []
+    for user, moments in times.items():
+        loads = {start: sum(start <= other < start + MINUTE for other in moments) for start in sorted(moments)}
+        peak_start = max(loads, key=loads.get)
+        if loads[peak_start] >= 10:
+            expected.append((user, loads[peak_start], peak_start, len(moments)))
+
+    history = [{"user_id": user, "created_ts": moment} for user, moments in times.items() for moment in moments]
+    assert 0 < len(expected) < len(times)
+    assert bag(bursts_without_flag(events(spark, [*history, BLANK]))) == bag(expected)
+
+
 def test_the_field_profile_agrees_with_a_parse_of_every_message(spark, tmp_path):
     # These odd and broken messages are made up for the test.
     odd = ['{"a":1,"a":{"b":1,"b":"x"}}', '{"1":-1.5e3,"\\u0061":" 0","q\\":":"{"}', '{"a":01}', '{"a":1.}', "[{}]"]

@@ -9,8 +9,9 @@ import pytest
 
 from pagetide.functions.times import Period
 from pagetide.maintenance.backfill import rebuild_views
-from pagetide.plans.views import PAGES_BY_USER
+from pagetide.plans.views import PAGES_BY_USER, TOP_USERS_HOURLY, computed_view
 from pagetide.serving import queries
+from pagetide.serving.history import top_users_by_range
 from pagetide.serving.lookback import settled_hours
 from pagetide.serving.responses import page_list_documents
 from pagetide.serving.service import ServingTables
@@ -63,6 +64,14 @@ def test_tied_users_are_ranked_by_first_hour_and_then_by_id_as_text(tables):
     assert rows_of(leaders) == [(1, "z", "New name", 2), (2, "10", "Ann", 2)]
 
 
+def test_a_steady_user_leads_a_range_without_leading_any_of_its_hours(spark):
+    steady = [{"user_id": "steady", "created_ts": at(hours=hour)} for hour in range(3) for _ in range(2)]
+    brief = [{"user_id": f"brief-{hour}", "created_ts": at(hours=hour)} for hour in range(3) for _ in range(5)]
+    reports = top_users_by_range(computed_view(events(spark, steady + brief), TOP_USERS_HOURLY), hours=3, places=1)
+    leaders = [user for (user,) in rows_of(reports.orderBy("range_end").select("user_id"))]
+    assert leaders == ["brief-0", "brief-0", "steady", "brief-1", "brief-2"]
+
+
 def test_active_users_are_listed_by_hour_and_id_or_with_one_total(tables):
     hourly = [(FIVE, "z", "Old name", 1), (TEN, "10", "Ann", 2), (TEN, "9", "Ann", 1), (TEN, "z", "New name", 1)]
     assert rows_of(tables.active_users(AS_OF)) == hourly
