@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 PACKAGES = ("ingest", "plans", "streaming", "serving", "maintenance", "quality", "analytics", "models")
 
 # Decoded forms of the input tables that the statements may select from.
-_DECODED_INPUTS = ("judged_frames", "raw_messages", "logged_events")
+_DECODED_INPUTS = ("routed_frames", "raw_messages", "logged_events")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -25,7 +25,7 @@ class FeedLog:
     """The folder that forwarding writes, with a sub-folder for each outcome.
 
     ``outcome=forwarded`` is the raw input log and ``outcome=bad_json`` the quarantine. One commit
-    covers them all, so each frame is judged once and is in exactly one of them, also after a restart.
+    covers them all, so each frame is checked once and is in exactly one of them, also after a restart.
     """
 
     path: str
@@ -73,8 +73,8 @@ def route_frames(frames: DataFrame) -> DataFrame:
         .when(F.is_valid_utf8(data) & (F.col("message").isNotNull() | is_json_value(data)), "forwarded")
         .otherwise("bad_json")
     )
-    judged = frames.withColumn("message", json_object(data, _MESSAGE_ID)).withColumn("outcome", outcome)
-    return judged.selectExpr(
+    checked = frames.withColumn("message", json_object(data, _MESSAGE_ID)).withColumn("outcome", outcome)
+    return checked.selectExpr(
         "0L AS log_partition",
         "frame_seq AS log_offset",
         "received_at AS appended_at",

@@ -1,4 +1,4 @@
 SELECT frame_seq, outcome,
        CASE WHEN outcome = 'forwarded' THEN coalesce(message ->> '$.meta.id', 'no_id') END AS message_id,
        message
-FROM judged_frames
+FROM routed_frames

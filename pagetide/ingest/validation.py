@@ -41,16 +41,16 @@ def with_reason(records: DataFrame) -> DataFrame:
         .when(parse_instant(message["meta"]["dt"]).isNull(), "bad_time")
         .when(message["page_id"].isNull(), "no_page_id")
     )
-    judged = with_message(records, RAW_MESSAGE).withColumn("reason", reason)
-    return judged.select(*POSITION, "value", parsed_once(F.col("reason")))
+    checked = with_message(records, RAW_MESSAGE).withColumn("reason", reason)
+    return checked.select(*POSITION, "value", parsed_once(F.col("reason")))
 
 
 def quarantine_faulty(records: DataFrame, path: str) -> Validation:
     """Replace the quarantine table at ``path`` by the faulty ``records``, with their bytes unchanged."""
     tally = Observation()
-    judged = with_reason(records).observe(tally, F.count("*").alias("records"), F.count("reason").alias("faulty"))
+    checked = with_reason(records).observe(tally, F.count("*").alias("records"), F.count("reason").alias("faulty"))
     folder = TableFolder(records.sparkSession, path)
-    folder.replace(judged.where("reason IS NOT NULL"))
+    folder.replace(checked.where("reason IS NOT NULL"))
 
     counts = tally.get
     accepted, quarantined = counts["records"] - counts["faulty"], counts["faulty"]

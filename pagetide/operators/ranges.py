@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import MICROSECOND, micros_between, slot_of
+from pagetide.functions.times import DAY, MICROSECOND, micros_between, shifted, slot_of, slot_start
 from pagetide.operators.joins import join_lookup
 
 # A key's rows are compared in shards of about this size.
 ROWS_PER_SHARD = 1_000
+# A filter on days names at most this many stretches. Beyond that, the closest ones are joined.
+MAX_STRETCHES = 8
 
 
 def join_points_to_ranges(points: DataFrame, point: Column, ranges: DataFrame, low: Column, high: Column) -> DataFrame:
@@ -41,6 +46,24 @@ def join_points_to_ranges(points: DataFrame, point: Column, ranges: DataFrame, l
     )
 
 
+def near_the_days_of(rows: DataFrame, time: str, reach: timedelta, start: str, end: str) -> Column:
+    """Whether the time from column ``start`` to ``end`` may come within ``reach`` of a ``time`` of ``rows``.
+
+    The condition consists of constants, so a scan can skip the files of other days. It leaves out the
+    longest gaps between the days of ``rows``, so one event dated years off does not bring in the years.
+    """
+    # One row per day of the calendar at most.
+    days = sorted(day for (day,) in rows.select(slot_of(time, DAY)).dropna().distinct().collect())
+    gaps = sorted(pairwise(days), key=lambda gap: gap[1] - gap[0], reverse=True)[: MAX_STRETCHES - 1]
+    bounds = sorted([*days[:1], *(day for gap in gaps for day in gap), *days[-1:]])
+    overlaps = [
+        (F.col(end) >= shifted(slot_start(F.lit(first), DAY), -reach))
+        & (F.col(start) < shifted(slot_start(F.lit(last + 1), DAY), reach))
+        for first, last in zip(bounds[::2], bounds[1::2])
+    ]
+    return reduce(or_, overlaps, F.lit(False))
+
+
 def pairs_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, unlike: str) -> DataFrame:
     """Pairs of a key's rows that differ in ``unlike`` and lie more than zero and at most ``reach`` apart.
 

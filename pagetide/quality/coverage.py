@@ -17,7 +17,7 @@ _PAGE = ["page_id", "domain"]
 def exclusions(page_events: DataFrame) -> DataFrame:
     """Per table, the number of events that were ``taken`` and of those left out by their first unmet need.
 
-    One pass counts the events by which needs they meet; all eight tables are judged from those counts.
+    One pass counts the events by which needs they meet; the figures of all eight tables follow from those counts.
     """
 
     def outcome(view: View) -> Column:

@@ -12,6 +12,7 @@ from pagetide.plans import views
 from pagetide.plans.stored import stored_view
 from pagetide.serving import lookups, reports, responses
 from pagetide.serving.lookback import REPORT_HOURS, settled_hours
+from pagetide.sinks.keyed import KeyedTable
 
 
 class ServingTables:
@@ -23,6 +24,8 @@ class ServingTables:
 
     def table(self, view: views.View, period: Period | None = None) -> DataFrame:
         """The current content of one table, cut to ``period`` if it is an hourly one."""
+        if not KeyedTable(self._spark, self._root, view.table).exists():
+            raise FileNotFoundError(f"{self._root} has no table {view.name}")
         return stored_view(self._spark, self._root, view, period)
 
     def pages_by_hour(self, as_of: datetime, hours: int = REPORT_HOURS) -> DataFrame:

@@ -39,15 +39,16 @@ class KeyedTable:
         """One row per key, as of this call. A ``period`` skips the folders of other times."""
         return self._for_readers(self._merged(self.folder.latest().parts, period))
 
-    def read_narrowed(self, wanted: DataFrame) -> DataFrame:
+    def read_narrowed(self, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
         """All rows that agree with a row of ``wanted``, whose columns must be key columns, and few others.
 
         The rest is dropped at the scan, so a small batch that revises a large table shuffles little.
+        So are the rows that fail ``where``. It must hold for a key's latest write if it holds for any.
         """
         if strangers := set(wanted.columns) - set(self.spec.key):
             raise ValueError(f"{sorted(strangers)} are not in the key of {self.spec.name}")
         parts = self.folder.latest().parts
-        return self._for_readers(self._across_writes(narrowed_to(self._written(parts), wanted), parts))
+        return self._for_readers(self._across_writes(narrowed_to(self._written(parts).where(where), wanted), parts))
 
     def read_set_aside(self) -> DataFrame:
         """The rows that :meth:`read` leaves out because their ``required`` key column is null."""
@@ -166,6 +167,6 @@ class KeyedTable:
         return date_of(time) if self.spec.folder_per == "day" else F.trunc(date_of(time), "month")
 
     def _time_column(self) -> str:
-        if not self.spec.time:
+        if self.spec.time not in self.spec.key:
             raise ValueError(f"{self.spec.name} is not keyed by time")
         return self.spec.time

@@ -23,7 +23,7 @@ class TableSpec:
     ``keep``, the key must determine them. The rule is associative, so the result is the same
     however the rows are cut into batches.
 
-    ``time`` names the key column by which the table is looked up, and ``folder_per`` the span of it
+    ``time`` names the column by which the table is laid out, and ``folder_per`` the span of it
     that shares a folder. ``required`` names a key column that must not be null: rows without it are
     merged like others, but kept from readers.
     """

@@ -14,6 +14,7 @@ from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import ARRIVAL_TYPE, logged_events
 from pagetide.streaming.runner import Run, start_aggregates
+from pagetide.workspace import materialize
 
 DISTINCT_PAGES = TableSpec(
     "distinct_pages",
@@ -74,11 +75,13 @@ def read_distinct_pages(spark: SparkSession, root: str) -> DataFrame:
 def start_announcing_creators(records: DataFrame, user_pages: DataFrame, root: str, run: Run) -> StreamingQuery:
     """Write each creator who has no row in the stored ``user_pages`` once, at their first page.
 
-    Known users are ruled out after the reduction, when a busy user is down to one row.
+    The stored pages are reduced to their users once, at the start. Those are ruled out after a batch
+    has been reduced too, when a busy user is down to one row.
     """
+    stored_users = materialize(user_pages.select("user_id").distinct(), "known-users")
 
     def announce(firsts: DataFrame, write: WriteId) -> None:
-        known = narrowed_to(user_pages.select("user_id"), firsts.select("user_id")).distinct()
+        known = narrowed_to(stored_users, firsts.select("user_id"))
         KeyedTable(firsts.sparkSession, root, NEW_CREATORS).upsert(firsts.join(known, "user_id", "left_anti"), write)
 
     pages = logged_events(records, ["user_id", "user_name", "domain", "page_id"]).dropna(subset=["user_id", "page_id"])

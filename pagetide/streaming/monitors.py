@@ -11,15 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.streaming import first_seen, leaders, recreations, sessions, silences, windows
 from pagetide.streaming.runner import Run
 
+Start = Callable[[DataFrame, str, Run], StreamingQuery]
+
 
 class Monitor(NamedTuple):
     """How to ``start`` a job on a stream of records and a root folder, and to ``read`` what it keeps there."""
 
-    start: Callable[[DataFrame, str, Run], StreamingQuery]
+    start: Start
     read: Callable[[SparkSession, str], DataFrame]
 
 
+def _on_timed_events(start: Start) -> Start:
+    return lambda records, root, run: start(windows.timed_events(records), root, run)
+
+
 MONITORS = {
+    "closed-hours": Monitor(_on_timed_events(windows.start_closed_hours), windows.read_closed_hours),
+    "dated-ahead": Monitor(_on_timed_events(windows.start_dated_ahead), windows.read_dated_ahead),
     "distinct-pages": Monitor(first_seen.start_dropping_replays, first_seen.read_distinct_pages),
     "heavy-creators": Monitor(leaders.start_creator_summary, leaders.heaviest_creators),
     "leaderboard": Monitor(leaders.start_leaderboard, leaders.read_leaderboard),

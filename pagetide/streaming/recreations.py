@@ -2,7 +2,7 @@
 
 Either creation may arrive first and however late, so a stream-stream join could never release its
 state. Creations go to a table instead, and each batch is compared with the stored creations of its
-own titles.
+own titles and days.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import DAY
 from pagetide.operators.joins import narrowed_to
-from pagetide.operators.ranges import pairs_within
+from pagetide.operators.ranges import near_the_days_of, pairs_within
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, start_batches
-from pagetide.workspace import cached
+from pagetide.workspace import computed
 
 _TITLE = {"domain": "string", "page_title": "string"}
 _CREATION = {"page_title": "string", "domain": "string", "page_id": "string", "created_ts": "timestamp"}
@@ -33,7 +33,7 @@ _PAIR = {
     "later_created": "timestamp",
 }
 
-CREATIONS = TableSpec("title_creations", _CREATION, key=tuple(_CREATION))
+CREATIONS = TableSpec("title_creations", _CREATION, key=tuple(_CREATION), time="created_ts", folder_per="day")
 RECREATIONS = TableSpec("recreated_titles", _PAIR, key=tuple(_PAIR))
 
 
@@ -42,9 +42,9 @@ def start_recreated_titles(records: DataFrame, root: str, run: Run, within: time
 
     def detect(events: DataFrame, write: WriteId) -> None:
         creations, pairs = (KeyedTable(events.sparkSession, root, spec) for spec in (CREATIONS, RECREATIONS))
-        with cached(events) as delivered:
-            stored = creations.read_narrowed(delivered.select(*_TITLE))
-            with cached(_of_recurring_titles(stored, delivered)) as suspects:
+        with computed(events) as delivered:
+            stored = _within_reach(creations, delivered, within)
+            with computed(_of_recurring_titles(stored, delivered)) as suspects:
                 # Pairs go first: once the creations are stored, a retry would not see them as new.
                 pairs.upsert(_new_pairs(suspects, within), write)
             creations.upsert(delivered, write)
@@ -57,6 +57,14 @@ def read_recreations(spark: SparkSession, root: str) -> DataFrame:
     return KeyedTable(spark, root, RECREATIONS).read()
 
 
+def _within_reach(creations: KeyedTable, delivered: DataFrame, within: timedelta) -> DataFrame:
+    """The stored creations that a delivered one may pair with."""
+    if not creations.exists():
+        return creations.read()
+    on_those_days = near_the_days_of(delivered, "created_ts", within, "created_ts", "created_ts")
+    return creations.read_narrowed(delivered.select(*_TITLE), on_those_days)
+
+
 def _of_recurring_titles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The distinct creations that may have a partner, and whether each ``is_new`` with this batch.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import MINUTE, shifted
+from pagetide.operators.ranges import near_the_days_of
 from pagetide.operators.sessions import revised_sessions, spans_of
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
@@ -31,6 +32,8 @@ SESSIONS = TableSpec(
         "page_count": "bigint",
     },
     key=("user_id", "domain", "session_start"),
+    time="session_end",
+    folder_per="day",
 ).overwriting()
 
 _KEYS = ["user_id", "domain"]
@@ -44,8 +47,7 @@ def start_sessions(records: DataFrame, root: str, run: Run, gap: timedelta = 30
     def revise(events: DataFrame, write: WriteId) -> None:
         table = KeyedTable(events.sparkSession, root, SESSIONS)
         with cached(spans_of(events, _KEYS, "created_ts", gap, F.count("*").alias("page_count"))) as spans:
-            stored = table.read_narrowed(spans.select(*_KEYS)).withColumnsRenamed(_AS_SPAN)
-            changes = revised_sessions(_within_reach(stored, spans, gap), spans, _KEYS, gap, ["page_count"])
+            changes = revised_sessions(_within_reach(table, spans, gap), spans, _KEYS, gap, ["page_count"])
             table.upsert(changes.withColumnsRenamed(_AS_SESSION), write)
 
     return start_batches(logged_events(records, [*_KEYS, "created_ts"]).drop("arrival").dropna(), revise, run)
@@ -56,7 +58,13 @@ def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     return KeyedTable(spark, root, SESSIONS).read()
 
 
-def _within_reach(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+def _within_reach(table: KeyedTable, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions, as spans, that the new ``spans`` may extend or bridge."""
+    if not table.exists():
+        return table.read().withColumnsRenamed(_AS_SPAN)
+    # A new span is shorter than the gap. A session only grows, so its latest write is near if any is.
+    on_those_days = near_the_days_of(spans, "span_start", 2 * gap, "session_start", "session_end")
+    stored = table.read_narrowed(spans.select(*_KEYS), on_those_days).withColumnsRenamed(_AS_SPAN)
     reach = spans.groupBy(*_KEYS).agg(
         shifted(F.min("span_start"), -gap).alias("reach_start"), shifted(F.max("span_end"), gap).alias("reach_end")
     )

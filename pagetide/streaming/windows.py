@@ -105,3 +105,9 @@ def read_closed_hours(spark: SparkSession, root: str) -> DataFrame:
     """The hours that have been published."""
     schema = "hour_window_start timestamp, domain string, page_count bigint"
     return spark.read.schema(schema).parquet(f"{root}/closed_hours")
+
+
+def read_dated_ahead(spark: SparkSession, root: str) -> DataFrame:
+    """The events that have been set aside, with their positions in the log."""
+    schema = "log_partition bigint, log_offset bigint, appended_at timestamp, domain string, created_ts timestamp"
+    return spark.read.schema(schema).parquet(f"{root}/dated_ahead")

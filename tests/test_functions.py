@@ -44,10 +44,10 @@ TEXTS = [
 def test_json_is_accepted_exactly_when_a_strict_parser_accepts_it(spark):
     texts = [*TEXTS, *damaged_texts(3_000)]
     text = F.col("text")
-    judged = frame(spark, "text string", zip(texts)).select(
+    checked = frame(spark, "text string", zip(texts)).select(
         text, is_json_value(text), json_object(text, RAW_MESSAGE).isNotNull()
     )
-    assert rows_of(judged) == [(text, python_type(text) is not None, python_type(text) is dict) for text in texts]
+    assert rows_of(checked) == [(text, python_type(text) is not None, python_type(text) is dict) for text in texts]
 
 
 def test_a_field_of_the_wrong_type_leaves_the_others_intact(spark):

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import MINUTE
+from pagetide.functions.times import DAY, MINUTE
 from pagetide.operators import joins, ordered, ranges
 from pagetide.operators.components import component_roots
 from pagetide.operators.frequent import add_to_summary
@@ -98,6 +98,23 @@ def test_points_meet_the_ranges_that_hold_them(spark):
     assert bag(paired) == bag((low, high, p) for low, high in spans for (p,) in points if low <= p < high)
 
 
+@pytest.mark.parametrize(
+    ("days", "stretches", "near"),
+    [
+        ([], 8, []),
+        ([0], 8, [-1, 0, 1]),
+        ([-20, 0, 5], 8, [-21, -20, -19, -1, 0, 1, 4, 5, 6]),
+        ([-20, 0, 5], 2, [-21, -20, -19, *range(-1, 7)]),
+    ],
+)
+def test_a_filter_on_days_leaves_out_the_longest_gaps(spark, monkeypatch, days, stretches, near):
+    monkeypatch.setattr(ranges, "MAX_STRETCHES", stretches)
+    batch = frame(spark, "time timestamp", [(None,), *((at(days=day),) for day in days)])
+    stored = frame(spark, "day int, time timestamp", [(day, at(days=day)) for day in range(-30, 30)])
+    kept = stored.where(ranges.near_the_days_of(batch, "time", DAY, "time", "time"))
+    assert [day for day, _ in rows_of(kept)] == near
+
+
 def test_close_pairs_are_found_once_when_a_key_is_sharded(spark, monkeypatch):
     monkeypatch.setattr(ranges, "ROWS_PER_SHARD", 10)
     draw = random.Random(3)

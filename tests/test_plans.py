@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -16,7 +18,7 @@ from pagetide.sources.logs import input_log, processed_log
 from pagetide.sources.messages import logged_events
 from pagetide.streaming.runner import Run, await_all
 from pagetide.streaming.views import start_views
-from pagetide.workspace import SHARED_FOLDER_SETTING, materialize
+from pagetide.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support import plan_of, rows_of
 
 
@@ -54,7 +56,19 @@ def test_no_filter_parses_a_message_again(spark, awkward):
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
+    assert files and all(urlparse(shared_folder(spark)).path in file for file in files)
+
+
+def test_a_cluster_never_falls_back_to_a_folder_of_one_machine():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_folder(session("yarn", {SHARED_FOLDER_SETTING: "hdfs:///scratch/"})) == "hdfs:///scratch"
+    assert shared_folder(session("local[8]", {})).startswith("file://")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+            shared_folder(session(master, {}))
 
 
 def test_the_tables_are_right_though_every_reading_task_fails_once(spark, awkward, tmp_path):

@@ -93,6 +93,11 @@ def test_lookups_compare_exactly_and_answer_for_unknown_keys(tables):
     assert rows_of(tables.pages_by_user("nobody")) == []
 
 
+def test_a_wrong_folder_is_an_error_and_not_an_empty_answer(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="page_count_by_domain"):
+        ServingTables(spark, str(tmp_path)).articles_count("a")
+
+
 def test_reports_are_rendered_as_documents(tables):
     rendered = rows_of(tables.report_documents(AS_OF, hours=2, places=1))
     both_hours = {"time_start": "09:00", "time_end": "11:00"}

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pagetide.functions.times import HOUR
 from pagetide.plans import views
 from pagetide.plans.stored import set_aside_counts, stored_view, table_differences
+from pagetide.sinks import keyed
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sources.logs import processed_log
 from pagetide.sources.messages import logged_events
@@ -197,6 +198,15 @@ def test_a_late_event_joins_two_sessions(log, catch_up):
     assert bag(catch_up("sessions")) == bag(sessions)
 
 
+def test_a_session_of_several_days_is_extended_at_both_ends_after_folding(log, catch_up, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_WIDTH", 2)
+    # Half hours from noon: the session starts and ends at midnight, and is first delivered in two pieces.
+    for steps in ([*range(24, 70), *range(71, 120)], [70], [120], [23]):
+        log.append(*(message(created_at=at(minutes=30 * step)) for step in steps))
+        sessions = catch_up("sessions")
+    assert rows_of(sessions) == [("1", "a", at(hours=11.5), at(hours=60), 98)]
+
+
 def test_an_alert_is_open_during_a_silence_and_closed_after_it(log, catch_up):
     log.append(message())
     log.append(None, appended_at=at(minutes=60))
@@ -216,11 +226,10 @@ def test_a_recreation_is_written_once_whichever_creation_arrives_first(tmp_path,
     assert rows_ever_written(tmp_path, "recreated_titles") == 1
 
 
-def test_an_hour_is_published_once_when_it_closes_and_its_state_is_released(spark, log, root, run):
+def test_an_hour_is_published_once_when_it_closes_and_its_state_is_released(spark, log, run, catch_up):
     def deliver(*times, appended_at):
         log.append(*(message(created_at=time) for time in times), appended_at=appended_at)
-        await_all(windows.start_closed_hours(windows.timed_events(log.stream()), root, run))
-        return rows_of(windows.read_closed_hours(spark, root))
+        return rows_of(catch_up("closed-hours"))
 
     assert deliver(NOON, at(minutes=179), at(days=3_650), appended_at=at(hours=3)) == []
     assert deliver(NOON, at(hours=3), appended_at=at(hours=3)) == [(NOON, "a", 2)]
@@ -249,7 +258,7 @@ def test_closed_hours_of_an_archive_count_at_least_the_timely_events(spark, samp
     closed = {key for key in kept if key[0] + 3 * HOUR <= newest}
     assert len(counts) == len(published) and counts.keys() <= closed
     assert all(timely[key] <= counts.get(key, 0) <= kept[key] for key in closed)
-    assert spark.read.parquet(f"{root}/dated_ahead").count() == ahead
+    assert windows.read_dated_ahead(spark, root).count() == ahead
 
 
 def test_the_whole_chain_takes_up_only_new_frames_on_its_second_run(spark, tmp_path, root):
