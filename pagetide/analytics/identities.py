@@ -1,4 +1,4 @@
-"""Who is who: the names that an account has had, and the accounts that a name ties together."""
+"""Who is who: an account's names, the accounts that a name ties together, and anonymous creators."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from pagetide.operators.joins import join_lookup
 from pagetide.operators.ordered import over_ordered, row_position
 from pagetide.workspace import materialize
 
+# The leading part of an address, written out in full, that one household or office usually has to itself.
+_IPV4_NETWORK = r"\A(\d{1,3}\.\d{1,3}\.\d{1,3})\.\d{1,3}\z"
+_IPV6_NETWORK = r"\A((?:[0-9A-F]{1,4}:){4})(?:[0-9A-F]{1,4}:){3}[0-9A-F]{1,4}\z"
+
 
 def name_history(page_events: DataFrame) -> DataFrame:
     """One row per unbroken run of a user's events under one name, with the period it was in use.
@@ -62,3 +66,24 @@ def account_groups(page_events: DataFrame) -> DataFrame:
     )
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("pages").alias("group_pages"))
     return join_lookup(members, groups, ["group_id"]).select("user_id", "group_id", "group_size", "group_pages")
+
+
+def anonymous_networks(page_events: DataFrame) -> DataFrame:
+    """The work of anonymous creators, who appear in no user report, by the /24 or /64 network of their address.
+
+    One person often changes address within such a network. An address in another form stands for itself.
+    """
+    network = F.regexp_replace(F.regexp_replace("address", _IPV4_NETWORK, "$1.0/24"), _IPV6_NETWORK, "$1:/64")
+    return (
+        page_events.where("user_id IS NULL AND user_name <> ''")
+        .groupBy(F.upper("user_name").alias("address"), "domain")
+        .agg(F.count("*").alias("pages"), F.min("created_ts").alias("first"), F.max("created_ts").alias("last"))
+        .groupBy(network.alias("network"))
+        .agg(
+            F.sum("pages").alias("page_count"),
+            F.count_distinct("address").alias("address_count"),
+            F.count_distinct("domain").alias("domain_count"),
+            F.min("first").alias("first_created"),
+            F.max("last").alias("last_created"),
+        )
+    )

@@ -78,6 +78,11 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.account_groups(page_events(spark, data_dir))
 
 
+def anonymous_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the pages of anonymous creators by network, since no user report shows them."""
+    return identities.anonymous_networks(page_events(spark, data_dir))
+
+
 def title_prefix_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each domain's pages by title prefix, to tell articles from files and talk pages."""
     return pages.prefix_shares(page_events(spark, data_dir))

@@ -108,6 +108,28 @@ def colliding_pages(page_events: DataFrame) -> DataFrame:
     ).where("domain IS NOT NULL AND domain_count > 1")
 
 
+def conflicting_flags(page_events: DataFrame) -> DataFrame:
+    """The accounts that are a bot in some events and not in others, so that the bot report has only part of their work.
+
+    Sites grant the flag separately. ``unflagged_domains`` never flagged the account, while on
+    ``mixed_domains`` the flag changed or went missing.
+    """
+    return (
+        page_events.where(meets(["user", "domain"]))
+        .groupBy("user_id", "domain")
+        .agg(F.count_if(meets(["bot"])).alias("flagged"), F.count_if(~meets(["bot"])).alias("unflagged"))
+        .groupBy("user_id")
+        .agg(
+            F.expr("sum(flagged) AS flagged_pages"),
+            F.expr("sum(unflagged) AS unflagged_pages"),
+            F.expr("count_if(unflagged = 0) AS flagged_domains"),
+            F.expr("count_if(flagged = 0) AS unflagged_domains"),
+            F.expr("count_if(flagged > 0 AND unflagged > 0) AS mixed_domains"),
+        )
+        .where("flagged_pages > 0 AND unflagged_pages > 0")
+    )
+
+
 def _rows_per_domain(page_events: DataFrame, view: View, name: str) -> DataFrame:
     kept_by = F.min_by if view.table.keep == "first" else F.max_by
     return (

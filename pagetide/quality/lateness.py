@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, MINUTE, date_of, hour_of, millis_between, seconds_between, shifted
@@ -78,6 +78,26 @@ def lag_quantiles(page_events: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
+def backlog(page_events: DataFrame) -> DataFrame:
+    """Per domain, the events that were created but had not arrived at the end of each hour in which either happened.
+
+    An outage shows as a backlog that climbs and then drains. An event that is dated after its arrival
+    counts as created on arrival.
+    """
+    hours = (hour_of(F.least("created_ts", "arrived_at")).alias("made_in"), hour_of("arrived_at").alias("came_in"))
+    # A domain has a row per hour by the time of the window.
+    so_far = Window.partitionBy("domain").orderBy("hour_start")
+    return (
+        page_events.dropna(subset=["domain", "created_ts"])
+        .groupBy("domain", *hours)
+        .count()
+        .selectExpr("domain", "stack(2, made_in, count, 0L, came_in, 0L, count) AS (hour_start, created, arrived)")
+        .groupBy("domain", "hour_start")
+        .agg(F.sum("created").alias("created"), F.sum("arrived").alias("arrived"))
+        .withColumn("backlog", F.sum(F.col("created") - F.col("arrived")).over(so_far))
+    )
+
+
 def premature_lookups(page_events: DataFrame, requests: DataFrame) -> DataFrame:
     """Per hour, how the requests (``page_id``, ``requested_at``) fared against the pages that had arrived.
 

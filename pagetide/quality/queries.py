@@ -30,6 +30,11 @@ def page_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.colliding_pages(page_events(spark, data_dir))
 
 
+def bot_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts that are flagged as a bot only at times, and how much the bot report misses of them."""
+    return coverage.conflicting_flags(page_events(spark, data_dir))
+
+
 def late_count_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hourly counts that still changed after the report first showed them."""
     return lateness.restated_hours(page_events(spark, data_dir))
@@ -45,6 +50,11 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lag_quantiles(page_events(spark, data_dir))
 
 
+def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how many of a domain's pages had been created but not yet delivered."""
+    return lateness.backlog(page_events(spark, data_dir))
+
+
 def page_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each hour's page lookups into those found, those that came before the page, and the rest."""
     requests = keyed_requests(read_table(spark, data_dir, "api_requests"), "page", "page_id", "requested_at")

@@ -13,6 +13,7 @@ import pytest
 from pagetide.analytics import networks
 from pagetide.analytics.campaigns import find_campaigns
 from pagetide.analytics.creators import bursts_without_flag
+from pagetide.analytics.identities import anonymous_networks
 from pagetide.functions.times import MINUTE
 from pagetide.quality.log_health import field_profile
 from pagetide.sources.tables import page_events
@@ -98,6 +99,14 @@ def test_bursts_are_measured_exactly_across_slot_boundaries(spark):
     assert bag(bursts_without_flag(events(spark, [*history, BLANK]))) == bag(expected)
 
 
+def test_anonymous_addresses_of_one_network_are_taken_together(spark):
+    # The addresses are made up for the test.
+    names = ["192.0.2.1", "192.0.2.1", "192.0.2.77", "2001:db8:0:1:0:0:0:a", "2001:DB8:0:1:F:0:0:1", "2001:db8::1", ""]
+    history = events(spark, [*({"user_id": None, "user_name": name} for name in names), {"user_name": "192.0.2.9"}])
+    found = anonymous_networks(history).select("network", "page_count", "address_count")
+    assert bag(found) == bag([("192.0.2.0/24", 3, 2), ("2001:DB8:0:1::/64", 2, 2), ("2001:DB8::1", 1, 1)])
+
+
 def test_the_field_profile_agrees_with_a_parse_of_every_message(spark, tmp_path):
     # These odd and broken messages are made up for the test.
     odd = ['{"a":1,"a":{"b":1,"b":"x"}}', '{"1":-1.5e3,"\\u0061":" 0","q\\":":"{"}', '{"a":01}', '{"a":1.}', "[{}]"]
