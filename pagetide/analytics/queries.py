@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,8 @@ from pagetide.functions.times import Period
 from pagetide.sources.tables import page_events
 from pagetide.workspace import new_folder
 
-DEFAULT_SERIES_START = datetime(2023, 12, 19, tzinfo=timezone.utc)
-DEFAULT_SERIES_END = datetime(2024, 1, 16, tzinfo=timezone.utc)
+DEFAULT_SERIES_START = datetime(2023, 12, 19, tzinfo=UTC)
+DEFAULT_SERIES_END = datetime(2024, 1, 16, tzinfo=UTC)
 
 
 def top_users_per_domain(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:

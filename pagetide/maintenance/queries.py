@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from pagetide.streaming.runner import Run, await_all
 from pagetide.streaming.views import start_views
 from pagetide.workspace import new_folder
 
-DEFAULT_CUTOFF = datetime(2024, 1, 8, tzinfo=timezone.utc)
-DEFAULT_REPAIR_START = datetime(2024, 1, 5, 6, tzinfo=timezone.utc)
-DEFAULT_REPAIR_END = datetime(2024, 1, 8, 18, tzinfo=timezone.utc)
+DEFAULT_CUTOFF = datetime(2024, 1, 8, tzinfo=UTC)
+DEFAULT_REPAIR_START = datetime(2024, 1, 5, 6, tzinfo=UTC)
+DEFAULT_REPAIR_END = datetime(2024, 1, 8, 18, tzinfo=UTC)
 
 _LOAD_ID = "page_events"
 # Columns that mean the same in different tables share a name when the tables are listed together.

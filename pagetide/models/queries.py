@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pagetide.sources.tables import page_events
 from pagetide.workspace import new_folder
 
 # Models learn from the events created before this moment and are applied to the others.
-DEFAULT_SPLIT = datetime(2024, 1, 8, tzinfo=timezone.utc)
+DEFAULT_SPLIT = datetime(2024, 1, 8, tzinfo=UTC)
 
 
 def bot_likelihood(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:

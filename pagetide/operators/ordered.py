@@ -61,8 +61,7 @@ def over_ordered(
     blocked = _with_block(rows, cuts, most_cuts, keys, order)
     seeds = cuts.withColumn("_seed", F.lit(True))
     if running:
-        totals = _totals_before_blocks(blocked, keys, running)
-        seeds = seeds.join(totals, _same_keys("_block", *keys), "left").select(*seeds.columns, *running)
+        seeds = _with_totals_before(seeds, blocked, keys, running)
     seeded = blocked.drop("_is_split").unionByName(seeds, allowMissingColumns=True)
     windowed = _windowed(seeded, [*keys, "_block"], order, previous, running)
     return windowed.where(F.col("_seed").isNull()).select(*result_columns)
@@ -112,13 +111,18 @@ def _with_block(
 ) -> DataFrame:
     """Add ``_block``, the number of the key's cuts before the row, and whether the key has any."""
     place = F.struct(*order)
-    by_key = cuts.groupBy(*_as_other(*keys)).agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    by_key = cuts.groupBy(*(F.col(key).alias(f"_cut_{key}") for key in keys)).agg(
+        F.sort_array(F.collect_list(place)).alias("_cuts")
+    )
     if keys:
-        located = rows.join(F.broadcast(by_key), _same_keys(*keys), "left")
+        # Null is a key like any other, as it is for a window.
+        same_key = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys]
+        located = rows.join(F.broadcast(by_key), same_key, "left")
     else:
         located = rows.withColumn("_cuts", by_key.scalar())
 
-    # A binary search, one projection per step so that it stays in generated code.
+    # A binary search, one projection per step so that it stays in generated code. Never join on its
+    # result: the optimiser would inline the steps to trace the key, tripling its work with each.
     located = located.withColumns({"_place": place, "_block": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = f"_block + {2**bit}"
@@ -126,23 +130,18 @@ def _with_block(
     return located.select(*rows.columns, "_block", F.col("_cuts").isNotNull().alias("_is_split"))
 
 
-def _totals_before_blocks(blocked: DataFrame, keys: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
-    """What precedes each block. This has at most two rows per cut, so its window is small."""
-    so_far = Window.partitionBy(*keys).orderBy("_block")
-    return (
+def _with_totals_before(
+    seeds: DataFrame, blocked: DataFrame, keys: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    """Give each seed the totals of the blocks before its own. The window sees about two rows per cut."""
+    handed_on = (
         blocked.where("_is_split")
-        .groupBy(*keys, "_block")
+        .groupBy(*keys, (F.col("_block") + 1).alias("_block"))
         .agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
+    )
+    so_far = Window.partitionBy(*keys).orderBy("_block")
+    return (
+        seeds.unionByName(handed_on, allowMissingColumns=True)
         .withColumns({name: spec.aggregate(name).over(so_far) for name, spec in running.items()})
-        .withColumn("_block", F.col("_block") + 1)
-        .select(*_as_other("_block", *keys), *running)
+        .where("_seed")
     )
-
-
-def _as_other(*names: str) -> list[Column]:
-    return [F.col(name).alias(f"_other_{name}") for name in names]
-
-
-def _same_keys(*names: str) -> list[Column]:
-    """A join condition under which null is a key like any other, as it is for a window."""
-    return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in names]

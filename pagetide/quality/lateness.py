@@ -68,7 +68,9 @@ def lag_quantiles(page_events: DataFrame, accuracy: int = 2_000) -> DataFrame:
     Each figure is a delay that occurred and whose rank is off by about 1 / ``accuracy`` at most.
     """
     events = page_events.dropna(subset=["domain", "created_ts"])
-    lags = events.select("domain", millis_between("created_ts", "arrived_at").alias("lag"))
+    # A group's summaries all meet in one task, so their number follows the cores and not the input files.
+    tasks = 2 * events.sparkSession.sparkContext.defaultParallelism
+    lags = events.select("domain", millis_between("created_ts", "arrived_at").alias("lag")).coalesce(tasks)
     summary = (F.count("*").alias("event_count"), F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy).alias("ms"))
     return (
         lags.groupBy("domain")

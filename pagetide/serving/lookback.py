@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pagetide.functions.times import EPOCH, HOUR, Period, as_utc, from_micros, h
 SETTLING_TIME = HOUR
 REPORT_HOURS = 6
 # The moment of a report when the caller names none. It is fixed so that reruns agree.
-DEFAULT_AS_OF = datetime(2024, 1, 15, 12, 34, 56, tzinfo=timezone.utc)
+DEFAULT_AS_OF = datetime(2024, 1, 15, 12, 34, 56, tzinfo=UTC)
 
 # A look-back may ask for more hours than the calendar has.
-_FIRST_DAY = datetime.min.replace(tzinfo=timezone.utc)
+_FIRST_DAY = datetime.min.replace(tzinfo=UTC)
 
 
 def settled_hours(as_of: datetime, hours: int = REPORT_HOURS) -> Period:

@@ -32,7 +32,7 @@ BATCH_BYTES_SETTING = "spark.pagetide.batchBytes"
 _BATCH_BYTES_PER_PARTITION = 256 * 2**20
 
 # By default Spark gives a task no less of a file than this, however costly its rows are to process.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -83,5 +83,5 @@ def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     Anything smaller or larger is parsed where it is read.
     """
     files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    splits = files.size_of(path) // _SMALLEST_SPLIT_BYTES if files.is_file(path) else 0
+    splits = files.size_of(path) // SMALLEST_SPLIT_BYTES if files.is_file(path) else 0
     return rows.repartition(min(cores, 8 * splits), *rows.columns) if 0 < splits <= cores / 2 else rows

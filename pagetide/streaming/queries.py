@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +21,7 @@ from pagetide.streaming.runner import OutputMode, Run, await_all
 from pagetide.streaming.views import start_views
 from pagetide.workspace import materialize, new_folder
 
-DEFAULT_STOP = datetime(2024, 1, 15, tzinfo=timezone.utc)
+DEFAULT_STOP = datetime(2024, 1, 15, tzinfo=UTC)
 
 _log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.times import HOUR, MILLISECOND, each_hour_from, hour_of, shifted
+from pagetide.functions.times import DAY, HOUR, MILLISECOND, each_hour_from, hour_of, shifted
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
@@ -17,6 +17,9 @@ from pagetide.sources.messages import dated_ahead, logged_events, with_event
 from pagetide.sources.replay import Replay, equal_time_slices
 from pagetide.streaming.runner import Run, await_all, start, start_batches
 
+# A watermark starts at 1970 and would drop anything older as late, so it is shown times this much later.
+WATERMARK_OFFSET = 1970 * 366 * DAY
+
 SLIDING_COUNTS = TableSpec(
     "sliding_domain_counts",
     {
@@ -75,10 +78,11 @@ def start_closed_hours(events: DataFrame, root: str, run: Run, lateness: timedel
     """
     counts = (
         events.where(~dated_ahead("appended_at"))
-        .withWatermark("created_ts", as_delay(lateness))
-        .groupBy(F.window("created_ts", "1 hour"), "domain")
+        .select("domain", shifted("created_ts", WATERMARK_OFFSET).alias("event_time"))
+        .withWatermark("event_time", as_delay(lateness))
+        .groupBy(F.window("event_time", "1 hour"), "domain")
         .agg(F.count("*").alias("page_count"))
-        .select(F.col("window.start").alias("hour_window_start"), "domain", "page_count")
+        .select(shifted("window.start", -WATERMARK_OFFSET).alias("hour_window_start"), "domain", "page_count")
     )
     return start(events.sparkSession, counts.writeStream.format("parquet").option("path", f"{root}/closed_hours"), run)
 

@@ -49,6 +49,14 @@ def test_ordered_values_equal_those_of_one_pass_per_key(spark, monkeypatch, keys
         assert bag(over_ordered(table, keys, ["seq"], {"before": "value"}, running)) == bag(expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_an_ordered_pass_can_be_planned_and_run_with_the_most_cuts_allowed(spark, keys):
+    rows = spark.range(2 * ordered.MAX_CUTS).selectExpr("string(sign(id + 1)) AS key", "id AS seq")
+    with setting(spark, BLOCK_ROWS_SETTING, 1):
+        numbered = over_ordered(rows, keys, ["seq"], running={"position": row_position()})
+        assert numbered.where("position = seq + 1").count() == rows.count()
+
+
 def test_an_ordered_pass_spreads_a_key_that_holds_half_the_rows(spark):
     rows = spark.range(100_000).selectExpr("IF(id % 2 = 0, -1, id) AS key", "id AS seq")
     with setting(spark, BLOCK_ROWS_SETTING, 200), setting(spark, "spark.sql.adaptive.enabled", False):

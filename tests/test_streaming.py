@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pagetide.functions.times import HOUR
+from pagetide.functions.times import EPOCH, HOUR, shifted
 from pagetide.plans import views
 from pagetide.plans.stored import set_aside_counts, stored_view, table_differences
 from pagetide.sinks import keyed
@@ -234,15 +234,23 @@ def test_an_hour_is_published_once_when_it_closes_and_its_state_is_released(spar
     assert deliver(NOON, at(minutes=179), at(days=3_650), appended_at=at(hours=3)) == []
     assert deliver(NOON, at(hours=3), appended_at=at(hours=3)) == [(NOON, "a", 2)]
     assert deliver(NOON, appended_at=at(hours=4)) == [(NOON, "a", 2)]
-    open_hours = spark.read.format("statestore").load(run.checkpoint).select("key.window.start")
+    state = spark.read.format("statestore").load(run.checkpoint)
+    open_hours = state.select(shifted("key.window.start", -windows.WATERMARK_OFFSET))
     assert bag(open_hours) == bag([(at(hours=2),), (at(hours=3),)])
 
 
-def test_closed_hours_of_an_archive_count_at_least_the_timely_events(spark, samples, root):
-    records = processed_log(str(samples / "sf0.01")).read(spark)
-    windows.close_hours_of_archive(records, root)
+@pytest.fixture(params=["sample", "awkward", "before the epoch"])
+def archive(request, spark, samples, awkward, log):
+    if request.param == "before the epoch":
+        log.append(*(message(created_at=time) for time in (EPOCH - HOUR, EPOCH, NOON)))
+        return log.read()
+    return processed_log(str(awkward if request.param == "awkward" else samples / "sf0.01")).read(spark)
 
-    in_order = windows.timed_events(records).orderBy("appended_at", "log_partition", "log_offset")
+
+def test_closed_hours_of_an_archive_count_at_least_the_timely_events(spark, archive, root):
+    windows.close_hours_of_archive(archive, root)
+
+    in_order = windows.timed_events(archive).orderBy("appended_at", "log_partition", "log_offset")
     timely, kept, ahead, newest = Counter(), Counter(), 0, datetime.min.replace(tzinfo=NOON.tzinfo)
     for _, _, appended, domain, created in rows_of(in_order):
         if created > appended + timedelta(minutes=5):
