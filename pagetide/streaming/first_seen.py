@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.operators.joins import narrowed_to
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import ARRIVAL_TYPE, logged_events
 from pagetide.streaming.runner import Run, start_aggregates
-from pagetide.workspace import materialize
 
 DISTINCT_PAGES = TableSpec(
     "distinct_pages",
@@ -39,6 +37,8 @@ NEW_CREATORS = TableSpec(
     keep="first",
 )
 
+KNOWN_CREATORS = TableSpec("known_creators", {"user_id": "string"}, key=("user_id",))
+
 
 def first_arrivals(events: DataFrame, key: Sequence[str]) -> DataFrame:
     """An update-mode stream of the first event of each key, remembered in the state store.
@@ -78,11 +78,11 @@ def start_announcing_creators(records: DataFrame, user_pages: DataFrame, root: s
     The stored pages are reduced to their users once, at the start. Those are ruled out after a batch
     has been reduced too, when a busy user is down to one row.
     """
-    stored_users = materialize(user_pages.select("user_id").distinct(), "known-users")
+    KeyedTable(records.sparkSession, root, KNOWN_CREATORS).replace(user_pages)
 
     def announce(firsts: DataFrame, write: WriteId) -> None:
-        known = narrowed_to(stored_users, firsts.select("user_id"))
-        KeyedTable(firsts.sparkSession, root, NEW_CREATORS).upsert(firsts.join(known, "user_id", "left_anti"), write)
+        known, new = (KeyedTable(firsts.sparkSession, root, spec) for spec in (KNOWN_CREATORS, NEW_CREATORS))
+        new.upsert(firsts.join(known.read_narrowed(firsts.select("user_id")), "user_id", "left_anti"), write)
 
     pages = logged_events(records, ["user_id", "user_name", "domain", "page_id"]).dropna(subset=["user_id", "page_id"])
     return start_aggregates(first_arrivals(pages, NEW_CREATORS.key), announce, run)

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.sources.logs import ParquetLog
 from pagetide.sources.tables import SCHEMAS
@@ -137,6 +138,12 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(f"assert_true(xxhash64({', '.join(rows.columns)}) = 0, 'interrupted') IS NULL")
 
 
+def drain(query: StreamingQuery) -> None:
+    """Wait until a running stream has all its input. One wait can end on a look that began too early."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def forget_last_batch(checkpoint: Path) -> None:
     """Leave a checkpoint as a crash would that came after a batch was written but before it was noted."""
     last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda path: int(path.name))

@@ -11,11 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide.functions.times import EPOCH, HOUR, shifted
+from pagetide.ingest.feed import FeedLog, start_forwarding
+from pagetide.ingest.flatten import start_ingest
 from pagetide.plans import views
 from pagetide.plans.stored import set_aside_counts, stored_view, table_differences
 from pagetide.sinks import keyed
 from pagetide.sinks.keyed import KeyedTable
-from pagetide.sources.logs import processed_log
+from pagetide.sources.logs import ParquetLog, processed_log
 from pagetide.sources.messages import logged_events
 from pagetide.sources.tables import SCHEMAS, stream_frames
 from pagetide.streaming import chains, leaders, windows
@@ -23,7 +25,18 @@ from pagetide.streaming.monitors import MONITORS
 from pagetide.streaming.publish import start_publishing
 from pagetide.streaming.runner import Run, await_all, start_batches
 from pagetide.streaming.views import start_views
-from tests.support import NOON, GrowingLog, arrow_table, at, bag, forget_last_batch, message, raw_message, rows_of
+from tests.support import (
+    NOON,
+    GrowingLog,
+    arrow_table,
+    at,
+    bag,
+    drain,
+    forget_last_batch,
+    message,
+    raw_message,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -71,9 +84,9 @@ def test_a_running_stream_adds_a_very_late_event_to_its_hour(spark, log, root, r
     query = start_views(log.stream(), root, Run(run.checkpoint, every="100 milliseconds"), [view])
     try:
         log.append(message(), message(created_at=at(days=20)))
-        query.processAllAvailable()
+        drain(query)
         log.append(message(created_at=at(minutes=59)))
-        query.processAllAvailable()
+        drain(query)
     finally:
         query.stop()
     assert bag(stored_view(spark, root, view)) == bag([(NOON, "a", 2), (at(days=20), "a", 1)])
@@ -269,10 +282,40 @@ def test_closed_hours_of_an_archive_count_at_least_the_timely_events(spark, arch
     assert windows.read_dated_ahead(spark, root).count() == ahead
 
 
-def test_the_whole_chain_takes_up_only_new_frames_on_its_second_run(spark, tmp_path, root):
+@pytest.fixture
+def receive_frame(tmp_path):
+    """A function that adds a file with one ordinary frame to the folder ``frames``."""
     (tmp_path / "frames").mkdir()
-    for seq in (1, 2):
+
+    def receive(seq):
         frames = arrow_table(SCHEMAS["feed_frames"], [(seq, NOON, "message", json.dumps(raw_message()))])
-        pq.write_table(frames, tmp_path / "frames" / f"{seq}.parquet")
+        pq.write_table(frames, tmp_path / "draft")
+        (tmp_path / "draft").rename(tmp_path / "frames" / f"{seq}.parquet")
+
+    return receive
+
+
+def test_the_whole_chain_takes_up_only_new_frames_on_its_second_run(spark, tmp_path, root, receive_frame):
+    for seq in (1, 2):
+        receive_frame(seq)
         report = chains.report_from_feed(stream_frames(spark, str(tmp_path / "frames")), root, at(hours=2), hours=2)
         assert rows_of(report) == [(at(hours=-1), "11:00", "12:00", None, 0), (NOON, "12:00", "13:00", "a", seq)]
+
+
+def test_all_stages_can_run_at_once_from_before_the_first_frame(spark, tmp_path, root, run, receive_frame):
+    raw, processed = FeedLog(str(tmp_path / "raw")), ParquetLog(str(tmp_path / "processed"))
+    live, view = Run(run.checkpoint, every="100 milliseconds"), views.PAGE_COUNT_BY_DOMAIN
+    stages = [
+        start_forwarding(stream_frames(spark, str(tmp_path / "frames")), raw, live.stage("forward")),
+        start_ingest(raw.stream(spark), processed, live.stage("ingest")),
+        start_views(processed.stream(spark), root, live.stage("aggregate"), [view]),
+    ]
+    try:
+        for seq in (1, 2):
+            receive_frame(seq)
+            for stage in stages:
+                drain(stage)
+            assert rows_of(stored_view(spark, root, view)) == [("a", seq)]
+    finally:
+        for stage in stages:
+            stage.stop()
