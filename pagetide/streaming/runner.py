@@ -23,6 +23,14 @@ _POLL_SECONDS = 0.1
 # What every stream runs with, unless the session has a value of its own. Other threads can see these
 # while a stream starts, so none of them may affect how a batch query is planned.
 _STREAM_DEFAULTS = {
+    # A cached batch is read a few times and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A stream runs in a copy of the session. Isolated, each copy would compile the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# The same for aggregations whose state grows with the users or the pages.
+_LARGE_STATE_DEFAULTS = {
     # State lives on disk instead of on the heap, and each batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,10 +38,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys in the state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A cached batch is read a few times and dropped, which does not repay compressing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # A stream runs in a copy of the session. Isolated, each copy would compile the same code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Streams start one at a time, since each borrows the session's settings while it does.
@@ -59,7 +63,7 @@ class Run:
 def start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     """Start a stream, or resume it if its checkpoint exists."""
     paced = writer.trigger(processingTime=run.every) if run.every else writer.trigger(availableNow=True)
-    with _starting, _filled_in(spark, _STREAM_DEFAULTS):
+    with _filled_in(spark, _STREAM_DEFAULTS):
         return paced.option("checkpointLocation", run.checkpoint).start()
 
 
@@ -83,7 +87,8 @@ def start_aggregates(totals: DataFrame, process: BatchHandler, run: Run, mode: O
         with computed(batch):
             process(batch, write)
 
-    return _start_handled(totals, compute_and_process, run, mode)
+    with _filled_in(totals.sparkSession, _LARGE_STATE_DEFAULTS):
+        return _start_handled(totals, compute_and_process, run, mode)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -113,11 +118,12 @@ def _start_handled(rows: DataFrame, process: BatchHandler, run: Run, mode: str)
 @contextmanager
 def _filled_in(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for the moment in which a stream copies the session's."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _starting:
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

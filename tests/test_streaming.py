@@ -23,7 +23,7 @@ from pagetide.sources.tables import SCHEMAS, stream_frames
 from pagetide.streaming import chains, leaders, windows
 from pagetide.streaming.monitors import MONITORS
 from pagetide.streaming.publish import start_publishing
-from pagetide.streaming.runner import Run, await_all, start_batches
+from pagetide.streaming.runner import Run, await_all, start_aggregates, start_batches
 from pagetide.streaming.views import start_views
 from tests.support import (
     NOON,
@@ -127,9 +127,12 @@ def test_the_failure_of_a_later_stream_is_raised_and_stops_an_earlier_one(log, r
     assert not healthy.isActive
 
 
-def test_a_stream_leaves_the_settings_of_its_session_alone(spark, log, run):
+def test_an_aggregation_keeps_its_state_on_disk_and_leaves_the_session_alone(spark, log, run):
+    log.append(message())
     before = spark.conf.getAll
-    await_all(start_batches(log.stream(), lambda batch, write: None, run))
+    query = start_aggregates(log.stream().groupBy("log_partition").count(), lambda batch, write: None, run)
+    await_all(query)
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.getAll == before
 
 
