@@ -8,14 +8,21 @@ Sets of sizes and of sums are kept as the bits of integers.
 
 from __future__ import annotations
 
+import random
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 Bin = tuple[int, ...]
 
-# About two seconds of search.
-MAX_STEPS = 1_000_000
+# About half a second of search.
+MAX_STEPS = 400_000
+
+# A search over thousands of bins only ever gets to revise its last few. So it is repeated on small sets
+# of bins, some of the emptiest and some others, each time with a share of the steps.
+_REPEATS = 60
+_EMPTIEST, _OTHERS = 6, 40
+_STEP_SHARE = 1 / 30
 
 
 def pack(sizes: Sequence[int], capacity: int, max_steps: int = MAX_STEPS) -> list[Bin]:
@@ -24,8 +31,13 @@ def pack(sizes: Sequence[int], capacity: int, max_steps: int = MAX_STEPS) -> lis
     The packing is optimal unless the search runs out of steps. Then it is the best one found, which
     holds every item too and is never worse than best fit decreasing.
     """
-    incumbent = best_fit_decreasing(sizes, capacity)
-    return _Search(sizes, capacity, max_steps).improve(incumbent, fewest_bins(sizes, capacity))
+    bins, lower_bound = best_fit_decreasing(sizes, capacity), fewest_bins(sizes, capacity)
+    bins = _Search(sizes, capacity, max_steps).fewer_than(len(bins)) or bins
+    pick = random.Random(0)
+    for _ in range(_REPEATS):
+        if len(bins) > lower_bound:
+            bins = _repack_some(bins, capacity, int(max_steps * _STEP_SHARE), pick)
+    return bins
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
@@ -59,23 +71,41 @@ def fewest_bins(sizes: Sequence[int], capacity: int) -> int:
     return -(-(sum(sizes) + waste) // capacity)
 
 
+def _repack_some(bins: list[Bin], capacity: int, max_steps: int, pick: random.Random) -> list[Bin]:
+    """Search a few of the bins anew. The outcome is kept if it saves a bin, or gathers their spare room in fewer."""
+
+    def merit(some: list[Bin]) -> tuple[int, int]:
+        return -len(some), sum(sum(items) ** 2 for items in some)
+
+    bins = sorted(bins, key=sum)
+    places = range(len(bins))
+    chosen = {*pick.choices(places[: 3 * _EMPTIEST], k=_EMPTIEST), *pick.choices(places, k=_OTHERS)}
+    old = [bins[place] for place in chosen]
+    new = _Search([size for items in old for size in items], capacity, max_steps).fewer_than(len(old) + 1)
+    if not new or merit(new) < merit(old):
+        return bins
+    return [bins[place] for place in places if place not in chosen] + new
+
+
 class _Search:
     """The items not yet packed, and the steps that the search may still take."""
 
     def __init__(self, sizes: Sequence[int], capacity: int, max_steps: int) -> None:
         self._capacity, self._total, self._steps = capacity, sum(sizes), max_steps
+        self._lower_bound = fewest_bins(sizes, capacity)
         self._stock = [0] * (capacity + 1)
         self._in_stock = 0
         self._put_back(sizes)
         # The room that further bins may waste on the way to beating the incumbent.
         self._slack = 0
 
-    def improve(self, incumbent: list[Bin], lower_bound: int) -> list[Bin]:
-        """The best packing found, which is ``incumbent`` if none has fewer bins."""
-        self._slack = (len(incumbent) - 1) * self._capacity - self._total
+    def fewer_than(self, to_beat: int) -> list[Bin]:
+        """The best packing found that has fewer bins than ``to_beat``; empty if there is none."""
+        self._slack = (to_beat - 1) * self._capacity - self._total
+        best: list[Bin] = []
         path: list[Bin] = []
         branches = [self._branch(())]
-        while branches and self._steps > 0 and len(incumbent) > lower_bound:
+        while branches and self._steps > 0 and to_beat > self._lower_bound:
             del path[len(branches) - 1 :]
             filled = next(branches[-1], None)
             if filled is None:
@@ -85,9 +115,9 @@ class _Search:
             if self._in_stock:
                 branches.append(self._branch(filled))
             else:
-                self._slack -= (len(incumbent) - len(path)) * self._capacity
-                incumbent = list(path)
-        return incumbent
+                self._slack -= (to_beat - len(path)) * self._capacity
+                best, to_beat = list(path), len(path)
+        return best
 
     def _branch(self, previous: Bin) -> Iterator[Bin]:
         """Each affordable bin around the largest item. Its items are out of stock until the next is asked for."""

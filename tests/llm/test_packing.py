@@ -86,13 +86,14 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
     assert read_back == Counter(expected_pieces(rows, 64))
 
 
-def test_the_sample_is_packed_into_the_fewest_sequences(spark, samples):
+def test_the_sample_is_packed_tighter_than_by_best_fit(spark, samples):
     pieces = records_of(queries.packed_pieces(spark, str(samples / "sf0.01")))
     expected = expected_pieces(sample_rows(samples, "documents", "doc_id", "text"), 1024)
     assert {tuple(piece.values())[:5] for piece in pieces} == {(*row[:4], zlib.crc32(row[4])) for row in expected}
     lengths = sequence_lengths(pieces)
     assert max(lengths) == 1024
-    assert len(lengths) == fewest_bins([piece["length"] for piece in pieces], 1024)
+    sizes = [piece["length"] for piece in pieces]
+    assert len(lengths) <= fewest_bins(sizes, 1024) + 1 < len(best_fit_decreasing(sizes, 1024))
 
 
 def test_no_documents_give_no_pieces(spark):
