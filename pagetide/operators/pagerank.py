@@ -1,75 +1,55 @@
-"""PageRank on a graph with weighted edges."""
+"""PageRank on a graph with weighted edges.
 
-from __future__ import annotations
+A step is ``score = jump + damping * inflow``. Whatever constant ``jump`` is, the limit is PageRank times
+some factor, so a step needs no sum over all nodes and several steps run as one job.
+"""
 
-import math
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.workspace import materialize
 
-# Up to this many edges (some tens of megabytes), an iteration is cheaper than starting a Spark job.
-SMALL_GRAPH_EDGES = 250_000
+# After this many steps the lineage is cut and convergence is tested.
+_STEPS_PER_JOB = 8
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node`` and ``score`` for a stored table of ``source``, ``target`` and ``weight``.
 
     A node without real edges is named by an edge of weight 0. The walk leaves a node that has no
     outgoing weight for any node with equal chance. Scores sum to 1, and their distances from the
     limit sum to at most ``tolerance``.
     """
-    most_steps = math.ceil(math.log(tolerance / 2, damping))
-    settled = tolerance * (1 - damping) / damping
-    edges = edges.select("source", "target", F.col("weight").cast("double"))
-    if edges.count() <= small_graph_edges:
-        scores = _iterate_in_memory(edges.toArrow(), damping, most_steps, settled)
-        node_type = edges.schema["source"].dataType.simpleString()
-        return edges.sparkSession.createDataFrame(scores, f"node {node_type}, score double")
-    return _iterate_with_joins(edges, damping, most_steps, settled)
-
-
-def _iterate_in_memory(edges: pa.Table, damping: float, most_steps: int, settled: float) -> pa.Table:
-    nodes = pa.concat_arrays([edges[end].combine_chunks() for end in ("source", "target")]).unique()
-    edges = edges.filter(pc.field("weight") > 0)
-    source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
-    weight = edges["weight"].to_numpy()
-    share = weight / np.bincount(source, weight)[source]
-
-    even = np.full(len(nodes), 1 / max(len(nodes), 1))
-    scores = even
-    for _ in range(most_steps):
-        followed = damping * np.bincount(target, share * scores[source], minlength=len(nodes))
-        before, scores = scores, followed + (1 - followed.sum()) * even
-        if np.abs(scores - before).sum() <= settled:
-            break
-    return pa.table({"node": nodes, "score": scores})
-
-
-def _iterate_with_joins(edges: DataFrame, damping: float, most_steps: int, settled: float) -> DataFrame:
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.where("weight > 0").join(outgoing, "source")
-    shares = materialize(shares.selectExpr("source AS node", "target", "weight / outgoing AS share"), "shares")
-    nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct(), "nodes")
-    node_count = nodes.count()
-
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(most_steps):
-        sent = shares.join(scores, "node").selectExpr("target AS node", "score * share AS sent", "0D AS before")
-        step = materialize(
-            sent.union(scores.selectExpr("node", "0D", "score"))
-            .groupBy("node")
-            .agg((damping * F.sum("sent")).alias("followed"), F.sum("before").alias("before")),
-            "scores",
-        )
-        jumped = (1 - step.agg(F.sum("followed")).first()[0]) / node_count
-        scores = step.withColumn("score", F.col("followed") + jumped)
-        if scores.selectExpr("sum(abs(score - before))").first()[0] <= settled:
-            break
-    return scores.select("node", "score")
+    shares = materialize(_shares(edges), "shares")
+    scores, jump = shares.where("is_stay").selectExpr("source AS node", "1D AS score"), 1 - damping
+    while True:
+        for _ in range(_STEPS_PER_JOB):
+            scores = _step(scores, shares, damping, jump)
+        scores = materialize(scores, "scores")
+        nodes, total, total_before, moved = scores.selectExpr(
+            "count(*)", "sum(score)", "sum(before)", "sum(abs(score - before))"
+        ).first()
+        if not nodes or 2 * damping * moved <= (1 - damping) * tolerance * total:
+            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+        # The jump that makes up for what a step loses keeps the total still, which settles much sooner.
+        jump += (total_before - total) / nodes
+
+
+def _shares(edges: DataFrame) -> DataFrame:
+    """Each edge's ``share`` of its source's weight. A weightless one from each node to itself keeps it in."""
+    weighted = edges.where("weight > 0")
+    outgoing = weighted.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    moves = weighted.join(outgoing, "source").selectExpr("source", "target", "double(weight / outgoing) AS share")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return moves.withColumn("is_stay", F.lit(False)).union(nodes.selectExpr("node", "node", "0D", "true"))
+
+
+def _step(scores: DataFrame, shares: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The scores leave a step partitioned as the next one joins them, so only the inflows are shuffled."""
+    inflows = shares.join(scores, F.col("source") == F.col("node")).groupBy(F.col("target").alias("node"))
+    return inflows.agg(
+        (jump + damping * F.expr("sum(score * share)")).alias("score"),
+        F.expr("max(score) FILTER (WHERE is_stay) AS before"),
+    )
