@@ -8,6 +8,8 @@ before it was one complete value.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -18,6 +20,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_suspect",
 }
 
+# From the grammar of JSON: unescaped characters, the rest of a string after its opening quote, and a number.
+_UNESCAPED = r"[\]-\x{10FFFF}#-\[ !]*+"
+STRING_TAIL = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+"'
+NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+
+# All up to the next number with a fraction or an exponent, and then that number.
+_UP_TO_NEXT_FLOAT = rf'\G((?:[^"\d-]++|"{STRING_TAIL}|-?+\d++(?![.eE]))*+)({NUMBER})'
+# How the parser spells such a number in a text field, each field being on a line of its own.
+_RESPELLED_FLOAT = r'\n"?-?(?:\d++\.\d++(?:E-?\d++)?+|Infinity"?)\n'
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
@@ -48,6 +60,34 @@ def json_object(text: Column, schema: StructType) -> Column:
     return F.when(is_whole, F.get(parsed["items"], 0))
 
 
+def with_source_digits(parsed: Column, text: Column, schema: StructType) -> Column:
+    """``parsed``, a column with the :func:`json_object` of ``text``, with numbers in text fields as they were written.
+
+    The parser turns 1.50 into 1.5. The rare texts in which it has spelled such a number are read again with
+    those numbers in quotes.
+    """
+    fields = F.concat_ws("\n", F.lit(""), *_text_fields(parsed, schema), F.lit(""))
+    exact = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_FLOAT, '$1"$2"'), schema, _STRICT)
+    return F.when(fields.rlike(_RESPELLED_FLOAT), exact).otherwise(parsed.dropFields("_seal"))
+
+
+def compact_json(document: Column) -> Column:
+    """``document`` as JSON without spaces, with its nulls, and with lower-case digits in its escapes."""
+    text = F.to_json(document, {"ignoreNullFields": "false"})
+    lowered = text
+    for digit in "ABCDEF":
+        lowered = F.regexp_replace(lowered, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
+    return F.when(text.contains("\\u00"), lowered).otherwise(text)
+
+
 def parsed_once(*columns: Column) -> Column:
     """``columns`` as a generator of one row. Filters stay above it; pushed below, each would parse again."""
     return F.inline(F.array(F.struct(*columns)))
+
+
+def _text_fields(value: Column, schema: StructType) -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_fields(value[field.name], field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield value[field.name]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
-from pagetide.functions.json_text import json_object, parsed_once, utf8_text
+from pagetide.functions.json_text import json_object, parsed_once, utf8_text, with_source_digits
 from pagetide.functions.times import MINUTE, hour_of, parse_instant, shifted
 from pagetide.sources.logs import POSITION
 
@@ -57,7 +57,8 @@ _ENCODING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC
 def with_message(records: DataFrame, schema: StructType) -> DataFrame:
     """Add each record's ``text`` (null unless UTF-8) and ``message`` (null unless one object)."""
     texts = records.withColumn("text", utf8_text(F.col("value")))
-    return texts.withColumn("message", json_object(F.col("text"), schema))
+    parsed = texts.withColumn("message", json_object(F.col("text"), schema))
+    return parsed.withColumn("message", with_source_digits(F.col("message"), F.col("text"), schema))
 
 
 def processed_value(created_at: Column, created_time: Column) -> Column:

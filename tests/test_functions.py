@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_text import is_json_value, json_object, utf8_text
+from pagetide.functions.json_text import compact_json, is_json_value, json_object, utf8_text
 from pagetide.functions.times import Period, date_of, hour_label, hour_of, millis_between, parse_instant
-from pagetide.sources.messages import RAW_MESSAGE
+from pagetide.sources.messages import RAW_MESSAGE, with_message
 from tests.damaged_json import WHOLE, damaged_texts, python_type
 from tests.support import NOON, at, frame, rows_of
 
@@ -65,6 +66,25 @@ def test_a_field_of_the_wrong_type_leaves_the_others_intact(spark):
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = ["1.50", "12345678.0", "-0.0", "1e3", "2.5E-400", "1e999", "7", "123456789012345678901234567890.5"]
+    form = '{"page_title":"a \\" 2.50","x":[1.0,3],"performer":{"user_id":%s,"user_is_bot":1.0},"page_id":%s}'
+    texts = [*(form % (number, 12) for number in numbers), '{"page_id":"1.50"}', '{"page_id":1.50}junk']
+    parsed = with_message(frame(spark, "value string", zip(texts)), RAW_MESSAGE).selectExpr("message AS m")
+    assert rows_of(parsed.select("m.performer.user_id", "m.performer.user_is_bot", "m.page_id", "m.page_title")) == [
+        *((number, None, "12", 'a " 2.50') for number in numbers),
+        (None, None, "1.50", None),
+        (None, None, None, None),
+    ]
+
+
+def test_documents_have_only_the_shortest_escapes(spark):
+    texts = ["".join(map(chr, range(160))), "\\u001F \\\x1f\x1f\x0b é😀\u2028/", None]
+    rendered = frame(spark, "text string", zip(texts)).select(compact_json(F.struct("text")))
+    expected = [json.dumps({"text": text}, separators=(",", ":"), ensure_ascii=False) for text in texts]
+    assert rows_of(rendered) == list(zip(expected))
+
+
 def test_only_valid_utf8_is_text(spark):
     values = frame(spark, "value binary", zip(["é😀".encode(), b"\xff", b"\xc3", b"", None]))
     assert rows_of(values.select(utf8_text(F.col("value")))) == [("é😀",), (None,), (None,), ("",), (None,)]
