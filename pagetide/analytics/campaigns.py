@@ -1,9 +1,9 @@
 """Campaigns: runs of pages that were made from one title template in quick succession.
 
-A template is a title with its numbers replaced by ``#``. A run may span accounts and domains. A
-template of fewer than three letters, such as a site's own numbering, is used by everyone and shows
-no common purpose, so its runs are those of single accounts. Anonymous creators count as accounts by
-their address.
+A template is a title with its numbers replaced by ``#``. Where many such titles differ in just one word,
+the template has ``*`` for that word. A run may span accounts and domains. A template of fewer than three
+letters, such as a site's own numbering, is used by everyone and shows no common purpose, so its runs are
+those of single accounts. Anonymous creators count as accounts by their address.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from pagetide.workspace import materialize
 _SERIES = ["template", "sole_account"]
 _RUN = [*_SERIES, "started_at"]
 
+# The places between a word of a title and what is no word.
+_WORD_CHARACTER = r"[\p{L}\p{M}]"
+_WORD_EDGE = rf"(?<={_WORD_CHARACTER})(?=[\p{{P}}\p{{Z}}])|(?<=[\p{{P}}\p{{Z}}])(?={_WORD_CHARACTER})"
+
 
 def find_campaigns(page_events: DataFrame, gap: timedelta = 5 * MINUTE, min_pages: int = 10) -> DataFrame:
     """A row per run of at least ``min_pages`` distinct pages with no pause longer than ``gap``.
@@ -29,7 +33,7 @@ def find_campaigns(page_events: DataFrame, gap: timedelta = 5 * MINUTE, min_page
     It says when the run took place, how much of it was flagged as a bot's, and by how many accounts
     and on how many domains it was made, naming the main one of each.
     """
-    work = materialize(_templated_work(page_events, gap), "templated-work")
+    work = materialize(_templated_work(page_events, gap, min_pages), "templated-work")
     spans = work.groupBy(*_SERIES, "slot").agg(
         F.min("first").alias("span_start"), F.max("last").alias("span_end"), F.sum("pages").alias("pages")
     )
@@ -40,14 +44,36 @@ def find_campaigns(page_events: DataFrame, gap: timedelta = 5 * MINUTE, min_page
     return _described(join_lookup(work, materialize(large, "campaign-slots"), [*_SERIES, "slot"]))
 
 
-def _templated_work(page_events: DataFrame, gap: timedelta) -> DataFrame:
-    """The distinct numbered pages, summed up by series, time slot, account and domain."""
+def _word_templates(forms: DataFrame, min_forms: int) -> DataFrame:
+    """For each ``form`` of three words or numbers or more, its commonest ``template`` with a free word.
+
+    At least ``min_forms`` must share it. Each form names its own templates and those are counted, so titles
+    are never compared in pairs.
+    """
+    is_word = F.col("piece").rlike(_WORD_CHARACTER)
+    template = F.expr("concat_ws('', slice(pieces, 1, free), '*', slice(pieces, free + 2, size(pieces)))")
+    offers = (
+        forms.where(F.regexp_count("form", F.lit(f"{_WORD_CHARACTER}+|#")) >= 3)
+        .distinct()
+        .withColumn("pieces", F.split("form", _WORD_EDGE))
+        .select("*", F.posexplode("pieces").alias("free", "piece"))
+        .where(is_word)
+        .select("form", "free", F.xxhash64(template).alias("digest"))
+    )
+    shared = offers.groupBy("digest").count().where(F.col("count") >= min_forms)
+    best = join_lookup(offers, shared, ["digest"]).groupBy("form").agg(most_frequent("free", "count").alias("free"))
+    return best.withColumn("pieces", F.split("form", _WORD_EDGE)).select("form", template.alias("template"))
+
+
+def _templated_work(page_events: DataFrame, gap: timedelta, min_pages: int) -> DataFrame:
+    """The distinct pages, summed up by series, time slot, account and domain."""
     is_distinctive = F.substring_index("template", ":", -1).rlike(r"(?:\p{L}\P{L}*+){3}")
+    events = page_events.dropna(subset=["domain", "page_id", "page_title", "created_ts"])
+    events = events.withColumn("form", F.regexp_replace("page_title", r"\d+", "#"))
     return (
-        page_events.dropna(subset=["domain", "page_id", "created_ts"])
-        .where(F.col("page_title").rlike(r"\d"))
+        join_lookup(events, _word_templates(events.select("form"), min_pages), ["form"], "left")
         .groupBy(
-            F.regexp_replace("page_title", r"\d+", "#").alias("template"),
+            F.coalesce("template", "form").alias("template"),
             F.coalesce("user_id", "user_name").alias("account"),
             "domain",
             "page_id",
