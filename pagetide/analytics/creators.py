@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROSECOND, MINUTE, date_of, seconds_between, shifted, slot_of
-from pagetide.operators.ordered import over_ordered
+from pagetide.operators.ordered import over_ordered, time_block
 from pagetide.operators.ranking import most_frequent
 from pagetide.operators.sessions import spans_of, with_session_start
 
@@ -121,6 +121,7 @@ def _pace(events: DataFrame) -> DataFrame:
         events.where("created_ts IS NOT NULL").select("user_id", "created_ts", "arrival_seq"),
         keys=["user_id"],
         order=["created_ts", "arrival_seq"],
+        block=time_block("created_ts"),
         previous={"before": "created_ts"},
     )
     opens_day = ~date_of("created_ts").eqNullSafe(date_of("before"))

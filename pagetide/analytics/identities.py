@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.addresses import full_address, network_of
 from pagetide.operators.components import component_roots
 from pagetide.operators.joins import join_lookup
-from pagetide.operators.ordered import over_ordered, row_position
+from pagetide.operators.ordered import number_block, over_ordered, row_position, time_block
 from pagetide.workspace import materialize
 
-# The leading part of an address, written out in full, that one household or office usually has to itself.
-_IPV4_NETWORK = r"\A(\d{1,3}\.\d{1,3}\.\d{1,3})\.\d{1,3}\z"
-_IPV6_NETWORK = r"\A((?:[0-9A-F]{1,4}:){4})(?:[0-9A-F]{1,4}:){3}[0-9A-F]{1,4}\z"
-
 
 def name_history(page_events: DataFrame) -> DataFrame:
     """One row per unbroken run of a user's events under one name, with the period it was in use.
@@ -26,6 +23,7 @@ def name_history(page_events: DataFrame) -> DataFrame:
         events,
         keys=["user_id"],
         order=["created_ts", "arrival_seq"],
+        block=time_block("created_ts"),
         previous={"name_before": "user_name"},
         running={"position": row_position()},
     )
@@ -36,6 +34,7 @@ def name_history(page_events: DataFrame) -> DataFrame:
         materialize(boundaries.unionByName(ends, allowMissingColumns=True), "name-boundaries"),
         keys=["user_id"],
         order=["position"],
+        block=number_block("position"),
         previous={"user_name": "next_name", "valid_from": "valid_to", "first_position": "position"},
         running={"boundary": row_position()},
     )
@@ -71,14 +70,15 @@ def account_groups(page_events: DataFrame) -> DataFrame:
 def anonymous_networks(page_events: DataFrame) -> DataFrame:
     """The work of anonymous creators, who appear in no user report, by the /24 or /64 network of their address.
 
-    One person often changes address within such a network. An address in another form stands for itself.
+    One person often changes address within such a network. The pages of all whose name is missing or no
+    address are in one row, whose network is null.
     """
-    network = F.regexp_replace(F.regexp_replace("address", _IPV4_NETWORK, "$1.0/24"), _IPV6_NETWORK, "$1:/64")
     return (
-        page_events.where("user_id IS NULL AND user_name <> ''")
-        .groupBy(F.upper("user_name").alias("address"), "domain")
+        page_events.where("user_id IS NULL")
+        .groupBy("user_name", "domain")
         .agg(F.count("*").alias("pages"), F.min("created_ts").alias("first"), F.max("created_ts").alias("last"))
-        .groupBy(network.alias("network"))
+        .withColumn("address", full_address(F.col("user_name")))
+        .groupBy(network_of(F.col("address")).alias("network"))
         .agg(
             F.sum("pages").alias("page_count"),
             F.count_distinct("address").alias("address_count"),

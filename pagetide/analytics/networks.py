@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.components import component_roots
 from pagetide.operators.joins import join_lookup
-from pagetide.operators.ordered import over_ordered
+from pagetide.operators.ordered import over_ordered, time_block
 from pagetide.operators.pagerank import pagerank
 from pagetide.operators.ranking import most_frequent
 from pagetide.workspace import materialize
@@ -54,6 +54,7 @@ def flow_rank(page_events: DataFrame) -> DataFrame:
         page_events.select("user_id", "domain", "created_ts", "arrival_seq").dropna(),
         keys=["user_id"],
         order=["created_ts", "arrival_seq"],
+        block=time_block("created_ts"),
         previous={"domain_before": "domain"},
     )
     # Staying put gives an edge of weight 0, which keeps a domain without moves in the graph.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pagetide.cli import questions, streams, upkeep
 from pagetide.session import build_session
 
+# Printed rows pass through this process, so a longer result must go to a folder.
+MAX_PRINTED_ROWS = 100_000
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on ``spark`` or else on a session that spark-submit has configured."""
@@ -29,10 +32,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
-    """Write the rows to a new Parquet folder, or print them as JSON lines, a partition at a time."""
+    """Write the rows to a new Parquet folder, or print them as JSON lines if they are few enough."""
     if output:
         result.write.parquet(output)
         return
     lines = result.select(F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"}))
-    for (line,) in lines.toLocalIterator():
+    printed = lines.take(MAX_PRINTED_ROWS + 1)
+    if len(printed) > MAX_PRINTED_ROWS:
+        raise SystemExit(f"pagetide: error: the result has over {MAX_PRINTED_ROWS:,} rows; write it with --output")
+    for (line,) in printed:
         print(line)

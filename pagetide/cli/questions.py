@@ -16,6 +16,7 @@ from pagetide.plans.stored import stored_view
 from pagetide.plans.views import VIEWS_BY_NAME
 from pagetide.serving import lookups
 from pagetide.serving.service import ServingTables
+from pagetide.sources.tables import read_as
 from pagetide.streaming.monitors import MONITORS
 
 QUESTIONS = {
@@ -30,6 +31,7 @@ QUESTIONS = {
     "articles-count": ServingTables.articles_count,
     "page": ServingTables.page,
 }
+ANSWERS = {"lookups": ServingTables.lookup_answers, "active-users": ServingTables.activity_answers}
 
 # How a parameter of each type is read from text, and the parameters that the handlers fill in.
 _READERS = {datetime: moment, int: int, str: str}
@@ -43,6 +45,12 @@ def add_commands(commands: Commands) -> None:
     for name, method in QUESTIONS.items():
         add_tables(_add_function(questions, name, ask, method))
 
+    parser = add_command(commands, "answer", answer)
+    parser.add_argument("kind", choices=ANSWERS, metavar="KIND", help="%(choices)s")
+    parser.add_argument("--requests", required=True, metavar="PATH", help="the logged requests")
+    add_tables(parser)
+    add_output(parser)
+
     querying = commands.add_parser("query", help="Run a query over the tables of a data folder.")
     queries = querying.add_subparsers(required=True, metavar="QUERY")
     for name, function in all_queries().items():
@@ -61,6 +69,12 @@ def ask(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return arguments.function(ServingTables(spark, arguments.tables), **_values(arguments))
 
 
+def answer(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Answer a whole log of requests from the serving tables, as JSON documents."""
+    requests = read_as(spark, arguments.requests, "api_requests")
+    return ANSWERS[arguments.kind](ServingTables(spark, arguments.tables), requests)
+
+
 def query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run the chosen query."""
     return arguments.function(spark, arguments.data, **_values(arguments))

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from pagetide.cli.options import Commands, Handler, add_command, add_log, add_tables, add_views, chosen_views
-from pagetide.functions.times import MINUTE
+from pagetide.functions.times import MINUTE, SECOND
 from pagetide.ingest.feed import FeedLog, start_forwarding, start_relay
 from pagetide.ingest.flatten import start_ingest
+from pagetide.ingest.landing import read_history
 from pagetide.maintenance.backfill import load_history
 from pagetide.plans.views import USER_ACTIVITY, USER_ACTIVITY_BY_ID
 from pagetide.sinks.connectors import cassandra_table
 from pagetide.sources.logs import open_log
-from pagetide.sources.messages import landed_events
-from pagetide.sources.tables import read_as, stream_frames
+from pagetide.sources.replay import Replay
+from pagetide.sources.tables import stream_frames
+from pagetide.streaming.in_order import StartJob, start_in_arrival_order
 from pagetide.streaming.monitors import MONITORS
-from pagetide.streaming.publish import start_publishing
+from pagetide.streaming.publish import is_overwritten, start_overwriting, start_publishing
 from pagetide.streaming.runner import Run, await_all
 from pagetide.streaming.views import start_views
 
@@ -48,11 +52,13 @@ def add_commands(commands: Commands) -> None:
     emission = parser.add_mutually_exclusive_group()
     emission.add_argument("--complete", action="store_true", help="write all rows after a batch, not the changed ones")
     emission.add_argument("--lateness", type=int, metavar="MINUTES", help="forget an hour this long after its end")
+    _add_ordering(parser)
 
     parser = _add_stream(commands, "monitor", monitor)
     parser.add_argument("names", nargs="+", choices=MONITORS, metavar="NAME", help="%(choices)s")
     add_log(parser, "--source", "the processed log")
     add_tables(parser)
+    _add_ordering(parser)
 
 
 def forward(spark: SparkSession, arguments: Namespace) -> None:
@@ -75,32 +81,48 @@ def aggregate(spark: SparkSession, arguments: Namespace) -> None:
     """Keep the serving tables current from the processed log."""
     views = chosen_views(arguments)
     if arguments.history:
-        load_history(landed_events(read_as(spark, arguments.history, "page_events")), arguments.tables, views)
+        load_history(read_history(spark, arguments.history), arguments.tables, views)
     await_all(start_views(open_log(arguments.source).stream(spark), arguments.tables, _run(arguments), views))
 
 
 def publish(spark: SparkSession, arguments: Namespace) -> None:
     """Keep serving tables in Cassandra current from the processed log."""
-    records, run = open_log(arguments.source).stream(spark), _run(arguments)
-    lateness = None if arguments.lateness is None else arguments.lateness * MINUTE
-    streams = [
-        start_publishing(
-            records,
-            USER_ACTIVITY_BY_ID if view is USER_ACTIVITY else view,
-            cassandra_table(arguments.keyspace, view.name),
-            run.stage(view.name),
-            output_mode="complete" if arguments.complete else "update",
-            lateness=lateness if view.is_hourly else None,
-        )
-        for view in chosen_views(arguments)
-    ]
-    await_all(*streams)
+    mode = "complete" if arguments.complete else "update"
+    in_any_order, in_order = {}, {}
+    for view in chosen_views(arguments):
+        store = cassandra_table(arguments.keyspace, view.name)
+        published = USER_ACTIVITY_BY_ID if view is USER_ACTIVITY else view
+        from_state = partial(start_publishing, view=published, store=store, output_mode=mode)
+        if is_overwritten(view) and not arguments.complete:
+            in_order[view.name] = partial(start_overwriting, view=view, store=store)
+        elif view.is_hourly and arguments.lateness is not None:
+            in_order[view.name] = partial(from_state, lateness=arguments.lateness * MINUTE)
+        else:
+            in_any_order[view.name] = from_state
+    _run_jobs(spark, arguments, in_any_order, in_order)
 
 
 def monitor(spark: SparkSession, arguments: Namespace) -> None:
     """Keep further live tables, such as alerts or a leaderboard, from the processed log."""
-    records, run = open_log(arguments.source).stream(spark), _run(arguments)
-    await_all(*(MONITORS[name].start(records, arguments.tables, run.stage(name)) for name in set(arguments.names)))
+    jobs = {name: partial(MONITORS[name].start, root=arguments.tables) for name in arguments.names}
+    in_order = {name: jobs.pop(name) for name in list(jobs) if MONITORS[name].needs_order}
+    _run_jobs(spark, arguments, jobs, in_order)
+
+
+def _run_jobs(
+    spark: SparkSession, arguments: Namespace, in_any_order: Mapping[str, StartJob], in_order: Mapping[str, StartJob]
+) -> None:
+    records, run, streams = open_log(arguments.source).stream(spark), _run(arguments), []
+    if in_order:
+        replay = Replay(spark, f"{run.checkpoint}/replay", arguments.span * MINUTE, arguments.disorder * SECOND)
+        streams.append(start_in_arrival_order(records, replay, run, in_order))
+    await_all(*streams, *(start(records, run=run.stage(name)) for name, start in in_any_order.items()))
+
+
+def _add_ordering(parser: ArgumentParser) -> None:
+    ordering = parser.add_argument_group("for the tables that need the log in arrival order")
+    ordering.add_argument("--span", type=int, default=60, metavar="MINUTES", help="the least arrival time in a batch")
+    ordering.add_argument("--disorder", type=int, default=0, metavar="SECONDS", help="accept records this much behind")
 
 
 def _add_stream(commands: Commands, name: str, handler: Handler) -> ArgumentParser:

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.cli.options import Commands, add_command, add_log, add_output, add_tables, add_views, chosen_views, moment
 from pagetide.functions.times import Period
 from pagetide.ingest.flatten import as_processed_records
-from pagetide.ingest.landing import Landing
+from pagetide.ingest.landing import Landing, read_history
 from pagetide.ingest.validation import quarantine_faulty
 from pagetide.maintenance.backfill import rebuild_views, reprocess_hours
 from pagetide.plans.stored import table_differences, table_sizes
 from pagetide.sinks.keyed import KeyedTable
-from pagetide.sources.logs import open_log
-from pagetide.sources.messages import EVENT_COLUMNS, landed_events, logged_events
+from pagetide.sources.logs import ParquetLog, open_log
+from pagetide.sources.messages import logged_events
 from pagetide.sources.tables import read_as
 from pagetide.workspace import materialize
 
@@ -58,12 +58,12 @@ def add_commands(commands: Commands) -> None:
 
 def land(spark: SparkSession, arguments: Namespace) -> None:
     """Land the whole processed log as a typed event table."""
-    Landing(spark, arguments.target).land(open_log(arguments.source).read(spark))
+    Landing(spark, arguments.target).land(_records(spark, arguments.source))
 
 
 def validate(spark: SparkSession, arguments: Namespace) -> None:
     """Quarantine the raw records that are malformed or incomplete, and log how many there are."""
-    quarantine_faulty(open_log(arguments.source).read(spark), arguments.target)
+    quarantine_faulty(_records(spark, arguments.source), arguments.target)
 
 
 def republish(spark: SparkSession, arguments: Namespace) -> None:
@@ -73,7 +73,7 @@ def republish(spark: SparkSession, arguments: Namespace) -> None:
 
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the serving tables whole."""
-    rebuild_views(_events(spark, arguments), arguments.tables, chosen_views(arguments))
+    rebuild_views(_events(spark, arguments), arguments.tables, chosen_views(arguments), bool(arguments.history))
 
 
 def reprocess(spark: SparkSession, arguments: Namespace) -> None:
@@ -104,20 +104,25 @@ def status(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _add_events_and_tables(parser: ArgumentParser) -> None:
-    parser.add_argument("--history", metavar="PATH", help="landed events; give this, --source or both")
+    parser.add_argument("--history", metavar="PATH", help="page events or the target of land; this, --source or both")
     add_log(parser, "--source", "the processed log", required=False)
     add_tables(parser)
     add_views(parser)
 
 
+def _records(spark: SparkSession, location: str) -> DataFrame:
+    """All records of a log. Files that are no log are refused before they can replace a table with nothing."""
+    log = open_log(location)
+    return read_as(spark, log.path, "processed_log") if isinstance(log, ParquetLog) else log.read(spark)
+
+
 def _events(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """The landed history followed by the log. The log is decoded once, however many tables use it."""
     sources = []
     if arguments.history:
-        history = landed_events(read_as(spark, arguments.history, "page_events"))
-        sources.append(history.select(*EVENT_COLUMNS, "arrival"))
+        sources.append(read_history(spark, arguments.history))
     if arguments.source:
-        sources.append(materialize(logged_events(open_log(arguments.source).read(spark)), "events"))
+        sources.append(materialize(logged_events(_records(spark, arguments.source)), "events"))
     if not sources:
         raise SystemExit(f"pagetide {arguments.command}: error: --history or --source is required")
     return reduce(DataFrame.union, sources)

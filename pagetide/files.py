@@ -27,8 +27,8 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def size_of(self, path: str) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""

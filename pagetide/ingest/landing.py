@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.sinks.commits import TableFolder
 from pagetide.sources.logs import POSITION
-from pagetide.sources.messages import EVENT_COLUMNS, with_event
-from pagetide.sources.tables import LOG_RECORD
+from pagetide.sources.messages import EVENT_COLUMNS, landed_events, with_arrival, with_event
+from pagetide.sources.tables import LOG_RECORD, read_as
 
 _STORED_RECORD = (
     f"{LOG_RECORD}, created_ts timestamp, domain string, user_id string, user_name string, "
@@ -21,6 +21,10 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = TableFolder(spark, path)
 
+    def exists(self) -> bool:
+        """Whether a log was ever landed here."""
+        return self._folder.latest().version > 0
+
     def land(self, records: DataFrame) -> None:
         """Replace both tables from the records of a processed log, so that a rerun doubles nothing."""
         is_empty = " AND ".join(f"{name} IS NULL" for name in EVENT_COLUMNS)
@@ -39,3 +43,13 @@ class Landing:
     def quarantine(self) -> DataFrame:
         """All other records, with their bytes unchanged."""
         return self._folder.read(_STORED_RECORD).where("section = 'quarantine'").select(*POSITION, "value")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The events of a :class:`Landing` or of a ``page_events`` table, each with its ``arrival``.
+
+    Anything else is refused, so that a mistaken path cannot pass for a history without events.
+    """
+    landing = Landing(spark, path)
+    events = with_arrival(landing.events()) if landing.exists() else landed_events(read_as(spark, path, "page_events"))
+    return events.select(*EVENT_COLUMNS, "arrival")

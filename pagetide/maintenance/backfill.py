@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pagetide.functions.times import Period
-from pagetide.plans.views import ALL_VIEWS, View
+from pagetide.plans.views import ALL_VIEWS, View, deciding_events
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.workspace import run_together
@@ -20,10 +20,17 @@ from pagetide.workspace import run_together
 _HISTORY = WriteId("landed-history")
 
 
-def rebuild_views(events: DataFrame, root: str, views: Sequence[View] = ALL_VIEWS) -> None:
-    """Replace each table whole. The tables are built side by side, each from just its own columns."""
-    spark = events.sparkSession
-    run_together(spark, [partial(KeyedTable(spark, root, view.table).replace, view.entries(events)) for view in views])
+def rebuild_views(events: DataFrame, root: str, views: Sequence[View] = ALL_VIEWS, with_history: bool = True) -> None:
+    """Replace each table whole. The tables are built side by side, each from just its own columns.
+
+    They remember whether ``events`` came ``with_history``, so :func:`load_history` does not add it again.
+    """
+
+    def rebuild(view: View) -> None:
+        table = KeyedTable(events.sparkSession, root, view.table)
+        table.rebuild(view.entries(deciding_events(events, view)), [_HISTORY] if with_history else [])
+
+    run_together(events.sparkSession, [partial(rebuild, view) for view in views])
 
 
 def reprocess_hours(events: DataFrame, root: str, view: View, period: Period) -> None:
@@ -39,6 +46,8 @@ def load_history(events: DataFrame, root: str, views: Sequence[View] = ALL_VIEWS
 
     The tables remember that they have it, so this can run before every start of the stream.
     """
-    spark = events.sparkSession
-    loads = [partial(KeyedTable(spark, root, view.table).load, view.entries(events), _HISTORY) for view in views]
-    run_together(spark, loads)
+
+    def load(view: View) -> None:
+        KeyedTable(events.sparkSession, root, view.table).load(view.entries(deciding_events(events, view)), _HISTORY)
+
+    run_together(events.sparkSession, [partial(load, view) for view in views])

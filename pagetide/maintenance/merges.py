@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import join_lookup, narrowed_to
+from pagetide.operators.joins import join_lookup
 from pagetide.plans import views
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
@@ -74,7 +74,7 @@ def merge_pages(stored: DataFrame, page_events: DataFrame, root: str, load_id: s
 
     # An inserted row carries its count, so only the rows that were there before need a join.
     directory, columns = table.read(), views.PAGE_BY_ID.columns
-    refused = narrowed_to(page_events, stored.select("page_id")).groupBy("page_id").count()
+    refused = page_events.groupBy("page_id").count()
     kept = directory.where("deliveries = 0").join(refused, "page_id", "left")
     inserted = directory.where("deliveries > 0")
     return kept.selectExpr(*columns, "false AS inserted", "coalesce(count, 0) AS ignored_events").unionByName(

@@ -8,9 +8,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The bound on the rows of a broadcast key filter: about 10 MB, which is selective for a few million keys.
-FILTER_WORDS = 2**18
-
 
 def join_lookup(
     rows: DataFrame,
@@ -33,16 +30,6 @@ def join_lookup(
     return rows.join(packed, same_key, how).drop("_digest", "_key")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``rows`` that agree with a row of ``wanted`` in its columns, and few others, without shuffling them.
-
-    This goes in front of an exact join. The wanted keys set three bits each in a Bloom filter that
-    is held as a table of 64-bit words. The table cannot exceed :data:`FILTER_WORDS` rows, so it is
-    always safe to broadcast; more keys only let more rows through. The key types must be equal.
-    """
-    digest = F.xxhash64(*wanted.columns)
-    word = F.expr(f"pmod(_digest, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {offset}) & 63))" for offset in (40, 46, 52)))
-    words = wanted.select(digest.alias("_digest")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.withColumn("_digest", digest).join(F.broadcast(words), may_match, "left_semi").drop("_digest")
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted`` in all its columns."""
+    return join_lookup(rows, wanted.distinct(), wanted.columns, "left_semi")

@@ -1,10 +1,9 @@
 """Previous values and running totals per key, without sending a whole key to one task.
 
-A plain window puts all rows of a key in one task. Here a sparse, hash-chosen set of rows serves as
-*cuts* that split each key's ordered rows into blocks, so a key is split in proportion to its size
-however its rows are spread over time. Every block after a cut is opened by a *seed* row: a copy of
-the cut that carries the totals of all earlier blocks. An ordinary window over each block then
-gives exactly what a window over the whole key would.
+A plain window puts all rows of a key in one task. Here a key's rows are cut into *blocks* by a coarser
+form of their order, such as a time slot. Each block is summed up in one row, and a window over those
+rows gives every later block a *seed*: the last values and the totals of all blocks before it. An
+ordinary window over a block and its seed then gives what a window over the whole key would.
 """
 
 from __future__ import annotations
@@ -15,13 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The average number of rows between two cuts.
-BLOCK_ROWS_SETTING = "spark.pagetide.blockRows"
-DEFAULT_BLOCK_ROWS = 25_000
-# The bound on everything that is collected or broadcast. Beyond it, blocks grow instead.
-MAX_CUTS = 65_535
-# A key that draws fewer cuts is small enough to stay whole.
-MIN_CUTS = 6
+from pagetide.functions.times import MINUTE, slot_of
 
 
 class Running(NamedTuple):
@@ -36,112 +29,51 @@ def row_position() -> Running:
     return Running(F.sum, F.lit(1).cast("bigint"))
 
 
+def time_block(time: str) -> Column:
+    """Blocks for an order by time: ten minutes each, so a key has some fifty thousand in a year."""
+    return slot_of(time, 10 * MINUTE)
+
+
+def number_block(number: str) -> Column:
+    """Blocks for an order by a counter: about a quarter of a million numbers each."""
+    return F.shiftright(number, 18)
+
+
 def over_ordered(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    block: Column,
     previous: Mapping[str, str] | None = None,
     running: Mapping[str, Running] | None = None,
 ) -> DataFrame:
     """Add columns that depend on the earlier rows of the same key.
 
-    ``order`` must be ascending, not null and unique within a key; with no ``keys`` it spans all
-    rows. ``previous`` maps new names to the columns to take from the row before, and ``running``
-    maps new names to running aggregates. ``rows`` is scanned up to three times, so pass a narrow
-    projection of a stored table.
+    ``order`` must be ascending, not null and unique within a key; with no ``keys`` it spans all rows.
+    ``block`` must never fall as that order rises. ``previous`` maps new names to the columns to take
+    from the row before, and ``running`` maps new names to running aggregates. ``rows`` is scanned twice,
+    so pass a narrow projection of a stored table.
     """
     previous, running = previous or {}, running or {}
-    result_columns = [*rows.columns, *previous, *running]
-    rows = rows.select("*", *(spec.value.alias(name) for name, spec in running.items()))
-
-    cuts, most_cuts = _choose_cuts(rows, keys, order, list(previous.values()))
-    if most_cuts == 0:
-        return _windowed(rows, keys, order, previous, running).select(*result_columns)
-
-    blocked = _with_block(rows, cuts, most_cuts, keys, order)
-    seeds = cuts.withColumn("_seed", F.lit(True))
-    if running:
-        seeds = _with_totals_before(seeds, blocked, keys, running)
-    seeded = blocked.drop("_is_split").unionByName(seeds, allowMissingColumns=True)
-    windowed = _windowed(seeded, [*keys, "_block"], order, previous, running)
-    return windowed.where(F.col("_seed").isNull()).select(*result_columns)
-
-
-def _windowed(
-    rows: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[str],
-    previous: Mapping[str, str],
-    running: Mapping[str, Running],
-) -> DataFrame:
-    window = Window.partitionBy(*partition).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns(
-        {name: F.lag(source).over(window) for name, source in previous.items()}
-        | {name: spec.aggregate(name).over(so_far) for name, spec in running.items()}
+    carried = list(dict.fromkeys(previous.values()))
+    blocked = rows.select("*", block.alias("_block"), *(spec.value.alias(name) for name, spec in running.items()))
+
+    last_row = [F.max(F.struct(*dict.fromkeys([*order, *carried]))).alias("_last")] if carried else []
+    totals = [spec.aggregate(name).alias(name) for name, spec in running.items()]
+    by_block = Window.partitionBy(*keys).orderBy("_block")
+    blocks_before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    summaries = blocked.groupBy(*keys, "_block").agg(*last_row, *totals)
+    seeds = summaries.select(
+        *keys,
+        "_block",
+        F.lag("_block").over(by_block).alias("_follows"),
+        *(F.lag("_last").over(by_block)[name].alias(name) for name in carried),
+        *(spec.aggregate(name).over(blocks_before).alias(name) for name, spec in running.items()),
     )
 
-
-def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """The cuts of the busy keys, each with the ``_block`` that it opens, and the most that one key has.
-
-    Cuts are the rows with the lowest hashes. They are fixed once, so every stage and retry sees the same.
-    """
-    spark = rows.sparkSession
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1)
-    same_key = Window.partitionBy(*keys)
-    cuts = (
-        rows.select(*dict.fromkeys([*keys, *order, *carried]))
-        .where(draw <= (2**63 - 1) // block_rows)
-        .orderBy(draw)
-        .limit(MAX_CUTS)
-        .withColumns({"_drawn": F.count("*").over(same_key), "_block": F.row_number().over(same_key.orderBy(*order))})
-        .where(F.col("_drawn") >= MIN_CUTS)
-        .drop("_drawn")
-    )
-    table = cuts.toArrow()
-    return spark.createDataFrame(table, cuts.schema), max(table["_block"].to_pylist(), default=0)
-
-
-def _with_block(
-    rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Add ``_block``, the number of the key's cuts before the row, and whether the key has any."""
-    place = F.struct(*order)
-    by_key = cuts.groupBy(*(F.col(key).alias(f"_cut_{key}") for key in keys)).agg(
-        F.sort_array(F.collect_list(place)).alias("_cuts")
-    )
-    if keys:
-        # Null is a key like any other, as it is for a window.
-        same_key = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys]
-        located = rows.join(F.broadcast(by_key), same_key, "left")
-    else:
-        located = rows.withColumn("_cuts", by_key.scalar())
-
-    # A binary search, one projection per step so that it stays in generated code. Never join on its
-    # result: the optimiser would inline the steps to trace the key, tripling its work with each.
-    located = located.withColumns({"_place": place, "_block": F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"_block + {2**bit}"
-        located = located.withColumn("_block", F.expr(f"IF(get(_cuts, {further} - 1) < _place, {further}, _block)"))
-    return located.select(*rows.columns, "_block", F.col("_cuts").isNotNull().alias("_is_split"))
-
-
-def _with_totals_before(
-    seeds: DataFrame, blocked: DataFrame, keys: Sequence[str], running: Mapping[str, Running]
-) -> DataFrame:
-    """Give each seed the totals of the blocks before its own. The window sees about two rows per cut."""
-    handed_on = (
-        blocked.where("_is_split")
-        .groupBy(*keys, (F.col("_block") + 1).alias("_block"))
-        .agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
-    )
-    so_far = Window.partitionBy(*keys).orderBy("_block")
-    return (
-        seeds.unionByName(handed_on, allowMissingColumns=True)
-        .withColumns({name: spec.aggregate(name).over(so_far) for name, spec in running.items()})
-        .where("_seed")
-    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_last("_follows"), *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {name: F.lag(source).over(in_block) for name, source in previous.items()}
+    added |= {name: spec.aggregate(name).over(so_far) for name, spec in running.items()}
+    seeded = blocked.unionByName(seeds.where("_follows IS NOT NULL"), allowMissingColumns=True)
+    return seeded.withColumns(added).where("_follows IS NULL").select(*rows.columns, *added)

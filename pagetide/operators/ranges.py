@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import DAY, MICROSECOND, micros_between, shifted, slot_of, slot_start
+from pagetide.functions.times import DAY, MICROSECOND, date_of, micros_between, shifted, slot_of, slot_start
 from pagetide.operators.joins import join_lookup
 
 # A key's rows are compared in shards of about this size.
 ROWS_PER_SHARD = 1_000
-# A filter on days names at most this many stretches. Beyond that, the closest ones are joined.
-MAX_STRETCHES = 8
 
 
 def join_points_to_ranges(points: DataFrame, point: Column, ranges: DataFrame, low: Column, high: Column) -> DataFrame:
@@ -46,32 +41,41 @@ def join_points_to_ranges(points: DataFrame, point: Column, ranges: DataFrame, l
     )
 
 
-def near_the_days_of(rows: DataFrame, time: str, reach: timedelta, start: str, end: str) -> Column:
-    """Whether the time from column ``start`` to ``end`` may come within ``reach`` of a ``time`` of ``rows``.
+def near_the_days_of(rows: DataFrame, time: str, reach: timedelta, start: str, end: str, end_date: str) -> Column:
+    """Whether the time from column ``start`` to ``end`` comes within ``reach`` of the day of a ``time`` of ``rows``.
 
-    The condition consists of constants, so a scan can skip the files of other days. It leaves out the
-    longest gaps between the days of ``rows``, so one event dated years off does not bring in the years.
+    The condition consists of constants, so a scan can skip the files of all other days, and their folders
+    if it is partitioned by ``end_date``. One event dated years off does not bring in the years between.
     """
     # One row per day of the calendar at most.
-    days = sorted(day for (day,) in rows.select(slot_of(time, DAY)).dropna().distinct().collect())
-    gaps = sorted(pairwise(days), key=lambda gap: gap[1] - gap[0], reverse=True)[: MAX_STRETCHES - 1]
-    bounds = sorted([*days[:1], *(day for gap in gaps for day in gap), *days[-1:]])
-    overlaps = [
-        (F.col(end) >= shifted(slot_start(F.lit(first), DAY), -reach))
-        & (F.col(start) < shifted(slot_start(F.lit(last + 1), DAY), reach))
-        for first, last in zip(bounds[::2], bounds[1::2])
-    ]
-    return reduce(or_, overlaps, F.lit(False))
-
-
-def pairs_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, unlike: str) -> DataFrame:
+    days = {day for (day,) in rows.select(slot_of(time, DAY)).dropna().distinct().collect()}
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-1, 1))
+
+    def is_near(first: int, last: int) -> Column:
+        low, high = shifted(slot_start(F.lit(first), DAY), -reach), shifted(slot_start(F.lit(last + 1), DAY), reach)
+        near = (F.col(end) >= low) & (F.col(start) < high) & (F.col(end_date) >= date_of(low))
+        return near & (F.col(end_date) <= date_of(high)) if start == end else near
+
+    return _any_of([F.lit(False), *map(is_near, firsts, lasts)])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of alternatives. A chain of thousands would exhaust the planner's stack."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
+def pairs_within(
+    rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, unlike: str, is_new: str = "true"
+) -> DataFrame:
     """Pairs of a key's rows that differ in ``unlike`` and lie more than zero and at most ``reach`` apart.
 
-    Returns the keys and the structs ``earlier`` and ``later``. The work follows the number of pairs
-    found. A row meets only those of its own time slot and the one before, and not those with which it
-    shares the key's prevailing time or value. A crowded key is compared in shards, on many tasks.
+    At least one row of a pair meets the condition ``is_new``. Returns the keys and the structs ``earlier``
+    and ``later``. The work follows the number of pairs found. A row meets only those of its own time slot
+    and the one before, not those with which it shares the key's prevailing time or value, and no old row
+    if it is old itself. A crowded key is compared in shards, on many tasks.
     """
-    candidates = _with_traits(rows, keys, time, unlike)
+    candidates = _with_traits(rows, keys, time, unlike, is_new)
     # Inside a struct, null is a key like any other.
     key, row = F.struct(*keys).alias("_key"), F.struct(*(name for name in rows.columns if name not in keys))
     slot = slot_of(time, reach)
@@ -81,7 +85,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedel
     later = (
         candidates.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
         .select(key, row.alias("later"), "_slot", "_traits", "_shards")
-        .withColumn("_traits", F.explode(F.expr("filter(sequence(0, 3), other -> (other & _traits) = 0)")))
+        .withColumn("_traits", F.explode(F.expr("filter(sequence(0, 7), other -> (other & _traits) = 0)")))
         .withColumn("_shard", F.explode(F.expr("sequence(0, _shards - 1)")))
     )
     return (
@@ -92,11 +96,11 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedel
     )
 
 
-def _with_traits(rows: DataFrame, keys: Sequence[str], time: str, unlike: str) -> DataFrame:
+def _with_traits(rows: DataFrame, keys: Sequence[str], time: str, unlike: str, is_new: str) -> DataFrame:
     """The rows of the keys that vary in both columns, with their key's number of ``_shards``.
 
-    The two bits of ``_traits`` say in which of the columns a row equals a randomly drawn row of its
-    key. A value that nearly all of them share is thereby nearly sure to be marked.
+    Two bits of ``_traits`` say in which of the columns a row equals a randomly drawn row of its key. A
+    value that nearly all of them share is thereby nearly sure to be marked. A third marks the old rows.
     """
     most_shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     varied = rows.groupBy(*keys).agg(
@@ -104,5 +108,5 @@ def _with_traits(rows: DataFrame, keys: Sequence[str], time: str, unlike: str) -
         F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(most_shards)).alias("_shards"),
         F.min_by(F.struct(time, unlike), F.xxhash64(time, unlike)).alias("_drawn"),
     )
-    traits = F.expr(f"int({time} = _drawn.{time}) + 2 * int({unlike} = _drawn.{unlike})")
+    traits = F.expr(f"int({time} = _drawn.{time}) + 2 * int({unlike} = _drawn.{unlike}) + 4 * int(NOT ({is_new}))")
     return join_lookup(rows, varied.where("_varies"), keys).withColumn("_traits", traits)

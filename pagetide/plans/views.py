@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, Period, hour_of, shifted
+from pagetide.operators.joins import join_lookup
 from pagetide.sinks.spec import TableSpec
-from pagetide.sources.messages import ARRIVAL_TYPE, EVENT_COLUMNS
+from pagetide.sources.messages import ARRIVAL_TYPE, EVENT_COLUMNS, landed_events
 
 # What a table can ask of an event, and the event column that decides it.
 NEED_COLUMNS = {"domain": "domain", "time": "created_ts", "user": "user_id", "page": "page_id", "bot": "is_bot"}
@@ -213,7 +214,24 @@ USER_ACTIVITY_BY_ID = replace(
 VIEWS_BY_NAME = {view.name: view for view in (*ALL_VIEWS, PAGE_BY_DOMAIN_AND_ID)}
 
 
+def deciding_events(events: DataFrame, view: View) -> DataFrame:
+    """A part of a batch of ``events`` that gives ``view`` the same content as all of them.
+
+    Finding each key's first row sorts the events, which is wasted on the few rows of the domain register.
+    There, hashing finds each domain's first landed place and first logged time, and only those events go on.
+    """
+    if view is not DOMAINS:
+        return events
+    entering = events.where(meets(view.needs))
+    place, time = F.expr("IF(arrival.appended_at IS NULL, arrival.log_offset, NULL)"), F.col("arrival.appended_at")
+    firsts = entering.groupBy("domain").agg(F.min(place).alias("first_place"), F.min(time).alias("first_time"))
+    is_first = (place == F.col("first_place")) | (time == F.col("first_time"))
+    return join_lookup(entering, firsts, ["domain"]).where(is_first).select(*events.columns)
+
+
 def computed_view(page_events: DataFrame, view: View, period: Period | None = None) -> DataFrame:
     """The content of ``view`` for landed events, cut to ``period`` at the file scan if it is an hourly one."""
+    if view is DOMAINS:
+        return view.compute(deciding_events(landed_events(page_events), view))
     events = page_events.where(period.holds("created_ts")) if period and view.is_hourly else page_events
     return view.compute(events.withColumnRenamed("arrival_seq", "arrival"))

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, MINUTE, date_of, hour_of, millis_between, seconds_between, shifted
-from pagetide.operators.joins import join_lookup, narrowed_to
-from pagetide.operators.ordered import Running, over_ordered
+from pagetide.functions.times import DAY, HOUR, MINUTE, date_of, hour_of, millis_between, seconds_between, shifted
+from pagetide.operators.joins import join_lookup, semi_join
+from pagetide.operators.ordered import Running, number_block, over_ordered
 from pagetide.serving.lookback import REPORT_HOURS, SETTLING_TIME
 from pagetide.sources.messages import dated_ahead
 
 ALLOWANCE_MINUTES = (1, 10, 60, 120, 360, 1440, 10080)
 
+_MOVES = ("created", "arrived", "misdated")
+
 
 def restated_hours(page_events: DataFrame) -> DataFrame:
     """The hourly counts that grew after their hour entered the report, or even after it had left."""
@@ -44,6 +47,7 @@ def losses_by_allowance(page_events: DataFrame, allowance_minutes: Sequence[int]
         events.select("arrival_seq", "created_ts", date_of("arrived_at").alias("arrival_day")),
         keys=[],
         order=["arrival_seq"],
+        block=number_block("arrival_seq"),
         running={"newest": Running(F.max, F.col("created_ts"))},
     )
     losses = [
@@ -68,35 +72,48 @@ def lag_quantiles(page_events: DataFrame, accuracy: int = 2_000) -> DataFrame:
     Each figure is a delay that occurred and whose rank is off by about 1 / ``accuracy`` at most.
     """
     events = page_events.dropna(subset=["domain", "created_ts"])
-    # A group's summaries all meet in one task, so their number follows the cores and not the input files.
-    tasks = 2 * events.sparkSession.sparkContext.defaultParallelism
-    lags = events.select("domain", millis_between("created_ts", "arrived_at").alias("lag")).coalesce(tasks)
-    summary = (F.count("*").alias("event_count"), F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy).alias("ms"))
+    lags = events.select("domain", millis_between("created_ts", "arrived_at").alias("lag"))
+    # A rollup of no rows has no overall row, so one row is added that counts for nothing.
+    blank = events.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "NULL")
     return (
-        lags.groupBy("domain")
-        .agg(*summary)
-        .unionByName(lags.agg(*summary), allowMissingColumns=True)
+        lags.union(blank)
+        .rollup("domain")
+        .agg(
+            F.count("lag").alias("event_count"),
+            F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy).alias("ms"),
+            F.grouping("domain").alias("is_overall"),
+        )
+        .where("domain IS NOT NULL OR is_overall = 1")
         .selectExpr("domain", "event_count", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
     )
 
 
-def backlog(page_events: DataFrame) -> DataFrame:
-    """Per domain, the events that were created but had not arrived at the end of each hour in which either happened.
+def backlog(page_events: DataFrame, longest_delay: timedelta = 90 * DAY) -> DataFrame:
+    """Per domain and hour, the events that were ``created``, that ``arrived``, and the ``backlog`` at its end.
 
-    An outage shows as a backlog that climbs and then drains. An event that is dated after its arrival
-    counts as created on arrival.
+    Every hour has a row in which something moved or a backlog stood, so an outage shows as a backlog that
+    climbs and then drains. An event that is dated after its arrival counts as created on arrival. One that
+    claims to be more than ``longest_delay`` old is not believed, and counts only as ``misdated``.
     """
-    hours = (hour_of(F.least("created_ts", "arrived_at")).alias("made_in"), hour_of("arrived_at").alias("came_in"))
+    is_misdated = shifted("created_ts", longest_delay) < F.col("arrived_at")
+    made_at = F.when(is_misdated, F.col("arrived_at")).otherwise(F.least("created_ts", "arrived_at"))
+    moves = (
+        page_events.dropna(subset=["domain", "created_ts"])
+        .groupBy("domain", hour_of(made_at).alias("made_in"), hour_of("arrived_at").alias("came_in"))
+        .agg(F.count_if(~is_misdated).alias("n"), F.count_if(is_misdated).alias("odd"))
+        .selectExpr("domain", "stack(2, made_in, n, 0L, 0L, came_in, 0L, n, odd) AS (hour, created, arrived, misdated)")
+        .groupBy("domain", "hour")
+        .agg(*(F.sum(name).alias(name) for name in _MOVES))
+    )
     # A domain has a row per hour by the time of the window.
-    so_far = Window.partitionBy("domain").orderBy("hour_start")
+    by_hour = Window.partitionBy("domain").orderBy("hour")
+    stands_until = F.when(F.col("backlog") > 0, shifted(F.lead("hour").over(by_hour), -HOUR)).otherwise(F.col("hour"))
     return (
-        page_events.dropna(subset=["domain", "created_ts"])
-        .groupBy("domain", *hours)
-        .count()
-        .selectExpr("domain", "stack(2, made_in, count, 0L, came_in, 0L, count) AS (hour_start, created, arrived)")
-        .groupBy("domain", "hour_start")
-        .agg(F.sum("created").alias("created"), F.sum("arrived").alias("arrived"))
-        .withColumn("backlog", F.sum(F.col("created") - F.col("arrived")).over(so_far))
+        moves.withColumn("backlog", F.sum(F.col("created") - F.col("arrived")).over(by_hour))
+        .withColumn("last_hour", stands_until)
+        .withColumn("second", F.expr("explode(sequence(unix_seconds(hour), unix_seconds(last_hour), 3600))"))
+        .withColumn("hour_start", F.timestamp_seconds("second"))
+        .selectExpr("domain", "hour_start", *(f"IF(hour_start = hour, {n}, 0) AS {n}" for n in _MOVES), "backlog")
     )
 
 
@@ -106,7 +123,7 @@ def premature_lookups(page_events: DataFrame, requests: DataFrame) -> DataFrame:
     This tells a "not found" that a faster feed would have avoided (``too_early``) from one for a page
     that does not exist (``unknown``), and says how long the unluckiest caller would have had to wait.
     """
-    asked_for = narrowed_to(page_events, requests.select("page_id"))
+    asked_for = semi_join(page_events, requests.select("page_id"))
     arrivals = asked_for.groupBy("page_id").agg(F.min("arrived_at").alias("arrived_at"))
     return (
         join_lookup(requests, arrivals, ["page_id"], "left")

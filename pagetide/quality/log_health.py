@@ -9,18 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.functions.json_text import is_json_value, utf8_text
+from pagetide.functions.json_text import NUMBER, STRING_TAIL, is_json_value, utf8_text
 from pagetide.functions.times import hour_of
 from pagetide.ingest.feed import OUTCOMES, route_frames
-from pagetide.operators.ordered import over_ordered
+from pagetide.operators.ordered import number_block, over_ordered
 from pagetide.sources.messages import RAW_MESSAGE
 
-# From the grammar of JSON: unescaped characters, the rest of a string after its opening quote, and a number.
-_UNESCAPED = r"[\]-\x{10FFFF}#-\[ !]*+"
-_STRING_TAIL = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+"'
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
 # Names, punctuation and keywords up to the next string or number value, and then that value.
-_UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_TAIL}\s*+:)*+)(?:("){_STRING_TAIL}|{_NUMBER})'
+_UP_TO_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{STRING_TAIL}\s*+:)*+)(?:("){STRING_TAIL}|{NUMBER})'
 # Keeps what precedes the value. A string becomes " 0" and a number 0, so they differ when read as text.
 _PLACEHOLDER = "$1$2 0$2"
 
@@ -49,6 +45,7 @@ def offset_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
         reduce(DataFrame.union, positions),
         keys=["log_name", "log_partition"],
         order=["log_offset"],
+        block=number_block("log_offset"),
         previous={"offset_before": "log_offset", "appended_before": "appended_at"},
     )
     return neighbours.where("log_offset > offset_before + 1").selectExpr(
@@ -77,9 +74,13 @@ def field_profile(raw_records: DataFrame) -> DataFrame:
         _members(F.col("member.value")),
         lambda inner: inner.withField("key", F.concat_ws(".", "member.key", inner["key"])),
     )
+    # A name with a dot in it can spell the path of a nested field, and the record still counts once.
     return (
         members.withColumn("field", F.explode(F.concat(F.array("member"), inner_members)))
-        .groupBy(F.col("field.key").alias("field_path"), _json_type(F.col("field.value")).alias("json_type"))
+        .withColumns({"field_path": F.col("field.key"), "json_type": _json_type(F.col("field.value"))})
+        .select(F.md5("shape"), "records", "first", "last", "field_path", "json_type")
+        .distinct()
+        .groupBy("field_path", "json_type")
         .agg(
             F.sum("records").alias("record_count"),
             F.min("first").alias("first_seen"),

@@ -1,11 +1,11 @@
 WITH e AS (
-  SELECT domain, date_trunc('hour', least(created_ts, arrived_at)) AS made_in, date_trunc('hour', arrived_at) AS came_in
+  SELECT domain, created_ts + INTERVAL 90 DAY < arrived_at AS is_misdated, date_trunc('hour', arrived_at) AS came_in,
+         CASE WHEN is_misdated THEN came_in ELSE date_trunc('hour', least(created_ts, arrived_at)) END AS made_in
   FROM page_events WHERE domain IS NOT NULL AND created_ts IS NOT NULL
-), hours AS (
-  SELECT domain, made_in AS hour_start FROM e UNION SELECT domain, came_in FROM e
 )
-SELECT hours.domain, hour_start,
-       count(*) FILTER (made_in = hour_start) AS created, count(*) FILTER (came_in = hour_start) AS arrived,
-       count(*) FILTER (came_in > hour_start) AS backlog
-FROM hours JOIN e ON e.domain = hours.domain AND hour_start BETWEEN made_in AND came_in
-GROUP BY hours.domain, hour_start
+SELECT domain, hour_start,
+       count(*) FILTER (made_in = hour_start AND NOT is_misdated) AS created,
+       count(*) FILTER (came_in = hour_start AND NOT is_misdated) AS arrived,
+       count(*) FILTER (is_misdated) AS misdated, count(*) FILTER (came_in > hour_start) AS backlog
+FROM (SELECT *, unnest(generate_series(made_in, came_in, INTERVAL 1 HOUR)) AS hour_start FROM e)
+GROUP BY domain, hour_start

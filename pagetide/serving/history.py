@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, each_hour_from, hour_of, slot_of
 from pagetide.operators.joins import join_lookup
-from pagetide.operators.ordered import Running, over_ordered
+from pagetide.operators.ordered import Running, over_ordered, time_block
 from pagetide.operators.ranking import top_per_group
 from pagetide.plans import views
 from pagetide.serving.lookback import REPORT_HOURS
@@ -69,6 +69,7 @@ def article_counts_at_request(page_events: DataFrame, requests: DataFrame) -> Da
         materialize(arrivals.unionByName(questions, allowMissingColumns=True), "timeline"),
         keys=["domain"],
         order=["moment", "is_request", "request_id"],
+        block=time_block("moment"),
         running={
             "article_count": Running(F.sum, F.col("pages")),
             "last_arrived_at": Running(F.max, F.col("arrived_at")),

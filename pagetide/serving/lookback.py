@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import EPOCH, HOUR, Period, as_utc, from_micros, hour_of, shifted
+from pagetide.functions.times import EPOCH, HOUR, Period, as_utc, hour_of, shifted, slot_of
 
 SETTLING_TIME = HOUR
 REPORT_HOURS = 6
@@ -15,7 +15,7 @@ REPORT_HOURS = 6
 DEFAULT_AS_OF = datetime(2024, 1, 15, 12, 34, 56, tzinfo=UTC)
 
 # A look-back may ask for more hours than the calendar has.
-_FIRST_DAY = datetime.min.replace(tzinfo=UTC)
+_FIRST_DAY, _LAST_DAY = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
 
 
 def settled_hours(as_of: datetime, hours: int = REPORT_HOURS) -> Period:
@@ -29,10 +29,12 @@ def settled_until(now: Column) -> Column:
     return shifted(hour_of(now), -SETTLING_TIME)
 
 
-def hours_covered(ranges: DataFrame, hours: int = REPORT_HOURS) -> Period:
-    """The shortest period that holds the ``hours`` before every ``range_end`` of ``ranges``."""
-    first, last = ranges.agg(F.unix_micros(F.min("range_end")), F.unix_micros(F.max("range_end"))).first()
-    return Period(EPOCH, EPOCH) if first is None else Period(from_micros(first) - hours * HOUR, from_micros(last))
+def hours_covered(ranges: DataFrame, hours: Column | int = REPORT_HOURS) -> Period:
+    """The shortest period of the calendar that holds the ``hours`` before every ``range_end`` of ``ranges``."""
+    end = slot_of("range_end", HOUR)
+    bounds = ranges.where(F.lit(hours) > 0).agg(F.min(end - hours), F.max(end)).first()
+    earliest, latest = ((day - EPOCH) // HOUR for day in (_FIRST_DAY, _LAST_DAY))
+    return Period(*(EPOCH + min(max(slot or 0, earliest), latest) * HOUR for slot in bounds))
 
 
 def period_labels(period: Period) -> dict[str, Column]:

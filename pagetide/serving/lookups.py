@@ -6,7 +6,7 @@ broadcast: adaptive execution does so when a side proves small, and splits a pop
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, parse_instant, slot_of
@@ -15,6 +15,7 @@ from pagetide.operators.ranges import join_points_to_ranges
 from pagetide.operators.ranking import top_rows
 from pagetide.serving.lookback import settled_until
 from pagetide.serving.reports import activity_entries
+from pagetide.workspace import materialize
 
 
 def keyed_requests(api_requests: DataFrame, endpoint: str, key: str, *columns: str) -> DataFrame:
@@ -23,16 +24,16 @@ def keyed_requests(api_requests: DataFrame, endpoint: str, key: str, *columns: s
     return asked.select("request_id", F.col("path_key").alias(key), *columns).distinct()
 
 
-def requested_ranges(api_requests: DataFrame) -> DataFrame:
-    """The distinct look-back ranges of the valid active-users requests.
+def requested_now() -> Column:
+    """The time that an active-users request asks about: its ``now_text`` if it has one, null if that is unreadable."""
+    return F.when(F.col("now_text") != "", parse_instant(F.col("now_text"))).otherwise(F.col("requested_at"))
 
-    A request may override its own time with ``now_text``. One whose override is unreadable, or that
-    asks for no hours, is passed over.
-    """
-    now = F.when(F.col("now_text") != "", parse_instant(F.col("now_text"))).otherwise(F.col("requested_at"))
+
+def requested_ranges(api_requests: DataFrame) -> DataFrame:
+    """The distinct look-back ranges of the active-users requests that have a readable time and a number of hours."""
     return (
-        api_requests.where("endpoint = 'active-users' AND lookback_hours > 0")
-        .select(settled_until(now).alias("range_end"), "lookback_hours")
+        api_requests.where("endpoint = 'active-users' AND lookback_hours IS NOT NULL")
+        .select(settled_until(requested_now()).alias("range_end"), "lookback_hours")
         .distinct()
         .where("range_end IS NOT NULL")
     )
@@ -43,16 +44,19 @@ def domain_list(page_count_by_domain: DataFrame) -> DataFrame:
     return page_count_by_domain.select(F.row_number().over(Window.orderBy("domain")).alias("place"), "domain")
 
 
-def pages_of_users(pages_by_user: DataFrame, asked: DataFrame) -> DataFrame:
-    """A row per page of each ``user_id`` in ``asked``, or one row of nulls for a user without pages.
+def pages_of_users(wanted_pages: DataFrame, users: DataFrame) -> DataFrame:
+    """``wanted_pages``, which are those of the distinct ``users``, and a row of nulls for each who has none.
 
-    An outer join from the users would send all pages of a busy one to a single task, so those with
-    pages and those without are found separately.
+    An outer join from the users would send all pages of a busy one to a single task. So the pages are
+    written down once, and the users without any are found from that.
     """
-    wanted = asked.select("user_id").distinct()
-    without_pages = wanted.join(pages_by_user.select("user_id").distinct(), "user_id", "left_anti")
-    pages = join_lookup(pages_by_user, wanted, ["user_id"], "left_semi")
-    return pages.unionByName(without_pages, allowMissingColumns=True)
+    pages = materialize(wanted_pages, "wanted-pages")
+    return pages.unionByName(users_without(pages, users), allowMissingColumns=True)
+
+
+def users_without(pages: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``users`` who have none of ``pages``."""
+    return users.join(pages.select("user_id").distinct(), "user_id", "left_anti")
 
 
 def article_counts(page_count_by_domain: DataFrame, asked: DataFrame) -> DataFrame:
@@ -69,19 +73,25 @@ def pages_by_id(page_by_id: DataFrame, asked: DataFrame) -> DataFrame:
     return pages.fillna({"found": False}).select(*asked.columns, "found", "domain", "page_title")
 
 
+def hours_of_ranges(hours: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each range with the rows whose ``hour_start`` lies in the ``lookback_hours`` before its ``range_end``.
+
+    A range that reaches back for years costs no more than the rows that it finds.
+    """
+    end = slot_of("range_end", HOUR)
+    return join_points_to_ranges(hours, slot_of("hour_start", HOUR), ranges, end - F.col("lookback_hours"), end)
+
+
 def activity_in_ranges(user_activity: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each range, the activity of the ``lookback_hours`` before ``range_end``, by hour and id.
+    """For each range, the activity of its hours, by hour and id.
 
-    Ranges are matched with the hours that have any activity, so one that reaches back for years
-    costs no more than the rows that it returns.
+    Most ranges want the same few hours, so an hour's entries are joined to them in many shards.
     """
-    activity = activity_entries(user_activity)
-    hours, end = activity.select("hour_start").distinct(), slot_of("range_end", HOUR)
-    hours_of_ranges = join_points_to_ranges(
-        hours, slot_of("hour_start", HOUR), ranges, low=end - F.col("lookback_hours"), high=end
-    )
+    shard = F.pmod(F.xxhash64("id"), F.lit(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    activity = materialize(activity_entries(user_activity), "activity").withColumn("shard", shard)
+    wanted = hours_of_ranges(activity.select("hour_start", "shard").distinct(), ranges)
     order = ["range_end", "lookback_hours", "hour_start", "id", "name"]
-    return hours_of_ranges.join(activity, "hour_start").select(*order, "page_count").orderBy(*order)
+    return wanted.join(activity, ["hour_start", "shard"]).select(*order, "page_count").orderBy(*order)
 
 
 def peek(table: DataFrame, rows: int = 10) -> DataFrame:

@@ -5,14 +5,21 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.operators.joins import narrowed_to
+from pagetide.maintenance.backfill import load_history
+from pagetide.operators.joins import semi_join
 from pagetide.plans import views
 from pagetide.plans.views import computed_view
 from pagetide.serving import history, lookups, reports, responses
 from pagetide.serving.lookback import DEFAULT_AS_OF, REPORT_HOURS, hours_covered, settled_hours
+from pagetide.serving.service import LOOKUP_VIEWS, ServingTables
+from pagetide.sources.logs import processed_log
+from pagetide.sources.messages import landed_events
 from pagetide.sources.tables import page_events, read_table
-from pagetide.workspace import materialize
+from pagetide.streaming.runner import Run, await_all
+from pagetide.streaming.views import start_views
+from pagetide.workspace import materialize, new_folder
 
 
 def _requests(spark: SparkSession, data_dir: str, endpoint: str, key: str, *columns: str) -> DataFrame:
@@ -34,7 +41,8 @@ def serve_bot_pages_by_domain(
     """How many pages bots created on each known domain in the last settled hours."""
     events, period = page_events(spark, data_dir), settled_hours(as_of, hours)
     bot_pages = computed_view(events, views.BOT_PAGES_PER_DOMAIN, period)
-    return reports.bot_pages_by_domain(bot_pages, computed_view(events, views.DOMAINS), period)
+    registering = events.where(views.meets(views.DOMAINS.needs))
+    return reports.bot_pages_by_domain(bot_pages, registering.select("domain").distinct(), period)
 
 
 def serve_top_users(
@@ -57,7 +65,8 @@ def serve_active_users_total(
 def serve_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, who created pages in each look-back range that the logged requests ask for."""
     ranges = lookups.requested_ranges(read_table(spark, data_dir, "api_requests"))
-    return lookups.activity_in_ranges(computed_view(page_events(spark, data_dir), views.USER_ACTIVITY), ranges)
+    period = hours_covered(ranges, F.col("lookback_hours"))
+    return lookups.activity_in_ranges(computed_view(page_events(spark, data_dir), views.USER_ACTIVITY, period), ranges)
 
 
 def serve_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +76,9 @@ def serve_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of every user that the logged requests ask for."""
-    asked = _requests(spark, data_dir, "pages-by-user", "user_id")
-    events = narrowed_to(page_events(spark, data_dir), asked.select("user_id"))
-    return lookups.pages_of_users(computed_view(events, views.PAGES_BY_USER), asked)
+    users = _requests(spark, data_dir, "pages-by-user", "user_id").select("user_id").distinct()
+    events = semi_join(page_events(spark, data_dir), users)
+    return lookups.pages_of_users(computed_view(events, views.PAGES_BY_USER), users)
 
 
 def serve_articles_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +90,25 @@ def serve_articles_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_page_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request for a page by its id, or say that it was not found."""
     asked = _requests(spark, data_dir, "page", "page_id")
-    events = narrowed_to(page_events(spark, data_dir), asked.select("page_id"))
+    events = semi_join(page_events(spark, data_dir), asked.select("page_id"))
     return lookups.pages_by_id(computed_view(events, views.PAGE_BY_ID), asked)
 
 
+def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the lookup tables from the history and the live log, and answer the logged lookups from them as JSON."""
+    root = new_folder(spark, "lookup-tables")
+    load_history(landed_events(page_events(spark, data_dir)), root, LOOKUP_VIEWS)
+    await_all(start_views(processed_log(data_dir).stream(spark), root, Run(f"{root}/checkpoint"), LOOKUP_VIEWS))
+    return ServingTables(spark, root).lookup_answers(read_table(spark, data_dir, "api_requests"))
+
+
+def answer_active_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the user activity table from the live log, and answer the logged active-users requests from it as JSON."""
+    root, kept = new_folder(spark, "activity-table"), [views.USER_ACTIVITY]
+    await_all(start_views(processed_log(data_dir).stream(spark), root, Run(f"{root}/checkpoint"), kept))
+    return ServingTables(spark, root).activity_answers(read_table(spark, data_dir, "api_requests"))
+
+
 def render_report_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render, once each, the JSON answers to all the logged requests for a report or the domain list."""
     wanted = materialize(responses.requested_reports(read_table(spark, data_dir, "api_requests")), "wanted-reports")

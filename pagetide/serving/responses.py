@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.json_text import compact_json
 from pagetide.functions.times import HOUR, each_hour_from, floor_div, hour_label, shifted
 from pagetide.operators.ordered import over_ordered, row_position
 from pagetide.operators.ranking import top_per_group
@@ -54,7 +55,8 @@ def report_documents(
 
 def page_list_documents(pages_by_user: DataFrame, part_size: int = 100) -> DataFrame:
     """Every user's pages in the order of their ids, as documents of up to ``part_size``, numbered from 1."""
-    numbered = over_ordered(pages_by_user, ["user_id"], ["page_id"], running={"position": row_position()})
+    id_prefix = F.substring("page_id", 1, 4)
+    numbered = over_ordered(pages_by_user, ["user_id"], ["page_id"], id_prefix, running={"position": row_position()})
     pages = F.sort_array(F.collect_list(F.struct("page_id", "page_title", "domain", "is_bot")))
     return (
         numbered.groupBy("user_id", (floor_div(F.col("position") - 1, part_size) + 1).alias("part"))
@@ -112,4 +114,4 @@ def _labels(start: Column, end: Column) -> list[Column]:
 
 
 def _body(document: Column) -> Column:
-    return F.to_json(document, {"ignoreNullFields": "false"}).alias("body")
+    return compact_json(document).alias("body")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import Period, instant
 from pagetide.plans import views
 from pagetide.plans.stored import stored_view
-from pagetide.serving import lookups, reports, responses
-from pagetide.serving.lookback import REPORT_HOURS, settled_hours
+from pagetide.serving import answers, lookups, reports, responses
+from pagetide.serving.lookback import REPORT_HOURS, hours_covered, settled_hours
 from pagetide.sinks.keyed import KeyedTable
 
+LOOKUP_VIEWS = (views.PAGE_BY_ID, views.PAGE_COUNT_BY_DOMAIN, views.PAGES_BY_USER)
+
 
 class ServingTables:
     """The serving tables under ``root``. Every answer reads only the days or the key that it needs."""
@@ -79,5 +81,15 @@ class ServingTables:
         pages = self.table(views.PAGE_BY_ID).where(F.col("page_id") == page_id)
         return lookups.pages_by_id(pages, self._question(page_id=F.lit(page_id)))
 
+    def lookup_answers(self, requests: DataFrame) -> DataFrame:
+        """The JSON answers to a whole log of page, articles-count and pages-by-user requests."""
+        return answers.lookup_answers(requests, self.table)
+
+    def activity_answers(self, requests: DataFrame) -> DataFrame:
+        """The JSON answers to a whole log of active-users requests."""
+        ranges = lookups.requested_ranges(requests)
+        period = hours_covered(ranges, F.col("lookback_hours"))
+        return answers.activity_answers(self.table(views.USER_ACTIVITY, period), ranges)
+
     def _question(self, **columns: Column) -> DataFrame:
         return self._spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))

@@ -65,6 +65,11 @@ class Commit:
         """Whether ``write`` has already taken effect."""
         return write is not None and self.batches.get(write.writer, -1) >= write.batch
 
+    def with_loads(self, loads: Sequence[WriteId]) -> Commit:
+        """This commit as if its only writers had been its stream and ``loads``."""
+        stream = {writer: batch for writer, batch in self.batches.items() if writer.startswith(_STREAM)}
+        return Commit(self.version, self.parts, {**stream, **dict(loads)})
+
 
 class TableFolder:
     """The parts and commits under ``path``."""

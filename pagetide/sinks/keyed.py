@@ -2,7 +2,7 @@
 
 An upsert writes only its own rows, one per key. A read applies the table's merge rule across the
 writes; filters on the key reach the files first. Recent writes are folded together as they pile
-up, so a read meets few of them however long a stream has run.
+up, so a read meets few of them. Older ones are left to :meth:`KeyedTable.compact`.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROSECOND, Period, date_of, from_micros, instant, to_micros
-from pagetide.operators.joins import narrowed_to
+from pagetide.operators.joins import semi_join
 from pagetide.sinks.commits import Commit, Part, TableFolder, WriteId
 from pagetide.sinks.spec import REMOVED, REVISION, TableSpec
 
 # This many writes of one level are folded into one of the next.
 FOLD_WIDTH = 8
+# Folding stops at this level, so what a batch may have to rewrite does not grow with the table's age.
+TOP_LEVEL = 3
 
 
 class KeyedTable:
@@ -40,15 +42,15 @@ class KeyedTable:
         return self._for_readers(self._merged(self.folder.latest().parts, period))
 
     def read_narrowed(self, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
-        """All rows that agree with a row of ``wanted``, whose columns must be key columns, and few others.
+        """The rows that agree with a row of ``wanted``, whose columns must be key columns.
 
-        The rest is dropped at the scan, so a small batch that revises a large table shuffles little.
-        So are the rows that fail ``where``. It must hold for a key's latest write if it holds for any.
+        The rest is dropped before the writes are merged. Rows that fail ``where``, which may name the folder
+        column, are dropped at the scan. It must hold for a key's latest write if it holds for any.
         """
         if strangers := set(wanted.columns) - set(self.spec.key):
             raise ValueError(f"{sorted(strangers)} are not in the key of {self.spec.name}")
         parts = self.folder.latest().parts
-        return self._for_readers(self._across_writes(narrowed_to(self._written(parts).where(where), wanted), parts))
+        return self._for_readers(self._across_writes(semi_join(self._written(parts, where), wanted), parts))
 
     def read_set_aside(self) -> DataFrame:
         """The rows that :meth:`read` leaves out because their ``required`` key column is null."""
@@ -86,6 +88,11 @@ class KeyedTable:
         if not commit.includes(write):
             self.folder.commit(commit, [self._write(self._one_per_key(rows, commit))], write)
 
+    def rebuild(self, rows: DataFrame, loads: Sequence[WriteId] = ()) -> None:
+        """Replace the content by ``rows``, which hold these ``loads`` and no others. A stream keeps its place."""
+        commit = self.folder.latest()
+        self.folder.commit(commit.with_loads(loads), [self._write(self._one_per_key(rows, commit))])
+
     def replace_period(self, rows: DataFrame, period: Period) -> None:
         """Replace the keys in ``period`` by those of ``rows``. No other row is read or rewritten."""
         commit = self.folder.latest()
@@ -100,8 +107,7 @@ class KeyedTable:
         Reads then need no shuffle, and each file holds one span of time or one range of keys.
         """
         commit = self.folder.latest()
-        rows = self._live(self._merged(commit.parts))
-        self.folder.commit(commit, [self._write(rows if self.spec.time else rows.repartitionByRange(*self.spec.key))])
+        self.folder.commit(commit, [self._write(self._live(self._merged(commit.parts)))])
 
     def _one_per_key(self, rows: DataFrame, previous: Commit) -> DataFrame:
         if REVISION in self.spec.columns:
@@ -111,18 +117,24 @@ class KeyedTable:
         return self.spec.merge(rows.selectExpr(*typed))
 
     def _fold_recent(self, commit: Commit) -> None:
-        """Each row is rewritten once per level, and levels grow with the logarithm of the writes."""
-        level = 0
-        while len(peers := [part for part in commit.parts if part.level == level]) >= FOLD_WIDTH:
-            level += 1
-            others = [part for part in commit.parts if part not in peers]
-            commit = self.folder.commit(commit, [*others, self._write(self._merged(peers), level)])
+        """Each row is rewritten once per level."""
+        for level in range(TOP_LEVEL):
+            peers = [part for part in commit.parts if part.level == level]
+            if len(peers) >= FOLD_WIDTH:
+                others = [part for part in commit.parts if part not in peers]
+                commit = self.folder.commit(commit, [*others, self._write(self._merged(peers), level + 1)])
 
     def _write(self, rows: DataFrame, level: int | None = None) -> Part:
-        """Write rows in key order, and in a folder per day or month unless they are a single small upsert."""
+        """Write rows in key order.
+
+        Unless they are a single small upsert, they go to a folder per day or month, or else to files that
+        each hold their own range of keys. Either way a lookup can skip nearly all files.
+        """
         span = self.spec.folder_per
         if self.spec.time:
             rows = rows.withColumn(span, self._span_of(self.spec.time))
+        elif level != 0:
+            rows = rows.repartitionByRange(*self.spec.key)
         if not self.spec.time or level == 0:
             return Part(self.folder.write_part(rows.sortWithinPartitions(*self.spec.key)), level)
         # Rebalancing gathers a quiet span in one file and spreads a busy one over many tasks.
@@ -137,7 +149,7 @@ class KeyedTable:
         return rows.where(~F.col(REMOVED)) if REMOVED in self.spec.columns else rows
 
     def _merged(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
-        return self._across_writes(self._written(parts, period), parts)
+        return self._across_writes(self._written(parts, self._within(period) if period else "true"), parts)
 
     def _across_writes(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
         """Merge rows of ``parts``. Each part has a key once, so there is nothing to reduce before the shuffle."""
@@ -145,22 +157,24 @@ class KeyedTable:
             return rows
         return self.spec.merge(rows.repartition(*self.spec.grouping))
 
-    def _written(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
+    def _written(self, parts: Sequence[Part], where: Column | str) -> DataFrame:
         if not parts:
             nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.spec.columns.items()]
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
-        return reduce(DataFrame.union, [self._visible_rows(part, period) for part in parts])
+            return self._spark.range(0).selectExpr(*nulls).where("false")
+        return reduce(DataFrame.union, [self._visible_rows(part, where) for part in parts])
 
-    def _visible_rows(self, part: Part, period: Period | None) -> DataFrame:
+    def _visible_rows(self, part: Part, where: Column | str) -> DataFrame:
         span = self.spec.folder_per
         rows = self.folder.read_part(part, f"{self.spec.schema}, {span} date" if self.spec.time else self.spec.schema)
-        if period:
-            first, last = (self._span_of(instant(moment)) for moment in (period.start, period.end - MICROSECOND))
-            rows = rows.where(period.holds(self._time_column()) & F.col(span).between(first, last))
         for start, end in part.hidden:
             replaced = Period(from_micros(start), from_micros(end)).holds(self._time_column())
             rows = rows.where(~replaced | F.col(self._time_column()).isNull())
-        return rows.select(*self.spec.columns)
+        return rows.where(where).select(*self.spec.columns)
+
+    def _within(self, period: Period) -> Column:
+        in_period = period.holds(self._time_column())
+        first, last = (self._span_of(instant(moment)) for moment in (period.start, period.end - MICROSECOND))
+        return in_period & F.col(self.spec.folder_per).between(first, last)
 
     def _span_of(self, time: Column | str) -> Column:
         """The first date of the day or month that holds ``time``."""

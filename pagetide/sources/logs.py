@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pagetide.sources.tables import LOG_RECORD, read_messages, stream_messages, table_path
+from pagetide.sources.tables import LOG_RECORD, stream_messages, table_path
 
 POSITION = ("log_partition", "log_offset", "appended_at")
 
@@ -44,7 +44,7 @@ class ParquetLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records, as a batch."""
-        return read_messages(spark, self.path, LOG_RECORD)
+        return spark.read.schema(LOG_RECORD).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream that starts at the oldest file."""

@@ -1,56 +1,91 @@
-"""Feed an archive to a stream in order, one delivery at a time.
+"""Feed the records of a log to a stream in arrival order, a bounded delivery at a time.
 
-The files of an archive are in no particular order, which matters to a stream that has a watermark.
-The archive is written once, in a folder per delivery, and each release moves one of those
-folders into the one that the stream watches.
+The files of a log are in no particular order, which matters to a stream with a watermark or one that
+writes a key once. So records are first staged in a folder per span of arrival time. A release then moves
+the earliest spans, whole, into the folder that the stream watches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Iterator
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.files import Files
-from pagetide.functions.times import floor_div
-from pagetide.sinks.commits import TableFolder
-
+from pagetide.functions.times import HOUR, MICROSECOND, slot_of, slot_start
+from pagetide.sinks.commits import Part, TableFolder, WriteId
+from pagetide.sources.tables import LOG_RECORD, batch_bytes
 
-def equal_time_slices(rows: DataFrame, time: str, count: int) -> Column:
-    """A delivery number that splits the span of column ``time`` in ``rows`` into ``count`` slices."""
-    micros = F.unix_micros(time)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return F.lit(0)
-    return floor_div(micros - first, (last - first) // count + 1)
+_SPAN_FOLDER = "span="
 
 
 class Replay:
-    """The deliveries of ``rows``, numbered by ``delivery``, under ``folder``.
+    """The staged and the released records under ``folder``. It goes on where it stopped when opened again.
 
-    A replay that was interrupted goes on where it stopped when it is opened on the same folder.
+    A delivery is at least one ``span`` of arrival time. A record that is staged only after later ones were
+    released can no longer take its place, and is refused unless it trails them by ``disorder`` at most.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
-        self._rows = rows
-        self._files = Files(rows.sparkSession, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, span: timedelta = HOUR, disorder: timedelta = timedelta(0)
+    ) -> None:
+        self._spark, self._span, self._disorder = spark, span, disorder
+        self._files = Files(spark, folder)
+        self._staging = TableFolder(spark, f"{folder}/waiting")
         self._released = f"{folder}/released"
-        staging = TableFolder(rows.sparkSession, f"{folder}/waiting")
-        staged = staging.latest()
-        if not staged.parts:
-            staged = staging.replace(rows.withColumn("delivery", delivery.cast("bigint")), ["delivery"])
-        self._waiting = staging.part_path(staged.parts[0].folder)
         self._files.make_folder(self._released)
 
+    def stage(self, records: DataFrame, write: WriteId) -> None:
+        """Add a batch of records in any order. A ``write`` that took effect before is skipped."""
+        commit = self._staging.latest()
+        if not commit.includes(write):
+            span = F.unix_seconds(slot_start(slot_of("appended_at", self._span), self._span))
+            by_span = self._checked(records).withColumn("span", span).hint("rebalance", "span")
+            waiting = [part for part in commit.parts if self._spans_of(part)]
+            self._staging.commit(commit, [*waiting, Part(self._staging.write_part(by_span, ["span"]))], write)
+
     def stream(self) -> DataFrame:
-        """The released rows as a stream."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self._released)
+        """The released records as a stream."""
+        return self._spark.readStream.schema(LOG_RECORD).option("recursiveFileLookup", "true").parquet(self._released)
 
-    def release(self, delivery: int) -> None:
-        """Release a delivery, unless it is empty or was released before.
+    def deliveries(self, at_least: int = 1) -> Iterator[DataFrame]:
+        """Release all that is staged, and give the :meth:`stream` after each delivery, even if there is none.
 
-        Call this while the stream is stopped: an object store moves a folder file by file.
+        A delivery takes spans up to the size of a batch, or fewer to make ``at_least`` so many. The stream
+        must be stopped before the next is asked for, as an object store moves a folder file by file.
         """
-        waiting = f"{self._waiting}/delivery={delivery}"
-        if self._files.exists(waiting):
-            self._files.move(waiting, f"{self._released}/{delivery}")
+        waiting = defaultdict(dict)
+        for part in self._staging.latest().parts:
+            for span, path in self._spans_of(part).items():
+                waiting[span][part.folder] = path
+        sizes = {span: sum(map(self._files.size_of, paths.values())) for span, paths in waiting.items()}
+        limit, taken = min(batch_bytes(self._spark), sum(sizes.values()) // at_least), 0
+        for span in sorted(waiting):
+            if taken and taken + sizes[span] > limit:
+                yield self.stream()
+                taken = 0
+            self._files.make_folder(f"{self._released}/{span}")
+            for name, path in waiting[span].items():
+                self._files.move(path, f"{self._released}/{span}/{name}")
+            taken += sizes[span]
+        yield self.stream()
+
+    def _spans_of(self, part: Part) -> dict[int, str]:
+        path = self._staging.part_path(part.folder)
+        names = [name for name in self._files.names_in(path) if name.startswith(_SPAN_FOLDER)]
+        return {int(name.removeprefix(_SPAN_FOLDER)): f"{path}/{name}" for name in names}
+
+    def _checked(self, records: DataFrame) -> DataFrame:
+        """``records``, which fail their job if one comes too late."""
+        spans = self._files.names_in(self._released)
+        if not spans:
+            return records
+        reader = self._spark.read.schema(LOG_RECORD).option("recursiveFileLookup", "true")
+        last_span = reader.parquet(f"{self._released}/{max(spans, key=int)}")
+        (newest,) = last_span.agg(F.max(F.unix_micros("appended_at"))).first()
+        too_late = F.unix_micros("appended_at") + self._disorder // MICROSECOND < F.lit(newest)
+        refusal = F.format_string("record %d of partition %d is out of arrival order", "log_offset", "log_partition")
+        return records.where(F.when(too_late, F.raise_error(refusal)).otherwise(True))

@@ -31,9 +31,6 @@ SCHEMAS = {
 BATCH_BYTES_SETTING = "spark.pagetide.batchBytes"
 _BATCH_BYTES_PER_PARTITION = 256 * 2**20
 
-# By default Spark gives a task no less of a file than this, however costly its rows are to process.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps ``table``."""
@@ -42,12 +39,16 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return read_as(spark, table_path(data_dir, table), table)
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read any Parquet path with the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read any Parquet path as ``table``. It must have all the columns, since absent ones would read as null."""
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    present = spark.read.parquet(path).columns
+    if missing := [name for name in rows.columns if name not in present]:
+        raise ValueError(f"{path} does not hold {table}: it lacks {', '.join(missing)}")
+    return rows
 
 
 def page_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,33 +56,22 @@ def page_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_events")
 
 
-def read_messages(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder whose rows hold JSON messages."""
-    return _spread_for_parsing(spark.read.schema(schema).parquet(path), path)
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog a stream takes at a time."""
+    fitting_bytes = _BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(fitting_bytes)))
 
 
 def stream_messages(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream such a file or folder from its oldest file on. A batch holds at least one file."""
-    fitting_bytes = _BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(fitting_bytes))
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    """Stream a Parquet file or folder from its oldest file on. A batch holds at least one file."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
     if not Files(spark, path).is_file(path):
         return reader.parquet(path)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
     folder, slash, name = path.rpartition("/")
-    return _spread_for_parsing(reader.parquet(f"{folder}{slash}{{{name}}}"), path)
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def stream_frames(spark: SparkSession, path: str) -> DataFrame:
     """Stream captured frames of the event feed."""
     return stream_messages(spark, path, SCHEMAS["feed_frames"])
-
-
-def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a lone file that takes seconds to parse but would leave half the cores idle.
-
-    Anything smaller or larger is parsed where it is read.
-    """
-    files, cores = Files(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    splits = files.size_of(path) // SMALLEST_SPLIT_BYTES if files.is_file(path) else 0
-    return rows.repartition(min(cores, 8 * splits), *rows.columns) if 0 < splits <= cores / 2 else rows

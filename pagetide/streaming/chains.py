@@ -6,17 +6,18 @@ only what has come in since the first.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import instant
+from pagetide.functions.times import HOUR, instant
 from pagetide.ingest.feed import FeedLog, start_forwarding
 from pagetide.ingest.flatten import start_ingest
 from pagetide.plans.views import PAGE_COUNT_BY_DOMAIN, PAGES_PER_DOMAIN_BY_HOUR, View
 from pagetide.serving.lookback import REPORT_HOURS, settled_hours
 from pagetide.serving.reports import pages_by_hour_rows
+from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sources.logs import ParquetLog
 from pagetide.sources.replay import Replay
@@ -43,18 +44,27 @@ def report_from_feed(frames: DataFrame, root: str, as_of: datetime, hours: int =
     return pages_by_hour_rows(table.read(period), period)
 
 
-def restart_drill(archive: DataFrame, root: str, stop_at: datetime) -> DataFrame:
+def count_archived(records: DataFrame, name: str, root: str, span: timedelta = HOUR) -> DataFrame:
+    """Run a named part of an archived raw log through both streams, and return each domain's stored total.
+
+    The streams get it in whole spans of arrival time, as many to a batch as fit.
+    """
+    replay = Replay(records.sparkSession, f"{root}/input_log", span)
+    replay.stage(records, WriteId(name))
+    for delivered in replay.deliveries():
+        table = ingest_and_aggregate(delivered, root, PAGE_COUNT_BY_DOMAIN)
+    return table.read()
+
+
+def restart_drill(archive: DataFrame, root: str, stop_at: datetime, span: timedelta = HOUR) -> DataFrame:
     """Rehearse an outage on an archive of the raw input log, to see that a restart loses nothing.
 
     The streams take the records appended before ``stop_at`` and stop. They are then started anew
     from their checkpoints for the rest. Returns each domain's stored total at the stop and at the end.
     """
-    replay = Replay(archive, F.col("appended_at") >= instant(stop_at), f"{root}/input_log")
-    totals = []
-    for delivery in (0, 1):
-        replay.release(delivery)
-        totals.append(ingest_and_aggregate(replay.stream(), root, PAGE_COUNT_BY_DOMAIN).read())
-    at_stop, at_end = totals
+    is_early = F.col("appended_at") < instant(stop_at)
+    at_stop = count_archived(archive.where(is_early), "before the stop", root, span)
+    at_end = count_archived(archive.where(~is_early), "after the stop", root, span)
     return (
         at_end.join(at_stop.withColumnRenamed("page_count", "count_at_stop"), "domain", "left")
         .fillna({"count_at_stop": 0})

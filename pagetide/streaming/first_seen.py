@@ -1,8 +1,10 @@
-"""Streams that pass on only the first delivery of a key: of a page, or of a creator."""
+"""Streams that pass on only the first delivery of a key: of a page, or of a creator.
 
-from __future__ import annotations
+The table itself says which keys were seen, so there is no other state. Given its records in arrival order,
+a stream writes each key once. Otherwise it writes a key again when an earlier delivery turns up.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import ARRIVAL_TYPE, logged_events
-from pagetide.streaming.runner import Run, start_aggregates
+from pagetide.streaming.runner import Run, start_batches
+from pagetide.workspace import cached
 
 DISTINCT_PAGES = TableSpec(
     "distinct_pages",
@@ -40,29 +43,13 @@ NEW_CREATORS = TableSpec(
 KNOWN_CREATORS = TableSpec("known_creators", {"user_id": "string"}, key=("user_id",))
 
 
-def first_arrivals(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An update-mode stream of the first event of each key, remembered in the state store.
-
-    ``dropDuplicates`` would keep an arbitrary event of the first batch. Here the lowest ``arrival``
-    is kept, together with the time of the batch that brought it, and a row is emitted only in that
-    batch. A key comes a second time only if the source delivers an earlier arrival later.
-    """
-    carried = [name for name in events.columns if name not in (*key, "arrival")]
-    return (
-        events.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(F.min(F.struct("arrival", "_batch_time", *carried)).alias("first"))
-        .where(F.col("first._batch_time") == F.current_timestamp())
-        .select(*key, "first.*")
-        .drop("_batch_time")
-    )
-
-
 def start_dropping_replays(records: DataFrame, root: str, run: Run) -> StreamingQuery:
     """Write each page once, however much later it is delivered again and whatever has changed."""
-    pages = logged_events(records).dropna(subset=list(DISTINCT_PAGES.key))
-    table = KeyedTable(records.sparkSession, root, DISTINCT_PAGES)
-    return start_aggregates(first_arrivals(pages, DISTINCT_PAGES.key), table.upsert, run)
+
+    def keep_firsts(pages: DataFrame, write: WriteId) -> None:
+        _write_unseen(KeyedTable(pages.sparkSession, root, DISTINCT_PAGES), DISTINCT_PAGES.merge(pages), write)
+
+    return start_batches(logged_events(records).dropna(subset=list(DISTINCT_PAGES.key)), keep_firsts, run)
 
 
 def read_distinct_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -75,20 +62,29 @@ def read_distinct_pages(spark: SparkSession, root: str) -> DataFrame:
 def start_announcing_creators(records: DataFrame, user_pages: DataFrame, root: str, run: Run) -> StreamingQuery:
     """Write each creator who has no row in the stored ``user_pages`` once, at their first page.
 
-    The stored pages are reduced to their users once, at the start. Those are ruled out after a batch
-    has been reduced too, when a busy user is down to one row.
+    The stored pages are reduced to their users once, at the first start. Those are ruled out after a
+    batch has been reduced too, when a busy user is down to one row.
     """
-    KeyedTable(records.sparkSession, root, KNOWN_CREATORS).replace(user_pages)
+    KeyedTable(records.sparkSession, root, KNOWN_CREATORS).replace(user_pages, WriteId("stored-rows"))
 
-    def announce(firsts: DataFrame, write: WriteId) -> None:
-        known, new = (KeyedTable(firsts.sparkSession, root, spec) for spec in (KNOWN_CREATORS, NEW_CREATORS))
-        new.upsert(firsts.join(known.read_narrowed(firsts.select("user_id")), "user_id", "left_anti"), write)
+    def announce(pages: DataFrame, write: WriteId) -> None:
+        known, new = (KeyedTable(pages.sparkSession, root, spec) for spec in (KNOWN_CREATORS, NEW_CREATORS))
+        _write_unseen(new, NEW_CREATORS.merge(pages).join(known.read(), "user_id", "left_anti"), write)
 
-    pages = logged_events(records, ["user_id", "user_name", "domain", "page_id"]).dropna(subset=["user_id", "page_id"])
-    return start_aggregates(first_arrivals(pages, NEW_CREATORS.key), announce, run)
+    events = logged_events(records, ["user_id", "user_name", "domain", "page_id"])
+    return start_batches(events.dropna(subset=["user_id", "page_id"]), announce, run)
 
 
 def read_new_creators(spark: SparkSession, root: str) -> DataFrame:
     """The creators announced so far, with the time at which their first page was logged."""
     creators = KeyedTable(spark, root, NEW_CREATORS).read()
     return creators.withColumn("first_seen", F.col("arrival.appended_at")).drop("arrival")
+
+
+def _write_unseen(table: KeyedTable, firsts: DataFrame, write: WriteId) -> None:
+    """Write those of a batch's first deliveries that the table has nothing as early for."""
+    key = list(table.spec.key)
+    with cached(firsts):
+        stored = table.read_narrowed(firsts.select(*key)).select(*key, F.col("arrival").alias("stored_arrival"))
+        unseen = firsts.join(stored, key, "left").where("stored_arrival IS NULL OR arrival < stored_arrival")
+        table.upsert(unseen, write)

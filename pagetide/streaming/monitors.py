@@ -15,20 +15,20 @@ Start = Callable[[DataFrame, str, Run], StreamingQuery]
 
 
 class Monitor(NamedTuple):
-    """How to ``start`` a job on a stream of records and a root folder, and to ``read`` what it keeps there."""
+    """How to ``start`` a job on a stream of records and a root folder, and to ``read`` what it keeps there.
+
+    A job that ``needs_order`` must get its records in arrival order.
+    """
 
     start: Start
     read: Callable[[SparkSession, str], DataFrame]
-
-
-def _on_timed_events(start: Start) -> Start:
-    return lambda records, root, run: start(windows.timed_events(records), root, run)
+    needs_order: bool = False
 
 
 MONITORS = {
-    "closed-hours": Monitor(_on_timed_events(windows.start_closed_hours), windows.read_closed_hours),
-    "dated-ahead": Monitor(_on_timed_events(windows.start_dated_ahead), windows.read_dated_ahead),
-    "distinct-pages": Monitor(first_seen.start_dropping_replays, first_seen.read_distinct_pages),
+    "closed-hours": Monitor(windows.start_closed_hours, windows.read_closed_hours, needs_order=True),
+    "dated-ahead": Monitor(windows.start_dated_ahead, windows.read_dated_ahead),
+    "distinct-pages": Monitor(first_seen.start_dropping_replays, first_seen.read_distinct_pages, needs_order=True),
     "heavy-creators": Monitor(leaders.start_creator_summary, leaders.heaviest_creators),
     "leaderboard": Monitor(leaders.start_leaderboard, leaders.read_leaderboard),
     "recreated-titles": Monitor(recreations.start_recreated_titles, recreations.read_recreations),

@@ -1,7 +1,8 @@
 """Publish a serving table to a store that can only overwrite a key, such as Cassandra.
 
 Such a store cannot add to a count or compare arrivals, so the totals are kept in Spark's state
-store and every write is a whole row.
+store and every write is a whole row. Only a table in which the last delivery wins needs no state:
+given its records in arrival order, overwriting is its own rule.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import HOUR
 from pagetide.plans.views import View
+from pagetide.sinks.commits import WriteId
 from pagetide.sinks.connectors import KeyedStore
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.messages import dated_ahead, logged_events
-from pagetide.streaming.runner import OutputMode, Run, start_aggregates
+from pagetide.streaming.runner import OutputMode, Run, start_aggregates, start_batches
 from pagetide.streaming.windows import as_delay
 
 
@@ -27,6 +29,22 @@ def published_spec(view: View) -> TableSpec:
     return replace(view.table, columns=columns).overwriting()
 
 
+def is_overwritten(view: View) -> bool:
+    """Whether a key's row is simply its last delivery."""
+    return view.table.keep == "last" and not view.table.summed
+
+
+def start_overwriting(records: DataFrame, view: View, store: KeyedStore, run: Run) -> StreamingQuery:
+    """Send each batch's last delivery of every key, and remember nothing. ``records`` must come in arrival order."""
+    if not is_overwritten(view):
+        raise ValueError(f"the rows of {view.name} depend on earlier batches")
+
+    def send(events: DataFrame, write: WriteId) -> None:
+        store.upsert(view.compute(events), write)
+
+    return start_batches(logged_events(records, view.event_columns), send, run)
+
+
 def start_publishing(
     records: DataFrame,
     view: View,
@@ -39,7 +57,8 @@ def start_publishing(
 
     By default no event is too late and the state keeps every key. With ``lateness``, an hourly view
     forgets an hour once events have passed its end by that much, and ignores events for it from then
-    on. Events dated far ahead are then ignored too, as they would close every open hour.
+    on, so ``records`` must come in arrival order. Events dated far ahead are then ignored too, as they
+    would close every open hour.
     """
     events = logged_events(records, view.event_columns)
     if lateness is None:

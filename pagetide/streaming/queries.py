@@ -5,18 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetide.functions.times import MINUTE
 from pagetide.plans import views
 from pagetide.plans.stored import set_aside_counts, stored_view, table_differences, table_sizes
 from pagetide.serving.lookback import DEFAULT_AS_OF, REPORT_HOURS
+from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sources.logs import input_log, processed_log
 from pagetide.sources.messages import logged_events
+from pagetide.sources.replay import Replay
 from pagetide.sources.tables import read_table, stream_frames, table_path
 from pagetide.streaming import chains, first_seen, leaders, publish, recreations, sessions, silences, windows
+from pagetide.streaming.in_order import StartJob, start_in_arrival_order
 from pagetide.streaming.runner import OutputMode, Run, await_all
 from pagetide.streaming.views import start_views
 from pagetide.workspace import materialize, new_folder
@@ -33,6 +38,12 @@ def _run_to_end(spark: SparkSession, data_dir: str, start_job: Callable[..., Str
     return root
 
 
+def _run_in_order(spark: SparkSession, data_dir: str, root: str, start_job: StartJob, span_minutes: int) -> None:
+    """Run a job over the whole processed log in arrival order."""
+    records, replay = processed_log(data_dir).stream(spark), Replay(spark, f"{root}/replay", span_minutes * MINUTE)
+    await_all(start_in_arrival_order(records, replay, Run(f"{root}/checkpoints"), {"job": start_job}))
+
+
 def _streamed_view(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
     root = _run_to_end(spark, data_dir, start_views, views=[view])
     if view.key_need and _log.isEnabledFor(logging.INFO):
@@ -115,6 +126,15 @@ def publish_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_view(spark, data_dir, views.PAGE_COUNT_BY_DOMAIN, "complete")
 
 
+def publish_user_pages(spark: SparkSession, data_dir: str, span_minutes: int = 60) -> DataFrame:
+    """Pass users' pages on to a filled table that only overwrites by key, remembering none between batches."""
+    root, view = new_folder(spark, "published"), views.PAGES_BY_USER
+    store = KeyedTable(spark, root, publish.published_spec(view))
+    store.load(read_table(spark, data_dir, "stored_user_pages"), WriteId("stored-rows"))
+    _run_in_order(spark, data_dir, root, partial(publish.start_overwriting, view=view, store=store), span_minutes)
+    return store.read()
+
+
 def feed_to_hourly_report(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = REPORT_HOURS
 ) -> DataFrame:
@@ -123,15 +143,18 @@ def feed_to_hourly_report(
     return chains.report_from_feed(frames, new_folder(spark, "feed-to-report"), as_of, hours)
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = DEFAULT_STOP) -> DataFrame:
+def resume_after_stop(
+    spark: SparkSession, data_dir: str, stop_at: datetime = DEFAULT_STOP, span_minutes: int = 60
+) -> DataFrame:
     """Stop ingest and counting midway, restart them, and show the totals at the stop and at the end."""
-    return chains.restart_drill(input_log(data_dir).read(spark), new_folder(spark, "restart-drill"), stop_at)
+    archive, root = input_log(data_dir).read(spark), new_folder(spark, "restart-drill")
+    return chains.restart_drill(archive, root, stop_at, span_minutes * MINUTE)
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_hours(spark: SparkSession, data_dir: str, span_minutes: int = 60) -> DataFrame:
     """Publish each hour's count per domain once, two hours after it ends, in bounded state."""
     root = new_folder(spark, "closed-hours")
-    windows.close_hours_of_archive(processed_log(data_dir).read(spark), root)
+    windows.close_hours_of_archive(processed_log(data_dir).stream(spark), root, span_minutes * MINUTE)
     return windows.read_closed_hours(spark, root)
 
 
@@ -141,15 +164,18 @@ def stream_sliding_domain_counts(spark: SparkSession, data_dir: str, hours: int
     return windows.read_sliding_counts(spark, root)
 
 
-def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_replays(spark: SparkSession, data_dir: str, span_minutes: int = 60) -> DataFrame:
     """Reduce the at-least-once log to the first delivery of each page."""
-    return first_seen.read_distinct_pages(spark, _run_to_end(spark, data_dir, first_seen.start_dropping_replays))
+    root = new_folder(spark, "stream")
+    _run_in_order(spark, data_dir, root, partial(first_seen.start_dropping_replays, root=root), span_minutes)
+    return first_seen.read_distinct_pages(spark, root)
 
 
-def stream_new_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_creators(spark: SparkSession, data_dir: str, span_minutes: int = 60) -> DataFrame:
     """Announce each creator who has no stored page, once, at their first page in the stream."""
-    user_pages = read_table(spark, data_dir, "stored_user_pages")
-    root = _run_to_end(spark, data_dir, first_seen.start_announcing_creators, user_pages=user_pages)
+    root, user_pages = new_folder(spark, "stream"), read_table(spark, data_dir, "stored_user_pages")
+    announcing = partial(first_seen.start_announcing_creators, user_pages=user_pages, root=root)
+    _run_in_order(spark, data_dir, root, announcing, span_minutes)
     return first_seen.read_new_creators(spark, root)
 
 

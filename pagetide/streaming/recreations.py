@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import DAY
-from pagetide.operators.joins import narrowed_to
+from pagetide.operators.joins import semi_join
 from pagetide.operators.ranges import near_the_days_of, pairs_within
 from pagetide.sinks.commits import WriteId
 from pagetide.sinks.keyed import KeyedTable
@@ -61,7 +61,7 @@ def _within_reach(creations: KeyedTable, delivered: DataFrame, within: timedelta
     """The stored creations that a delivered one may pair with."""
     if not creations.exists():
         return creations.read()
-    on_those_days = near_the_days_of(delivered, "created_ts", within, "created_ts", "created_ts")
+    on_those_days = near_the_days_of(delivered, "created_ts", within, "created_ts", "created_ts", "day")
     return creations.read_narrowed(delivered.select(*_TITLE), on_those_days)
 
 
@@ -73,19 +73,16 @@ def _of_recurring_titles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     known = stored.withColumn("is_new", F.lit(False)).unionByName(delivered.withColumn("is_new", F.lit(True)))
     hashed = known.withColumn("title_hash", F.xxhash64(*_TITLE))
     titles = hashed.groupBy("title_hash").agg((F.min("created_ts") < F.max("created_ts")).alias("recurs"))
-    suspects = narrowed_to(hashed, titles.where("recurs").select("title_hash"))
+    suspects = semi_join(hashed, titles.where("recurs").select("title_hash"))
     return suspects.groupBy(*_CREATION).agg(F.bool_and("is_new").alias("is_new"))
 
 
 def _new_pairs(creations: DataFrame, within: timedelta) -> DataFrame:
-    return (
-        pairs_within(creations, list(_TITLE), "created_ts", within, unlike="page_id")
-        .where("earlier.is_new OR later.is_new")
-        .selectExpr(
-            *_TITLE,
-            "earlier.page_id AS earlier_page_id",
-            "earlier.created_ts AS earlier_created",
-            "later.page_id AS later_page_id",
-            "later.created_ts AS later_created",
-        )
+    pairs = pairs_within(creations, list(_TITLE), "created_ts", within, unlike="page_id", is_new="is_new")
+    return pairs.selectExpr(
+        *_TITLE,
+        "earlier.page_id AS earlier_page_id",
+        "earlier.created_ts AS earlier_created",
+        "later.page_id AS later_page_id",
+        "later.created_ts AS later_created",
     )

@@ -63,7 +63,7 @@ def _within_reach(table: KeyedTable, spans: DataFrame, gap: timedelta) -> DataFr
     if not table.exists():
         return table.read().withColumnsRenamed(_AS_SPAN)
     # A new span is shorter than the gap. A session only grows, so its latest write is near if any is.
-    on_those_days = near_the_days_of(spans, "span_start", 2 * gap, "session_start", "session_end")
+    on_those_days = near_the_days_of(spans, "span_start", 2 * gap, "session_start", "session_end", "day")
     stored = table.read_narrowed(spans.select(*_KEYS), on_those_days).withColumnsRenamed(_AS_SPAN)
     reach = spans.groupBy(*_KEYS).agg(
         shifted(F.min("span_start"), -gap).alias("reach_start"), shifted(F.max("span_end"), gap).alias("reach_end")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
 from pagetide.sources.logs import POSITION
 from pagetide.sources.messages import dated_ahead, logged_events, with_event
-from pagetide.sources.replay import Replay, equal_time_slices
+from pagetide.sources.replay import Replay
+from pagetide.streaming.in_order import start_in_arrival_order
 from pagetide.streaming.runner import Run, await_all, start, start_batches
 
 # A watermark starts at 1970 and would drop anything older as late, so it is shown times this much later.
@@ -69,40 +71,44 @@ def timed_events(records: DataFrame) -> DataFrame:
     return with_event(records, ["domain", "created_ts"]).select(*POSITION, "domain", "created_ts").dropna()
 
 
-def start_closed_hours(events: DataFrame, root: str, run: Run, lateness: timedelta = 2 * HOUR) -> StreamingQuery:
+def start_closed_hours(records: DataFrame, root: str, run: Run, lateness: timedelta = 2 * HOUR) -> StreamingQuery:
     """Append each hour's count per domain once, when events have passed its end by ``lateness``.
 
-    ``events`` is a stream of :func:`timed_events` in arrival order. The watermark releases the state
-    of an hour as it is written. Events dated ahead are kept from the watermark, because one of them
+    ``records`` must come in arrival order. The watermark releases the state of an hour as it is
+    written. Events dated ahead are kept from the watermark, because one of them
     would close every open hour; :func:`start_dated_ahead` collects them.
     """
     counts = (
-        events.where(~dated_ahead("appended_at"))
+        timed_events(records)
+        .where(~dated_ahead("appended_at"))
         .select("domain", shifted("created_ts", WATERMARK_OFFSET).alias("event_time"))
         .withWatermark("event_time", as_delay(lateness))
         .groupBy(F.window("event_time", "1 hour"), "domain")
         .agg(F.count("*").alias("page_count"))
         .select(shifted("window.start", -WATERMARK_OFFSET).alias("hour_window_start"), "domain", "page_count")
     )
-    return start(events.sparkSession, counts.writeStream.format("parquet").option("path", f"{root}/closed_hours"), run)
+    return start(records.sparkSession, counts.writeStream.format("parquet").option("path", f"{root}/closed_hours"), run)
 
 
-def start_dated_ahead(events: DataFrame, root: str, run: Run) -> StreamingQuery:
+def start_dated_ahead(records: DataFrame, root: str, run: Run) -> StreamingQuery:
     """Append the :func:`timed_events` that close no hour to the table ``dated_ahead``."""
-    writer = events.where(dated_ahead("appended_at")).writeStream.format("parquet")
-    return start(events.sparkSession, writer.option("path", f"{root}/dated_ahead"), run)
-
-
-def close_hours_of_archive(records: DataFrame, root: str, batches: int = 3, lateness: timedelta = 2 * HOUR) -> None:
-    """Publish the closed hours of an archived log, taking it in arrival order in ``batches`` runs."""
-    replay = Replay(timed_events(records), equal_time_slices(records, "appended_at", batches), f"{root}/replay")
-    run = Run(f"{root}/checkpoints")
-    for delivery in range(batches):
-        replay.release(delivery)
-        await_all(
-            start_closed_hours(replay.stream(), root, run.stage("closed_hours"), lateness),
-            start_dated_ahead(replay.stream(), root, run.stage("dated_ahead")),
-        )
+    writer = timed_events(records).where(dated_ahead("appended_at")).writeStream.format("parquet")
+    return start(records.sparkSession, writer.option("path", f"{root}/dated_ahead"), run)
+
+
+def close_hours_of_archive(
+    records: DataFrame, root: str, span: timedelta = HOUR, batches: int = 3, lateness: timedelta = 2 * HOUR
+) -> None:
+    """Publish the closed hours of a stream over an archived log, whatever the order of its files.
+
+    The log is taken in whole spans of arrival time, in ``batches`` of bounded size at least.
+    """
+    jobs = {
+        "closed_hours": partial(start_closed_hours, root=root, lateness=lateness),
+        "dated_ahead": partial(start_dated_ahead, root=root),
+    }
+    replay = Replay(records.sparkSession, f"{root}/replay", span)
+    await_all(start_in_arrival_order(records, replay, Run(f"{root}/checkpoints"), jobs, batches))
 
 
 def read_closed_hours(spark: SparkSession, root: str) -> DataFrame:

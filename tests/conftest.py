@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
     }
     session = build_session("pagetide-tests", "local[*, 2]", settings)

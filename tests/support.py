@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.sources.logs import ParquetLog
@@ -50,14 +50,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence])
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def events(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+def event_rows(rows: Iterable[Mapping]) -> list[dict]:
     """Landed events in the given order. What a row leaves out is that of an ordinary, distinct page."""
     ordinary = {"arrived_at": NOON, "created_ts": NOON, "domain": "a", "user_id": "1", "user_name": "Ann"}
-    filled = [
+    return [
         {**ordinary, "arrival_seq": n, "is_bot": False, "page_id": f"p{n}", "page_title": "Title", **row}
         for n, row in enumerate(rows)
     ]
-    return frame(spark, SCHEMAS["page_events"], filled)
+
+
+def events(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """A DataFrame of :func:`event_rows`."""
+    return frame(spark, SCHEMAS["page_events"], event_rows(rows))
 
 
 def message(**fields: object) -> dict:
@@ -133,6 +137,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all Parquet writes within a ``with`` block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noted)
+        yield plans
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """``rows`` as seen by a job that dies while it produces them."""
     return rows.where(f"assert_true(xxhash64({', '.join(rows.columns)}) = 0, 'interrupted') IS NULL")

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
 
 from pagetide.catalog import all_queries, defining_sql
-from pagetide.operators.ordered import BLOCK_ROWS_SETTING
 from pagetide.sources.tables import BATCH_BYTES_SETTING
-from tests.support import assert_same_result, plan_of, run_sql, setting, side_by_side
+from tests.support import assert_same_result, plan_of, run_sql, setting, side_by_side, written_plans
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if defining_sql(query)]
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 
 
-def results(request, spark, data_dir):
+def results(request, spark, data_dir, **options):
     def result_of(name):
-        result = QUERIES[name](spark, str(data_dir))
+        taken = options.keys() & inspect.signature(QUERIES[name]).parameters
+        result = QUERIES[name](spark, str(data_dir), **{option: options[option] for option in taken})
         assert not re.findall(UNSCALABLE_STEPS, plan_of(result))
         return result.toArrow()
 
-    return side_by_side(request, result_of)
+    with written_plans() as plans:
+        outcomes = side_by_side(request, result_of)
+    assert not re.findall(UNSCALABLE_STEPS, "".join(plans))
+    return outcomes
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +36,9 @@ def on_samples(request, spark, samples):
 
 @pytest.fixture(scope="module")
 def on_awkward(request, spark, awkward):
-    """Planned as at scale: busy keys are split, no table counts as small, and streams take several batches."""
-    with (
-        setting(spark, BLOCK_ROWS_SETTING, 10),
-        setting(spark, BATCH_BYTES_SETTING, 1),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-    ):
-        return results(request, spark, awkward)
+    """Planned as at scale: no table counts as small, and streams take a file or a fortnight per batch."""
+    with setting(spark, BATCH_BYTES_SETTING, 1), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        return results(request, spark, awkward, span_minutes=14 * 24 * 60)
 
 
 @pytest.fixture(scope="module")

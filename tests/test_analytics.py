@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import string
 from collections import Counter
 from itertools import pairwise
 
@@ -81,6 +82,15 @@ def test_a_campaign_spans_accounts_and_domains_but_not_pauses_or_repeats(spark):
     )
 
 
+def test_a_campaign_may_vary_a_word_instead_of_a_number(spark):
+    names = [f"{first}{second}land" for first in "ABCÉ" for second in string.ascii_lowercase]
+    rivers = [{"page_title": f"List_of_rivers_of_{name}", "created_ts": at(seconds=n)} for n, name in enumerate(names)]
+    seasons = [{"page_title": f"{1990 + n} {name} season"} for n, name in enumerate(names[:10])]
+    unrelated = [{"page_title": title} for name in names for title in (name, f"{name} and {name[::-1]}")]
+    found = find_campaigns(events(spark, [*rivers, *seasons, *unrelated])).select("template", "ended_at", "page_count")
+    assert bag(found) == bag([("List_of_rivers_of_*", at(seconds=103), 104), ("# * season", NOON, 10)])
+
+
 def test_bursts_are_measured_exactly_across_slot_boundaries(spark):
     draw = random.Random(6)
     times = {
@@ -101,21 +111,31 @@ def test_bursts_are_measured_exactly_across_slot_boundaries(spark):
 
 def test_anonymous_addresses_of_one_network_are_taken_together(spark):
     # The addresses are made up for the test.
-    names = ["192.0.2.1", "192.0.2.1", "192.0.2.77", "2001:db8:0:1:0:0:0:a", "2001:DB8:0:1:F:0:0:1", "2001:db8::1", ""]
+    names = ["192.0.2.1", "192.0.2.1", "192.0.2.100", "2001:db8:0:1:0:0:0:a", "2001:0DB8:0:1::A", "2001:db8::1:F:0:0:1"]
+    names += ["2001:db8::1", "::", "fe80::", "SomeBot", "192.0.2.256", "1::2::3", "1:2:3:4::5:6:7:8", "", None]
     history = events(spark, [*({"user_id": None, "user_name": name} for name in names), {"user_name": "192.0.2.9"}])
-    found = anonymous_networks(history).select("network", "page_count", "address_count")
-    assert bag(found) == bag([("192.0.2.0/24", 3, 2), ("2001:DB8:0:1::/64", 2, 2), ("2001:DB8::1", 1, 1)])
+    assert bag(anonymous_networks(history).select("network", "page_count", "address_count")) == bag(
+        [
+            ("192.0.2.0/24", 3, 2),
+            ("2001:DB8:0:1::/64", 3, 2),
+            ("2001:DB8:0:0::/64", 1, 1),
+            ("0:0:0:0::/64", 1, 1),
+            ("FE80:0:0:0::/64", 1, 1),
+            (None, 6, 0),
+        ]
+    )
 
 
 def test_the_field_profile_agrees_with_a_parse_of_every_message(spark, tmp_path):
     # These odd and broken messages are made up for the test.
     odd = ['{"a":1,"a":{"b":1,"b":"x"}}', '{"1":-1.5e3,"\\u0061":" 0","q\\":":"{"}', '{"a":01}', '{"a":1.}', "[{}]"]
+    odd.append('{"meta.domain":"x","meta":{"domain":"y"}}')
     texts = [*odd, json.dumps({"comment": 'long \\"' * 20_000}), *damaged_texts(500)]
     names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
     expected = Counter()
     for members in (json.loads(text) for text in texts if python_type(text) is dict):
         inner = [(f"{name}.{k}", v) for name, value in members.items() if type(value) is dict for k, v in value.items()]
-        expected.update((path, names.get(type(value), "null")) for path, value in [*members.items(), *inner])
+        expected.update({(path, names.get(type(value), "null")) for path, value in [*members.items(), *inner]})
 
     log = GrowingLog(spark, tmp_path / "log")
     log.append(*(text.encode() for text in texts))

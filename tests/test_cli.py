@@ -8,6 +8,7 @@ import shlex
 import pyarrow.parquet as pq
 import pytest
 
+from pagetide import cli
 from pagetide.catalog import all_queries
 from pagetide.cli import main, streams
 from pagetide.sinks.connectors import ConnectorTable
@@ -25,6 +26,7 @@ def pagetide(spark, tmp_path, capsys):
             "feed_frames": [(seq, NOON, "message", data) for seq, data in enumerate(frames)],
             "input_log": [(0, offset, NOON, data.encode()) for offset, data in enumerate(frames)],
             "processed_log": [(0, 0, NOON, json.dumps(message(created_at=NOON.isoformat())).encode())],
+            "api_requests": [(1, NOON, "page", "p"), (2, NOON, "page", "q")],
             "page_events": [(n, NOON, at(hours=n), "a", "1", "Ann", False, f"landed-{n}", "Old") for n in (0, 1)],
         },
     )
@@ -66,6 +68,45 @@ def test_tables_are_rebuilt_repaired_and_compacted(pagetide):
     assert pagetide(f"status {table}")[0]["counted_events"] == 3
 
 
+@pytest.mark.parametrize("mistake", ["--history ~/processed_log.parquet", "--source ~/page_events.parquet"])
+def test_a_backfill_from_the_wrong_kind_of_table_is_refused_and_changes_nothing(pagetide, mistake):
+    table = "--tables ~/t --only page_by_id"
+    pagetide(f"backfill --history ~/page_events.parquet {table}")
+    with pytest.raises(ValueError, match="it lacks"):
+        pagetide(f"backfill {mistake} {table}")
+    assert pagetide(f"status {table}")[0]["row_count"] == 2
+
+
+def test_a_backfilled_history_is_not_added_again_by_the_stream(pagetide):
+    table = "--tables ~/t --only page_count_by_domain"
+    for _ in range(2):
+        pagetide(f"backfill --history ~/page_events.parquet {table}")
+    pagetide(f"aggregate --history ~/page_events.parquet --source ~/processed_log.parquet {table} --checkpoint ~/c")
+    assert pagetide(f"status {table}")[0]["counted_events"] == 3
+
+
+def test_a_landed_log_can_be_backfilled_repaired_verified_and_asked(pagetide):
+    pagetide("land --source ~/processed_log.parquet --target ~/landed")
+    pagetide("backfill --history ~/landed --tables ~/t")
+    hour = "--only user_activity --start 2024-01-15T12:00 --end 2024-01-15T13:00"
+    pagetide(f"reprocess --history ~/landed --tables ~/t {hour}")
+    for name, *counts in map(dict.values, pagetide("verify --history ~/landed --tables ~/t")):
+        assert counts == [0 if name.startswith("bot_") else 1, 0, 0, 0]
+    (page,) = pagetide("ask page p --tables ~/t")
+    assert page == {"page_id": "p", "found": True, "domain": "a", "page_title": "Title"}
+    answers = pagetide("answer lookups --requests ~/api_requests.parquet --tables ~/t")
+    assert {row["path_key"]: row["response"] for row in answers} == {
+        "p": '{"page_id":"p","domain":"a","page_title":"Title"}',
+        "q": '{"error":"Page not found"}',
+    }
+
+
+def test_a_long_result_is_not_printed(pagetide, monkeypatch):
+    monkeypatch.setattr(cli, "MAX_PRINTED_ROWS", 1)
+    with pytest.raises(SystemExit, match="--output"):
+        pagetide("query view_page_by_id --data ~")
+
+
 def test_logs_are_republished_landed_and_validated(pagetide, tmp_path, caplog):
     pagetide("republish --history ~/page_events.parquet --target ~/republished")
     pagetide("land --source ~/republished --target ~/landed")
@@ -85,10 +126,12 @@ def test_publishing_writes_each_table_of_the_keyspace(pagetide, tmp_path, monkey
         return ConnectorTable("parquet", {"path": str(tmp_path / keyspace / table)})
 
     monkeypatch.setattr(streams, "cassandra_table", stand_in)
-    tables = "--only page_count_by_domain user_activity"
+    tables = "--only page_count_by_domain user_activity pages_by_user"
     pagetide(f"publish --source ~/processed_log.parquet --keyspace pages {tables} --lateness 60 --checkpoint ~/c")
     assert pq.read_table(tmp_path / "pages/page_count_by_domain").to_pylist() == [{"domain": "a", "page_count": 1}]
     assert pq.read_table(tmp_path / "pages/user_activity")["page_count"].to_pylist() == [1]
+    assert pq.read_table(tmp_path / "pages/pages_by_user")["page_id"].to_pylist() == ["p"]
+    assert (tmp_path / "c/user_activity/state").exists() and not (tmp_path / "c/pages_by_user/state").exists()
 
 
 def test_a_query_takes_its_parameters_and_can_be_written_to_a_folder(pagetide, tmp_path):

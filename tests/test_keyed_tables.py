@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from pagetide.functions.times import Period
+from pagetide.functions.times import HOUR, Period
+from pagetide.operators.ranges import near_the_days_of
 from pagetide.sinks import keyed
 from pagetide.sinks.commits import TableFolder, WriteId
 from pagetide.sinks.connectors import ConnectorTable, cassandra_table
 from pagetide.sinks.keyed import KeyedTable
 from pagetide.sinks.spec import TableSpec
-from tests.support import NOON, at, bag, failing, frame, plan_of, rows_of
+from tests.support import NOON, at, bag, failing, frame, plan_of, rows_of, setting
 
 COUNTS = TableSpec(
     "counts", {"hour": "timestamp", "key": "string", "n": "bigint"}, key=("hour", "key"), summed=("n",), time="hour"
@@ -114,6 +118,31 @@ def test_writes_are_folded_as_they_pile_up(table, counts, monkeypatch):
     assert rows_of(table.read()) == [(NOON, "a", 5)]
 
 
+def test_a_batch_never_rewrites_what_has_reached_the_top_level(table, counts, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_WIDTH", 2)
+    monkeypatch.setattr(keyed, "TOP_LEVEL", 1)
+    for batch in range(4):
+        table.upsert(counts((NOON, "a", 1)), WriteId("stream", batch))
+    assert [part.level for part in table.folder.latest().parts] == [1, 1]
+    assert rows_of(table.read()) == [(NOON, "a", 4)]
+
+
+def test_rebuilt_and_folded_files_each_hold_their_own_range_of_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_WIDTH", 2)
+    table = KeyedTable(spark, str(tmp_path), VALUES)
+    rows = spark.range(2_000).selectExpr("md5(string(id)) AS key", "'v' AS value", "id AS arrival")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        table.rebuild(rows)
+        for batch in range(2):
+            table.upsert(rows, WriteId("stream", batch))
+    parts = table.folder.latest().parts
+    assert [part.level for part in parts] == [None, 1]
+    for part in parts:
+        files = Path(table.folder.part_path(part.folder)).glob("*.parquet")
+        keys = sorted(pq.read_table(file)["key"].to_pylist() for file in files)
+        assert len(keys) > 1 and all(max(low) < min(high) for low, high in pairwise(keys))
+
+
 def test_compaction_keeps_the_content_and_still_recognises_old_writes(table, counts):
     for batch in range(2):
         table.upsert(counts((NOON, "a", 1), (None, "a", 1)), WriteId("stream", batch))
@@ -152,6 +181,18 @@ def test_a_narrowed_read_merges_the_wanted_keys(spark, table, counts):
         table.read_narrowed(frame(spark, "n bigint", [(1,)]))
 
 
+def test_a_read_near_some_days_skips_the_folders_of_the_others(spark, tmp_path, counts):
+    table = KeyedTable(spark, str(tmp_path), replace(COUNTS, folder_per="day"))
+    table.replace(counts(*((at(days=days), "a", 1) for days in (-9, 0, 5, 9, 20))))
+    batch = counts((NOON, "a", 1), (at(days=9), "a", 1))
+    # The read must not open the other days' files, which are made junk for the test.
+    for day in ("2024-01-06", "2024-01-20", "2024-02-04"):
+        next(tmp_path.rglob(f"day={day}/*.parquet")).write_bytes(b"junk")
+    near = table.read_narrowed(batch.select("key"), near_the_days_of(batch, "hour", HOUR, "hour", "hour", "day"))
+    assert re.search(r"PartitionFilters: \[.*day", plan_of(near))
+    assert bag(near) == bag(batch)
+
+
 def test_a_connector_table_appends_through_its_format(spark, tmp_path, counts):
     ConnectorTable("json", {"path": str(tmp_path)}).upsert(counts((NOON, "a", 1)), WriteId("stream"))
     assert rows_of(spark.read.schema(COUNTS.schema).json(str(tmp_path))) == [(NOON, "a", 1)]

@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import DAY, MINUTE
-from pagetide.operators import joins, ordered, ranges
+from pagetide.functions.times import DAY, MINUTE, date_of, floor_div
+from pagetide.operators import joins, ranges
 from pagetide.operators.components import component_roots
 from pagetide.operators.frequent import add_to_summary
-from pagetide.operators.ordered import BLOCK_ROWS_SETTING, Running, over_ordered, row_position
+from pagetide.operators.numbering import numbered
+from pagetide.operators.ordered import Running, over_ordered, row_position
 from pagetide.operators.pagerank import pagerank
 from pagetide.operators.ranking import first_per_key, most_frequent, top_per_group
 from pagetide.operators.sessions import spans_of, with_session_start
@@ -29,9 +30,8 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize(("block_rows", "max_cuts"), [(1, 1_000), (7, 1_000), (1, 20), (10**6, 1_000)])
-def test_ordered_values_equal_those_of_one_pass_per_key(spark, monkeypatch, keys, block_rows, max_cuts):
-    monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
+@pytest.mark.parametrize("block_width", [1, 7, 100, 10**6])
+def test_ordered_values_equal_those_of_one_pass_per_key(spark, keys, block_width):
     draw = random.Random(1)
     rows = [(draw.choice(KEYS), seq, draw.randint(-9, 9)) for seq in draw.sample(range(-900, 900), 400)]
 
@@ -45,23 +45,29 @@ def test_ordered_values_equal_those_of_one_pass_per_key(spark, monkeypatch, keys
     value = F.col("value")
     running = {"total": Running(F.sum, value), "most": Running(F.max, value), "position": row_position()}
     table = frame(spark, "key string, seq bigint, value bigint", rows)
-    with setting(spark, BLOCK_ROWS_SETTING, block_rows):
-        assert bag(over_ordered(table, keys, ["seq"], {"before": "value"}, running)) == bag(expected)
+    block = floor_div(F.col("seq"), block_width)
+    assert bag(over_ordered(table, keys, ["seq"], block, {"before": "value"}, running)) == bag(expected)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_an_ordered_pass_can_be_planned_and_run_with_the_most_cuts_allowed(spark, keys):
-    rows = spark.range(2 * ordered.MAX_CUTS).selectExpr("string(sign(id + 1)) AS key", "id AS seq")
-    with setting(spark, BLOCK_ROWS_SETTING, 1):
-        numbered = over_ordered(rows, keys, ["seq"], running={"position": row_position()})
-        assert numbered.where("position = seq + 1").count() == rows.count()
+def test_an_ordered_pass_takes_any_number_of_blocks(spark, keys):
+    rows = spark.range(150_000).selectExpr("string(sign(id + 1)) AS key", "id AS seq")
+    placed = over_ordered(rows, keys, ["seq"], F.col("seq"), running={"position": row_position()})
+    assert "Broadcast" not in plan_of(placed)
+    assert placed.where("position = seq + 1").count() == rows.count()
 
 
 def test_an_ordered_pass_spreads_a_key_that_holds_half_the_rows(spark):
     rows = spark.range(100_000).selectExpr("IF(id % 2 = 0, -1, id) AS key", "id AS seq")
-    with setting(spark, BLOCK_ROWS_SETTING, 200), setting(spark, "spark.sql.adaptive.enabled", False):
-        numbered = over_ordered(rows, ["key"], ["seq"], running={"position": row_position()})
-        assert largest_task_share(numbered.where("position > 0")) < 0.2
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        placed = over_ordered(rows, ["key"], ["seq"], F.expr("seq div 400"), running={"position": row_position()})
+        assert largest_task_share(placed.where("position > 0")) < 0.2
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        counted = numbered(spark.range(5_000).repartition(3), [F.desc("id")], "place")
+        assert bag(counted) == bag((n, 4_999 - n) for n in range(5_000))
 
 
 def test_a_lookup_join_spreads_a_key_that_holds_half_the_rows(spark):
@@ -82,13 +88,10 @@ def test_a_lookup_join_matches_null_keys_and_tells_them_apart(spark):
     assert bag(joins.join_lookup(rows, lookup, ["a", "b"], "left")) == bag(expected)
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(joins.FILTER_WORDS, 1_010), (2, 20_000)])
-def test_narrowing_keeps_every_wanted_key_even_when_the_filter_is_full(spark, monkeypatch, words, most_kept):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+def test_a_semi_join_keeps_exactly_the_wanted_keys_and_each_row_once(spark):
     rows = spark.range(20_000).selectExpr("id", "nullif(string(id), '0') AS key")
-    kept = {number for number, _ in rows_of(joins.narrowed_to(rows, rows.where("id % 20 = 0").select("key")))}
-    assert kept >= set(range(0, 20_000, 20))
-    assert len(kept) <= most_kept
+    wanted = rows.where("id % 20 = 0").select("key")
+    assert bag(joins.semi_join(rows, wanted.union(wanted)).select("id")) == bag(zip(range(0, 20_000, 20)))
 
 
 def test_points_meet_the_ranges_that_hold_them(spark):
@@ -106,21 +109,13 @@ def test_points_meet_the_ranges_that_hold_them(spark):
     assert bag(paired) == bag((low, high, p) for low, high in spans for (p,) in points if low <= p < high)
 
 
-@pytest.mark.parametrize(
-    ("days", "stretches", "near"),
-    [
-        ([], 8, []),
-        ([0], 8, [-1, 0, 1]),
-        ([-20, 0, 5], 8, [-21, -20, -19, -1, 0, 1, 4, 5, 6]),
-        ([-20, 0, 5], 2, [-21, -20, -19, *range(-1, 7)]),
-    ],
-)
-def test_a_filter_on_days_leaves_out_the_longest_gaps(spark, monkeypatch, days, stretches, near):
-    monkeypatch.setattr(ranges, "MAX_STRETCHES", stretches)
+@pytest.mark.parametrize("days", [[], [0], [-20, 0, 1, 5], range(-2_000, 2_000, 5)])
+def test_a_filter_on_days_leaves_out_every_gap(spark, days):
     batch = frame(spark, "time timestamp", [(None,), *((at(days=day),) for day in days)])
-    stored = frame(spark, "day int, time timestamp", [(day, at(days=day)) for day in range(-30, 30)])
-    kept = stored.where(ranges.near_the_days_of(batch, "time", DAY, "time", "time"))
-    assert [day for day, _ in rows_of(kept)] == near
+    stored = frame(spark, "day int, time timestamp", [(day, at(days=day)) for day in range(-60, 60)])
+    is_near = ranges.near_the_days_of(batch, "time", DAY, "time", "time", "date")
+    kept = stored.withColumn("date", date_of("time")).where(is_near).select("day")
+    assert rows_of(kept) == [(day,) for day in range(-60, 60) if {day - 1, day, day + 1} & set(days)]
 
 
 def test_close_pairs_are_found_once_when_a_key_is_sharded(spark, monkeypatch):
@@ -140,6 +135,12 @@ def test_rows_that_all_share_a_value_or_a_time_are_not_compared_with_each_other(
     assert ranges.pairs_within(rows, ["key"], "time", MINUTE, "value").count() == 100_000
 
 
+def test_old_rows_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_SHARD", 10**6)
+    rows = spark.range(100_001).selectExpr("'busy' AS key", "timestamp_micros(id) AS time", "id")
+    assert ranges.pairs_within(rows, ["key"], "time", MINUTE, "id", is_new="id = 50000").count() == 100_000
+
+
 def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
     times = [at(), at(), at(minutes=1), at(minutes=2, microseconds=1), at(minutes=3)]
     spans = spans_of(frame(spark, "key string, time timestamp", [(None, t) for t in times]), ["key"], "time", MINUTE)
@@ -156,15 +157,15 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert bag(roots) == bag((node, root) for root, nodes in members.items() for node in nodes)
 
 
-@pytest.mark.parametrize(("small_graph_edges", "tolerance"), [(100, 1e-10), (0, 1e-3)])
-def test_pagerank_solves_the_walks_equations(spark, small_graph_edges, tolerance):
+@pytest.mark.parametrize("tolerance", [1e-10, 1e-3])
+def test_pagerank_solves_the_walks_equations(spark, tolerance):
     weights = np.array([[0, 3, 1, 0], [1, 0, 2, 0], [0, 0, 0, 0], [0, 0, 0, 0]])
     edges = [(3, 3, 0), *((int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero()))]
     steps = np.array([row / row.sum() if row.any() else np.full(4, 0.25) for row in weights])
     limit = np.linalg.solve(np.eye(4) - 0.85 * steps.T, np.full(4, 0.15 / 4))
 
     graph = frame(spark, "source int, target int, weight int", edges)
-    scores = dict(rows_of(pagerank(graph, tolerance=tolerance, small_graph_edges=small_graph_edges)))
+    scores = dict(rows_of(pagerank(graph, tolerance=tolerance)))
     assert sum(scores.values()) == pytest.approx(1)
     assert sum(abs(scores[node] - limit[node]) for node in range(4)) <= tolerance
 

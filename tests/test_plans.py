@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pagetide.catalog import all_queries
 from pagetide.ingest.validation import with_reason
 from pagetide.plans.stored import table_differences
-from pagetide.plans.views import BOT_PAGES_PER_DOMAIN
+from pagetide.plans.views import BOT_PAGES_PER_DOMAIN, DOMAINS, deciding_events
 from pagetide.sources.logs import input_log, processed_log
-from pagetide.sources.messages import logged_events
+from pagetide.sources.messages import landed_events, logged_events
+from pagetide.sources.tables import page_events
 from pagetide.streaming.runner import Run, await_all
 from pagetide.streaming.views import start_views
 from pagetide.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, written_plans
 
 
 @pytest.fixture
@@ -39,12 +40,32 @@ def test_titles_are_not_read_where_they_are_not_needed(plan, name):
     assert "page_title" not in plan(name)
 
 
-@pytest.mark.parametrize("name", ["view_top_users_hourly", "view_pages_by_user", "view_page_by_id", "view_domains"])
+@pytest.mark.parametrize("name", ["view_top_users_hourly", "view_pages_by_user", "view_page_by_id"])
 def test_a_serving_table_takes_one_shuffle_with_a_reduction_before_it(plan, name):
     steps = re.findall(r"^\(\d+\) (Exchange|\w+Aggregate|Window)", plan(name), re.MULTILINE)
     assert [step.endswith("Aggregate") for step in steps] == [True, False, True]
 
 
+def test_only_one_event_of_each_domain_is_sorted_for_the_register(spark, awkward):
+    deciding = deciding_events(landed_events(page_events(spark, str(awkward))), DOMAINS)
+    assert "SortAggregate" not in plan_of(deciding)
+    assert deciding.count() == deciding.select("domain").distinct().count() > 1
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("serve_active_users", r"GreaterThanOrEqual\(created_ts.*LessThan\(created_ts"),
+        ("serve_pages_by_user", r"IsNotNull\(user_id"),
+    ],
+)
+def test_a_log_of_requests_is_answered_from_one_scan_of_the_events(plan, name, pushed):
+    with written_plans() as written:
+        assert "page_events" not in plan(name)
+    (scan,) = re.findall("FileScan.*page_events.*", "\n".join(written))
+    assert re.search(f"PushedFilters: .*{pushed}", scan)
+
+
 def test_no_filter_parses_a_message_again(spark, awkward):
     counts = BOT_PAGES_PER_DOMAIN.compute(logged_events(processed_log(str(awkward)).read(spark)))
     faults = with_reason(input_log(str(awkward)).read(spark)).where("reason IS NOT NULL")

@@ -256,17 +256,17 @@ def test_an_hour_is_published_once_when_it_closes_and_its_state_is_released(spar
 
 
 @pytest.fixture(params=["sample", "awkward", "before the epoch"])
-def archive(request, spark, samples, awkward, log):
+def archive(request, samples, awkward, log):
     if request.param == "before the epoch":
         log.append(*(message(created_at=time) for time in (EPOCH - HOUR, EPOCH, NOON)))
-        return log.read()
-    return processed_log(str(awkward if request.param == "awkward" else samples / "sf0.01")).read(spark)
+        return ParquetLog(log.path)
+    return processed_log(str(awkward if request.param == "awkward" else samples / "sf0.01"))
 
 
 def test_closed_hours_of_an_archive_count_at_least_the_timely_events(spark, archive, root):
-    windows.close_hours_of_archive(archive, root)
+    windows.close_hours_of_archive(archive.stream(spark), root)
 
-    in_order = windows.timed_events(archive).orderBy("appended_at", "log_partition", "log_offset")
+    in_order = windows.timed_events(archive.read(spark)).orderBy("appended_at", "log_partition", "log_offset")
     timely, kept, ahead, newest = Counter(), Counter(), 0, datetime.min.replace(tzinfo=NOON.tzinfo)
     for _, _, appended, domain, created in rows_of(in_order):
         if created > appended + timedelta(minutes=5):
