@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.quality import coverage, lateness, log_health
+from pagetide.quality import coverage, lateness, log_health, staleness
 from pagetide.serving.lookups import keyed_requests
 from pagetide.sources.logs import input_log
 from pagetide.sources.tables import page_events, read_table
@@ -61,6 +61,11 @@ def page_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.premature_lookups(page_events(spark, data_dir), requests)
 
 
+def cached_answer_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out which logged requests got a cached answer, how old it was and how much had arrived since."""
+    return staleness.answer_staleness(read_table(spark, data_dir, "api_requests"), page_events(spark, data_dir))
+
+
 def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each hour's feed frames by outcome, to notice when the feed starts to send junk."""
     return log_health.frame_outcomes(read_table(spark, data_dir, "feed_frames"))
