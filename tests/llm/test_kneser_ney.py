@@ -34,7 +34,8 @@ class PlainModel:
     @staticmethod
     def level(counts):
         n = Counter(counts.values())
-        discounts = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] else 0 for k in (1, 2, 3)]
+        rarity = n[1] / max(1, n[1] + 2 * n[2])
+        discounts = [k - (k + 1) * rarity * n[k + 1] / n[k] if n[k] else 0 for k in (1, 2, 3)]
         discounts = [0, *(discounts if min(discounts) > 0 else (0.5, 1, 1.5))]
         kept, freed, total = Counter(), defaultdict(float), Counter()
         for gram, count in counts.items():

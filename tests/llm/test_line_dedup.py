@@ -67,7 +67,8 @@ def test_the_sample_natively(spark, samples):
 
 def test_documents_keep_their_columns_and_go_only_when_they_lose_all_words(spark):
     notice = "Copyright 2023, all rights reserved"
-    rows = [(1, f"first\n{notice}"), (2, f"{notice.replace('23', '24')}\n\nsecond"), (3, f"{notice}\n"), (4, None), (5, " ")]
+    rows = [(1, f"first\n{notice}"), (2, f"{notice.replace('23', '24')}\n\nsecond"), (3, f"{notice}\n")]
+    rows += [(4, None), (5, " ")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes

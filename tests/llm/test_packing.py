@@ -80,8 +80,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
 
     sequences = {row["sequence_id"]: row["ids"] for row in records_of(assemble_sequences(packed))}
     read_back = Counter(
-        (p["doc_id"], p["piece"], p["start"], p["length"], sequences[p["sequence_id"]][4 * p["offset"] :][: 4 * p["length"]])
-        for p in pieces
+        (*tuple(piece.values())[:4], sequences[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]])
+        for piece in pieces
     )
     assert read_back == Counter(expected_pieces(rows, 64))
 

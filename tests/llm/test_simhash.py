@@ -76,7 +76,8 @@ def test_odd_documents_are_grouped_and_one_of_each_group_stays(spark):
     rows = [*ODD_DOCUMENTS, (21, long, "a"), (20, f"{long} more", "b"), (None, long.upper().replace("É", "é"), "c")]
     docs = with_clashing_columns(documents(spark, rows))
     expected = expected_groups(rows)
-    assert bag((n, value % 2**64, smallest) for n, value, smallest in rows_of(near_duplicate_groups(docs))) == bag(expected)
+    groups = rows_of(near_duplicate_groups(docs))
+    assert bag((doc_id, value % 2**64, smallest) for doc_id, value, smallest in groups) == bag(expected)
 
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -39,9 +39,10 @@ def test_each_window_selects_its_rightmost_minimum(spark, gram_words, window):
 
 
 def test_twelve_shared_words_are_always_found_and_located(spark):
-    pairs = [(f"{prose(n, 17)} {prose(-n - 999, 12)} a", f"{prose(n + 500, 3)} {prose(-n - 999, 12)} b") for n in range(200)]
+    shared = [prose(1000 + n, 12) for n in range(200)]
+    pairs = [(f"{prose(n, 17)} {words} a", f"{prose(500 + n, 3)} {words} b") for n, words in enumerate(shared)]
     for one, other in rows_of(frame(spark, "a string, b string", pairs).select(fingerprint("a"), fingerprint("b"))):
-        assert {(position - 17, value) for position, value in one} & {(position - 3, value) for position, value in other}
+        assert {(at - 17, value) for at, value in one} & {(at - 3, value) for at, value in other}
 
 
 def test_likeness_follows_the_shared_part(spark):
