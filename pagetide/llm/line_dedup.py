@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.text import has_word, or_empty
+from pagetide.llm.text import has_word, let, or_empty
 from pagetide.operators.joins import join_lookup
 from pagetide.workspace import materialize
 
@@ -47,7 +47,7 @@ def drop_repeated_lines(docs: DataFrame, min_near_chars: int = MIN_NEAR_CHARS) -
 
     All other columns stay as they are, and only rows that agree in all columns are one document.
     """
-    judged = _with_removed_lines(docs, min_near_chars).where("size(removed_lines) = 0 OR keeps_words")
+    judged = _with_removed_lines(docs, min_near_chars).where(F.col("keeps_words") | ~has_word(F.col("row.text")))
     return judged.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -99,11 +99,14 @@ def _first_occurrences(rows: DataFrame, min_near_chars: int) -> DataFrame:
 
 def _fetch_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``place``, text and length of the lines that ``wanted`` lists by row."""
+
+    def listed(lines: Column) -> Column:
+        return F.transform("line_nos", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
+
     found = rows.join(wanted, _row_key().eqNullSafe(F.col("row_key")))
-    found = found.select("row.doc_id", "row_key", "line_nos", _lines().alias("lines"))
-    lines = found.select("*", F.explode("line_nos").alias("line_no"))
+    lines = found.select("row.doc_id", "row_key", F.inline(let(_lines(), listed)))
     # Behind an exchange of their own, the lines are picked out once however often they are read.
-    picked = lines.select(_place(), F.expr("lines[line_no] AS line")).repartition("place")
+    picked = lines.select(_place(), "line").repartition("place")
     return picked.withColumn("chars", F.length("line"))
 
 

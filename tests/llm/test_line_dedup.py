@@ -75,5 +75,11 @@ def test_documents_keep_their_columns_and_go_only_when_they_lose_all_words(spark
     assert sorted(rows_of(kept.select("doc_id", "text"))) == [rows[0], (2, "\nsecond"), (4, None), (5, " ")]
 
 
+def test_a_document_of_very_many_lines_takes_linear_time(spark):
+    lines = [f"{number:06} and then the same long ending" for number in range(5000)]
+    text = "\n".join([*lines, *["again"] * 200_000])
+    assert rows_of(drop_repeated_lines(documents(spark, [(1, text)])).select("text")) == [(f"{lines[0]}\nagain",)]
+
+
 def test_no_documents_give_no_texts(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
