@@ -9,7 +9,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,9 @@ PACKAGES = ("ingest", "plans", "streaming", "serving", "maintenance", "quality",
 _DECODED_INPUTS = ("routed_frames", "raw_messages", "logged_events")
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The queries of all packages."""
-    modules = [importlib.import_module(f"pagetide.{package}.queries") for package in PACKAGES]
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The queries of ``packages``, by default all that work on events."""
+    modules = [importlib.import_module(f"pagetide.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules
