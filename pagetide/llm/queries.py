@@ -16,6 +16,7 @@ from pagetide.llm.quality_rules import BASE_RULES, apply_rules
 from pagetide.llm.simhash import near_duplicate_groups
 from pagetide.llm.tables import documents, read_corpus_table
 from pagetide.llm.token_counts import length_histogram
+from pagetide.llm.winnowing import fingerprint_documents
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def winnowed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the hashes and positions that winnowing selects from its text."""
+    return fingerprint_documents(documents(spark, data_dir))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a Kneser-Ney model from six sevenths of the documents, and score them all."""
     docs = documents(spark, data_dir)

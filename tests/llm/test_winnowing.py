@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
+from pagetide.llm.__main__ import main
 from pagetide.llm.winnowing import as_text, fingerprint, fingerprint_documents, likeness
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows, with_clashing_columns, words_of
 from tests.support import bag, frame, plan_of, rows_of
 
 
@@ -62,3 +64,9 @@ def test_fingerprints_need_neither_python_nor_a_shuffle(spark, samples):
     docs = spark.read.parquet(str(samples / "sf0.001" / "documents.parquet"))
     assert not re.findall("Python|Arrow|Exchange", plan_of(fingerprint_documents(docs)))
     assert fingerprint_documents(documents(spark, [])).count() == 0
+
+
+def test_the_command_line_writes_the_fingerprints_of_a_folder(spark, samples, tmp_path):
+    main(["winnowed_fingerprints", "--data", str(samples / "sf0.001"), "--output", str(tmp_path / "result")], spark)
+    rows = sample_rows(samples, "documents", "doc_id", "text", scale="sf0.001")
+    assert bag(pq.read_table(tmp_path / "result")) == bag((n, plain_fingerprint(text, 5, 8)) for n, text in rows)
