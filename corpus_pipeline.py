@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUTPUT``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns they were given. Nulls, repeated rows and empty tables are treated as the
@@ -7,6 +7,8 @@ operator behind the stage says.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from pagetide.llm.packing import pack_documents
 from pagetide.llm.quality_classifier import keep_good_documents
 from pagetide.llm.simhash import drop_near_duplicates
 from pagetide.llm.tables import documents
+from pagetide.session import build_session
 from pagetide.workspace import materialize
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack the documents of a data folder.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
