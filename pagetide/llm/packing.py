@@ -50,7 +50,8 @@ def pack_documents(
 
     lengths = short.select(F.pmod(F.xxhash64("piece_key"), F.lit(shards)).alias("shard"), "piece_key", "length")
     # The search costs far more than the few bytes suggest, so the shards must not be merged into one task.
-    by_shard = lengths.repartition(shards, "shard").groupBy("shard")
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_shard = lengths.repartition(tasks, "shard").groupBy("shard")
     places = by_shard.applyInArrow(place, "piece_key long, sequence_id long, offset long")
     alone = {"sequence_id": F.col("piece_key"), "offset": F.lit(0).cast("long")}
     full = pieces.where(F.col("length") == capacity).withColumns(alone)
