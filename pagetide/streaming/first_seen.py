@@ -47,7 +47,8 @@ def start_dropping_replays(records: DataFrame, root: str, run: Run) -> Streaming
     """Write each page once, however much later it is delivered again and whatever has changed."""
 
     def keep_firsts(pages: DataFrame, write: WriteId) -> None:
-        _write_unseen(KeyedTable(pages.sparkSession, root, DISTINCT_PAGES), DISTINCT_PAGES.merge(pages), write)
+        with cached(DISTINCT_PAGES.merge(pages)) as firsts:
+            _write_unseen(KeyedTable(pages.sparkSession, root, DISTINCT_PAGES), firsts, write)
 
     return start_batches(logged_events(records).dropna(subset=list(DISTINCT_PAGES.key)), keep_firsts, run)
 
@@ -69,7 +70,9 @@ def start_announcing_creators(records: DataFrame, user_pages: DataFrame, root: s
 
     def announce(pages: DataFrame, write: WriteId) -> None:
         known, new = (KeyedTable(pages.sparkSession, root, spec) for spec in (KNOWN_CREATORS, NEW_CREATORS))
-        _write_unseen(new, NEW_CREATORS.merge(pages).join(known.read(), "user_id", "left_anti"), write)
+        with cached(NEW_CREATORS.merge(pages)) as firsts:
+            unknown = firsts.join(known.read_narrowed(firsts.select("user_id")), "user_id", "left_anti")
+            _write_unseen(new, unknown, write)
 
     events = logged_events(records, ["user_id", "user_name", "domain", "page_id"])
     return start_batches(events.dropna(subset=["user_id", "page_id"]), announce, run)
@@ -84,7 +87,5 @@ def read_new_creators(spark: SparkSession, root: str) -> DataFrame:
 def _write_unseen(table: KeyedTable, firsts: DataFrame, write: WriteId) -> None:
     """Write those of a batch's first deliveries that the table has nothing as early for."""
     key = list(table.spec.key)
-    with cached(firsts):
-        stored = table.read_narrowed(firsts.select(*key)).select(*key, F.col("arrival").alias("stored_arrival"))
-        unseen = firsts.join(stored, key, "left").where("stored_arrival IS NULL OR arrival < stored_arrival")
-        table.upsert(unseen, write)
+    stored = table.read_narrowed(firsts.select(*key)).select(*key, F.col("arrival").alias("stored_arrival"))
+    table.upsert(firsts.join(stored, key, "left").where("stored_arrival IS NULL OR arrival < stored_arrival"), write)
