@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pagetide.llm.boosting import Boosting, Forest, fit_forest
 from pagetide.llm.text import STOP_WORDS
 from pagetide.llm.workers import ship_package, utf8_texts
+from pagetide.workspace import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 100_000
@@ -68,7 +69,8 @@ def train_classifier(
 
     At most ``max_rows`` labelled documents are used, a repeatable random sample. That bounds both the
     broadcast labels and the collected statistics, and no text is shuffled. Null ids and labels are
-    skipped, and an id with several labels has their mean. Without any, every text scores one half.
+    skipped. An id counts once, with the mean of its labels and the text that has the fewest words.
+    Without any labels, every text scores one half.
     """
     ship_package(docs.sparkSession)
 
@@ -77,10 +79,10 @@ def train_classifier(
         return pa.array(list(_statistics(texts)), pa.list_(pa.float64()))
 
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    sample = _sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), max_rows)
     labelled = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
-    examples = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), statistics("text").alias("row"), "label")
-    table = examples.orderBy("draw").limit(max_rows).toArrow()
+    examples = labelled.withColumn("row", statistics("text")).groupBy("doc_id", "label").agg(F.min("row").alias("row"))
+    table = examples.toArrow().sort_by("doc_id")
     rows = table["row"].combine_chunks().flatten().to_numpy().reshape(-1, _WIDTH)
     return fit_forest(rows, table["label"].to_numpy(), settings)
 
@@ -99,6 +101,14 @@ def keep_good_documents(docs: DataFrame, forest: Forest, threshold: float = THRE
     return docs.where(_score(docs, forest) >= threshold)
 
 
+def _sample(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The rows with the lowest hashes. A cut well above them comes first, so few meet in the task that picks."""
+    labels = materialize(labels, "labels")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    likely = labels.where(draw / 2.0**63 * labels.count() <= 2 * max_rows)
+    return likely.orderBy(draw).limit(max_rows)
+
+
 def _score(docs: DataFrame, forest: Forest) -> Column:
     ship_package(docs.sparkSession)
 
