@@ -8,6 +8,8 @@ that the page itself marks as menu, advert, comment or the like.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +20,10 @@ from pagetide.llm.workers import ship_package
 
 SMOOTHING_LINES = 1.0
 
-# The article is the innermost container with this share of the content lines' text.
+# The article is the innermost container with this share of the story's text.
 _ARTICLE_SHARE = 0.8
+# What follows the headline is the story, unless other content is this many times as long.
+_OUTWEIGHED = 8
 
 
 def extract_main_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES) -> DataFrame:
@@ -51,7 +55,8 @@ def main_text(html: str | None, smoothing_lines: float = SMOOTHING_LINES) -> str
     ratios = smoothed(own_chars / np.maximum([line.tags for line in lines], 1), smoothing_lines)
     ratios[own_chars == 0] = 0
     content_chars = np.where(ratios >= cluster_threshold(ratios), own_chars, 0)
-    region = _region(lines, _article(blocks, content_chars), np.flatnonzero(content_chars), is_furniture)
+    article = _article(blocks, _story(lines, content_chars, is_furniture))
+    region = _region(lines, article, np.flatnonzero(content_chars), is_furniture)
     return "\n".join(lines[at].text for at in region if not is_furniture[at] and not _is_link_list(lines, at))
 
 
@@ -95,12 +100,36 @@ def _furniture(lines: list[Line], blocks: list[Element], own_chars: np.ndarray)
     return marked
 
 
-def _article(blocks: list[Element], content_chars: np.ndarray) -> Element:
-    """The element around the content lines: an ``article`` if there is one, else the innermost container."""
-    before = np.append(0, np.cumsum(content_chars)).tolist()
+def _story(lines: list[Line], content_chars: np.ndarray, is_furniture: np.ndarray) -> np.ndarray:
+    """``content_chars`` for just one family of lines, whose containers stand side by side.
+
+    Unmarked comments are content too, but form a family of their own, further from the headline.
+    """
+    families = defaultdict(list)
+    for at in np.flatnonzero(content_chars).tolist():
+        holder = lines[at].block
+        while holder.parent and not _holds_several(holder):
+            holder = holder.parent
+        families[holder.parent].append(at)
+
+    story = longest = max(families.values(), key=lambda family: content_chars[family].sum())
+    headlines = [at for at in range(longest[-1]) if lines[at].block.tag == "h1" and not is_furniture[at]]
+    if headlines:
+        enough = content_chars[longest].sum() / _OUTWEIGHED
+        story = next(own for own in families.values() if own[-1] > headlines[-1] and content_chars[own].sum() >= enough)
+    return np.bincount(story, content_chars[story], len(lines))
+
+
+def _holds_several(block: Element) -> bool:
+    return block.tag in CONTAINERS and block.end - block.start > 1
+
+
+def _article(blocks: list[Element], story_chars: np.ndarray) -> Element:
+    """The element around the story: an ``article`` if there is one, else the innermost container."""
+    before = np.append(0, np.cumsum(story_chars)).tolist()
     around = [block for block in blocks if before[block.end] - before[block.start] >= _ARTICLE_SHARE * before[-1]]
     declared = [block for block in around if block.tag == "article"]
-    containers = [block for block in around if block.tag in CONTAINERS and block.end - block.start > 1]
+    containers = list(filter(_holds_several, around))
     return (declared or containers or blocks[:1])[-1]
 
 

@@ -28,6 +28,7 @@ LAYOUTS = {
         <div class="ad-slot">{SHORT}</div></div><div id="comments"><article><p>{LONG}</p></article></div>""",
     "unnamed": f"""<div><div><b>{SHORT}</b></div><ul>{LINKS}</ul></div><div><div>{STORY}</div>
         <div><h3>More</h3><ul>{LINKS}</ul><p>{SHORT}</p></div></div><div><span>{SHORT}</span></div>""",
+    "unnamed comments": f"<div><div>{STORY}</div><div>{f'<div><b>Reader</b><p>{prose(5, 90)}</div>' * 4}</div></div>",
     "flat": f"<body><ul>{LINKS}</ul><div><i>{SHORT}</i></div>{STORY}<div><i>{SHORT}</i></div><ul>{LINKS}</ul>",
     "table": f"<table><tr><td>{SHORT}<tr><td><ul>{LINKS}</ul><td>{STORY}<td><b>{SHORT}</b><tr><td>{SHORT}</table>",
     "wrapped in a form": f'<form><div class="with-sidebar"><div>{STORY}</div><div role="banner">{SHORT}</div></div>',
@@ -40,6 +41,13 @@ def test_the_article_is_found_whole(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("part", ["<section><h2>{}</h2><p>{}</p></section>", "<div><p>{}</div><div><p>{}</div>"])
+def test_an_article_may_be_spread_over_several_containers(part):
+    blocks = [text for n in range(3) for text in (f"Part {n}", prose(n, 50 + 20 * n))]
+    page = f"<ul>{LINKS}</ul><div><h1>Title</h1>{(part * 3).format(*blocks)}</div><div><i>{SHORT}</i></div>"
+    assert main_text(page).split("\n") == ["Title", *blocks]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
