@@ -103,7 +103,7 @@ def _fetch_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     def listed(lines: Column) -> Column:
         return F.transform("line_nos", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
 
-    found = rows.join(wanted, _row_key().eqNullSafe(F.col("row_key")))
+    found = rows.join(wanted, _row_key() == F.col("row_key"))
     lines = found.select("row.doc_id", "row_key", F.inline(let(_lines(), listed)))
     # Behind an exchange of their own, the lines are picked out once however often they are read.
     picked = lines.select(_place(), "line").repartition("place")

@@ -65,6 +65,16 @@ def test_the_sample_natively(spark, samples):
     assert bag(result) == expected_texts(sample_rows(samples, "documents", "doc_id", "text"))
 
 
+@pytest.mark.parametrize("operator", [dedup_lines, drop_repeated_lines])
+def test_the_texts_are_shuffled_once(spark, samples, operator):
+    docs = spark.read.parquet(str(samples / "sf0.001" / "documents.parquet"))
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", False),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        assert len(re.findall(r"Location: .*documents\.parquet", plan_of(operator(docs)))) == 1
+
+
 def test_documents_keep_their_columns_and_go_only_when_they_lose_all_words(spark):
     notice = "Copyright 2023, all rights reserved"
     rows = [(1, f"first\n{notice}"), (2, f"{notice.replace('23', '24')}\n\nsecond"), (3, f"{notice}\n")]
