@@ -3,7 +3,7 @@
 A source whose target is 1.4 times its size gives one certain copy of every document. For the other
 0.4, each document has an inclusion probability ``p`` and a random number ``u``, and is ranked by the
 odds of ``u`` divided by the odds of ``p``. The sample is the head of that ranking. Its size is fixed
-in words, the unit of the targets, so a source misses its target by half a document at most.
+in the unit of the targets, so a source misses its target by half a document at most.
 
 The end of the sample is found from histograms of the ranks. No source is ever sorted or gathered,
 and the texts only meet a table with one row per source.
@@ -33,16 +33,21 @@ _CELL_WIDTHS = (2.0**-10, 2.0**-20)
 class Mix:
     """What to mix.
 
-    The sources share ``volume`` times the corpus's words by weight. None gives more than
-    ``max_copies`` times its size; the excess goes to the others, again by weight. Inclusion
-    probabilities are in proportion to a document's size to the power ``size_power``: 0 gives all the
-    same chance, while more favours long documents and so leaves short ones to fit the target.
+    The sources share ``volume`` times the corpus's size by weight. None gives more than ``max_copies``
+    times its own; the excess goes to the others, again by weight. A document's size is its number of
+    words, or the whole number in the column ``size``, such as its tokens. With ones there, targets and
+    samples are numbers of documents.
+
+    Inclusion probabilities are in proportion to the column ``importance``, such as a quality score.
+    Without one they follow the square root of the size, which favours long documents a little and so
+    leaves short ones to fit the target. Null and negative values count as 0 in both columns.
     """
 
     weights: Weights
     volume: float = 1.0
     max_copies: int = 2
-    size_power: float = 0.5
+    size: str | None = None
+    importance: str | None = None
     seed: int = 0
 
 
@@ -67,7 +72,7 @@ def cycled_weights(cycle: Sequence[float]) -> Weights:
 
 
 def allot_copies(docs: DataFrame, mix: Mix) -> DataFrame:
-    """For each row, ``doc_id``, ``source``, its ``size`` in words, ``source_size``, ``target`` and ``copies``.
+    """For each row, ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     The result depends on ids, texts, sources and the seed only, so reruns agree. A null text has size
     0, null is a source like any other, and a source without words gives nothing. Rows that agree in id,
@@ -75,27 +80,29 @@ def allot_copies(docs: DataFrame, mix: Mix) -> DataFrame:
     documents give no rows.
     """
     measured = materialize(docs.select("doc_id", *_measures(mix)), "sizes")
-    allotted = _with_copies(measured, _plan(measured, mix), mix)
+    allotted = _with_copies(measured, _plan(measured, mix))
     return allotted.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as :func:`allot_copies` says."""
     plan = _plan(materialize(docs.select(*_measures(mix)), "sizes"), mix)
-    allotted = _with_copies(docs.select(F.struct("*").alias("row"), *_measures(mix)), plan, mix)
+    allotted = _with_copies(docs.select(F.struct("*").alias("row"), *_measures(mix)), plan)
     return allotted.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def _measures(mix: Mix) -> list[Column]:
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
-    return [F.col("source"), F.size(words("text")).cast("long").alias("size"), draw.alias("draw")]
+    size = F.greatest(mix.size, F.lit(0)) if mix.size else F.size(words("text"))
+    importance = F.greatest(mix.importance, F.lit(0.0)) if mix.importance else F.sqrt(size)
+    return [F.col("source"), size.cast("long").alias("size"), importance.alias("importance"), draw.alias("draw")]
 
 
 def _plan(measured: DataFrame, mix: Mix) -> DataFrame:
     """For each source, all that decides how many copies one of its documents gets."""
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
     totals = measured.groupBy("source").agg(
-        F.sum(size).alias("source_size"), F.sum(size * size**mix.size_power).alias("weighted_size")
+        F.sum(size).alias("source_size"), F.sum(size * F.col("importance")).alias("weighted_size")
     )
     sources = materialize(mix.weights(totals), "sources")
     quotas = (
@@ -104,7 +111,7 @@ def _plan(measured: DataFrame, mix: Mix) -> DataFrame:
         .withColumn("wanted", target - F.col("whole") * source_size)
         .withColumn("scale", F.try_divide("wanted", "weighted_size"))
     )
-    ends = _sample_ends(measured.where(size > 0), quotas.where("wanted > 0"), mix)
+    ends = _sample_ends(measured.where(size > 0), quotas.where("wanted > 0"))
     return materialize(join_lookup(quotas, ends, ["source"], "left"), "mix")
 
 
@@ -124,16 +131,16 @@ def _level(sources: DataFrame, mix: Mix) -> float:
         level, stopped_before = max(level, left / open_weight), stopped
 
 
-def _rank(mix: Mix) -> Column:
-    """The odds ratio ``q`` as ``q / (1 + q)``, which keeps its order. Certain documents rank below zero."""
-    draw, chance = F.col("draw"), F.col("scale") * F.col("size") ** mix.size_power
+def _rank() -> Column:
+    """The odds ratio ``q`` as ``q / (1 + q)``, which keeps its order. Chances of 1 and 0 rank first and last."""
+    draw, chance = F.col("draw"), F.col("scale") * F.col("importance")
     odds_ratio = (draw / (1 - draw)) / (chance / (1 - chance))
-    return F.when(chance >= 1, draw - 1).when(chance > 0, 1 - 1 / (1 + odds_ratio))
+    return F.when(chance >= 1, draw - 1).when(chance > 0, 1 - 1 / (1 + odds_ratio)).otherwise(1 + draw)
 
 
-def _sample_ends(measured: DataFrame, quotas: DataFrame, mix: Mix) -> DataFrame:
+def _sample_ends(measured: DataFrame, quotas: DataFrame) -> DataFrame:
     """The ``last_rank`` at which a source's wanted words run out, and whether it is nearer to ``take_last``."""
-    rank = _rank(mix)
+    rank = _rank()
 
     def crossing(search: DataFrame, searched_width: float, cell: Column) -> DataFrame:
         """The ``cell`` of the searched ranks in which the wanted words run out, and how many it must give."""
@@ -151,8 +158,8 @@ def _sample_ends(measured: DataFrame, quotas: DataFrame, mix: Mix) -> DataFrame:
     return ends.selectExpr("source", "low AS last_rank", "2 * wanted >= words AS take_last")
 
 
-def _with_copies(measured: DataFrame, plan: DataFrame, mix: Mix) -> DataFrame:
-    rank, last_rank = _rank(mix), F.col("last_rank")
+def _with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
+    rank, last_rank = _rank(), F.col("last_rank")
     sampled = F.when(F.col("take_last"), rank <= last_rank).otherwise(rank < last_rank)
     copies = F.col("whole") + F.when(sampled, 1).otherwise(0)
     return join_lookup(measured, plan, ["source"], "left").withColumn("copies", copies.cast("int"))

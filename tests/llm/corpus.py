@@ -20,7 +20,7 @@ DOCUMENT = "doc_id bigint, text string, source string"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row row_key key line lines kept place size draw copies target weight count identity fingerprint root node "
-    "score label length piece ids offset n_tokens n_words documents _digest _key"
+    "score importance label length piece ids offset n_tokens n_words documents _digest _key"
 ).split()
 
 

@@ -41,7 +41,8 @@ def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
 
 def test_the_sample_is_the_head_of_the_pareto_ranking(spark):
     docs = documents(spark, [(n, "w " * (1 + n % 40), "a") for n in range(5000)])
-    mix = Mix(named_weights({"a": 1}), volume=1.8, size_power=1, seed=3)
+    docs = docs.withColumn("n_words", F.length("text") / 2)
+    mix = Mix(named_weights({"a": 1}), volume=1.8, importance="n_words", seed=3)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(3), "doc_id", "text"), 12) + 0.5) / 2.0**52
     draws = {row["doc_id"]: row["u"] for row in records_of(docs.select("doc_id", uniform.alias("u")))}
     sizes = {n: 1 + n % 40 for n in draws}
@@ -57,6 +58,14 @@ def test_the_sample_is_the_head_of_the_pareto_ranking(spark):
         assert share == pytest.approx(min(1, scale * size), abs=0.15)
 
 
+@pytest.mark.parametrize(("volume", "of_importance", "others"), [(0.3, 60, 0), (0.8, 100, 60)])
+def test_a_sample_of_documents_has_exactly_its_size(spark, volume, of_importance, others):
+    docs = documents(spark, [(n, "a text", "a") for n in range(200)])
+    docs = docs.selectExpr("*", "1 AS one", "IF(doc_id < 100, 1 + doc_id % 3, NULL) AS score")
+    mixed = mix_documents(docs, Mix(named_weights({"a": 1}), volume, size="one", importance="score"))
+    assert rows_of(mixed.selectExpr("count(score)", "count_if(score IS NULL)")) == [(of_importance, others)]
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_volume_is_missed(spark):
     docs = documents(spark, [(1, "a b", "wanted"), (2, "c d e f g h", "unnamed"), (3, "i", None)])
     mix = Mix(named_weights({"wanted": 1, None: 3}), max_copies=2)
