@@ -14,7 +14,7 @@ from pagetide.llm.text import in_fold
 MIX = Mix(cycled_weights([5, 2, 1]), volume=1.5, max_copies=2)
 
 # The language model learns from nearly the whole corpus and prunes nothing. At this order it is about
-# as large as the corpus; the next order would make it over three times that.
+# as large as the texts; the next order would more than double that.
 MODEL_ORDER = 2
 
 
