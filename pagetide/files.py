@@ -14,9 +14,9 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri_of(self, path: str) -> str:
+    def qualified(self, path: str) -> str:
         """``path`` in full, with the scheme of its file system."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+        return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
