@@ -2,25 +2,54 @@
 
 from __future__ import annotations
 
-import uuid
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# A process may hold some 65,000 mappings in all.
+_MAPPED_SHARDS = 8192
+_MOUNTED = "file:"
+
+
+def shard_file(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The content of a shard: an uncompressed Arrow batch of the sorted hashes and each column of counts."""
+    narrow = [column.astype(np.min_scalar_type(column.max(initial=0))) for column in counts]
+    batch = pa.record_batch([keys, *narrow], ["hash", *(f"count_{n}" for n in range(len(counts)))])
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, batch.schema) as writer:
+        writer.write_batch(batch)
+    return content.getvalue().to_pybytes()
 
-@dataclass(frozen=True)
-class HashArrays:
-    """A folder, given as a URI, with a file for each of ``shards`` equal ranges of hashes.
 
-    A file is an uncompressed Arrow batch: the sorted hashes, then ``width`` columns of counts.
+def write_files(files: DataFrame, folder: str) -> None:
+    """Store rows of table ``name``, ``shard`` and ``content`` in a new folder, a file for each.
+
+    Spark's text writer passes bytes on unchanged, and a reader stops before the line end that it adds. So
+    the files reach any store that Spark can, and a lost or repeated task leaves no trace.
     """
+    files.select("name", "shard", F.col("content").cast("string")).write.partitionBy("name", "shard").text(folder)
+    distribute(files.sparkSession, folder)
+
+
+def distribute(spark: SparkSession, folder: str) -> None:
+    """Have Spark copy a folder to the executors, unless it is mounted and can be mapped where it is."""
+    if not folder.startswith(_MOUNTED):
+        spark.sparkContext.addFile(folder, recursive=True)
+
+
+@dataclass(frozen=True)
+class HashArrays:
+    """The table ``name`` in ``folder``, with ``width`` counts per hash, cut into ``shards`` equal ranges of hashes."""
 
     folder: str
+    name: str
     shards: int
     width: int
 
@@ -30,32 +59,15 @@ class HashArrays:
         starts = np.flatnonzero(np.diff(owners, prepend=-1)).tolist()
         return zip(owners[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
 
-    def write(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Store a shard. It appears whole, and a task that runs again puts the same content in its place."""
-        narrow = [column.astype(np.min_scalar_type(column.max(initial=0))) for column in counts]
-        batch = pa.record_batch([keys, *narrow], ["hash", *(f"count_{n}" for n in range(self.width))])
-        system, path = FileSystem.from_uri(f"{self.folder}/{shard}.arrow".replace("s3a://", "s3://", 1))
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-            writer.write_batch(batch)
-        system.move(draft, path)
-
-    def distribute(self, spark: SparkSession) -> None:
-        """Have Spark copy the finished files to the executors, unless they can be mapped where they are."""
-        if not self._is_mounted():
-            spark.sparkContext.addFile(self.folder, recursive=True)
-
     def mapped(self, shard: int) -> list[np.ndarray]:
         """The columns of a shard. They take no memory of the worker's own, and pages are read on demand."""
-        if self._is_mounted():
-            _, folder = FileSystem.from_uri(self.folder)
+        if self.folder.startswith(_MOUNTED):
+            folder = self.folder.removeprefix(_MOUNTED)
         else:
             folder = SparkFiles.get(self.folder.rpartition("/")[2])
-        with pa.memory_map(f"{folder}/{shard}.arrow") as file:
-            return [column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
-
-    def _is_mounted(self) -> bool:
-        return self.folder.startswith("file:")
+        (path,) = Path(folder, f"name={self.name}", f"shard={shard}").glob("part-*")
+        with pa.memory_map(str(path)) as file:
+            return [column.to_numpy() for column in pa.ipc.open_stream(file).read_next_batch().columns]
 
 
 class Lookup:
@@ -63,7 +75,7 @@ class Lookup:
 
     def __init__(self, arrays: HashArrays) -> None:
         self._arrays = arrays
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mapped = functools.lru_cache(_MAPPED_SHARDS)(arrays.mapped)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's slot, a small number of its own, and its counts. An absent key has slot -1 and counts zero."""
@@ -71,9 +83,7 @@ class Lookup:
         slots = np.full(len(distinct), -1)
         counts = np.zeros((self._arrays.width, len(distinct)), np.int64)
         for shard, stretch in self._arrays.by_shard(distinct):
-            if shard not in self._mapped:
-                self._mapped[shard] = self._arrays.mapped(shard)
-            stored, *columns = self._mapped[shard]
+            stored, *columns = self._mapped(shard)
             if not len(stored):
                 continue
             rows = np.searchsorted(stored[:-1], distinct[stretch])

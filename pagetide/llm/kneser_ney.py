@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pagetide.files import Files
 from pagetide.llm import ngrams
-from pagetide.llm.hash_arrays import HashArrays, Lookup
+from pagetide.llm.hash_arrays import HashArrays, Lookup, distribute
 from pagetide.llm.ngrams import Spectrum
 from pagetide.llm.text import or_empty
 from pagetide.llm.workers import ship_package, text_slices
@@ -58,13 +58,11 @@ def train_model(
     texts = docs.select(or_empty("text").alias("text"))
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
 
-    def new_table(label: str, width: int) -> HashArrays:
-        path = f"{folder}/{label}-{uuid.uuid4().hex}"
-        files.make_folder(path)
-        return HashArrays(files.uri_of(path), shards, width)
-
-    vocabulary = new_table("words", 1)
-    tables = [new_table(f"order-{n}", 1 if n == order else ngrams.LOWER_ORDER_COUNTS) for n in range(1, order + 1)]
+    # Executors keep their copies of all models side by side, so the folders' own names must differ.
+    words, orders = (files.qualified(f"{folder}/{label}-{uuid.uuid4().hex}") for label in ("words", "ngrams"))
+    widths = [*[ngrams.LOWER_ORDER_COUNTS] * (order - 1), 1]
+    vocabulary = HashArrays(words, "words", shards, 1)
+    tables = [HashArrays(orders, f"order-{n}", shards, width) for n, width in enumerate(widths, 1)]
     ngrams.count_words(texts, vocabulary)
     ngrams.count_ngrams(texts, vocabulary, tables)
     tokens, *spectra = (ngrams.spectrum(spark, table) for table in (vocabulary, *tables))
@@ -77,8 +75,8 @@ def load_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that :func:`train_model` left in ``folder``."""
     vocabulary, tokens, tables, spectra = json.loads(Files(spark, folder).read_text(f"{folder}/{_MANIFEST}"))
     vocabulary, *tables = (HashArrays(*table) for table in (vocabulary, *tables))
-    for table in (vocabulary, *tables):
-        table.distribute(spark)
+    for table in (vocabulary, tables[0]):
+        distribute(spark, table.folder)
     return LanguageModel(vocabulary, Spectrum(*tokens), tables, [Spectrum(*counts) for counts in spectra])
 
 

@@ -8,6 +8,7 @@ whole n-gram's hash, so a frequent word or context is spread over all of them.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm.hash_arrays import HashArrays, Lookup
+from pagetide.llm.hash_arrays import HashArrays, Lookup, shard_file, write_files
 from pagetide.llm.workers import text_slices
 
 # Below the highest order, an n-gram's counts are: the distinct words before it; the sum of the counts of
@@ -82,7 +83,7 @@ def count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[HashArrays]) -> None:
-    """Fill ``tables``, one per order from 1 up. Only the highest reads the texts; each yields the one below."""
+    """Fill ``tables``, one per order from 1 up and all in one folder. Each order yields the one below."""
     order = len(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,25 +126,36 @@ def spectrum(spark: SparkSession, table: HashArrays) -> Spectrum:
 
 def _store(blocks: DataFrame, tables: Sequence[HashArrays]) -> None:
     """Sum ``blocks`` into the last of ``tables``, and what follows from each table into the one before."""
+    files = []
     for table, lower in reversed(list(zip(tables, [None, *tables]))):
-        blocks = _reduced(blocks, table, lower)
-    blocks.write.format("noop").mode("overwrite").save()
-    for table in tables:
-        table.distribute(blocks.sparkSession)
-
-
-def _reduced(blocks: DataFrame, table: HashArrays, lower: HashArrays | None) -> DataFrame:
-    def reduce(shard: pa.Table) -> pa.Table:
-        received = [_unpacked(block) for block in shard["block"].drop_null().to_pylist()]
-        keys, records = _summed(np.hstack(received or [np.zeros((2 + table.width, 0), np.uint64)]), table)
-        table.write(shard["shard"][0].as_py(), keys, records[-table.width :])
-        if lower is None:
-            return shard.slice(0, 0)
+        # With a row for each, even a shard that gets no n-gram has its file, so a missing file is always an error.
+        every_shard = blocks.sparkSession.range(table.shards).selectExpr("int(id) AS shard", "binary(NULL) AS block")
+        shards = blocks.union(every_shard).groupBy("shard")
+        files.append(_files(shards, table))
+        blocks = lower and _lower_blocks(shards, table, lower)
+    write_files(reduce(DataFrame.union, files), tables[0].folder)
+
+
+def _files(shards: GroupedData, table: HashArrays) -> DataFrame:
+    def file(shard: pa.Table) -> pa.Table:
+        keys, records = _received(shard, table)
+        content = shard_file(keys, records[-table.width :])
+        return pa.table({"name": [table.name], "shard": shard["shard"][:1], "content": [content]})
+
+    return shards.applyInArrow(file, "name string, shard int, content binary")
+
+
+def _lower_blocks(shards: GroupedData, table: HashArrays, lower: HashArrays) -> DataFrame:
+    def blocks(shard: pa.Table) -> pa.Table:
+        _, records = _received(shard, table)
         return pa.table(_blocks(_shortened(records[: -table.width], records[-table.width]), lower))
 
-    # With a row for each, even a shard that gets no n-gram has its file, so a missing file is always an error.
-    every_shard = blocks.sparkSession.range(table.shards).selectExpr("int(id) AS shard", "binary(NULL) AS block")
-    return blocks.union(every_shard).groupBy("shard").applyInArrow(reduce, _BLOCKS)
+    return shards.applyInArrow(blocks, _BLOCKS)
+
+
+def _received(shard: pa.Table, table: HashArrays) -> tuple[np.ndarray, np.ndarray]:
+    unpacked = [_unpacked(block) for block in shard["block"].drop_null().to_pylist()]
+    return _summed(np.hstack(unpacked or [np.zeros((2 + table.width, 0), np.uint64)]), table)
 
 
 def _shortened(words: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -92,6 +92,14 @@ def test_a_model_of_odd_documents_can_be_loaded_again(spark, tmp_path):
     assert bag(score_texts(docs, trained).select("doc_id", "n_known")) == bag(expected)
 
 
+def test_a_model_in_a_store_that_only_spark_can_open_is_copied_to_the_workers(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    texts = skewed_texts(2, 30)
+    model = train_model(documents(spark, enumerate(texts)), folder="viewfs://models/shared/model", shard_bytes=500)
+    scores = [score for (score,) in rows_of(score_texts(documents(spark, enumerate(texts)), model).select("score"))]
+    assert scores == pytest.approx([PlainModel(texts, 3).scores(text)[3] for text in texts])
+
+
 def test_without_training_texts_everything_is_the_one_unknown_word(spark):
     model = train_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0, 1)]
