@@ -9,6 +9,8 @@ before it was one complete value.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +29,6 @@ NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
 
 # All up to the next number with a fraction or an exponent, and then that number.
 _UP_TO_NEXT_FLOAT = rf'\G((?:[^"\d-]++|"{STRING_TAIL}|-?+\d++(?![.eE]))*+)({NUMBER})'
-# How the parser spells such a number in a text field, each field being on a line of its own.
-_RESPELLED_FLOAT = r'\n"?-?(?:\d++\.\d++(?:E-?\d++)?+|Infinity"?)\n'
 
 
 def utf8_text(value: Column) -> Column:
@@ -63,12 +63,16 @@ def json_object(text: Column, schema: StructType) -> Column:
 def with_source_digits(parsed: Column, text: Column, schema: StructType) -> Column:
     """``parsed``, a column with the :func:`json_object` of ``text``, with numbers in text fields as they were written.
 
-    The parser turns 1.50 into 1.5. The rare texts in which it has spelled such a number are read again with
-    those numbers in quotes.
+    The parser turns 1.50 into 1.5 and 1e999 into "Infinity". The rare texts in which a field looks like
+    that are read again with such numbers in quotes.
     """
-    fields = F.concat_ws("\n", F.lit(""), *_text_fields(parsed, schema), F.lit(""))
+
+    def looks_respelled(field: Column) -> Column:
+        return (field < ":") & (field.contains(".") | field.contains("Infinity")) & ~field.contains(":")
+
+    suspect = reduce(or_, map(looks_respelled, _text_fields(parsed, schema)), F.lit(False))
     exact = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_FLOAT, '$1"$2"'), schema, _STRICT)
-    return F.when(fields.rlike(_RESPELLED_FLOAT), exact).otherwise(parsed.dropFields("_seal"))
+    return F.when(suspect, exact).otherwise(parsed.dropFields("_seal"))
 
 
 def compact_json(document: Column) -> Column:
