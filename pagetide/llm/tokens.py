@@ -44,15 +44,16 @@ def _encoder(definition: str) -> Encoder:
 class Encoder:
     """Encodes each distinct word once, which is several times faster than encoding running text.
 
-    A byte-level tokenizer never joins a visible character with a space after it, so a text may be
-    cut there without changing its ids. Any other kind of tokenizer gets whole texts as its words.
+    A byte-level tokenizer never joins a visible character with a space after it, nor a letter with a
+    comma or full stop, so a text may be cut there without changing its ids. Any other kind of tokenizer
+    gets whole texts as its words.
     """
 
     def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        self._is_byte_level = _is_plain_byte_level(json.loads(definition))
         self._memory_bytes = memory_bytes
         self._forget()
 
@@ -64,8 +65,8 @@ class Encoder:
         data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
         is_cut = np.zeros(data.size + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[2:-1] = _spaces_after_words(np.frombuffer(data, np.uint8))
+        if self._is_byte_level:
+            is_cut[2:-1] = _word_ends(np.frombuffer(data, np.uint8))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -88,7 +89,8 @@ class Encoder:
         return self._ids.take(slots)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
 
@@ -96,19 +98,20 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(set(" ,.") & set(token["content"]) or token["rstrip"] for token in definition["added_tokens"])
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on, whether it is a space after a character that is surely no white space."""
-    after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-    after_two_byte_letter = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return (data[2:] == 0x20) & (after_ascii | after_two_byte_letter)
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte from the third on, whether a word surely ends before it. Other ends are left to the tokenizer."""
+    two_before, before, byte = data[:-2], data[1:-1], data[2:]
+    after_visible = (before > 0x20) & (before < 0x7F) | (two_before >= 0xC3) & (two_before <= 0xDF)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    return after_visible & (byte == ord(" ")) | after_letter & ((byte == ord(",")) | (byte == ord(".")))

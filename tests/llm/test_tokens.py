@@ -19,7 +19,7 @@ from pagetide.llm.tokens import Encoder
 from tests.llm.corpus import ODD_DOCUMENTS, documents, plain_ids, sample_rows, tokenizer_path, with_clashing_columns
 from tests.support import bag, rows_of
 
-FRAGMENTS = [*"   \n\t  　\x85\x1caé1.'s日😀", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t  　\x85\x1caé×1.,'s日😀", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5)
 
 
