@@ -46,6 +46,8 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[rows]
+            # Arrow would hold on to the slice's working memory, in a worker that may live on for hours.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
