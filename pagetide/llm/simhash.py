@@ -76,8 +76,11 @@ def drop_near_duplicates(
     prints = docs.select(identity.alias("identity"), _fingerprint(docs, shingle_words))
     first = F.min("identity").alias("identity")
     keepers = _with_roots(prints.groupBy("fingerprint").agg(first), max_distance, max_list).groupBy("root").agg(first)
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(keepers, "identity", "left_semi").select("row.*")
+    # Two plain numbers that are never null let the removal of repeated rows and the join share one shuffle.
+    key = ["id_digest", "digest"]
+    rows = docs.select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*key, "row").dropDuplicates(key)
+    wanted = keepers.select(F.xxhash64("identity.doc_id"), "identity.digest").toDF(*key)
+    return rows.join(wanted, key).select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_list: int = MAX_LIST) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -10,7 +11,7 @@ import xxhash
 from pagetide.llm import queries
 from pagetide.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lowered_words, prose, sample_rows, with_clashing_columns
-from tests.support import bag, frame, rows_of, setting
+from tests.support import bag, frame, plan_of, rows_of, setting
 
 
 def plain_fingerprint(text):
@@ -86,5 +87,11 @@ def test_odd_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert {20} == {doc_id for doc_id, text, _ in keepers if text and text.lower().startswith(long)}
 
 
+def test_the_texts_are_shuffled_once(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "a text"), (2, "another")])))
+    assert len(re.findall(r"Exchange\nInput .*\b(?:row|first)#", plan)) == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
