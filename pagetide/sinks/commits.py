@@ -112,6 +112,10 @@ class TableFolder:
         """The rows that were written to a sub-folder."""
         return self._spark.read.schema(schema).parquet(self.part_path(part.folder))
 
+    def partition_values(self, part: Part) -> list[str]:
+        """The values for which a sub-folder has partitions, as their names spell them."""
+        return [name.partition("=")[2] for name in self._files.names_in(self.part_path(part.folder)) if "=" in name]
+
     def commit(self, previous: Commit, parts: Sequence[Part], write: WriteId | None = None) -> Commit:
         """Make ``parts`` the content. Fails if another change came after ``previous``."""
         batches = {**previous.batches, write.writer: write.batch} if write else previous.batches

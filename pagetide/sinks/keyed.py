@@ -1,12 +1,14 @@
 """Keyed Parquet tables with upserts whose cost follows the change, not the size of the table.
 
 An upsert writes only its own rows, one per key. A read applies the table's merge rule across the
-writes; filters on the key reach the files first. Recent writes are folded together as they pile
-up, so a read meets few of them. Older ones are left to :meth:`KeyedTable.compact`.
+writes; filters on the key reach the files first, and a day or month that only one write holds needs
+no merge. Recent writes are folded together as they pile up, so a read meets few of them. Older ones
+are left to :meth:`KeyedTable.compact`.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
@@ -149,11 +151,27 @@ class KeyedTable:
         return rows.where(~F.col(REMOVED)) if REMOVED in self.spec.columns else rows
 
     def _merged(self, parts: Sequence[Part], period: Period | None = None) -> DataFrame:
-        return self._across_writes(self._written(parts, self._within(period) if period else "true"), parts)
+        settled = [] if period else self._settled_spans(parts)
+        if not settled:
+            return self._across_writes(self._written(parts, self._within(period) if period else "true"), parts)
+        is_settled = F.col(self.spec.folder_per).cast("string").isin(settled).eqNullSafe(True)
+        return self._written(parts, is_settled).union(self._across_writes(self._written(parts, ~is_settled), parts))
+
+    def _settled_spans(self, parts: Sequence[Part]) -> list[str]:
+        """The days or months that a merge can pass by, as one part has their folder and no other has rows of them."""
+        if self.spec.time not in self.spec.key or not _may_share_keys(parts):
+            return []
+        holders = Counter(span for part in parts if part.level != 0 for span in self.folder.partition_values(part))
+        settled = {span for span, count in holders.items() if count == 1}
+        if settled and (recent := [self._stored(part) for part in parts if part.level == 0]):
+            # One row per day of the calendar at most.
+            touched = reduce(DataFrame.union, recent).select(F.col(self.spec.folder_per).cast("string")).distinct()
+            settled -= {span for (span,) in touched.collect()}
+        return sorted(settled)
 
     def _across_writes(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
         """Merge rows of ``parts``. Each part has a key once, so there is nothing to reduce before the shuffle."""
-        if all(part.only_new_keys for part in parts[1:]):
+        if not _may_share_keys(parts):
             return rows
         return self.spec.merge(rows.repartition(*self.spec.grouping))
 
@@ -163,9 +181,12 @@ class KeyedTable:
             return self._spark.range(0).selectExpr(*nulls).where("false")
         return reduce(DataFrame.union, [self._visible_rows(part, where) for part in parts])
 
-    def _visible_rows(self, part: Part, where: Column | str) -> DataFrame:
+    def _stored(self, part: Part) -> DataFrame:
         span = self.spec.folder_per
-        rows = self.folder.read_part(part, f"{self.spec.schema}, {span} date" if self.spec.time else self.spec.schema)
+        return self.folder.read_part(part, f"{self.spec.schema}, {span} date" if self.spec.time else self.spec.schema)
+
+    def _visible_rows(self, part: Part, where: Column | str) -> DataFrame:
+        rows = self._stored(part)
         for start, end in part.hidden:
             replaced = Period(from_micros(start), from_micros(end)).holds(self._time_column())
             rows = rows.where(~replaced | F.col(self._time_column()).isNull())
@@ -184,3 +205,7 @@ class KeyedTable:
         if self.spec.time not in self.spec.key:
             raise ValueError(f"{self.spec.name} is not keyed by time")
         return self.spec.time
+
+
+def _may_share_keys(parts: Sequence[Part]) -> bool:
+    return not all(part.only_new_keys for part in parts[1:])

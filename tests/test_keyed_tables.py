@@ -173,6 +173,24 @@ def test_hourly_rows_lie_in_key_order_in_a_folder_per_span(spark, tmp_path, coun
     assert bag(table.read(Period(NOON, at(hours=1)))) == bag((NOON, key, 1) for key in "abc")
 
 
+def test_only_the_days_that_writes_share_are_merged(spark, tmp_path, counts, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), replace(COUNTS, folder_per="day"))
+    for batch, days in enumerate([(0, 1, 2), (2, 3)]):
+        table.load(counts(*((at(days=day), "a", 1) for day in days), (None, "a", 1)), WriteId("load", batch))
+    table.upsert(counts((at(days=1), "a", 1), (at(days=4), "a", 1)), WriteId("stream"))
+    totals = [(at(days=day), "a", n) for day, n in enumerate([1, 2, 2, 1, 1])]
+
+    merged, merge = [], TableSpec.merge
+    monkeypatch.setattr(TableSpec, "merge", lambda spec, rows: merged.append(rows) or merge(spec, rows))
+    assert bag(table.read()) == bag([*totals, (None, "a", 2)])
+    (shuffled,) = merged
+    assert {hour for hour, *_ in rows_of(shuffled)} == {at(days=1), at(days=2), at(days=4), None}
+    assert re.search(r"PartitionFilters: \[.*day", plan_of(shuffled))
+
+    table.compact()
+    assert bag(table.read()) == bag([*totals, (None, "a", 2)])
+
+
 def test_a_narrowed_read_merges_the_wanted_keys(spark, table, counts):
     for batch in range(2):
         table.upsert(counts((NOON, "a", 1), (NOON, "b", 1)), WriteId("stream", batch))
