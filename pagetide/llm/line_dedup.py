@@ -1,63 +1,62 @@
 """Remove repeated and nearly repeated lines from a corpus, in Spark's own functions.
 
-Near copies are found by a join on deletion neighbourhoods (Bocek, Hunt and Stiller, "Fast Similarity
-Search in Large Dictionaries", 2007). A variant of a line is what stands before and after one gap, where
-the gap has swallowed a character or none. Two lines are within one edit exactly if they have a variant
-in common. So all lines of a variant are close to each other, and each need only be verified against the
+Near copies are found by a join on the hashed deletion :mod:`~pagetide.llm.variants` of the distinct lines.
+All lines of a variant are within the edit bound of each other, so each need only be verified against the
 earliest of them: no pairs within a group are formed.
-
-A corpus has two variants for each of its characters, and nearly all of them match nothing. They are
-therefore reached in steps. The gap first swallows half a line, then a short stretch of that half, then
-one character, and only a key that another line has too is taken further. Lines that share a variant
-share each wider gap around it, so nothing is lost.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.text import has_word, let, or_empty
+from pagetide.llm.variants import close_variants, part_keys, with_shared_key, within_edits
 from pagetide.operators.joins import join_lookup
 from pagetide.workspace import materialize
 
 # One edit turns a short line into an unrelated one, so shorter lines must match exactly.
 MIN_NEAR_CHARS = 20
+MAX_EDITS = 1
 
 
-def dedup_lines(docs: DataFrame, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_near_chars: int = MIN_NEAR_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
     """For each row, ``doc_id``, the remaining ``text``, ``n_lines`` and the numbers of the ``removed_lines``.
 
     Lines end at ``\\n`` and count from 0. A line goes if an earlier one, in any document and whether
-    removed or not, is equal to it, or is one inserted, deleted or replaced character away while both have
-    ``min_near_chars``. Earlier means by id, null last, then by line; different rows with one id come in a
-    fixed but arbitrary order. Blank lines stay, and a null text stays null and has no lines.
+    removed or not, is equal to it, or is at most ``max_edits`` inserted, deleted or replaced characters away
+    while both have ``min_near_chars``. Earlier means by id, null last, then by line; different rows with one
+    id come in a fixed but arbitrary order. Blank lines stay, and a null text stays null and has no lines.
+
+    Each allowed edit that two near copies do not need multiplies their shared variants by their length, so
+    a bound above two suits short lines only.
 
     Rows that agree in id and text are one document, and each gets its result. Other columns are
     ignored, and no documents give no rows.
     """
-    judged = _with_removed_lines(docs.select("doc_id", "text"), min_near_chars)
+    judged = _with_removed_lines(docs.select("doc_id", "text"), min_near_chars, max_edits)
     return judged.select("row.doc_id", "text", "n_lines", "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_near_chars: int = MIN_NEAR_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` with the texts of :func:`dedup_lines`, less the rows that lost all their words.
 
     All other columns stay as they are, and only rows that agree in all columns are one document.
     """
-    judged = _with_removed_lines(docs, min_near_chars).where(F.col("keeps_words") | ~has_word(F.col("row.text")))
-    return judged.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    judged = _with_removed_lines(docs, min_near_chars, max_edits)
+    kept = judged.where(F.col("keeps_words") | ~has_word(F.col("row.text")))
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _with_removed_lines(docs: DataFrame, min_near_chars: int) -> DataFrame:
+def _with_removed_lines(docs: DataFrame, min_near_chars: int, max_edits: int) -> DataFrame:
     """The texts are shuffled once: both joins need all columns for the row's digest, so they share an exchange."""
+    if max_edits < 0:
+        raise ValueError("the edit bound must not be negative")
     rows = docs.select(F.struct("*").alias("row"))
-    firsts = _first_occurrences(rows, min_near_chars)
-    halves = firsts.select("row_key", "line_no", F.explode("half_keys").alias("key"))
-    suspects = _with_shared_key(halves).groupBy("row_key").agg(F.collect_set("line_no").alias("line_nos"))
-    near_copies = _near_copies(_fetch_lines(rows, suspects))
+    firsts = _first_occurrences(rows, min_near_chars, max_edits)
+    parts = firsts.select("row_key", "line_no", F.explode("part_keys").alias("key"))
+    suspects = with_shared_key(parts).groupBy("row_key").agg(F.collect_set("line_no").alias("line_nos"))
+    near_copies = _near_copies(_fetch_lines(rows, suspects), max_edits)
 
     verdicts = firsts.selectExpr("row_key", "line_no", "true AS stays").union(
         near_copies.selectExpr("place.row_key", "place.line_no", "false")
@@ -81,8 +80,8 @@ def _place() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "line_no").alias("place")
 
 
-def _first_occurrences(rows: DataFrame, min_near_chars: int) -> DataFrame:
-    """Where each distinct line first stands, with the keys of its widest gaps but not its text."""
+def _first_occurrences(rows: DataFrame, min_near_chars: int, max_edits: int) -> DataFrame:
+    """Where each distinct line first stands, with the keys of its parts but not its text."""
     line = F.col("line")
     keyed = rows.select("row.doc_id", _row_key().alias("row_key"), _lines().alias("lines"))
     lines = keyed.select("doc_id", "row_key", F.posexplode("lines").alias("line_no", "line")).where(has_word(line))
@@ -90,11 +89,11 @@ def _first_occurrences(rows: DataFrame, min_near_chars: int) -> DataFrame:
         F.xxhash64(line).alias("digest"),
         F.hash(line).alias("second_digest"),
         _place(),
-        F.when(F.col("chars") >= min_near_chars, F.array(*(half.key for half in _halves()))).alias("half_keys"),
+        F.when(F.col("chars") >= min_near_chars, part_keys(max_edits)).alias("part_keys"),
     )
     distinct = digests.groupBy("digest", "second_digest")
-    firsts = distinct.agg(F.min("place").alias("place"), F.first("half_keys").alias("half_keys"))
-    return materialize(firsts.select("place.row_key", "place.line_no", "half_keys"), "first-lines")
+    firsts = distinct.agg(F.min("place").alias("place"), F.first("part_keys").alias("part_keys"))
+    return materialize(firsts.select("place.row_key", "place.line_no", "part_keys"), "first-lines")
 
 
 def _fetch_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -110,69 +109,14 @@ def _fetch_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return picked.withColumn("chars", F.length("line"))
 
 
-def _near_copies(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each of these distinct lines that is within one edit of an earlier one."""
-    halves = lines.select("place", F.inline(F.array(*(F.struct(*half) for half in _halves()))))
-    stretches = _narrowed(_with_shared_key(halves), F.ceil(F.sqrt("width")).cast("int"))
-    variants = _narrowed(_with_shared_key(stretches), F.lit(1)).select("key", "place", "offset")
-
+def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of each of these distinct lines that is within ``max_edits`` of an earlier one."""
+    variants = close_variants(lines, max_edits)
     groups = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count("*").alias("members"))
     matches = join_lookup(variants, groups.where("members > 1"), ["key"]).where("earliest < place")
     candidates = matches.groupBy("place", "earliest").agg(F.min("offset").alias("offset")).join(lines, "place")
     pairs = join_lookup(candidates, lines.selectExpr("place AS earliest", "line AS earlier_line"), ["earliest"])
-    return pairs.where(_one_edit_apart(F.col("line"), F.col("earlier_line"), F.col("offset"))).select("place")
-
-
-def _one_edit_apart(one: Column, other: Column, offset: Column) -> Column:
-    """Verify on the texts what their hashes claim. Equal ends are cut off first, as edit distance is quadratic."""
-    tail = F.greatest(F.least(F.length(one), F.length(other)) - offset - 1, F.lit(0))
-    same_ends = (F.left(one, offset) == F.left(other, offset)) & (F.right(one, tail) == F.right(other, tail))
-    middles = (F.substring(line, offset + 1, F.length(line) - offset - tail) for line in (one, other))
-    return same_ends & (F.levenshtein(*middles) <= 1)
-
-
-class _Gap(NamedTuple):
-    """A gap ``offset`` characters into a line, whose ``key`` is a hash of all that lies outside it.
-
-    It is ``width`` characters wide in the longer line of a pair. Its ``stretch`` of this line has as many,
-    or is ``lacking`` one.
-    """
-
-    key: Column
-    stretch: Column
-    offset: Column
-    width: Column
-    lacking: Column
-
-    def part(self, start: Column, end: Column) -> _Gap:
-        """The gap narrowed to its positions from ``start`` up to ``end``."""
-        key, stretch, offset, width, lacking = self
-        before, after = F.substring(stretch, 1, start), F.substring(stretch, end - lacking + 1, width - end)
-        inside = F.substring(stretch, start + 1, end - start - lacking)
-        values = (F.xxhash64(key, start, before, after), inside, offset + start, end - start, lacking)
-        return _Gap(*(value.alias(name) for name, value in zip(self._fields, values)))
-
-
-def _halves() -> list[_Gap]:
-    """The widest gaps of a line: either half, for a partner that is no longer and for one that is."""
-    halves = []
-    for lacking in (0, 1):
-        width = F.col("chars") + lacking
-        whole, middle = _Gap(width, F.col("line"), F.lit(0), width, F.lit(lacking)), F.shiftright(width, 1)
-        halves += [whole.part(F.lit(0), middle), whole.part(middle, width)]
-    return halves
-
-
-def _narrowed(gaps: DataFrame, step: Column) -> DataFrame:
-    """Replace each gap by those that cover it ``step`` characters at a time."""
-    gap, start = _Gap(*map(F.col, _Gap._fields)), F.col("start")
-    starts = gaps.where(gap.width > 0).withColumn("start", F.explode(F.sequence(F.lit(0), gap.width - 1, step)))
-    return starts.select("place", *gap.part(start, F.least(start + step, gap.width)))
-
-
-def _with_shared_key(gaps: DataFrame) -> DataFrame:
-    """The gaps whose key occurs twice or more. Keys are counted before the shuffle, however common one is."""
-    return join_lookup(gaps, gaps.groupBy("key").count().where("count > 1"), ["key"], "left_semi")
+    return pairs.where(within_edits(F.col("line"), F.col("earlier_line"), F.col("offset"), max_edits)).select("place")
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from functools import reduce
 from os.path import commonprefix
 
 import pytest
@@ -15,20 +16,23 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sample_rows, with_
 from tests.support import bag, plan_of, rows_of, setting
 
 
-def within_one_edit(a, b):
+def within(a, b, edits):
+    if a == b or not edits:
+        return a == b
     at = len(commonprefix([a, b]))
-    return a[at + 1 :] in (b[at:], b[at + 1 :]) or a[at:] == b[at + 1 :]
+    return any(within(a[at + skip_a :], b[at + skip_b :], edits - 1) for skip_a, skip_b in ((1, 1), (1, 0), (0, 1)))
 
 
-def expected_texts(rows, min_near_chars=20):
+def expected_texts(rows, min_near_chars=20, max_edits=1):
     earlier, results = defaultdict(set), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
         lines, removed = [] if text is None else text.split("\n"), []
         for number, line in enumerate(lines):
             if not words_of(line):
                 continue
-            lengths = [n for n in range(len(line) - 1, len(line) + 2) if min(n, len(line)) >= min_near_chars]
-            if line in earlier[len(line)] or any(within_one_edit(line, old) for n in lengths for old in earlier[n]):
+            lengths = range(max(len(line) - max_edits, min_near_chars), len(line) + max_edits + 1)
+            near = (within(line, old, max_edits) for n in lengths for old in earlier[n])
+            if line in earlier[len(line)] or (len(line) >= min_near_chars and any(near)):
                 removed.append(number)
             earlier[len(line)].add(line)
         rest = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -49,6 +53,31 @@ def test_crowded_short_lines(spark, min_near_chars):
     assert bag(dedup_lines(documents(spark, rows), min_near_chars)) == expected_texts(rows, min_near_chars)
 
 
+@pytest.mark.parametrize("max_edits", [0, 2, 3])
+def test_other_edit_bounds_on_crowded_lines(spark, max_edits):
+    pick = random.Random(max_edits)
+    lines = ["".join(pick.choices("abcé😀 ", k=pick.randrange(12))) for _ in range(300)]
+    rows = [(pick.getrandbits(40), "\n".join(lines[start : start + 6])) for start in range(0, 300, 6)]
+    expected = expected_texts(rows, 1, max_edits)
+    assert expected != expected_texts(rows, 1, abs(max_edits - 1))
+    assert bag(dedup_lines(documents(spark, rows), 1, max_edits)) == expected
+
+
+def test_two_edits_anywhere_in_long_lines_and_odd_documents(spark):
+    pick, rows = random.Random(0), list(ODD_DOCUMENTS)
+    for n in range(80):
+        versions = [prose(1000 + n, 5 + n % 30)]
+        for edits in (2, 3, 1):
+            versions.append(reduce(lambda line, _: edited(pick, line), range(edits), versions[-1]))
+        rows += [(pick.getrandbits(40), version, "a") for version in versions]
+    assert bag(dedup_lines(documents(spark, rows), max_edits=2)) == expected_texts(rows, max_edits=2)
+
+
+def test_a_negative_edit_bound_is_refused(spark):
+    with pytest.raises(ValueError, match="edit bound"):
+        dedup_lines(documents(spark, []), max_edits=-1)
+
+
 def test_edits_anywhere_in_long_lines_and_odd_documents(spark):
     pick, rows = random.Random(0), [*ODD_DOCUMENTS, (10, "x" * 49_999, "a"), (11, f"{prose(2, 30_000)}!", "a")]
     for n in range(300):
