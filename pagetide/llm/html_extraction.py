@@ -1,29 +1,28 @@
 """The main text of web pages, by tag ratios (Weninger, Hsu and Han, "CETR", 2010).
 
 Each line gets its ratio of text to tags. The ratios are smoothed with a Gaussian and split into two
-clusters, and the lines of the upper one are content. They mark the region of the article, which is then
-taken whole, so that its headings and short paragraphs stay. Link text counts as no text, and so does all
-that the page itself marks as menu, advert, comment or the like.
+clusters, and the lines of the upper one are content. :mod:`~pagetide.llm.html_regions` picks the region of
+the article among them, which is taken whole, so that its headings and short paragraphs stay. Link text
+counts as no text, and so does all that the page itself marks as menu, advert, comment or the like.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Element, Line, page_lines
+from pagetide.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, page_lines
+from pagetide.llm.html_regions import article_lines
 from pagetide.llm.workers import ship_package
 
 SMOOTHING_LINES = 1.0
 
-# The article is the innermost container with this share of the story's text.
-_ARTICLE_SHARE = 0.8
-# What follows the headline is the story, unless other content is this many times as long.
-_OUTWEIGHED = 8
+# Ratios level off at this many characters per tag, or else long comments would get the upper cluster to themselves.
+_PROSE_RATIO = 80
 
 
 def extract_main_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES) -> DataFrame:
@@ -52,12 +51,11 @@ def main_text(html: str | None, smoothing_lines: float = SMOOTHING_LINES) -> str
     if not own_chars.any():
         return ""
 
-    ratios = smoothed(own_chars / np.maximum([line.tags for line in lines], 1), smoothing_lines)
-    ratios[own_chars == 0] = 0
-    content_chars = np.where(ratios >= cluster_threshold(ratios), own_chars, 0)
-    article = _article(blocks, _story(lines, content_chars, is_furniture))
-    region = _region(lines, article, np.flatnonzero(content_chars), is_furniture)
-    return "\n".join(lines[at].text for at in region if not is_furniture[at] and not _is_link_list(lines, at))
+    ratios = np.minimum(own_chars / np.maximum([line.tags for line in lines], 1), _PROSE_RATIO)
+    # Smoothing lifts a short line among paragraphs. It must not sink a paragraph among short lines.
+    ratios = np.where(own_chars > 0, np.maximum(ratios, smoothed(ratios, smoothing_lines)), 0)
+    is_content = ratios >= cluster_threshold(ratios)
+    return "\n".join(line.text for line in article_lines(lines, blocks, (~is_furniture).tolist(), is_content.tolist()))
 
 
 def smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -79,88 +77,31 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _furniture(lines: list[Line], blocks: list[Element], own_chars: np.ndarray) -> np.ndarray:
     """Which lines the page marks as not of its article.
 
-    A mark does not count on a wrapper around the main heading and most of the text, such as a page-wide
-    form. The header of an article keeps its headings.
+    A mark does not count on a wrapper, such as a page-wide form, that holds the main heading and more
+    unmarked text than the page has outside all marks. The header of an article keeps its headings.
     """
-    chars_before = np.append(0, np.cumsum(own_chars))
+    innermost_mark: dict[Element | None, Element | None] = {None: None}
+    for block in blocks:
+        innermost_mark[block] = block if block.is_furniture else innermost_mark[block.parent]
+    chars_under: Counter[Element | None] = Counter()
+    for line, chars in zip(lines, own_chars.tolist()):
+        chars_under[innermost_mark[line.block]] += chars
+
     titles_before = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
+    unmarked_chars, marks = chars_under[None], []
+    for block in reversed([block for block in blocks if block.is_furniture]):
+        has_title = titles_before[block.end] > titles_before[block.start] and block.end - block.start > 1
+        if block.tag in CONTAINERS and has_title and chars_under[block] > unmarked_chars:
+            chars_under[innermost_mark[block.parent]] += chars_under[block]
+        else:
+            marks.append(block)
+
     marked = np.zeros(len(lines), bool)
     marked_until = 0
-    for block in blocks:
-        if not block.is_furniture or block.end <= marked_until:
-            continue
-        has_title = titles_before[block.end] > titles_before[block.start]
-        has_most = 2 * (chars_before[block.end] - chars_before[block.start]) > chars_before[-1]
-        if block.tag in CONTAINERS and has_title and has_most and block.end - block.start > 1:
-            continue
-        is_headline = block.tag == "header" and block.parent.tag in ("article", "main")
-        own = slice(block.start, block.end)
-        marked[own] = [not (is_headline and line.block.tag in HEADINGS) for line in lines[own]]
-        marked_until = block.end
+    for block in reversed(marks):
+        if block.end > marked_until:
+            is_headline = block.tag == "header" and block.parent.tag in ("article", "main")
+            own = slice(block.start, block.end)
+            marked[own] = [not (is_headline and line.block.tag in HEADINGS) for line in lines[own]]
+            marked_until = block.end
     return marked
-
-
-def _story(lines: list[Line], content_chars: np.ndarray, is_furniture: np.ndarray) -> np.ndarray:
-    """``content_chars`` for just one family of lines, whose containers stand side by side.
-
-    Unmarked comments are content too, but form a family of their own, further from the headline.
-    """
-    families = defaultdict(list)
-    for at in np.flatnonzero(content_chars).tolist():
-        holder = lines[at].block
-        while holder.parent and not _holds_several(holder):
-            holder = holder.parent
-        families[holder.parent].append(at)
-
-    story = longest = max(families.values(), key=lambda family: content_chars[family].sum())
-    headlines = [at for at in range(longest[-1]) if lines[at].block.tag == "h1" and not is_furniture[at]]
-    if headlines:
-        enough = content_chars[longest].sum() / _OUTWEIGHED
-        story = next(own for own in families.values() if own[-1] > headlines[-1] and content_chars[own].sum() >= enough)
-    return np.bincount(story, content_chars[story], len(lines))
-
-
-def _holds_several(block: Element) -> bool:
-    return block.tag in CONTAINERS and block.end - block.start > 1
-
-
-def _article(blocks: list[Element], story_chars: np.ndarray) -> Element:
-    """The element around the story: an ``article`` if there is one, else the innermost container."""
-    before = np.append(0, np.cumsum(story_chars)).tolist()
-    around = [block for block in blocks if before[block.end] - before[block.start] >= _ARTICLE_SHARE * before[-1]]
-    declared = [block for block in around if block.tag == "article"]
-    containers = list(filter(_holds_several, around))
-    return (declared or containers or blocks[:1])[-1]
-
-
-def _region(lines: list[Line], article: Element, content: np.ndarray, is_furniture: np.ndarray) -> range:
-    """The lines of the article.
-
-    A container that is not declared an article may hold more than that. There the region runs from the
-    first content line to the last, and on over the prose and the like blocks next to them.
-    """
-    if article.tag == "article":
-        return range(article.start, article.end)
-    inside = content[(content >= article.start) & (content < article.end)]
-    kinds = PROSE | {lines[at].block.tag for at in inside}
-
-    def goes_on(at: int) -> bool:
-        return article.start <= at < article.end and (is_furniture[at] or lines[at].block.tag in kinds)
-
-    start, end = inside[0], inside[-1] + 1
-    while goes_on(start - 1):
-        start -= 1
-    while goes_on(end):
-        end += 1
-    has_title_before = start > 0 and lines[start - 1].block.tag == "h1" and lines[start].block.tag != "h1"
-    return range(start - has_title_before, end)
-
-
-def _is_link_list(lines: list[Line], at: int) -> bool:
-    """Whether a line is mostly links, and is no lone paragraph or heading among others that are not."""
-
-    def is_links(line: Line) -> bool:
-        return 3 * line.link_chars > 2 * len(line.text)
-
-    stands_alone = lines[at].block.tag in PROSE and sum(map(is_links, lines[max(0, at - 1) : at + 2])) == 1
-    return is_links(lines[at]) and not stands_alone and lines[at].block.tag not in HEADINGS

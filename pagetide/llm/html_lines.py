@@ -25,12 +25,18 @@ _FURNITURE_NAMES = frozenset(
     promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+# A name that starts like this tells a state or topic ("has-sidebar", "tag-social"), not a job.
+_STATE_NAMES = frozenset("category has no tag with".split())
+# Beside one of these, "header" names the top of the article itself.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 
 _BLOCKS = CONTAINERS | PROSE | _FURNITURE_TAGS | frozenset("address br details fieldset hr summary table th tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# These mark up words inside running text, so they do not count as tags against it.
+_EMPHASIS = frozenset("abbr b cite code em i mark q s strong sub sup u".split())
 # The open elements that a start tag ends, since their own end tags are optional.
 _ENDED_BY = {tag: kin for kin in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in kin}
 
@@ -95,7 +101,7 @@ class _LineParser(HTMLParser):
         )
         if tag in _BLOCKS and not is_unread:
             self._end_line()
-        self._tags += 1
+        self._tags += tag not in _EMPHASIS
         if tag in _VOID:
             return
         self._open.append(Element(tag, self._block, is_furniture, is_unread, len(self.lines)))
@@ -105,7 +111,7 @@ class _LineParser(HTMLParser):
             self.blocks.append(self._block)
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._tags += tag not in _EMPHASIS
         if self._open_tags[tag]:
             self._close_through(tag)
 
@@ -155,8 +161,15 @@ def _is_named_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     # These are named after their topic, the page's layout or their look, not after their job.
     if tag in HEADINGS or tag in ("html", "body", "main", "a", "span", "code"):
         return False
-    names = _NAME_PART.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    return not _FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+    return any(map(_names_furniture, f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()))
+
+
+def _names_furniture(name: str) -> bool:
+    parts = [part.lower() for part in _NAME_PART.findall(name)]
+    marks = _FURNITURE_NAMES.intersection(parts)
+    if marks == {"header"} and _ARTICLE_NAMES.intersection(parts):
+        return False
+    return bool(marks) and parts[0] not in _STATE_NAMES
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pagetide.llm import queries
 from pagetide.llm.html_extraction import cluster_threshold, extract_main_text, main_text, smoothed
 from tests.llm.corpus import prose, sample_rows, with_clashing_columns
+from tests.llm.sites import STYLES, Page
 from tests.support import bag, frame, rows_of
 
 BLOCKS = ["A title", "Short lead.", prose(1, 80), "A section", "Yes.", prose(2, 60), "one", "two", "The end."]
@@ -32,6 +33,10 @@ LAYOUTS = {
     "flat": f"<body><ul>{LINKS}</ul><div><i>{SHORT}</i></div>{STORY}<div><i>{SHORT}</i></div><ul>{LINKS}</ul>",
     "table": f"<table><tr><td>{SHORT}<tr><td><ul>{LINKS}</ul><td>{STORY}<td><b>{SHORT}</b><tr><td>{SHORT}</table>",
     "wrapped in a form": f'<form><div class="with-sidebar"><div>{STORY}</div><div role="banner">{SHORT}</div></div>',
+    "named after its topic": f'<div class="post tag-social has-comments">{STORY.replace("h1", "h2")}</div>',
+    "titled apart": "<div><div class=entry-header>{}</h1></div><div>{}</div></div>".format(*STORY.split("</h1>")),
+    "wrapped and outweighed": f'<div class="sidebar-layout">{STORY}</div><div class="comments"><p>{LONG}</div>',
+    "comments in a list": f"<div>{STORY}</div><div><h2>Replies</h2><ol>{f'<li><p>{prose(5, 90)}' * 4}</ol></div>",
     "hidden parts": f'<article>{STORY}<p hidden>{LONG}<div style="display: none">{LONG}</div><!-- {LONG} --></article>',
 }
 
@@ -48,6 +53,12 @@ def test_an_article_may_be_spread_over_several_containers(part):
     assert main_text(page).split("\n") == ["Title", *blocks]
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_random_pages_give_exactly_their_article(style):
+    pages = [Page(seed, style) for seed in range(1000, 1100)]
+    assert sum(main_text(page.html) == "\n".join(page.blocks) for page in pages) >= 95
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
